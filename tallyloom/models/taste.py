@@ -1,0 +1,100 @@
+"""A low-rank model of which products the same customers buy (a truncated SVD of purchases).
+
+Spark holds the *baskets*: one row per customer, with the popularity ranks of the modelled products
+that they bought. The model itself is one short vector per modelled product, whose size the caller
+bounds. Fitting and scoring are passes over the baskets; no pairs of products are ever formed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+TASTES = 24
+FIT_PASSES = 3
+SEED = 7
+
+# How many scores a task works on at a time.
+_SCORES_PER_CHUNK = 2_000_000
+
+# Tasks get this module's code with the job, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """For each product by popularity rank: its ``tastes`` vector and its popularity ``scale``."""
+
+    tastes: np.ndarray
+    scale: np.ndarray
+
+    def profiles(self, baskets: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """Each basket's taste vector, and the basket, product and weight of every purchase.
+
+        Weights shrink with the size of the basket and the popularity of the product, so that
+        neither a huge customer nor a best seller dominates.
+        """
+        sizes = baskets.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(baskets)), sizes)
+        products = baskets.flatten().to_numpy()
+        weights = 1 / (np.sqrt(sizes[owners]) * self.scale[products])
+        sums = [np.bincount(owners, weights * taste[products], len(baskets)) for taste in self.tastes.T]
+        return np.column_stack(sums), owners, products, weights
+
+    def best_unbought(self, baskets: pa.ListArray, count: int) -> pa.ListArray:
+        """Per basket, the ranks of the ``count`` best products outside it; ties go by popularity."""
+        profiles, owners, products, _ = self.profiles(baskets)
+        scores = profiles @ (self.tastes.T * self.scale)
+        scores[owners, products] = -np.inf
+        everyone = np.arange(len(baskets))
+        picks = np.empty((len(baskets), count), np.int32)
+        for place in range(count):
+            best = scores.argmax(axis=1)
+            picks[:, place] = np.where(scores[everyone, best] > -np.inf, best, -1)
+            scores[everyone, best] = -np.inf
+        ends = np.cumsum((picks >= 0).sum(axis=1))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), picks[picks >= 0])
+
+
+def fit_tastes(baskets: DataFrame, buyers: np.ndarray) -> TasteModel:
+    """Fit the model by subspace iteration. ``buyers`` holds each product's number of buyers."""
+    start = np.random.default_rng(SEED).standard_normal((len(buyers), min(TASTES, len(buyers))))
+    model = TasteModel(start, np.sqrt(buyers + buyers.mean()))
+    for _ in range(FIT_PASSES):
+        model = TasteModel(np.linalg.qr(_tastes_of_buyers(baskets, model)).Q, model.scale)
+    return model
+
+
+def with_best_unbought(baskets: DataFrame, model: TasteModel, count: int, name: str) -> DataFrame:
+    """Add the column ``name``: each basket's best products outside it, as ranks, best first."""
+    chunk = max(_SCORES_PER_CHUNK // len(model.scale), 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), chunk):
+                part = batch.slice(start, chunk)
+                yield part.append_column(name, model.best_unbought(part["basket"], count))
+
+    return baskets.mapInArrow(score, f"{baskets.schema.toDDL()}, {name} array<int>")
+
+
+def _tastes_of_buyers(baskets: DataFrame, model: TasteModel) -> np.ndarray:
+    """For each product, the weighted sum of its buyers' taste vectors."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(model.tastes)
+        for batch in batches:
+            profiles, owners, products, weights = model.profiles(batch["basket"])
+            for taste, profile in enumerate(profiles.T):
+                sums[:, taste] += np.bincount(products, weights * profile[owners], len(sums))
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = baskets.select("basket").mapInArrow(partial_sums, "cell bigint, part double")
+    totals = parts.groupBy("cell").sum("part").toArrow().sort_by("cell")
+    return totals.column(1).to_numpy().reshape(model.tastes.shape)

@@ -1,0 +1,5 @@
+-- The lines of order 1 with their product names.
+SELECT DISTINCT line_item_id, quantity, product_name
+FROM line_items
+JOIN products USING (product_id)
+WHERE order_id = 1
