@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallyloom.execution import checkpoint
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.tallies import MAX_VALUES_PER_TASK, join_groups, tally
+from tallyloom.sources.literals import from_rows
+
+_WEIGHTED_NAMES = "column_name string, _weight int"
 
 
 def describe(
@@ -49,7 +52,12 @@ def describe(
 def describe_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``describe`` several numeric columns in one scan: one row per group and ``column_name``."""
     cells = rows.unpivot(list(by), list(columns), "column_name", "_cell")
-    return describe(cells, "_cell", [*by, "column_name"])
+    cells = cells.selectExpr("*", "1 AS _weight")
+    if not by:
+        # A weightless cell keeps each column in the result even if there are no rows.
+        names = from_rows(rows.sparkSession, [(name, 0) for name in columns], _WEIGHTED_NAMES)
+        cells = cells.unionByName(names, allowMissingColumns=True)
+    return describe(cells, "_cell", [*by, "column_name"], "_weight")
 
 
 def fill_missing(rows: DataFrame, statistics: Mapping[str, str]) -> DataFrame:
@@ -57,7 +65,7 @@ def fill_missing(rows: DataFrame, statistics: Mapping[str, str]) -> DataFrame:
     centres = describe_columns(rows, list(statistics)).collect()
     fills = {centre.column_name: centre[statistics[centre.column_name]] for centre in centres}
     return rows.withColumns(
-        {column: F.coalesce(column, F.lit(fills.get(column))) for column in statistics}
+        {column: F.coalesce(column, F.lit(fills[column])) for column in statistics}
     )
 
 
