@@ -1,5 +1,9 @@
 """Structured Streaming jobs that keep stored tables current, exactly once across restarts.
 
-Each ``start_*`` function takes any streaming DataFrame and returns the running query. Each
-``stream_*`` function backfills: it replays a stored table through that job and returns the result.
+Each ``start_*`` function takes any streaming DataFrame and returns the running query.
+
+Each ``stream_*`` job reads the Parquet files that arrive in ``incoming_dir`` or, without one,
+replays the stored table as a backfill. With ``every`` (such as ``"1 minute"``) it keeps running.
+Otherwise it stops when it has caught up and returns its table. Starting it again with the same
+source and ``output_dir`` resumes.
 """

@@ -1,59 +1,58 @@
-"""Streams of a declared table's rows, and dropping rows that were delivered before."""
+"""Streams of a declared table's rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import TableSpec
-from tallyloom.sources.store import Replace, Store
+from tallyloom.sources.exports import current_export, publish_export
+from tallyloom.sources.store import Store
 
 # Bounds a micro-batch, and with it the work that a failure repeats.
 MAX_FILES_PER_BATCH = 1_000
+
 REPLAY_BATCHES = 3
+MAX_ROWS_PER_REPLAYED_FILE = 1_000_000
 
 
 def watch_folder(
     spark: SparkSession, folder: str, table: TableSpec, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that are in ``folder`` or appear there, as ``table`` declares them."""
+    """Stream the Parquet files that lie or appear in ``folder``, as ``table`` declares them."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(source: Store, table: TableSpec, staging: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the rows of a stored table in at least ``batches`` micro-batches, if it has that many.
+def replay(
+    source: Store, table: TableSpec, staging: Store, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the rows of a stored table in about ``batches`` micro-batches, or more if it is huge.
 
-    A table that is one folder of enough files is read where it lies. Any other is first rewritten,
-    once, as the table ``replay_of_NAME`` in ``staging``.
-    """
-    name, staged = table.name, f"replay_of_{table.name}"
-    if staged not in staging:
-        rows = source.read(name)
-        if len(source.locate(name).folders) != 1 or len(rows.inputFiles()) < max(batches, 2):
-            files = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-            staging.commit(Replace(staged, rows.repartition(files)))
-    if staged in staging:
-        source, name = staging, staged
-    files_per_batch = min(len(source.read(name).inputFiles()) // batches, MAX_FILES_PER_BATCH)
-    return watch_folder(source.spark, source.locate(name).folders[0], table, max(files_per_batch, 1))
-
-
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id's row once, however far apart its copies arrive.
-
-    Because no row is ever too late, there is no watermark and the state keeps every id, on disk.
-    Spark shuffles all rows to that state without combining them, so copies are first thinned out
-    inside each Arrow batch. A flood of copies of one row then does not reach a single task.
+    A table that is one folder of enough files is read where it lies. Any other is first cut into
+    files under ``replays`` in ``staging``, where a resumed stream finds them again.
     """
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([id_column])
+    spark, rows = source.spark, source.read(table.name)
+    folders, files = source.locate(table.name).folders, len(rows.inputFiles())
+    if len(folders) != 1 or files < max(batches, 2):
+        folders = [_cut_into_files(rows, batches, staging.folder.child(f"replays/{table.name}"))]
+        files = len(spark.read.schema(table.ddl).parquet(*folders).inputFiles())
+    files_per_batch = min(max(round(files / batches), 1), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, folders[0], table, files_per_batch)
+
+
+def arrivals(source: Store, table: TableSpec, staging: Store, incoming_dir: str | None) -> DataFrame:
+    """The files that arrive in ``incoming_dir`` or, without one, a ``replay`` of the table."""
+    if incoming_dir:
+        return watch_folder(source.spark, incoming_dir, table)
+    return replay(source, table, staging)
+
+
+def _cut_into_files(rows: DataFrame, at_least: int, folder: str) -> str:
+    try:
+        return current_export(rows.sparkSession, folder)
+    except FileNotFoundError:
+        rows_per_file = min(math.ceil(rows.count() / at_least), MAX_ROWS_PER_REPLAYED_FILE)
+        writer = rows.write.format("parquet").option("maxRecordsPerFile", rows_per_file)
+        return publish_export(rows.sparkSession, writer, folder)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.integrity import flag_orphans
+from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.schemas import LINE_ITEMS, TableSpec
 from tallyloom.sources.store import Append, Change, Store, Upsert
-from tallyloom.streaming.inputs import first_deliveries, replay
+from tallyloom.streaming.inputs import arrivals
+from tallyloom.streaming.redelivery import SeenIds
 from tallyloom.streaming.sink import start_stream
 
 LINE_CHECKS = ("unknown_order", "unknown_product", "missing_quantity")
@@ -28,22 +30,37 @@ def start_order_totals(
     lines: DataFrame, sales: Sales, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the line count and total of each known order that new lines change."""
-
-    def changed_totals(totals: DataFrame) -> list[Change]:
-        known = totals.join(sales.orders, "order_id", "left_semi")
-        return [Upsert(ORDER_TOTALS.name, known, ["order_id"])]
+    seen = SeenIds(store, "totalled_line_ids", "line_item_id")
+
+    def changed_totals(batch: DataFrame) -> list[Change]:
+        count = batch.count()
+        orders = narrow_to_keys(sales.orders.select("order_id"), batch, count, ["order_id"])
+        before = store.read(ORDER_TOTALS.name).toDF("order_id", "old_count", "old_total")
+        before = narrow_to_keys(before, batch, count, ["order_id"])
+        added = sales.totals(seen.unseen(batch, count)).join(orders, "order_id")
+        totals = added.join(before, "order_id", "left").selectExpr(
+            "order_id",
+            "line_count + coalesce(old_count, 0) AS line_count",
+            "coalesce(total_price + old_total, total_price, old_total) AS total_price",
+        )
+        return [Upsert(ORDER_TOTALS.name, totals, ["order_id"]), seen.remember(batch)]
 
     store.declare(ORDER_TOTALS)
-    totals = sales.totals(first_deliveries(lines, "line_item_id"))
-    return start_stream(totals, store, "order_totals", changed_totals, every)
+    return start_stream(lines, store, "order_totals", changed_totals, every)
 
 
 def stream_order_totals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every order's total current in ``order_totals`` as lines arrive, some late or twice."""
     sales, store = Sales.open(spark, data_dir), Store(spark, output_dir)
-    start_order_totals(replay(sales.store, LINE_ITEMS, store), sales, store).awaitTermination()
+    lines = arrivals(sales.store, LINE_ITEMS, store, incoming_dir)
+    start_order_totals(lines, sales, store, every).awaitTermination()
     return store.read(ORDER_TOTALS.name)
 
 
@@ -51,24 +68,32 @@ def start_line_validation(
     lines: DataFrame, sales: Sales, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append each new line to ``accepted_lines`` or, with its failed checks, ``rejected_lines``."""
+    seen = SeenIds(store, "validated_line_ids", "line_item_id")
 
     def routed(batch: DataFrame) -> list[Change]:
-        checked = flag_orphans(batch, sales.orders, "order_id", "unknown_order")
+        count = batch.count()
+        orders = narrow_to_keys(sales.orders, batch, count, ["order_id"])
+        checked = flag_orphans(seen.unseen(batch, count), orders, "order_id", "unknown_order")
         checked = flag_orphans(checked, sales.products, "product_id", "unknown_product")
         checked = checked.selectExpr("*", "quantity IS NULL AS missing_quantity")
         failed = ", ".join(f"IF({check}, '{check}', NULL)" for check in LINE_CHECKS)
         checked = checked.selectExpr("*", f"nullif(concat_ws(', ', {failed}), '') AS reason")
-        return [Append(ACCEPTED_LINES.name, checked, rejects=REJECTED_LINES.name)]
+        return [Append(ACCEPTED_LINES.name, checked, REJECTED_LINES.name), seen.remember(batch)]
 
     store.declare(ACCEPTED_LINES, REJECTED_LINES)
-    new_lines = first_deliveries(lines, "line_item_id")
-    return start_stream(new_lines, store, "line_validation", routed, every)
+    return start_stream(lines, store, "line_validation", routed, every)
 
 
 def stream_line_validation(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Check arriving lines for a known order and product and a quantity; return those that fail."""
     sales, store = Sales.open(spark, data_dir), Store(spark, output_dir)
-    start_line_validation(replay(sales.store, LINE_ITEMS, store), sales, store).awaitTermination()
+    lines = arrivals(sales.store, LINE_ITEMS, store, incoming_dir)
+    start_line_validation(lines, sales, store, every).awaitTermination()
     return store.read(REJECTED_LINES.name).select("line_item_id", *LINE_CHECKS)

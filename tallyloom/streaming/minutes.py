@@ -12,7 +12,7 @@ from tallyloom.plans.inbound.minutes import FEED, QUARANTINE, minutes_records
 from tallyloom.schemas import INBOUND_FILES, TableSpec
 from tallyloom.sources.delivered_csv import bad_lines, good_records
 from tallyloom.sources.store import Append, Change, Store, Upsert
-from tallyloom.streaming.inputs import replay
+from tallyloom.streaming.inputs import arrivals
 from tallyloom.streaming.sink import start_stream
 
 MINUTES = TableSpec(
@@ -46,10 +46,15 @@ def start_minutes_merge(files: DataFrame, store: Store, every: str | None = None
 
 
 def stream_minutes_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the set of attendance records current in ``minutes`` as CSV files arrive."""
     store = Store(spark, output_dir)
-    files = replay(Store(spark, data_dir), INBOUND_FILES, store)
+    files = arrivals(Store(spark, data_dir), INBOUND_FILES, store, incoming_dir)
     start_minutes_merge(files, store).awaitTermination()
     return store.read(MINUTES.name)

@@ -1,0 +1,68 @@
+"""Two ways to drop rows that were delivered before, however long ago. Neither has a watermark.
+
+``first_deliveries`` keeps ids in Spark's state, so a batch costs the same however long the stream
+has run, but every id takes a state entry. ``SeenIds`` needs about two bits for an id among its
+neighbours and is read once per batch. That suits the largest table, whose jobs scan far bigger
+parent tables for every batch anyway.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.lookups import narrow_to_keys
+from tallyloom.sources.store import Append, Store
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once.
+
+    Spark shuffles all rows to their state without combining them, so copies are first thinned
+    out inside each Arrow batch. A flood of copies of one row then does not reach a single task.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([id_column])
+
+
+@dataclass(frozen=True)
+class SeenIds:
+    """The ids of earlier batches, as a stored table of bit masks over blocks of 64 ids."""
+
+    store: Store
+    table: str
+    id_column: str
+
+    def unseen(self, batch: DataFrame, row_count: int) -> DataFrame:
+        """Once each, the rows of the counted ``batch`` whose id has not been remembered."""
+        if self.table not in self.store:
+            return batch.distinct()
+        seen = narrow_to_keys(self.store.read(self.table), self._placed(batch), row_count, ["block"])
+        was_seen = F.expr("block = seen_block AND bit & seen_bits != 0")
+        return (
+            self._placed(batch.distinct())
+            .join(seen.toDF("seen_block", "seen_bits"), was_seen, "left_anti")
+            .select(*batch.columns)
+        )
+
+    def remember(self, batch: DataFrame) -> Append:
+        """The change that marks the batch's ids as seen. Commit it with the batch's effects."""
+        masks = self._placed(batch).groupBy("block").agg(F.bit_or("bit").alias("bits"))
+        return Append(self.table, masks)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"shiftright({self.id_column}, 6) AS block",
+            f"shiftleft(1L, CAST({self.id_column} & 63 AS int)) AS bit",
+        )

@@ -14,7 +14,8 @@ from tallyloom.plans.sales.intake import order_changes, taken_orders
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.schemas import INTAKE_REQUESTS, TableSpec
 from tallyloom.sources.store import Change, Store, Upsert
-from tallyloom.streaming.inputs import first_deliveries, replay
+from tallyloom.streaming.inputs import arrivals
+from tallyloom.streaming.redelivery import first_deliveries
 from tallyloom.streaming.sink import start_stream
 
 REQUEST_COUNTS = TableSpec(
@@ -46,11 +47,16 @@ def start_request_counts(
 
 
 def stream_request_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count requests per kind and hour in ``request_counts``, by the time they were made."""
     store = Store(spark, output_dir)
-    requests = replay(Store(spark, data_dir), INTAKE_REQUESTS, store)
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
     start_request_counts(requests, store).awaitTermination()
     return store.read(REQUEST_COUNTS.name)
 
@@ -64,11 +70,16 @@ def start_subscriber_inserts(
 
 
 def stream_subscriber_inserts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Insert new subscribers into the output's copy as requests arrive, and return those added."""
     store = working_catalog(spark, data_dir, output_dir)
-    requests = replay(Store(spark, data_dir), INTAKE_REQUESTS, store)
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
     start_subscriber_inserts(requests, store).awaitTermination()
     added = SUBSCRIBER.log.accepted(store).where(F.col("status") == INSERTED)
     return added.select("name", "address", "subscriber_id")
@@ -80,11 +91,16 @@ def start_order_intake(requests: DataFrame, sales: Sales, every: str | None = No
 
 
 def stream_order_intake(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    incoming_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Make exactly one order per arriving request, and return each as stored, with its total."""
     sales = Sales.working_copy(spark, data_dir, output_dir)
-    requests = replay(Store(spark, data_dir), INTAKE_REQUESTS, sales.store)
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, sales.store, incoming_dir)
     start_order_intake(requests, sales).awaitTermination()
     orders, lines = taken_orders(sales)
     return orders.join(sales.totals(lines), "order_id", "left").selectExpr(

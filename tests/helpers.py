@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -13,10 +13,12 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.schemas import TABLES
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.literals import from_columns
 from tallyloom.sources.store import Store
 
 _ARROW_TYPES = {
@@ -52,6 +54,14 @@ def query_tables(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def evaluate(spark: SparkSession, function: Callable[..., Column], *arguments: Sequence) -> list:
+    """A column function's results, in order, for parallel lists of its arguments."""
+    columns = {f"argument_{place}": values for place, values in enumerate(arguments)}
+    table = from_columns(spark, columns, index="row").repartition(1)
+    results = table.select("row", function(*map(F.col, columns))).collect()
+    return [result for _, result in sorted(results, key=lambda row: row[0])]
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
     return _sorted(tuple(row) for row in table.collect())
