@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint, checkpoint_and_count
@@ -17,7 +18,7 @@ AS_OF = date(2025, 1, 1)
 FEATURES = ("ln(order_count)", "idle_days", "active_days")
 SEED = 7
 
-# Customers closer than this many standard deviations in every feature are trained on as one.
+# Customers in one grid cell, this many standard deviations wide, are trained on as one point.
 GRID_STEP = 0.1
 
 
@@ -29,24 +30,20 @@ def customer_segments(
     Only orders dated before ``as_of`` count. K-means runs on the standardised features, after
     customers are merged into weighted grid cells, so its passes do not rescan the customers.
     """
-    habits, customer_count = checkpoint_and_count(ordering_habits(Sales.open(spark, data_dir), as_of))
-    if not customer_count:
-        return habits.withColumn("segment", F.lit(0))
-    scaled = _with_standardised_features(habits)
-    places = range(len(FEATURES))
-    cells = scaled.groupBy(*(F.expr(f"floor(point[{place}] / {GRID_STEP})") for place in places)).agg(
-        array_to_vector(F.array(*(F.expr(f"avg(point[{place}])") for place in places))).alias("features"),
-        F.count("*").alias("customers"),
+    habits = checkpoint(ordering_habits(Sales.open(spark, data_dir), as_of))
+    coordinates = _standardised_features(habits)
+    points = habits.withColumn("features", array_to_vector(F.array(*coordinates)))
+    cells, cell_count = checkpoint_and_count(
+        points.groupBy(*(F.floor(coordinate / GRID_STEP) for coordinate in coordinates))
+        .agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("customers"))
+        .select("features", "customers")
     )
+    if cell_count < 2:
+        return habits.withColumn("segment", F.lit(0))
     k_means = KMeans(
-        k=segments,
-        weightCol="customers",
-        predictionCol="segment",
-        tol=GRID_STEP / 10,
-        seed=SEED,
+        k=segments, weightCol="customers", predictionCol="segment", tol=GRID_STEP / 10, seed=SEED
     )
-    model = k_means.fit(checkpoint(cells))
-    return model.transform(scaled.withColumn("features", array_to_vector("point"))).select(*habits.columns, "segment")
+    return k_means.fit(cells).transform(points).drop("features")
 
 
 def ordering_habits(sales: Sales, as_of: date) -> DataFrame:
@@ -65,11 +62,12 @@ def ordering_habits(sales: Sales, as_of: date) -> DataFrame:
     )
 
 
-def _with_standardised_features(habits: DataFrame) -> DataFrame:
-    """Add ``point``: the features with mean 0 and variance 1, or 0 where one never varies."""
-    moments = habits.selectExpr(*(f"struct(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
-    point = [
+def _standardised_features(habits: DataFrame) -> list[Column]:
+    """The features with mean 0 and variance 1, or 0 where one never varies."""
+    moments = habits.selectExpr(
+        *(f"struct(avg({feature}), coalesce(stddev_pop({feature}), 0))" for feature in FEATURES)
+    )
+    return [
         (F.expr(feature) - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
-        for feature, (mean, deviation) in zip(FEATURES, moments)
+        for feature, (mean, deviation) in zip(FEATURES, moments.first())
     ]
-    return habits.withColumn("point", F.array(*point))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.unions import union_by_name
 from tallyloom.schemas import INTAKE_REQUESTS, to_ddl
 from tallyloom.sources.literals import no_rows
-from tallyloom.sources.store import REASON, Append, Store
+from tallyloom.sources.store import REASON, Append, Replace, Store
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,12 @@ class RequestLog:
 
     def record(self, answers: DataFrame) -> Append:
         """The change that files ``answers``: as rejected where they have a ``reason``."""
-        return Append(self._table, answers.select(*self._columns, REASON), f"rejected_{self._table}")
+        return Append(self._table, answers.select(*self._columns, REASON), self._quarantine)
+
+    def forget(self, store: Store) -> list[Replace]:
+        """The changes that empty the log, for when the rows that its answers name are replaced."""
+        logs = [name for name in (self._table, self._quarantine) if name in store]
+        return [Replace(name, store.read(name).limit(0)) for name in logs]
 
     def accepted(self, store: Store) -> DataFrame:
         """The recorded answers that were no rejections."""
@@ -47,13 +52,17 @@ class RequestLog:
 
     def answers(self, store: Store) -> DataFrame:
         """All recorded answers."""
-        rejected = _read_if_stored(store, f"rejected_{self._table}", {REASON: "string"})
+        rejected = _read_if_stored(store, self._quarantine, {REASON: "string"})
         return union_by_name([self.accepted(store), rejected])
 
     @property
     def _table(self) -> str:
         return f"{self.kind}_requests"
 
+    @property
+    def _quarantine(self) -> str:
+        return f"rejected_{self._table}"
+
     @property
     def _columns(self) -> dict[str, str]:
         asked = {name: INTAKE_REQUESTS.columns[name] for name in ("request_id", *self.arguments)}

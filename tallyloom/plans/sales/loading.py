@@ -13,6 +13,7 @@ from tallyloom.execution import concurrently
 from tallyloom.functions.numbers import nan_to_null
 from tallyloom.operators.integrity import first_missing, orphans
 from tallyloom.operators.unions import union_by_name
+from tallyloom.plans.sales.intake import ORDER_LOG
 from tallyloom.schemas import FULL_NAME_COLUMNS, NARROW_SALES_TABLES, SALES_TABLES, TableSpec
 from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.exports import current_export, is_export
@@ -20,8 +21,8 @@ from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import from_rows
 from tallyloom.sources.store import Replace, Store
 
-# Other names under which a table's CSV may be delivered.
-FILE_ALIASES = {"order_headers": ("orders",)}
+# What an export may call a table or a column instead.
+ALIASES = {"order_headers": "orders", "order_date": "date"}
 
 TableOrRows = DataFrame | Sequence[Sequence[Any]]
 
@@ -49,7 +50,7 @@ def load_sales_csv(
     store.commit_in_order(
         [loads["customers"], loads["employees"], loads["products"]],
         [loads["order_headers"]],
-        [loads["line_items"]],
+        [loads["line_items"], *ORDER_LOG.forget(store)],
     )
     return union_by_name(
         _load_report(store, table, rows_read[table.name].get["rows"]) for table in SALES_TABLES
@@ -83,7 +84,7 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
         rows = rows.selectExpr(*typed).distinct()
         checked = rows.withColumn("reason", first_missing(rows, table.required))
         refills.append(Replace(table.name, checked, rejects=f"rejected_{table.name}"))
-    store.commit(*refills)
+    store.commit(*refills, *ORDER_LOG.forget(store))
     return union_by_name(
         store.read(table.name).select(
             F.lit(table.name).alias("table_name"),
@@ -96,12 +97,12 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
 
 
 def _read_source(spark: SparkSession, sources: Folder, table: TableSpec) -> DataFrame:
-    names = [table.name, *FILE_ALIASES.get(table.name, ())]
+    names = [table.name, ALIASES.get(table.name, table.name)]
     for entry in (f"{name}{suffix}" for name in names for suffix in (".csv", "")):
         if sources.has(entry):
             path = sources.child(entry)
             path = current_export(spark, path) if is_export(spark, path) else path
-            return read_csv(spark, path, table.columns)
+            return read_csv(spark, path, table.columns, ALIASES)
     raise FileNotFoundError(f"{sources.path} has no CSV for {table.name}")
 
 

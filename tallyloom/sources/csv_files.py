@@ -31,17 +31,26 @@ _WRITING = {
 }
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], columns: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: Mapping[str, str],
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read files under declared ``columns`` (name to type), matched to the header by name.
 
-    The files must share one header, in any order; further columns are ignored. A missing column,
-    a file with another header or a value of the wrong type fails the read.
+    The files must share one header, in any order; further columns are ignored. ``aliases`` gives
+    a second heading under which a column may appear. A missing column, a file with another header
+    or a value of the wrong type fails the read.
     """
     header = read_csv_text(spark, paths).columns
-    if missing := [name for name in columns if name not in header]:
+    renamed = {alias: name for name, alias in (aliases or {}).items() if name not in header}
+    names = [renamed.get(heading, heading) for heading in header]
+    if missing := [name for name in columns if name not in names]:
         raise ValueError(f"the header of {paths} lacks {', '.join(missing)}")
-    in_file_order = to_ddl({name: columns.get(name, "string") for name in header})
-    return spark.read.schema(in_file_order).options(**_READING).csv(paths).select(*columns)
+    types = {heading: columns.get(name, "string") for heading, name in zip(header, names)}
+    rows = spark.read.schema(to_ddl(types)).options(**_READING).csv(paths)
+    return rows.toDF(*names).select(*columns)
 
 
 def read_csv_text(
