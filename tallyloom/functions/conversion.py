@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
 from tallyloom.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, cast_if_written_as
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import ANY_WHITE_SPACE
 
 # The names of the types, and the messages for what can go wrong.
 TYPE_NAMES = ("int", "float", "str")
@@ -15,7 +15,7 @@ UNSUPPORTED_TYPE = "Unsupported conversion type: %s"
 NOT_CONVERTIBLE = "You can't convert %s into a %s."
 
 _ANY_FLOAT = rf"{DECIMAL_NUMBER}|(?i:[+-]?inf(?:inity)?)"
-_NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
+_NOT_A_NUMBER = rf"(?i)\A{ANY_WHITE_SPACE}[+-]?nan{ANY_WHITE_SPACE}\z"
 
 
 def convert(text: ColumnOrName, type_name: Column | str) -> Column:
@@ -25,13 +25,14 @@ def convert(text: ColumnOrName, type_name: Column | str) -> Column:
     an error. Text with a fraction or an exponent is no ``int``.
     """
     text, type_name = as_column(text), F.lit(type_name)
-    bare = strip(text)
-    whole = F.when(type_name == "int", cast_if_written_as(bare, WHOLE_NUMBER, "bigint"))
+    whole = F.when(
+        type_name == "int", cast_if_written_as(text, WHOLE_NUMBER, "bigint", ANY_WHITE_SPACE)
+    )
     fraction = F.when(
         type_name == "float",
         F.coalesce(
-            cast_if_written_as(bare, _ANY_FLOAT, "double"),
-            F.when(bare.rlike(_NOT_A_NUMBER), float("nan")),
+            cast_if_written_as(text, _ANY_FLOAT, "double", ANY_WHITE_SPACE),
+            F.when(text.rlike(_NOT_A_NUMBER), float("nan")),
         ),
     )
     unchanged = F.when(type_name == "str", text)

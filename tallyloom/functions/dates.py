@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
 from tallyloom.functions.numbers import cast_if_written_as
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import ANY_WHITE_SPACE
 
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
@@ -22,16 +22,16 @@ MONTH_NAMES = (
 
 
 class Layout(NamedTuple):
-    """A way of writing dates: its pattern, and how the groups make year-month-day."""
+    """A way of writing dates: its pattern, and how that pattern's groups make year-month-day."""
 
     pattern: str
     year_month_day: str
 
 
 NUMERIC_LAYOUTS = {
-    "ymd_slash": Layout(r"\A(\d{4})/(\d\d?)/(\d\d?)\z", "$1-$2-$3"),
-    "ymd_dash": Layout(r"\A(\d{4})-(\d\d?)-(\d\d?)\z", "$1-$2-$3"),
-    "mdy_slash": Layout(r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3-$1-$2"),
+    "ymd_slash": Layout(r"(\d{4})/(\d\d?)/(\d\d?)", "$1-$2-$3"),
+    "ymd_dash": Layout(r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$2-$3"),
+    "mdy_slash": Layout(r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"),
 }
 
 _YEAR_MONTH_DAY = r"(?!0000)\d{4}-(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12]\d|3[01])"
@@ -45,25 +45,26 @@ def real_date(year_month_day: Column) -> Column:
 
 def iso_date(text: ColumnOrName) -> Column:
     """The date written exactly as ``yyyy-MM-dd``, or null."""
-    return cast_if_written_as(as_column(text), r"(?!0000)\d{4}-\d\d-\d\d", "date")
+    return cast_if_written_as(text, r"(?!0000)\d{4}-\d\d-\d\d", "date")
 
 
 def mixed_date(text: ColumnOrName, layouts: Sequence[str] = tuple(NUMERIC_LAYOUTS)) -> Column:
     """The date written, between any white space, in one of the named layouts, or null."""
-    bare = strip(text)
+    text = as_column(text)
     rearranged = [
-        F.when(bare.rlike(pattern), F.regexp_replace(bare, pattern, year_month_day))
-        for pattern, year_month_day in (NUMERIC_LAYOUTS[name] for name in layouts)
+        F.when(text.rlike(_padded(pattern)), F.regexp_replace(text, _padded(pattern), in_order))
+        for pattern, in_order in (NUMERIC_LAYOUTS[name] for name in layouts)
     ]
     return real_date(F.coalesce(*rearranged))
 
 
 def date_layout(text: ColumnOrName, date: Column) -> Column:
     """The layout in which ``text`` gave ``date``; ``missing`` if it is blank, else ``invalid``."""
-    bare = strip(text)
-    layout = F.when(bare.isNull() | (bare == ""), "missing").when(date.isNull(), "invalid")
+    text = as_column(text)
+    blank = text.isNull() | text.rlike(_padded(""))
+    layout = F.when(blank, "missing").when(date.isNull(), "invalid")
     for name, (pattern, _) in NUMERIC_LAYOUTS.items():
-        layout = layout.when(bare.rlike(pattern), name)
+        layout = layout.when(text.rlike(_padded(pattern)), name)
     return layout
 
 
@@ -77,3 +78,7 @@ def long_date(text: ColumnOrName) -> Column:
 def long_date_text(date: ColumnOrName) -> Column:
     """Print a date like ``April 04, 2016``."""
     return F.date_format(date, "MMMM dd, yyyy")
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A{ANY_WHITE_SPACE}{pattern}{ANY_WHITE_SPACE}\z"

@@ -5,13 +5,14 @@ Spark's own cast also accepts ``41f``, ``0x1p3`` and ``NaN``, so a pattern decid
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import ANY_WHITE_SPACE, strip
 
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -20,24 +21,28 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 PLACEHOLDERS = ("unknown", "n/a")
 
 
-def cast_if_written_as(text: Column, pattern: str, data_type: str) -> Column:
-    """Cast text that matches ``pattern`` from end to end. Anything else becomes null."""
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+def cast_if_written_as(
+    text: ColumnOrName, pattern: str, data_type: str, padding: str = ""
+) -> Column:
+    """Cast text that is exactly ``pattern``, with ``padding`` on both sides. All else is null."""
+    matched = F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1)
+    return F.nullif(matched, F.lit("")).try_cast(data_type)
 
 
 def to_number(text: ColumnOrName) -> Column:
     """The finite decimal that ``text`` holds between any white space, or null."""
-    return finite(cast_if_written_as(strip(text), DECIMAL_NUMBER, "double"))
+    return finite(cast_if_written_as(text, DECIMAL_NUMBER, "double", ANY_WHITE_SPACE))
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
     """The 64-bit whole number that a CSV cell holds between any spaces, or null."""
-    return cast_if_written_as(as_column(text), f" *+{WHOLE_NUMBER} *+", "bigint")
+    return cast_if_written_as(text, WHOLE_NUMBER, "bigint", padding=" *+")
 
 
 def finite(number: Column) -> Column:
     """``number``, or null where it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # Modulo infinity, only an infinity changes, to NaN. A comparison would compute the number twice.
+    return nan_to_null(number % math.inf)
 
 
 def nan_to_null(number: ColumnOrName) -> Column:
