@@ -66,6 +66,6 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             flag = f"--{parameter.name.replace('_', '-')}"
             hint = "default: %(default)s" if parameter.default else None
             command.add_argument(flag, default=parameter.default, help=hint, **reader)
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
-    command.add_argument("--save", metavar="FOLDER", help="store the result there, named as the job")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument("--save", metavar="FOLDER", help="store the result as a table there")
     command.set_defaults(job=job)

@@ -41,7 +41,7 @@ def to_whole_number(text: ColumnOrName) -> Column:
 
 def finite(number: Column) -> Column:
     """``number``, or null where it is NaN or infinite."""
-    # Modulo infinity, only an infinity changes, to NaN. A comparison would compute the number twice.
+    # Modulo infinity, only an infinity changes, to NaN. A comparison would compute it twice.
     return nan_to_null(number % math.inf)
 
 

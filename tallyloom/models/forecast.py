@@ -64,9 +64,8 @@ def daily_order_forecast(
 
 def daily_counts(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """The ``actual_orders`` on every ``order_day`` of history and horizon, by ``offset``."""
-    calendar = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).select(
-        F.col("id").alias("offset"), F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_day")
-    )
+    offsets = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).toDF("offset")
+    calendar = offsets.withColumn("order_day", F.lit(first_day) + F.col("offset").cast("int"))
     # Dates are read after counting, once per distinct text rather than once per order.
     counts = orders.groupBy("order_date").count().withColumn("order_day", iso_date("order_date"))
     return checkpoint(
@@ -85,10 +84,11 @@ def _regression_forecast(counts: DataFrame, history_days: int, busiest: int) ->
         }
     )
     regression = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+    model = regression.fit(days.where("offset < 0"))
     root = F.greatest("prediction", F.lit(0.0))
     # A trend fitted to a short or broken history must not run away.
     orders = F.least(root * root, F.lit(2.0 * busiest))
-    return regression.fit(days.where("offset < 0")).transform(days).withColumn("forecast_orders", orders)
+    return model.transform(days).withColumn("forecast_orders", orders)
 
 
 def _calendar_features(history_days: int) -> Column:

@@ -50,7 +50,7 @@ def product_recommendations(
 
 
 def purchases(sales: Sales, day: date) -> DataFrame:
-    """Each known customer and product they bought, and whether ``earlier`` or ``later`` than then."""
+    """Who bought what, and whether ``earlier`` than ``day`` or ``later`` (from that day on)."""
     orders = (
         sales.orders.join(sales.customers, "customer_id", "left_semi")
         .select("order_id", "customer_id", (iso_date("order_date") < F.lit(day)).alias("early"))
@@ -79,11 +79,11 @@ def _offers(bought: DataFrame, count: int, modelled_products: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(CAST(rank AS int))) AS basket"))
     )
     buyers = np.sort(modelled.select("buyers").toArrow().column(0).to_numpy())[::-1]
-    # Among the top products as many as the basket plus the offers, enough are outside the basket.
-    best_sellers = f"sequence(0, least(size(basket) + {count:d}, {len(buyers)}) - 1)"
+    # The best sellers outside a basket of n products are among the first n + count.
+    top_ranks = f"sequence(0, least(size(basket) + {count:d}, {len(buyers)}) - 1)"
     picks = (
         with_best_unbought(baskets, fit_tastes(baskets, buyers), count, "model")
-        .selectExpr("*", f"slice(array_except({best_sellers}, basket), 1, {count:d}) AS most_bought")
+        .selectExpr("*", f"slice(array_except({top_ranks}, basket), 1, {count:d}) AS most_bought")
         .unpivot("customer_id", list(METHODS), "method", "ranks")
     )
     if product_count > modelled_products:

@@ -16,7 +16,7 @@ from tallyloom.operators.lookups import lookup
 from tallyloom.operators.statistics import describe, describe_columns
 from tallyloom.sources.store import Replace, Store, read_table
 
-# Every so-manieth record with a salary is held out to test the model.
+# A record with a salary is held out to test the model if its id is a multiple of this.
 TEST_EVERY = 5
 
 # Ages and hire years outside these ranges are typing errors, and count as unknown.
@@ -102,7 +102,7 @@ def _predict(people: DataFrame, train: DataFrame) -> DataFrame:
     slopes = dict(zip(_FEATURES, _ridge_slopes(overall.scatter)))
     effect = sum(F.col(name) * slope for name, slope in slopes.items())
     levels = departments.select("department", (F.col("log_salary") - effect).alias("level"))
-    overall_level = overall.log_salary - sum(overall[name] * slope for name, slope in slopes.items())
+    overall_level = overall.log_salary - sum(overall[name] * slopes[name] for name in _FEATURES)
 
     estimate = F.coalesce("level", F.lit(overall_level)) + effect
     estimate = F.least(F.greatest(estimate, F.lit(overall.lowest)), F.lit(overall.highest))

@@ -44,11 +44,13 @@ class TasteModel:
         owners = np.repeat(np.arange(len(baskets)), sizes)
         products = baskets.flatten().to_numpy()
         weights = 1 / (np.sqrt(sizes[owners]) * self.scale[products])
-        sums = [np.bincount(owners, weights * taste[products], len(baskets)) for taste in self.tastes.T]
+        sums = [
+            np.bincount(owners, weights * taste[products], len(baskets)) for taste in self.tastes.T
+        ]
         return np.column_stack(sums), owners, products, weights
 
     def best_unbought(self, baskets: pa.ListArray, count: int) -> pa.ListArray:
-        """Per basket, the ranks of the ``count`` best products outside it; ties go by popularity."""
+        """The ranks of the ``count`` best products outside each basket; ties go by popularity."""
         profiles, owners, products, _ = self.profiles(baskets)
         scores = profiles @ (self.tastes.T * self.scale)
         scores[owners, products] = -np.inf

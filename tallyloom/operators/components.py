@@ -12,7 +12,7 @@ from tallyloom.operators.lookups import lookup
 
 
 def links_through_keys(rows: DataFrame, id_column: str, keys: Sequence[Column]) -> DataFrame:
-    """Edges ``(node, neighbour)`` that connect all rows sharing a value of any of the text ``keys``.
+    """Edges ``(node, neighbour)`` that connect the rows sharing a value of any text key.
 
     Each row is linked only to the smallest id with its value, so a value shared by n rows gives
     n - 1 edges rather than all pairs. Null links nothing.

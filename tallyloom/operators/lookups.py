@@ -13,7 +13,7 @@ MAX_BROADCAST_HASHES = 1_000_000
 
 
 def where_equal(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
-    """The rows that hold exactly these values. A value is never read as SQL; None matches nothing."""
+    """The rows with exactly these values. A value is never read as SQL; None matches nothing."""
     for column, value in values.items():
         rows = rows.where(F.col(column) == F.lit(value))
     return rows
@@ -66,4 +66,5 @@ def resolve_id(
     smallest = F.min(id_column).alias(id_column)
     if matches is None:
         return lookup(rows, index.agg(smallest), list(on))
-    return lookup(rows, index.agg(smallest, F.count("*").alias(matches)), list(on)).fillna(0, matches)
+    counted = index.agg(smallest, F.count("*").alias(matches))
+    return lookup(rows, counted, list(on)).fillna(0, matches)

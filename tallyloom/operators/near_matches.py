@@ -112,10 +112,8 @@ def _in_blocks(
             f"CAST(piece * size DIV {max_edits + 1} AS int) AS start",
             f"CAST((piece + 1) * size DIV {max_edits + 1} AS int) AS stop",
         )
-        .selectExpr(
-            "xxhash64(group_id, size, piece, substr(text, start + shift + 1, stop - start)) AS block",
-            *texts.columns,
-        )
+        .selectExpr("*", "substr(text, start + shift + 1, stop - start) AS letters")
+        .selectExpr("xxhash64(group_id, size, piece, letters) AS block", *texts.columns)
     )
 
 
@@ -140,10 +138,11 @@ def _by_patterns(texts: DataFrame, max_edits: int) -> DataFrame:
     that differ in those spots share it, so the alphabet bounds how many do.
     """
     patterns = texts.selectExpr("group_id", "id", "text", "array(0) AS spots")
+    spots_from_the_last_on = "sequence(element_at(spots, -1), length(text))"
     by_distance = []
     for _ in range(max_edits):
         patterns = (
-            patterns.selectExpr("*", "explode(sequence(element_at(spots, -1), length(text))) AS spot")
+            patterns.selectExpr("*", f"explode({spots_from_the_last_on}) AS spot")
             .selectExpr("*", "explode(IF(spot < length(text), array(0, 1), array(0))) AS width")
             .selectExpr(
                 "group_id",

@@ -42,8 +42,9 @@ def number_rows(rows: DataFrame, order: Order, name: str = "row_index", start: i
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = list(accumulate(in_order, initial=start))
     # As JSON text the offsets make one literal, however many partitions there are.
-    offsets = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=start)])), "array<bigint>")
+    offsets = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
     return Numbered(placed.withColumn(name, offsets[partition] + place), sum(sizes.values()))
 

@@ -37,7 +37,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         F.struct(
             F.lit(column).alias("column_name"),
             F.count(column).alias("value_count"),
-            F.expr(f"approx_top_k(`{column}`, {reported}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL) AS top"),
+            F.expr(
+                f"approx_top_k(`{column}`, {reported}, {tracked}) "
+                f"FILTER (WHERE `{column}` IS NOT NULL) AS top"
+            ),
         )
         for column in columns
     ]

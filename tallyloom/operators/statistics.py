@@ -115,7 +115,9 @@ def _around_the_middle(counts: DataFrame, by: Sequence[str], stretches: int) ->
         )
     )
     merged = sorted_counts.groupBy(*by, "stretch").agg(
-        F.min("value").alias("value"), F.sum("copies").alias("copies"), F.sum("total").alias("total")
+        F.min("value").alias("value"),
+        F.sum("copies").alias("copies"),
+        F.sum("total").alias("total"),
     )
     holds_middle = "stretch IS NOT NULL AND overall BETWEEN 2 * (so_far - copies) AND 2 * so_far"
     merged = checkpoint(_with_running_counts(merged, by).withColumn("middle", F.expr(holds_middle)))

@@ -102,6 +102,8 @@ SUBSCRIPTION = RequestKind(
     _parents_by_id,
 )
 
+REQUEST_KINDS = (PUBLISHER, MAGAZINE, SUBSCRIBER, SIGNUP, SUBSCRIPTION)
+
 # Parents before children. The kinds of one step do not depend on each other.
 UPSERT_STEPS = ((PUBLISHER, SUBSCRIBER), (MAGAZINE,), (SIGNUP,))
 
@@ -126,10 +128,11 @@ def catalog_upsert(
         store.commit(*chain.from_iterable(changes))
 
     folder = store.folder.path
+    of_publisher = magazines_of_publisher(spark, folder, publisher=publisher)
     store.commit(
         Replace("subscriber_listing", subscriber_listing(spark, folder)),
         Replace("magazines_by_name", magazines_by_name(spark, folder)),
-        Replace("magazines_of_publisher", magazines_of_publisher(spark, folder, publisher=publisher)),
+        Replace("magazines_of_publisher", of_publisher),
     )
     return union_by_name(
         kind.log.answers(store).selectExpr(
@@ -174,7 +177,7 @@ def subscriptions_insert_if_absent(
 def working_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store in ``output_dir``, whose catalogue starts as a copy of that in ``data_dir``."""
     store = Store(spark, output_dir)
-    store.copy_from(Store(spark, data_dir), *CATALOG_TABLES)
+    store.declare(*CATALOG_TABLES, copy_from=Store(spark, data_dir))
     return store
 
 

@@ -1,7 +1,8 @@
 -- Each publisher's magazines, subscriptions and readers on 1 January 2025.
 WITH dated AS (
     SELECT *,
-           CASE WHEN regexp_full_match(expiration_date, '\d{4}-\d\d-\d\d') AND expiration_date >= '0001'
+           CASE WHEN regexp_full_match(expiration_date, '\d{4}-\d\d-\d\d')
+                 AND expiration_date >= '0001'
                 THEN try_cast(expiration_date AS DATE) END AS expires
     FROM subscriptions
 )

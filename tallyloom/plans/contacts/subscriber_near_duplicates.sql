@@ -25,7 +25,8 @@ pairs AS (
 recoded AS (
     -- levenshtein counts bytes here, so each pair's characters are first mapped to single bytes.
     SELECT *, array_to_string(alphabet, '') AS characters,
-           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN range(1, len(alphabet) + 1)], '') AS codes
+           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN range(1, len(alphabet) + 1)], '')
+               AS codes
     FROM pairs
 )
 SELECT subscriber_id, duplicate_of,

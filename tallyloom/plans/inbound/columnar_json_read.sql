@@ -22,7 +22,8 @@ roster_rows AS (
     WHERE len(ages) = len(names) AND len(cities) = len(names) AND len(salaries) = len(names)
       AND list_has_all(['NULL', 'VARCHAR'], [json_type(text) FOR text IN names || cities])
       AND list_has_all(
-          ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], [json_type(number) FOR number IN ages || salaries]
+          ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'],
+          [json_type(number) FOR number IN ages || salaries]
       )
 )
 SELECT * FROM roster_rows

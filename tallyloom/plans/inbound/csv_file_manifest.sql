@@ -11,7 +11,8 @@ lines AS (
 split_lines AS (
     SELECT *,
            CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
-               CASE WHEN cell LIKE '"%' THEN replace(cell[2:-3], '""', '"') ELSE rtrim(cell, ',') END
+               CASE WHEN cell LIKE '"%' THEN replace(cell[2:-3], '""', '"')
+                    ELSE rtrim(cell, ',') END
                FOR cell IN regexp_extract_all(line || ',', '("([^"]|"")*"|[^",]*),')
            ] END AS cells
     FROM lines

@@ -45,7 +45,7 @@ def customer_csv_upsert(
     unchanged. The table, its ``customer_changes`` and the quarantine change in one commit.
     """
     store = Store(spark, output_dir)
-    store.copy_from(Store(spark, data_dir), CUSTOMERS)
+    store.declare(CUSTOMERS, copy_from=Store(spark, data_dir))
     stored = store.read("customers")
     records = customer_records(read_feed(spark, data_dir, "customers"))
 

@@ -25,7 +25,9 @@ QUARANTINE = "rejected_minutes_lines"
 UNREADABLE_DATE = "unreadable date"
 
 
-def minutes_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def minutes_merge(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Merge all minutes files into one set of rows, and export it as CSV in date order.
 
     Rows are compared as they were written, before their dates are read. The export is
@@ -33,18 +35,11 @@ def minutes_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     records = minutes_records(read_feed(spark, data_dir, FEED))
     store = Store(spark, output_dir)
-
-    def merge_and_export() -> DataFrame:
-        distinct = good_records(records).select("name", "raw_date", "meeting_date").distinct()
-        merged = checkpoint(
-            distinct.select("name", "meeting_date", long_date_text("meeting_date").alias("date_text"))
-        )
-        in_order = merged.orderBy("meeting_date", "name")
-        export_csv(in_order.selectExpr("name AS Name", "date_text AS Date"), store.folder.child(FEED))
-        return merged
-
-    quarantine = partial(store.commit, Replace(QUARANTINE, bad_lines(records)))
-    merged, _ = concurrently(spark, merge_and_export, quarantine)
+    merged, _ = concurrently(
+        spark,
+        partial(_merge_and_export, good_records(records), store.folder.child(FEED)),
+        partial(store.commit, Replace(QUARANTINE, bad_lines(records))),
+    )
     return merged
 
 
@@ -66,3 +61,11 @@ def minutes_records(files: DataFrame) -> DataFrame:
     records = csv_records(files, ["name", "raw_date"], Header.UNCHECKED)
     records = records.withColumn("meeting_date", computed_once(long_date("raw_date")))
     return reject_records(records, F.isnull("meeting_date"), UNREADABLE_DATE)
+
+
+def _merge_and_export(records: DataFrame, folder: str) -> DataFrame:
+    distinct = records.select("name", "raw_date", "meeting_date").distinct().drop("raw_date")
+    merged = checkpoint(distinct).withColumn("date_text", long_date_text("meeting_date"))
+    in_order = merged.orderBy("meeting_date", "name")
+    export_csv(in_order.selectExpr("name AS Name", "date_text AS Date"), folder)
+    return merged

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import strip
 from tallyloom.operators.integrity import (
     childless,
     flag_orphans,
@@ -15,9 +16,11 @@ from tallyloom.operators.integrity import (
 from tallyloom.operators.profile import column_profile
 from tallyloom.operators.sketches import frequent_values
 from tallyloom.operators.unions import union_by_name
+from tallyloom.plans.catalog.intake import REQUEST_KINDS
+from tallyloom.plans.sales.intake import ORDER_LOG
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.schemas import CATALOG_TABLES, SALES_TABLES, STAFF_RECORDS
-from tallyloom.sources.store import Store
+from tallyloom.sources.store import Store, read_table
 
 AUDITED_TABLES = SALES_TABLES + CATALOG_TABLES
 PROFILED_TABLES = (*SALES_TABLES, STAFF_RECORDS)
@@ -91,6 +94,21 @@ def table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unhandled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of a kind that no intake job answers, which would otherwise go unnoticed.
+
+    ``likely_kind`` is set where only case or white space keeps the kind from being known.
+    """
+    known = [ORDER_LOG.kind, *(kind.name for kind in REQUEST_KINDS)]
+    tidied = F.lower(strip("kind"))
+    return (
+        read_table(spark, data_dir, "intake_requests")
+        .where(F.isnull("kind") | ~F.col("kind").isin(known))
+        .select("request_id", "kind", F.when(tidied.isin(known), tidied).alias("likely_kind"))
+        .distinct()
+    )
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """The join key values that fill more than a share of their table, with estimated row counts."""
     store = Store(spark, data_dir)

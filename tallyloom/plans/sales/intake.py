@@ -101,7 +101,10 @@ def order_changes(
     orders = answers.where("reason IS NULL")
     product_ids = F.lit([product_id for _, product_id in sorted(offer)]).cast("array<bigint>")
     lines = orders.select("*", F.posexplode(product_ids).alias("line", "product_id")).selectExpr(
-        "first_line_id + line AS line_item_id", "order_id", "product_id", f"{quantity:d} AS quantity"
+        "first_line_id + line AS line_item_id",
+        "order_id",
+        "product_id",
+        f"{quantity:d} AS quantity",
     )
     return [Append("order_headers", orders), Append("line_items", lines), ORDER_LOG.record(answers)]
 

@@ -19,7 +19,7 @@ from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.exports import current_export, is_export
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import from_rows
-from tallyloom.sources.store import Replace, Store
+from tallyloom.sources.store import Replace, Store, with_columns_of
 
 # What an export may call a table or a column instead.
 ALIASES = {"order_headers": "orders", "order_date": "date"}
@@ -33,9 +33,9 @@ def load_sales_csv(
     """Recreate the five sales tables from headed CSV, and report what was loaded.
 
     A table's source is ``NAME.csv`` or a folder ``NAME`` in ``csv_dir``. Columns are matched by
-    name, identical rows load once, and broken references are counted but not refused. Existing
-    tables are replaced only with ``replace``. Parents are written before their children, and all
-    five tables appear together.
+    name, identical rows load once, and broken foreign keys are counted but not refused. Parents
+    are written before their children, and all five tables appear together. Existing tables are
+    replaced only with ``replace``, which also forgets the order requests that they had answered.
     """
     store = Store(spark, output_dir)
     if not replace and (existing := [table.name for table in SALES_TABLES if table.name in store]):
@@ -72,7 +72,8 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
     """Replace the five narrow tables, in one commit, with DataFrames or literal rows.
 
     A table without a source is left empty. Identical rows count once, and rows that lack a
-    required value go to ``rejected_NAME``. Returns each table's counts and highest id.
+    required value go to ``rejected_NAME``. Answered order requests are forgotten along with their
+    orders. Returns each table's counts and highest id.
     """
     store.declare(*NARROW_SALES_TABLES)
     refills = []
@@ -80,8 +81,7 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
         rows = sources.get(table.name, [])
         if not isinstance(rows, DataFrame):
             rows = from_rows(store.spark, rows, table.ddl)
-        typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items())
-        rows = rows.selectExpr(*typed).distinct()
+        rows = with_columns_of(rows.select(*table.columns), table.columns).distinct()
         checked = rows.withColumn("reason", first_missing(rows, table.required))
         refills.append(Replace(table.name, checked, rejects=f"rejected_{table.name}"))
     store.commit(*refills, *ORDER_LOG.forget(store))

@@ -21,7 +21,7 @@ def first_order_totals(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     sold = lines.join(sales.products, "product_id", "left_semi").select("order_id").distinct()
     first = sold.join(sales.orders.select("order_id"), "order_id").orderBy("order_id").limit(count)
     their_lines = lines.join(broadcast_if_small(first, count), "order_id", "left_semi").distinct()
-    return sales.totals(their_lines).select("order_id", "total_price").orderBy("order_id").limit(count)
+    return sales.totals(their_lines).drop("line_count").orderBy("order_id").limit(count)
 
 
 def customer_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,9 @@ def cheapest_products(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     return Sales.open(spark, data_dir).cheapest_products(count)
 
 
-def order_line_listing(spark: SparkSession, data_dir: str, *, order_id: int = 1) -> DataFrame:
+def order_line_listing(spark: SparkSession, data_dir: str, order_id: int) -> DataFrame:
     """The lines of one order, each once, with their quantities and product names."""
     sales = Sales.open(spark, data_dir)
     lines = where_equal(sales.exported_lines, {"order_id": order_id}).distinct()
-    return lines.join(sales.products, "product_id").select("line_item_id", "quantity", "product_name")
+    named = lines.join(sales.products, "product_id")
+    return named.select("line_item_id", "quantity", "product_name")

@@ -26,7 +26,7 @@ class Sales:
     def working_copy(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> Sales:
         """The tables in ``output_dir``, which start as copies of those in ``data_dir``."""
         store = Store(spark, output_dir)
-        store.copy_from(Store(spark, data_dir), *SALES_TABLES)
+        store.declare(*SALES_TABLES, copy_from=Store(spark, data_dir))
         return cls(store)
 
     @property

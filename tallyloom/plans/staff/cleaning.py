@@ -20,7 +20,9 @@ SHEET_COLUMNS = ("name", "age", "salary", "hire_date", "department")
 FILL_STATISTICS = {"age": "mean", "salary": "median"}
 
 
-def staff_cleanup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def staff_cleanup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Drop duplicate personnel rows, read their numbers and dates, and fill the gaps."""
     return clean_staff(read_table(spark, data_dir, "staff_records"), Store(spark, output_dir))
 
@@ -79,9 +81,9 @@ def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read hire dates in the three usual numeric layouts, recording which one matched."""
     hire_date = mixed_date("hire_date")
-    return read_table(spark, data_dir, "staff_records").select(
-        "record_id", hire_date.alias("hire_date"), date_layout("hire_date", hire_date).alias("layout")
-    )
+    layout = date_layout("hire_date", hire_date)
+    records = read_table(spark, data_dir, "staff_records")
+    return records.select("record_id", hire_date.alias("hire_date"), layout.alias("layout"))
 
 
 def free_form_date_parse(

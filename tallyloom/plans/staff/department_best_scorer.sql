@@ -6,7 +6,8 @@ WITH written AS (
 ),
 stripped AS (
     SELECT * REPLACE (
-        regexp_replace(department, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS department,
+        regexp_replace(department, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')
+            AS department,
         regexp_replace(score, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS score
     )
     FROM written

@@ -36,7 +36,7 @@ def employee_at_position(
         spark, *(partial(rows_at, employees, order, positions) for order in ORDERINGS.values())
     )
     return union_by_name(
-        picked.select(F.lit(ordering).alias("ordering"), "row_position", "employee_id", "first_name")
+        picked.selectExpr(f"'{ordering}' AS ordering", "row_position", "employee_id", "first_name")
         for ordering, picked in zip(ORDERINGS, picks)
     )
 

@@ -18,9 +18,8 @@ from tallyloom.sources.store import read_table
 def staff_mean_and_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean and median of age and of salary over all personnel rows."""
     people = _typed(read_table(spark, data_dir, "staff_records"))
-    return describe_columns(people, ["age", "salary"]).selectExpr(
-        "column_name", "value_count", "missing_count", "mean AS mean_value", "median AS median_value"
-    )
+    described = describe_columns(people, ["age", "salary"]).drop("total")
+    return described.withColumnsRenamed({"mean": "mean_value", "median": "median_value"})
 
 
 def department_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,5 @@ def salary_outlier_trimming(
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {"department": normalise("department"), "age": to_number("age"), "salary": to_number("salary")}
-    )
+    numbers = {column: to_number(column) for column in ("age", "salary")}
+    return records.withColumns({"department": normalise("department"), **numbers})

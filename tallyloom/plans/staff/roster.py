@@ -20,7 +20,9 @@ from tallyloom.sources.store import Replace, Store, read_table
 FIRST_ROWS, LAST_ROWS = 3, 2
 
 
-def roster_combine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def roster_combine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Age the staff by a year, pass them through CSV, and add the people of delivered rosters.
 
     The output gets the CSV export ``aged_staff``, and two reports on the combined rows:

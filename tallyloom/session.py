@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat plans of many stages, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -30,7 +32,22 @@ def build_session(
     builder = SparkSession.builder.appName("tallyloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _on_one_machine(spark):
+        # One shuffle partition per core, and splits small enough to keep all cores busy.
+        cores = str(spark.sparkContext.defaultParallelism)
+        fill_in_settings(
+            spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"}
+        )
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make those settings that nobody has made yet, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _on_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyloom-")
     if not in_use:
@@ -54,3 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,14 @@ class Folder:
         """The full path of ``name``, which may have several parts."""
         return f"{self.path}/{name}"
 
+    def relative(self, path: str) -> str:
+        """A full path in a form that survives moving this folder, if it lies inside."""
+        return path.removeprefix(self.child(""))
+
+    def absolute(self, path: str) -> str:
+        """The inverse of ``relative``."""
+        return path if urlsplit(path).scheme else self.child(path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder ``name`` exists."""
         return self._files.exists(self._locate(name))

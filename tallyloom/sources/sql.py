@@ -29,9 +29,10 @@ def run_sql(
     for name, view in views.items():
         store.read(name).createTempView(view)
     named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
-    statement = f"({query.strip().removesuffix(';')}\n)"
+    # Only a query can stand in parentheses, so no statement that changes anything gets through.
+    enclosed = f"({query.strip().removesuffix(';')}\n)"
     try:
-        return spark.sql(f"WITH {named} {statement}" if named else statement, dict(parameters or {}))
+        return spark.sql(f"WITH {named} {enclosed}" if named else enclosed, dict(parameters or {}))
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

@@ -12,21 +12,25 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently
+from tallyloom.operators.unions import union_by_name
 from tallyloom.schemas import TABLES, TableSpec, to_ddl
 from tallyloom.session import scratch_folder
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import no_rows
 
 REASON = "reason"
-_VERSION = "_version"
+FOLDERS_PER_MERGE = 16
+
+_UPSERT_NUMBER = "_upsert"
 _REJECTED = "_rejected"
 
 
@@ -68,11 +72,12 @@ Change = Append | Replace | Upsert
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, and the key by which later rows supersede earlier ones, if any."""
+    """Where a table's rows lie and, if it is kept by upserts, their key and number so far."""
 
     columns: Mapping[str, str]
-    folders: list[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
     key: Sequence[str] = ()
+    upserts: int = 0
 
 
 class Store:
@@ -88,12 +93,14 @@ class Store:
         self.folder = Folder(spark, folder or scratch_folder(spark))
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, StoredTable] = {}
-        self._highest_ids: dict[str, tuple[set[str], list[int]]] = {}
+        self._highest_ids: dict[str, tuple[set[str], int | None]] = {}
         self._version = self._latest_version()
         if self._version:
             listing = json.loads(self.folder.read_text(_listing_name(self._version)))
             self.notes = listing["notes"]
-            self._tables = {name: StoredTable(**at) for name, at in listing["tables"].items()}
+            for name, table in listing["tables"].items():
+                folders = [self.folder.absolute(path) for path in table.pop("folders")]
+                self._tables[name] = StoredTable(folders=folders, **table)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or self.folder.has(f"{name}.parquet")
@@ -115,12 +122,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
         table = self.locate(name)
-        if not table.key or len(table.folders) < 2:
-            return self._scan(table.columns, table.folders)
-        versions = self._scan({**table.columns, _VERSION: "int"}, table.folders)
-        values = [column for column in table.columns if column not in table.key]
-        latest = [F.max_by(column, _VERSION).alias(column) for column in values]
-        return versions.groupBy(*table.key).agg(*latest).select(*table.columns)
+        return self._rows(table).select(*table.columns)
 
     def highest_id(self, name: str) -> int:
         """The largest value in a table's first column, or 0 if the table is empty.
@@ -128,35 +130,26 @@ class Store:
         Asking again reads only what was appended since, so a stream does not rescan the table.
         """
         table = self.locate(name)
-        scanned, highest = self._highest_ids.get(name, (set(), []))
+        scanned, highest = self._highest_ids.get(name, (set(), None))
         if not scanned <= set(table.folders):
-            scanned, highest = set(), []
+            scanned, highest = set(), None
         if unscanned := [folder for folder in table.folders if folder not in scanned]:
-            rows = self._scan(table.columns, unscanned)
-            found = rows.agg(F.max(next(iter(table.columns)))).first()[0]
-            highest = highest if found is None else [max([found, *highest])]
+            largest = F.greatest(F.max(next(iter(table.columns))), F.lit(highest))
+            (highest,) = self._scan(table.columns, unscanned).agg(largest).first()
         self._highest_ids[name] = (set(table.folders), highest)
-        return max(highest, default=0)
-
-    def declare(self, *specs: TableSpec) -> None:
-        """Create the tables that are absent, without rows."""
-        absent = {spec.name: StoredTable(spec.columns) for spec in specs if spec.name not in self}
-        if absent:
-            self._publish(absent)
+        return highest or 0
 
-    def copy_from(self, source: Store, *specs: TableSpec) -> None:
-        """Create the tables that are absent, holding the rows they have in ``source``, if any.
+    def declare(self, *specs: TableSpec, copy_from: Store | None = None) -> None:
+        """Create the tables that are absent: empty, or with the rows they have in ``copy_from``.
 
-        The copy shares the source's files rather than rewriting them, so it is instant at any
-        size and needs those files to stay. Changing the copy never changes the source.
+        A copy shares the source's files rather than rewriting them, so it is instant at any size
+        and needs those files to stay. Changing the copy never changes the source.
         """
-        absent = {
-            spec.name: source.locate(spec.name) if spec.name in source else StoredTable(spec.columns)
-            for spec in specs
-            if spec.name not in self
-        }
-        if absent:
-            self._publish(absent)
+        created = {spec.name: StoredTable(spec.columns) for spec in specs if spec.name not in self}
+        if copy_from:
+            created |= {name: copy_from.locate(name) for name in created if name in copy_from}
+        if created:
+            self._publish(created)
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Apply changes to different tables, and record ``notes``, all at once.
@@ -180,66 +173,91 @@ class Store:
             raise ValueError("a commit can change each table only once")
         self._publish(tables, notes)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small commits have built as one folder of even files."""
-        table, path = self.locate(name), self._new_folder(name)
-        rows = self.read(name).hint("rebalance")
-        (self._versioned(rows) if table.key else rows).write.parquet(self.folder.child(path))
-        self._publish({name: StoredTable(table.columns, [self.folder.child(path)], table.key)})
+    def merge_small_folders(self) -> None:
+        """Keep tables that grow by many small commits, as a stream's do, down to a few folders.
+
+        Whenever enough folders of one tier have gathered, they are rewritten as one of the next
+        tier. A row is thus rewritten only a few times, however long its table keeps growing.
+        """
+        for name in list(self._tables):
+            for tier in count():
+                table = self._tables[name]
+                small = [folder for folder in table.folders if f"/tier{tier}-" in folder]
+                if len(small) < FOLDERS_PER_MERGE:
+                    break
+                path = self.folder.child(_new_folder(name, tier + 1))
+                self._rows(replace(table, folders=small)).hint("rebalance").write.parquet(path)
+                others = [folder for folder in table.folders if folder not in small]
+                self._publish({name: replace(table, folders=[*others, path])})
 
     def _write(self, change: Change) -> dict[str, StoredTable]:
         """Write one change's rows, and return its tables as they will be once published."""
-        rows, path = change.rows, self._new_folder(change.table)
+        if not isinstance(change, Upsert) and change.rejects:
+            return self._write_apart(change)
+        rows, path = change.rows, _new_folder(change.table)
+        table = self._basis(change, change.table, dict(rows.dtypes))
+        rows = with_columns_of(rows, table.columns)
         if isinstance(change, Upsert):
-            table = self._before(change, change.table, dict(rows.dtypes))
-            if table.folders and list(table.key) != list(change.key):
-                raise ValueError(f"{change.table} is not kept by the key {list(change.key)}")
-            self._versioned(_typed(rows, table.columns)).write.parquet(self.folder.child(path))
-            return {change.table: self._extended(table, path, change.key)}
-        if change.rejects is None:
-            table = self._before(change, change.table, dict(rows.dtypes))
-            _typed(rows, table.columns).write.parquet(self.folder.child(path))
-            return {change.table: self._extended(table, path)}
-        accepted = self._before(change, change.table, dict(rows.drop(REASON).dtypes))
-        rejected = self._before(change, change.rejects, dict(rows.dtypes))
-        routed = _typed(rows, {**rejected.columns, **accepted.columns})
-        routed = routed.withColumn(_REJECTED, F.isnotnull(REASON))
-        routed.write.partitionBy(_REJECTED).parquet(self.folder.child(path))
+            table = replace(table, key=change.key, upserts=table.upserts + 1)
+            rows = rows.withColumn(_UPSERT_NUMBER, F.lit(table.upserts))
+        rows.write.parquet(self.folder.child(path))
+        return {change.table: self._extended(table, path)}
+
+    def _write_apart(self, change: Append | Replace) -> dict[str, StoredTable]:
+        rows, path = change.rows, _new_folder(change.table)
+        accepted = self._basis(change, change.table, dict(rows.drop(REASON).dtypes))
+        rejected = self._basis(change, change.rejects, dict(rows.dtypes))
+        rows = with_columns_of(rows, {**rejected.columns, **accepted.columns})
+        rows = rows.withColumn(_REJECTED, F.isnotnull(REASON))
+        rows.write.partitionBy(_REJECTED).parquet(self.folder.child(path))
         return {
             change.table: self._extended(accepted, f"{path}/{_REJECTED}=false"),
             change.rejects: self._extended(rejected, f"{path}/{_REJECTED}=true"),
         }
 
-    def _before(self, change: Change, name: str, columns: Mapping[str, str]) -> StoredTable:
+    def _basis(self, change: Change, name: str, columns: Mapping[str, str]) -> StoredTable:
         """What a change keeps of a table. A new or replaced table takes the rows' ``columns``."""
         if isinstance(change, Replace) or name not in self:
             return StoredTable(columns)
-        table = self.locate(name)
-        if table.key and isinstance(change, Append):
-            raise ValueError(f"{name} is kept by a key, so rows must be upserted into it")
+        table, key = self.locate(name), change.key if isinstance(change, Upsert) else ()
+        if table.folders and list(table.key) != list(key):
+            accepted = f"upserts by {', '.join(table.key)}" if table.key else "appends"
+            raise ValueError(f"{name} takes only {accepted}")
         return table
 
-    def _extended(self, table: StoredTable, path: str, key: Sequence[str] = ()) -> StoredTable:
-        added = [self.folder.child(path)] if self.folder.has(path) else []
-        return StoredTable(table.columns, table.folders + added, key)
-
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_VERSION, F.lit(self._version + 1))
+    def _extended(self, table: StoredTable, path: str) -> StoredTable:
+        if not self.folder.has(path):
+            return table
+        return replace(table, folders=[*table.folders, self.folder.child(path)])
 
-    def _new_folder(self, name: str) -> str:
-        return f"tables/{name}/{self._version + 1:08d}-{uuid.uuid4().hex}"
+    def _rows(self, table: StoredTable) -> DataFrame:
+        """The rows in a table's folders, without those that a later upsert superseded."""
+        if not table.key:
+            return self._scan(table.columns, table.folders)
+        rows = self._scan({**table.columns, _UPSERT_NUMBER: "int"}, table.folders)
+        values = [column for column in rows.columns if column not in table.key]
+        latest = [F.max_by(column, _UPSERT_NUMBER).alias(column) for column in values]
+        return rows.groupBy(*table.key).agg(*latest) if len(table.folders) > 1 else rows
 
     def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, to_ddl(columns))
-        return self.spark.read.schema(to_ddl(columns)).parquet(*folders)
+        # A plain dataset may be partitioned in its own way, so it cannot share a scan.
+        scans = [[folder] for folder in folders if folder.endswith(".parquet")]
+        scans.append([folder for folder in folders if not folder.endswith(".parquet")])
+        reader = self.spark.read.schema(to_ddl(columns))
+        return union_by_name(reader.parquet(*paths) for paths in scans if paths)
 
     def _publish(
         self, changed: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None
     ) -> None:
         tables, notes = {**self._tables, **changed}, {**self.notes, **(notes or {})}
-        listing = {"tables": {name: asdict(at) for name, at in tables.items()}, "notes": notes}
-        self.folder.publish_text(_listing_name(self._version + 1), json.dumps(listing, indent=1))
+        listed = {
+            name: {**asdict(table), "folders": [*map(self.folder.relative, table.folders)]}
+            for name, table in tables.items()
+        }
+        listing = json.dumps({"tables": listed, "notes": notes}, indent=1)
+        self.folder.publish_text(_listing_name(self._version + 1), listing)
         self._version, self._tables, self.notes = self._version + 1, tables, notes
 
     def _latest_version(self) -> int:
@@ -259,16 +277,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Store(spark, folder).read(name)
 
 
-def _listing_name(version: int) -> str:
-    return f"_versions/{version:08d}.json"
-
-
-def _typed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def with_columns_of(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns with their types. One that ``rows`` lack is null."""
     present = dict(rows.dtypes)
-    if present == columns:
+    if list(present.items()) == list(columns.items()):
         return rows
     sources = {name: f"`{name}`" if name in present else "NULL" for name in columns}
     return rows.selectExpr(
-        *(f"CAST({sources[name]} AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+        *(f"CAST({source} AS {columns[name]}) AS `{name}`" for name, source in sources.items())
     )
+
+
+def _listing_name(version: int) -> str:
+    return f"_versions/{version:08d}.json"
+
+
+def _new_folder(table: str, tier: int = 0) -> str:
+    return f"tables/{table}/tier{tier}-{uuid.uuid4().hex}"

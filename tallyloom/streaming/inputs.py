@@ -42,7 +42,9 @@ def replay(
     return watch_folder(spark, folders[0], table, files_per_batch)
 
 
-def arrivals(source: Store, table: TableSpec, staging: Store, incoming_dir: str | None) -> DataFrame:
+def arrivals(
+    source: Store, table: TableSpec, staging: Store, incoming_dir: str | None
+) -> DataFrame:
     """The files that arrive in ``incoming_dir`` or, without one, a ``replay`` of the table."""
     if incoming_dir:
         return watch_folder(source.spark, incoming_dir, table)

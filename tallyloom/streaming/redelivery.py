@@ -47,7 +47,8 @@ class SeenIds:
         """Once each, the rows of the counted ``batch`` whose id has not been remembered."""
         if self.table not in self.store:
             return batch.distinct()
-        seen = narrow_to_keys(self.store.read(self.table), self._placed(batch), row_count, ["block"])
+        seen = self.store.read(self.table)
+        seen = narrow_to_keys(seen, self._placed(batch), row_count, ["block"])
         was_seen = F.expr("block = seen_block AND bit & seen_bits != 0")
         return (
             self._placed(batch.distinct())

@@ -37,7 +37,8 @@ def start_request_counts(
         "request_id", f"{_HOUR_START} AS hour_start", "coalesce(kind, 'unknown') AS kind"
     )
     key = ["hour_start", "kind"]
-    counts = first_deliveries(timed, "request_id").groupBy(*key).agg(F.count("*").alias("request_count"))
+    distinct = first_deliveries(timed, "request_id")
+    counts = distinct.groupBy(*key).agg(F.count("*").alias("request_count"))
 
     def changed_counts(batch: DataFrame) -> list[Change]:
         return [Upsert(REQUEST_COUNTS.name, batch, key)]
@@ -85,7 +86,9 @@ def stream_subscriber_inserts(
     return added.select("name", "address", "subscriber_id")
 
 
-def start_order_intake(requests: DataFrame, sales: Sales, every: str | None = None) -> StreamingQuery:
+def start_order_intake(
+    requests: DataFrame, sales: Sales, every: str | None = None
+) -> StreamingQuery:
     """Append one order with all its lines to ``sales`` for each order request that resolves."""
     return start_stream(requests, sales.store, "order_intake", partial(order_changes, sales), every)
 

@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.session import fill_in_settings
 from tallyloom.sources.literals import no_rows
-from tallyloom.sources.store import Change, Store, Upsert
+from tallyloom.sources.store import Change, Store
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
 STATE_DEFAULTS = {
@@ -20,8 +21,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# After this many upserts a table is rewritten without its superseded rows.
-MAX_UPSERTS = 32
+# On a local disk, Spark's default way to write a checkpoint starts processes for every file.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start_stream(
@@ -45,15 +51,17 @@ def start_stream(
             # The batch must still run, or Spark would not save the state that it leads to.
             batch.write.format("noop").mode("append").save()
             return
-        changes = changes_for(_in_session(store.spark, batch))
-        store.commit(*changes, notes={last_batch: number})
-        for change in changes:
-            if isinstance(change, Upsert) and len(store.locate(change.table).folders) >= MAX_UPSERTS:
-                store.compact(change.table)
+        store.commit(*changes_for(_in_session(store.spark, batch)), notes={last_batch: number})
+        store.merge_small_folders()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    defaults = {
+        **STATE_DEFAULTS,
+        **(LOCAL_DISK_DEFAULTS if store.folder.path.startswith("file:") else {}),
+        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
+    }
+    with _defaults(stream.sparkSession, defaults):
         return writer.start(checkpointLocation=store.folder.child(f"streams/{name}"))
 
 
@@ -64,12 +72,10 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller has not made. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Fill in settings for the length of a block. A query copies them when it starts."""
+    filled_in = fill_in_settings(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)

@@ -50,6 +50,8 @@ TITLES = [
 PUBLISHER_NAMES = ["Ozmerath Periodicals", "ozmerath periodicals", "O'Hara", "", "New Press"]
 WHOLE_CELLS = ["1", "001", "+1", " 1 ", "2", "3", "7", "-1", "1.0", "E-1", "\t1", "", "9" * 20]
 REQUEST_KINDS = ["publisher", "magazine", "subscriber", "signup", "subscription", "order"]
+# Clocks in New York skip the last of these.
+MOMENTS = [datetime(2025, 1, 4, 9, 59, 59), datetime(2025, 1, 4, 10), datetime(2025, 3, 9, 2, 30)]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -101,7 +103,8 @@ def _sales(rng: random.Random) -> dict[str, list]:
         "employees": [(n, *texts(NAMES[:3], NAMES[11:17], PHONES)) for n in _ids(rng, 16)],
         "products": [(n, _maybe(rng, NAMES), rng.choice(prices)) for n in _ids(rng, 16)],
         "order_headers": [
-            (n, _maybe(rng, ISO_DATES), _pointer(rng, 40), _pointer(rng, 16)) for n in _ids(rng, 120)
+            (n, _maybe(rng, ISO_DATES), _pointer(rng, 40), _pointer(rng, 16))
+            for n in _ids(rng, 120)
         ],
         "line_items": _with_copies(rng, lines),
     }
@@ -121,12 +124,11 @@ def _catalog(rng: random.Random) -> dict[str, list]:
 
 
 def _request(rng: random.Random, request_id: int) -> dict:
-    moments = [datetime(2025, 1, 4, 9, 59, 59), datetime(2025, 1, 4, 10), datetime(2025, 3, 9, 2, 30)]
     kind = rng.choice([*REQUEST_KINDS * 4, "ORDER", "unknown", None])
     names = {"publisher": PUBLISHER_NAMES, "magazine": TITLES}.get(kind, [*NAMES, "Nobody"])
     return {
         "request_id": request_id,
-        "requested_at": _maybe(rng, moments),
+        "requested_at": _maybe(rng, MOMENTS),
         "kind": kind,
         "name": _maybe(rng, names),
         "address": _maybe(rng, PLACES),
@@ -148,7 +150,8 @@ def _staff(rng: random.Random) -> list[tuple]:
         return (_maybe(rng, NAMES), *map(rng.choice, cells), _maybe(rng, PLACES), scores)
 
     people = _with_copies(rng, [person() for _ in range(150)])
-    people += [(*people[1][:5], "Elsewhere", None), ("Vi", None, "n/a", None, "Unpaid", None, ["-1"])]
+    people.append((*people[1][:5], "Elsewhere", None))
+    people.append(("Vi", None, "n/a", None, "Unpaid", None, ["-1"]))
     rng.shuffle(people)
     return [(n, *cells) for n, cells in zip(_ids(rng, len(people)), people)]
 
@@ -158,7 +161,10 @@ def _files(rng: random.Random) -> list[tuple]:
     small_numbers = [str(n) for n in range(12)] * 3 + WHOLE_CELLS
     cells = {
         "minutes": {"Name": one_line_names[5:], "Date": LONG_DATES},
-        "employees": {**dict.fromkeys(EMPLOYEES.columns, one_line_names), "employee_id": WHOLE_CELLS},
+        "employees": {
+            **dict.fromkeys(EMPLOYEES.columns, one_line_names),
+            "employee_id": WHOLE_CELLS,
+        },
         "customers": {
             **dict.fromkeys(CUSTOMERS.columns, one_line_names),
             "customer_id": [*WHOLE_CELLS, "90", "91"],

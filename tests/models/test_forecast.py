@@ -7,8 +7,9 @@ from tallyloom.models.forecast import FIRST_DAY, daily_order_forecast
 from tests.helpers import assert_same_rows, query_tables, rows_of, stored_rows, write_tables
 
 
-def orders_on(counts_by_offset):
-    days = [FIRST_DAY + timedelta(offset) for offset, n in counts_by_offset.items() for _ in range(n)]
+def orders_on(counts):
+    """So many orders on each day, given by its distance from the first day to forecast."""
+    days = [FIRST_DAY + timedelta(offset) for offset, n in counts.items() for _ in range(n)]
     return [(order_id, day.isoformat()) for order_id, day in enumerate(days)]
 
 

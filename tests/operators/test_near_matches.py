@@ -34,7 +34,11 @@ def entries():
 def test_no_match_is_missed_by_blocks_or_by_patterns(spark, entries, max_edits, max_block):
     expected = []
     for row_id, name, group in entries:
-        earlier = [(edit_distance(name, other), n) for n, other, g in entries[:row_id] if g == group]
+        earlier = [
+            (edit_distance(name, other_name), other_id)
+            for other_id, other_name, other_group in entries[:row_id]
+            if other_group == group
+        ]
         distance, match = min(earlier, default=(max_edits + 1, None))
         if distance <= max_edits:
             expected.append((row_id, match, distance))

@@ -44,7 +44,7 @@ def applied_one_by_one(spark, data_dir):
             return subscriptions.add(pair, request.expiration_date is not None)
         return "rejected", None
 
-    requests = Store(spark, data_dir).read("intake_requests").distinct().sort("request_id").collect()
+    requests = sorted(set(Store(spark, data_dir).read("intake_requests").collect()))
     answers = [
         (request.request_id, kind, *answer(request))
         for kind in ("publisher", "magazine", "subscriber", "signup")

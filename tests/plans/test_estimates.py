@@ -38,8 +38,8 @@ def test_order_total_quantiles(spark, data_dir):
 
 
 def test_median_fill(spark, data_dir):
-    exact = query_tables(data_dir, sql_spec(numeric_coercion)).select("record_id, salary").fetchall()
-    known = {record: salary for record, salary in exact if salary is not None}
+    exact = query_tables(data_dir, sql_spec(numeric_coercion)).fetchall()
+    known = {record: salary for record, *_, salary, _ in exact if salary is not None}
     filled = approx_median_fill(spark, data_dir).collect()
     assert len(filled) == len(exact)
     assert {row.record_id: row.salary for row in filled if not row.was_missing} == known

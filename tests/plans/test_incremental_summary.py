@@ -13,7 +13,8 @@ def test_a_resumed_merge_counts_no_delivery_twice(spark, awkward_dir, output_dir
     assert Store(spark, output_dir).notes[summaries.MERGED_DELIVERIES] == [0, 1]
 
     for _ in range(2):
-        assert_matches_sql(job(spark, awkward_dir, output_dir=output_dir), awkward_dir, sql_spec(job))
+        history = job(spark, awkward_dir, output_dir=output_dir)
+        assert_matches_sql(history, awkward_dir, sql_spec(job))
     summary = Store(spark, output_dir).read("product_summary").drop("units")
     at_once = f"SELECT * EXCLUDE product_name FROM ({sql_spec(summaries.product_summary_export)})"
     assert_matches_sql(summary, awkward_dir, at_once)

@@ -58,7 +58,8 @@ def test_the_combined_roster_is_inspected(spark, awkward_dir, output_dir):
     size, aged = combined.count(), combined.where("age IS NOT NULL").count()
     ends = stored_rows(spark, output_dir, "roster_ends", "row_index")
     assert ends == [(0,), (1,), (2,), (size - 2,), (size - 1,)]
-    assert stored_rows(spark, output_dir, "roster_profile")[0] == ("age", 1, "double", aged, size, 4)
+    profile = stored_rows(spark, output_dir, "roster_profile")
+    assert profile[0] == ("age", 1, "double", aged, size, 4)
     assert stored_rows(spark, output_dir, "rejected_roster_files")
 
 

@@ -26,7 +26,7 @@ def test_a_query_needs_no_table_and_may_end_with_a_semicolon(spark, data_dir):
     assert rows_of(run_sql(spark, data_dir, "SELECT 1;\n")) == [(1,)]
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE publishers", "INSERT INTO publishers VALUES (3)"])
+@pytest.mark.parametrize("statement", ["DROP TABLE publishers", "INSERT INTO publishers SELECT 3"])
 def test_only_queries_are_accepted(spark, data_dir, statement):
     with pytest.raises(ParseException):
         run_sql(spark, data_dir, statement)

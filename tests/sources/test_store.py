@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -41,9 +42,9 @@ def test_appended_columns_are_matched_by_name_and_typed(spark, store):
 def test_a_copy_can_change_while_its_source_does_not(spark, store, tmp_path):
     write_table(tmp_path / "source" / "publishers.parquet", "publishers", [(1, "Old")])
     source = Store(spark, str(tmp_path / "source"))
-    store.copy_from(source, PUBLISHERS, MAGAZINES)
+    store.declare(PUBLISHERS, MAGAZINES, copy_from=source)
     store.commit(Append("publishers", from_rows(spark, [(2, "New")], PUBLISHERS.ddl)))
-    store.copy_from(source, PUBLISHERS)
+    store.declare(PUBLISHERS, copy_from=source)
 
     assert rows_of(store.read("publishers")) == [(1, "Old"), (2, "New")]
     assert store.read("magazines").isEmpty()
@@ -57,10 +58,11 @@ def test_rejects_are_routed_in_one_write_even_if_a_side_is_empty(spark, store):
     assert rows_of(store.read("refused")) == [(2, "bad"), (4, "worse")]
 
 
-def test_the_latest_upsert_wins_before_and_after_compaction(store, named):
+def test_the_latest_upsert_wins_before_and_after_merging(store, named, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
     store.commit(Upsert("people", named((1, "a"), (2, "b")), ["id"]))
     store.commit(Upsert("people", named((2, None), (3, "c")), ["id"]))
-    store.compact("people")
+    store.merge_small_folders()
     assert len(store.locate("people").folders) == 1
     store.commit(Upsert("people", named((1, "A")), ["id"]))
     assert rows_of(store.read("people")) == [(1, "A"), (2, None), (3, "c")]
@@ -111,9 +113,34 @@ def test_the_highest_id_follows_appends_and_replacements(store, named):
         assert store.highest_id("people") == highest
 
 
+def test_small_folders_merge_tier_by_tier(store, named, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
+    folder_counts = []
+    for row_id in range(7):
+        store.commit(Append("people", named((row_id, "a"))))
+        store.merge_small_folders()
+        folder_counts.append(len(store.locate("people").folders))
+    assert folder_counts == [1, 1, 2, 1, 2, 2, 3]
+    assert rows_of(store.read("people")) == [(row_id, "a") for row_id in range(7)]
+
+
+def test_a_partitioned_dataset_can_be_appended_to(spark, store, output_dir):
+    first, second = (from_rows(spark, [(n, f"Title {n}", 7)], MAGAZINES.ddl) for n in (1, 2))
+    dataset = first.selectExpr("*", "2024 AS year").write.partitionBy("year", "publisher_id")
+    dataset.parquet(f"{output_dir}/magazines.parquet")
+    store.commit(Append("magazines", second))
+    assert rows_of(store.read("magazines")) == [(1, "Title 1", 7), (2, "Title 2", 7)]
+
+
+def test_a_store_that_is_copied_elsewhere_reads_its_own_files(spark, store, output_dir, named):
+    store.commit(Append("people", named((1, "a"))))
+    elsewhere = Store(spark, shutil.copytree(output_dir, f"{output_dir} moved"))
+    assert all("moved" in path for path in elsewhere.read("people").inputFiles())
+    assert rows_of(elsewhere.read("people")) == [(1, "a")]
+
+
 def test_no_file_is_ever_removed(store, output_dir, named):
     store.commit(Append("people", named((1, "a"))))
     files = set(Path(output_dir).rglob("*"))
     store.commit(Replace("people", named((2, "b"))))
-    store.compact("people")
     assert files < set(Path(output_dir).rglob("*"))

@@ -88,37 +88,36 @@ def test_no_requests_add_nothing(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_totals_follow_files_as_they_arrive_through_compactions(
-    spark, tmp_path, output_dir, monkeypatch
-):
-    monkeypatch.setattr(sink, "MAX_UPSERTS", 2)
-    data_dir = write_tables(tmp_path / "static", order_headers=[(1,), (2,)], products=[(1, "", 2.0)])
+def test_totals_follow_files_as_they_arrive(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
+    data_dir = write_tables(tmp_path / "in", order_headers=[(1,), (2,)], products=[(1, "", 2.0)])
     deliveries = [
         ([(63, 1, 1, 1), (-1, 2, 1, None)], [(1, 1, 2.0), (2, 1, None)]),
         ([(63, 1, 1, 1), (64, 1, 1, 4), (127, 1, 1, None)], [(1, 3, 10.0), (2, 1, None)]),
         ([(-1, 2, 1, None), (-65, 2, 1, -3)], [(1, 3, 10.0), (2, 2, -6.0)]),
     ]
     incoming = tmp_path / "incoming"
+    folders = {"output_dir": output_dir, "incoming_dir": str(incoming)}
     for number, (lines, expected) in enumerate(deliveries):
         write_table(incoming / f"{number}.parquet", "line_items", lines)
-        totals = stream_order_totals(spark, data_dir, output_dir=output_dir, incoming_dir=str(incoming))
-        assert rows_of(totals) == expected
+        assert rows_of(stream_order_totals(spark, data_dir, **folders)) == expected
 
 
 def test_a_late_file_with_a_smaller_id_becomes_the_first(spark, empty_dir, tmp_path, output_dir):
     # A made-up file with one good and one damaged line.
     content, incoming = 'Name,Date\nJo,"May 1, 2020"\nJo,"May', tmp_path / "incoming"
+    folders = {"output_dir": output_dir, "incoming_dir": str(incoming)}
     for file_id in (5, 2, 9):
         file = (file_id, "minutes", "m.csv", None, content)
         write_table(incoming / f"{file_id}.parquet", "inbound_files", [file])
-        merged = stream_minutes_merge(spark, empty_dir, output_dir=output_dir, incoming_dir=str(incoming))
+        merged = stream_minutes_merge(spark, empty_dir, **folders)
     assert rows_of(merged) == [("Jo", "May 1, 2020", date(2020, 5, 1), 2)]
     assert stored_rows(spark, output_dir, "rejected_minutes_lines", "file_id") == [(2,), (5,), (9,)]
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, output_dir):
-    for number in range(6):
-        write_table(tmp_path / "line_items.parquet" / f"{number}.parquet", "line_items", [(number,)])
+    for n in range(6):
+        write_table(tmp_path / "line_items.parquet" / f"{n}.parquet", "line_items", [(n,)])
     store, sizes = Store(spark, output_dir), []
 
     def count_rows(batch):

@@ -14,7 +14,7 @@ def parsed(*arguments):
 def test_options_take_their_types_and_defaults_from_the_job():
     assert parsed("renewal_notices", "in", "--month", "2026-03-01")["month"] == date(2026, 3, 1)
     assert parsed("employee_at_position", "in", "--positions", "4", "-2")["positions"] == [4, -2]
-    assert parsed("run_sql", "in", "SELECT :n", "--parameters", '{"n": 1}')["parameters"] == {"n": 1}
+    assert parsed("run_sql", "in", "SELECT :n", '--parameters={"n": 1}')["parameters"] == {"n": 1}
     assert parsed("load_sales_csv", "in", "out")["replace"] is False
     assert parsed("busy_employees", "in")["more_than"] == 5
 
