@@ -44,12 +44,13 @@ def computed_once(value: Column) -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores before heavy per-row work.
+    """Share a small scan among all cores before heavy per-row work.
 
-    A large table already has enough splits and is not shuffled.
+    Its rows may all lie in one split, as those of one Parquet row group do. A large table has
+    more splits than there are cores, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

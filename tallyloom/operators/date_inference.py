@@ -1,6 +1,6 @@
 """Reading dates without a list of layouts.
 
-Each text is reduced to three numbers, which are tried as month-day-year, day-month-year and
+Each text is reduced to three fields, which are tried as month-day-year, day-month-year and
 year-month-day. A month name or a four-digit year usually leaves one reading. Where several are
 real dates, as in ``03/04/19``, the other rows decide: among all texts of the same *shape* (the
 same separator, and the same places for a month name and a long year), the field order that reads
@@ -40,24 +40,16 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
     ``missing`` for blank text and otherwise ``unreadable``. Weekdays and times of day are
     ignored. A two-digit year falls in the hundred years from ``earliest_year``.
     """
-    votes = (
-        _with_readings(rows.groupBy(text).count(), text, earliest_year)
-        .groupBy("_shape")
-        .agg(
-            *(
-                F.expr(f"sum(IF(_{order} IS NULL, 0, count)) AS _votes_{order}")
-                for order in FIELD_ORDERS
-            )
-        )
-    )
-    readings = ", ".join(f"_{order}" for order in FIELD_ORDERS)
-    ballots = ", ".join(
-        f"IF(_{order} IS NULL, NULL, named_struct("
-        f"'votes', _votes_{order}, 'preference', {-place}, 'date', _{order}, 'order', '{order}'))"
-        for place, order in enumerate(FIELD_ORDERS)
-    )
+    support = [
+        F.sum(F.when(F.isnotnull(f"_{order}"), F.col("count"))).alias(f"_votes_{order}")
+        for order in FIELD_ORDERS
+    ]
+    distinct_texts = _with_readings(rows.groupBy(text).count(), text, earliest_year)
+    votes = distinct_texts.groupBy("_shape").agg(*support)
+
+    readings = [f"_{order}" for order in FIELD_ORDERS]
     status = (
-        F.when(F.expr(f"least({readings}) = greatest({readings})"), "certain")
+        F.when(F.least(*readings) == F.greatest(*readings), "certain")
         .when(F.isnotnull("_winner"), "inferred")
         .when(strip(text) != "", "unreadable")
         .otherwise("missing")
@@ -66,13 +58,8 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
     return (
         _with_readings(rows, text, earliest_year)
         .join(F.broadcast(votes), "_shape", "left")
-        .withColumn("_winner", F.expr(f"greatest({ballots})"))
-        .select(
-            *rows.columns,
-            "_winner.date",
-            F.col("_winner.order").alias("field_order"),
-            status.alias("status"),
-        )
+        .withColumn("_winner", F.greatest(*map(_candidate, FIELD_ORDERS)))
+        .select(*rows.columns, "_winner.date", "_winner.field_order", status.alias("status"))
     )
 
 
@@ -80,37 +67,47 @@ def _with_readings(rows: DataFrame, text: str, earliest_year: int) -> DataFrame:
     """Add each text's ``_shape``, and its date under each field order (null if it has none)."""
     cleaned = F.trim(F.regexp_replace(text, _NOISE, " "))
     cleaned = F.regexp_replace(cleaned, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-    fields = F.array(*(F.regexp_extract("_cleaned", _THREE_FIELDS, group) for group in (1, 2, 3)))
-    short_names = ",".join(name[:3] for name in MONTH_NAMES)
-    kind = "CASE WHEN f = '' THEN '?' WHEN f >= 'A' THEN 'm' WHEN length(f) = 4 THEN 'y' ELSE 'n' END"
-    number = (
-        f"CASE WHEN f >= 'A' THEN find_in_set(lower(left(f, 3)), '{short_names}') "
-        "WHEN f != '' THEN CAST(f AS int) END"
-    )
+    extracted = F.array(*(F.regexp_extract("_cleaned", _THREE_FIELDS, n) for n in (1, 2, 3)))
+    fields = [F.col("_fields")[place] for place in range(3)]
+
+    shape = F.concat(F.regexp_extract("_cleaned", "[-/.]", 0), *map(_kind, fields))
+    readings = []
+    for order in FIELD_ORDERS:
+        year, month, day = (fields[order.index(part)] for part in "ymd")
+        written = F.concat_ws("-", _as_year(year, earliest_year), _as_month(month), day)
+        readings.append(real_date(written).alias(f"_{order}"))
     return (
-        rows.withColumn("_cleaned", cleaned)
-        .withColumn("_fields", computed_once(fields))
-        .selectExpr(
-            "*",
-            f"transform(_fields, f -> {kind}) AS _kinds",
-            f"transform(_fields, f -> {number}) AS _numbers",
-        )
-        .select(
-            *rows.columns,
-            F.expr("regexp_extract(_cleaned, '[-/.]', 0) || array_join(_kinds, '') AS _shape"),
-            *(_reading(order, earliest_year).alias(f"_{order}") for order in FIELD_ORDERS),
-        )
+        rows.withColumn("_cleaned", computed_once(cleaned))
+        .withColumn("_fields", computed_once(extracted))
+        .select(*rows.columns, shape.alias("_shape"), *readings)
     )
 
 
-def _reading(order: str, earliest_year: int) -> Column:
-    """The date that the three fields make in ``order``."""
-    year, month, day = (order.index(part) for part in "ymd")
-    fits = (
-        f"_kinds[{year}] IN ('y', 'n') AND length(_fields[{year}]) > 1 "
-        f"AND _kinds[{month}] IN ('m', 'n') AND _kinds[{day}] = 'n'"
+def _kind(field: Column) -> Column:
+    return F.when(_is_name(field), "m").when(F.length(field) == 4, "y").otherwise("n")
+
+
+def _is_name(field: Column) -> Column:
+    return field.rlike("[A-Za-z]")
+
+
+def _as_month(field: Column) -> Column:
+    short_names = F.lit(",".join(name[:3] for name in MONTH_NAMES))
+    number = F.find_in_set(F.lower(field.substr(1, 3)), short_names)
+    return F.when(_is_name(field), number.cast("string")).otherwise(field)
+
+
+def _as_year(field: Column, earliest_year: int) -> Column:
+    in_window = F.pmod(field.try_cast("int") - earliest_year, F.lit(100)) + earliest_year
+    return F.when(F.length(field) == 2, in_window.cast("string")).otherwise(field)
+
+
+def _candidate(order: str) -> Column:
+    """A reading that compares by votes and then by preference; null if it is no real date."""
+    ranked = F.struct(
+        F.col(f"_votes_{order}").alias("votes"),
+        F.lit(-FIELD_ORDERS.index(order)).alias("preference"),
+        F.col(f"_{order}").alias("date"),
+        F.lit(order).alias("field_order"),
     )
-    windowed = f"{earliest_year:d} + pmod(_numbers[{year}] - {earliest_year:d}, 100)"
-    full_year = f"IF(_kinds[{year}] = 'y', _fields[{year}], CAST({windowed} AS string))"
-    written = f"concat_ws('-', {full_year}, _numbers[{month}], _numbers[{day}])"
-    return real_date(F.expr(f"IF({fits}, {written}, NULL)"))
+    return F.when(F.isnotnull(f"_{order}"), ranked)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.tallies import MAX_VALUES_PER_TASK, join_groups, tally
 from tallyloom.sources.literals import from_rows
@@ -29,15 +29,17 @@ def describe(
     sees about ``max_values`` of them at most, however large the group is. Null values are the
     missing ones. Without any other, the total is 0 and the mean and median are null.
     """
-    tallies = tally(rows, value, by, weight, max_values)
+    groups = by or ["_whole_table"]
+    rows = rows if by else rows.withColumn(*groups, F.lit(True))
+    tallies = tally(rows, value, groups, weight, max_values)
     points = tallies.light.selectExpr("*", "value * copies AS total")
     if tallies.heavy is not None:
         stretches = math.ceil(tallies.row_count / max_values)
-        points = points.unionByName(_around_the_middle(tallies.heavy, by, stretches))
+        points = points.unionByName(_around_the_middle(tallies.heavy, groups, stretches))
     lower = "min(value) FILTER (WHERE 2 * so_far >= overall)"
     upper = "min(value) FILTER (WHERE 2 * so_far > overall)"
     return (
-        _with_running_counts(points, by)
+        _with_running_counts(points, groups)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(max(overall), 0) AS value_count"),
@@ -120,8 +122,11 @@ def _around_the_middle(counts: DataFrame, by: Sequence[str], stretches: int) ->
         F.sum("total").alias("total"),
     )
     holds_middle = "stretch IS NOT NULL AND overall BETWEEN 2 * (so_far - copies) AND 2 * so_far"
-    merged = checkpoint(_with_running_counts(merged, by).withColumn("middle", F.expr(holds_middle)))
+    merged, middle_count = checkpoint_and_count(
+        _with_running_counts(merged, by).withColumn("middle", F.expr(holds_middle)), F.col("middle")
+    )
     middle_stretches = merged.where("middle").select(*by, "stretch")
+    middle_stretches = broadcast_if_small(middle_stretches, middle_count)
     middle = join_groups(sorted_counts, middle_stretches, [*by, "stretch"], "left_semi")
     columns = [*by, "value", "copies", "total"]
     return middle.select(*columns).union(merged.where("NOT middle").select(*columns))

@@ -41,8 +41,6 @@ def tally(
     )
     if row_count <= max_values:
         return Tallies(counts, None, row_count)
-    if not by:
-        return Tallies(counts.limit(0), counts, row_count)
     heavy_groups, heavy_count = checkpoint_and_count(
         counts.groupBy(*by).count().where(F.col("count") > max_values).drop("count")
     )

@@ -35,7 +35,8 @@ def subscription_summary_export(
     subscriptions = (
         store.read("subscriptions")
         .join(store.read("subscribers"), "subscriber_id", "left_semi")
-        .withColumn("total", F.lit(price * quantity))
+        .withColumns({"price": F.lit(price), "quantity": F.lit(quantity)})
+        .withColumn("total", F.expr("price * quantity"))
     )
     measures = {"subscription_id": "count", "total": "sum"}
     magazines = store.read("magazines").selectExpr("magazine_id", "name AS magazine_name")

@@ -22,7 +22,7 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_characters(
     spark: SparkSession, data_dir: str, *, visible: str = VISIBLE_IN_PHONES
 ) -> DataFrame:
-    """Mask phones but for a fixed set of characters, and names but for those of the contact."""
+    """Mask phones except for fixed characters, and firm names except for their contact's."""
     return read_table(spark, data_dir, "customers").select(
         "customer_id",
         masked("phone", visible).alias("masked_phone"),

@@ -21,6 +21,7 @@ def arithmetic_by_name(
     """Apply each named operation to every person's salary and age.
 
     Unreadable operands, a zero divisor and an unknown name give an ``error`` for that row alone.
+    The default names include one that is unknown, so the result shows every kind of outcome.
     """
     operands = read_table(spark, data_dir, "staff_records").select(
         "record_id", to_number("salary").alias("a"), to_number("age").alias("b")
@@ -42,7 +43,8 @@ def convert_with_rejects(
     """Convert every salary to each named type, with a message wherever that fails.
 
     The rows are delivered apart, in ``converted_salaries`` and ``rejected_salaries``, and are
-    returned together.
+    returned together. The default names include one that is unsupported, so the result shows
+    every kind of outcome.
     """
     salaries = spread(read_table(spark, data_dir, "staff_records").select("record_id", "salary"))
     converted = (

@@ -16,7 +16,7 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 def approx_order_total_quantiles(
     spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Approximate percentiles of order totals, each within 0.01% of the orders of its true rank."""
+    """Approximate percentiles of order totals, off by at most one order in ten thousand."""
     orders = Sales.open(spark, data_dir).orders_with_totals()
     return quantiles(orders, "total_price", percentiles).toDF(
         "percentile", "order_count", "total_price"

@@ -60,7 +60,7 @@ def load_sales_csv(
 def sales_reset_and_reload(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Empty the narrow sales tables and refill them from the full ones. Any run gives the same."""
+    """Empty the narrow sales tables and refill them from the full ones, as often as needed."""
     source = Store(spark, data_dir)
     tables = {table.name: source.read(table.name) for table in NARROW_SALES_TABLES}
     for name, full_name in FULL_NAME_COLUMNS.items():
