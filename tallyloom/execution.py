@@ -43,14 +43,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before heavy per-row work.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Share a small scan among all cores, by the hash of ``by``, before heavy per-row work.
 
     Its rows may all lie in one split, as those of one Parquet row group do. A large table has
     more splits than there are cores, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

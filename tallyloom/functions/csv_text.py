@@ -21,15 +21,24 @@ def split_lines(content: ColumnOrName) -> Column:
     return F.split(F.replace(F.coalesce(content, F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def split_cells(line: ColumnOrName) -> Column:
-    """The untrimmed cells of a line with their quoting removed; null if the quoting is broken."""
+def written_cells(line: ColumnOrName) -> Column:
+    """The cells of a line as they are written, quotes included; null if the quoting is broken."""
     line = as_column(line)
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(written, _unquoted)
-    )
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    without_quotes = ~line.contains('"')
+    return F.when(without_quotes, F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), cells)
 
 
-def _unquoted(cell: Column) -> Column:
+def unquoted(cell: Column) -> Column:
+    """The untrimmed text of one of the ``written_cells``."""
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def split_cells(line: ColumnOrName) -> Column:
+    """The texts of all cells of a line; null if the quoting is broken.
+
+    Spark interprets a function over an array. For many lines it is twice as fast to pick the
+    ``written_cells`` first and have each ``unquoted`` in compiled code.
+    """
+    return F.transform(written_cells(line), unquoted)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import broadcast_if_small, checkpoint
 from tallyloom.functions.dates import iso_date
 from tallyloom.models.taste import fit_tastes, with_best_unbought
 from tallyloom.operators.ordering import number_rows, top_per_group
@@ -57,7 +57,7 @@ def purchases(sales: Sales, day: date) -> DataFrame:
         .where("early IS NOT NULL")
     )
     return (
-        sales.exported_lines.join(sales.products, "product_id", "left_semi")
+        sales.ordered_products()
         .join(orders, "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.expr("any(early) AS earlier"), F.expr("any(NOT early) AS later"))
@@ -72,9 +72,9 @@ def _offers(bought: DataFrame, count: int, modelled_products: int) -> DataFrame:
         schema = "method string, customer_id bigint, offer_rank int, product_id bigint"
         return no_rows(bought.sparkSession, schema)
 
-    modelled = F.broadcast(ranking.where(F.col("rank") < modelled_products))
+    modelled = ranking.where(F.col("rank") < modelled_products)
     baskets = checkpoint(
-        bought.join(modelled, "product_id", "left")
+        bought.join(broadcast_if_small(modelled, modelled_products), "product_id", "left")
         .groupBy("customer_id")
         .agg(F.expr("sort_array(collect_list(CAST(rank AS int))) AS basket"))
     )
@@ -90,7 +90,7 @@ def _offers(bought: DataFrame, count: int, modelled_products: int) -> DataFrame:
         picks = _topped_up(checkpoint(picks), bought, ranking, count, modelled_products)
     return (
         picks.selectExpr("method", "customer_id", "posexplode(ranks) AS (place, rank)")
-        .join(ranking, "rank")
+        .join(broadcast_if_small(ranking, product_count), "rank")
         .selectExpr("method", "customer_id", "place + 1 AS offer_rank", "product_id")
     )
 

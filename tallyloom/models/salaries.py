@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, concurrently
+from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count, concurrently
 from tallyloom.functions.dates import mixed_date
 from tallyloom.functions.numbers import to_number
 from tallyloom.functions.text import normalise
@@ -89,7 +89,7 @@ def _predict(people: DataFrame, train: DataFrame) -> DataFrame:
     The slopes come from covariances within departments, so there can be any number of those
     without a column for each. One without training salaries gets the overall level.
     """
-    departments = checkpoint(_department_moments(_without_outliers(train)))
+    departments, count = checkpoint_and_count(_department_moments(_without_outliers(train)))
     overall = departments.selectExpr(
         "min(lowest) AS lowest",
         "max(highest) AS highest",
@@ -107,15 +107,16 @@ def _predict(people: DataFrame, train: DataFrame) -> DataFrame:
     estimate = F.coalesce("level", F.lit(overall_level)) + effect
     estimate = F.least(F.greatest(estimate, F.lit(overall.lowest)), F.lit(overall.highest))
     salary = F.signum(estimate) * F.expm1(F.abs(estimate))
-    return lookup(people, levels, ["department"]).withColumn("predicted_salary", salary)
+    with_levels = lookup(people, broadcast_if_small(levels, count), ["department"])
+    return with_levels.withColumn("predicted_salary", salary)
 
 
 def _without_outliers(train: DataFrame) -> DataFrame:
     # Rounded logarithms take few distinct values, so their exact median is cheap in any group.
     middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rint(log_salary * 10)) / 10")
-    middles = train.groupBy("department").agg(middle.alias("middle"))
-    distance = F.expr("abs(log_salary - middle)")
-    return lookup(train, middles, ["department"], "inner").where(distance <= MAX_LOG_DISTANCE)
+    middles, count = checkpoint_and_count(train.groupBy("department").agg(middle.alias("middle")))
+    with_middles = lookup(train, broadcast_if_small(middles, count), ["department"], "inner")
+    return with_middles.where(F.expr("abs(log_salary - middle)") <= MAX_LOG_DISTANCE)
 
 
 def _department_moments(train: DataFrame) -> DataFrame:

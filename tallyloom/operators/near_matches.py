@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_count, spread
+from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count, spread
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.unions import union_by_name
 
@@ -48,9 +48,10 @@ def closest_earlier_match(
         pieces.groupBy("block").agg(F.expr(f"count(*) > {limit} AS crowded")).where("crowded")
     )
     if crowded_count:
+        crowded = broadcast_if_small(crowded, crowded_count)
         pieces = pieces.join(crowded, "block", "left_anti")
         in_crowds = probes.join(crowded, "block", "left_semi").drop("block").distinct()
-        candidates.append(_by_patterns(spread(checkpoint(in_crowds)), max_edits))
+        candidates.append(_by_patterns(spread(checkpoint(in_crowds), "id"), max_edits))
     candidates.append(_by_comparison(probes, pieces, max_edits))
 
     # One small aggregate per distance keeps the aggregation in a hash table.
@@ -74,7 +75,7 @@ def _rival_spellings(spellings: DataFrame) -> DataFrame:
         .where("texts > 1")
     )
     rivals = lookup(spellings, groups, ["within"], "inner")
-    return spread(checkpoint(rivals.selectExpr("group_id", "match_id AS id", "text")))
+    return spread(checkpoint(rivals.selectExpr("group_id", "match_id AS id", "text")), "id")
 
 
 def _pieces(texts: DataFrame, max_edits: int) -> DataFrame:

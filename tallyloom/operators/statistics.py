@@ -82,13 +82,16 @@ def fill_missing_by_group(rows: DataFrame, statistics: Mapping[str, str], by: st
         F.max(F.when(F.col("column_name") == column, F.col(statistic))).alias(f"_{column}")
         for column, statistic in statistics.items()
     ]
-    fills = checkpoint(describe_columns(scopes, list(statistics), [by]).groupBy(by).agg(*picks))
+    fills, group_count = checkpoint_and_count(
+        describe_columns(scopes, list(statistics), [by]).groupBy(by).agg(*picks)
+    )
     overall = fills.where(F.isnull(by))
     filled = {
         column: F.coalesce(column, f"_{column}", overall.select(f"_{column}").scalar())
         for column in statistics
     }
-    return lookup(rows, fills, [by]).withColumns(filled).select(*rows.columns)
+    with_fills = lookup(rows, broadcast_if_small(fills, group_count), [by])
+    return with_fills.withColumns(filled).select(*rows.columns)
 
 
 def _with_running_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:

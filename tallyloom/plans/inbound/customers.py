@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import broadcast_if_small, checkpoint_and_count
 from tallyloom.functions.numbers import to_whole_number
 from tallyloom.operators.grouping import last_per_key
 from tallyloom.schemas import CUSTOMERS
@@ -51,14 +51,15 @@ def customer_csv_upsert(
 
     values = F.struct(*_TEXTS)
     outcome = F.when(F.isnull("before"), "inserted").when(values != F.col("before"), "updated")
-    changed = checkpoint(
+    changed, count = checkpoint_and_count(
         last_per_key(good_records(records), [_ID], ["file_id", "line_no"])
         .join(stored.select(_ID, values.alias("before")), _ID, "left")
         .select(*CUSTOMERS.columns, outcome.alias("outcome"))
         .where("outcome IS NOT NULL")
     )
+    untouched = stored.join(broadcast_if_small(changed.select(_ID), count), _ID, "left_anti")
     store.commit(
-        Replace("customers", stored.join(changed, _ID, "left_anti").union(changed.drop("outcome"))),
+        Replace("customers", untouched.unionByName(changed.drop("outcome"))),
         Replace("customer_changes", changed.select(_ID, "outcome")),
         Replace(QUARANTINE, bad_lines(records)),
     )

@@ -2,44 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, computed_once, spread
-from tallyloom.functions.csv_text import split_cells, split_lines
+from tallyloom.execution import checkpoint, computed_once
+from tallyloom.functions.csv_text import split_cells, split_lines, unquoted
 from tallyloom.functions.numbers import DECIMAL_NUMBER, to_whole_number
 from tallyloom.operators.lookups import lookup
+from tallyloom.sources.delivered_csv import lines_with_cells
 from tallyloom.sources.store import read_table
 
 # From narrowest to widest. A column has the widest type that any of its cells needs.
 CELL_TYPES = ("bigint", "double", "string")
 
+_FITS_HEADER = "array_size(cells) <=> column_count"
+
 
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's header, good and bad line counts, and the first file it repeats.
 
-    Copies are found by the SHA-256 digest of their content, so no content is shuffled.
+    The files are read once. Copies are then found by the SHA-256 digest of their content.
     """
-
-    def is_good(line: Column) -> Column:
-        return F.array_size(split_cells(line)) == F.col("column_count")
-
-    measured = checkpoint(
-        _csv_files(spark, data_dir)
-        .selectExpr(
-            "file_id",
-            "feed",
-            "IF(content != '', lines[0], NULL) AS header_line",
-            "coalesce(array_size(header), 0) AS column_count",
-            "array_remove(slice(lines, 2, size(lines)), '') AS records",
-            "coalesce(sha2(content, 256), 'no content') AS digest",
+    files = _csv_files(spark, data_dir).selectExpr(
+        "file_id",
+        "feed",
+        "IF(content != '', lines[0], NULL) AS header_line",
+        "column_count",
+        "coalesce(sha2(content, 256), 'no content') AS digest",
+        "lines",
+    )
+    manifest = checkpoint(
+        lines_with_cells(files)
+        .groupBy(*files.drop("lines").columns)
+        .agg(
+            F.expr(f"count_if(line_no > 1 AND {_FITS_HEADER}) AS good_rows"),
+            F.expr(f"count_if(line_no > 1 AND NOT {_FITS_HEADER}) AS bad_rows"),
         )
-        .withColumn("good_rows", F.size(F.filter("records", is_good)).cast("bigint"))
-        .selectExpr("* EXCEPT (records)", "size(records) - good_rows AS bad_rows")
     )
-    firsts = measured.groupBy("feed", "digest").agg(F.min("file_id").alias("first_copy_id"))
-    return lookup(measured, firsts, ["feed", "digest"]).select(
-        *measured.drop("digest").columns, "first_copy_id"
+    firsts = manifest.groupBy("feed", "digest").agg(F.min("file_id").alias("first_copy_id"))
+    return lookup(manifest, firsts, ["feed", "digest"]).select(
+        *manifest.drop("digest").columns, "first_copy_id"
     )
 
 
@@ -56,15 +58,14 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(CELL_TYPES.index("string"))
     )
     # The header stays among the lines, without a vote, so that every column has a row.
-    is_value = F.col("position") > 0
+    is_value = F.col("line_no") > 1
     widest = F.get(F.lit(list(CELL_TYPES)), F.max(F.when(is_value, width)))
+    files = _csv_files(spark, data_dir).select("file_id", "header", "column_count", "lines")
     return (
-        _csv_files(spark, data_dir)
-        .select("file_id", "header", F.posexplode("lines").alias("position", "line"))
-        .where("line != ''")
-        .withColumn("cells", computed_once(split_cells("line")))
-        .where("array_size(cells) = array_size(header)")
+        lines_with_cells(files)
+        .where(_FITS_HEADER)
         .select("*", F.posexplode("cells").alias("column_index", "cell"))
+        .withColumn("cell", unquoted(cell))
         .groupBy("file_id", "column_index", F.expr("header[column_index] AS column_name"))
         .agg(
             F.coalesce(widest, F.lit("string")).alias("inferred_type"),
@@ -75,8 +76,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files with their ``lines``, and the cells of a usable line 1 as ``header``."""
-    files = read_table(spark, data_dir, "inbound_files").where(F.col("file_name").endswith(".csv"))
-    files = spread(files.select("file_id", "feed", "content"))
-    files = files.withColumn("lines", computed_once(split_lines("content")))
-    return files.withColumn("header", split_cells(F.expr("nullif(lines[0], '')")))
+    """The CSV files with their ``lines``, and the ``header`` and ``column_count`` of line 1."""
+    return (
+        read_table(spark, data_dir, "inbound_files")
+        .where(F.col("file_name").endswith(".csv"))
+        .withColumn("lines", computed_once(split_lines("content")))
+        .withColumn("header", split_cells(F.expr("nullif(lines[0], '')")))
+        .withColumn("column_count", F.expr("coalesce(array_size(header), 0)"))
+    )

@@ -19,7 +19,7 @@ from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.catalog.intake import REQUEST_KINDS
 from tallyloom.plans.sales.intake import ORDER_LOG
 from tallyloom.plans.sales.tables import Sales
-from tallyloom.schemas import CATALOG_TABLES, SALES_TABLES, STAFF_RECORDS
+from tallyloom.schemas import CATALOG_TABLES, SALES_TABLES, STAFF_RECORDS, TableSpec
 from tallyloom.sources.store import Store, read_table
 
 AUDITED_TABLES = SALES_TABLES + CATALOG_TABLES
@@ -36,8 +36,13 @@ JOIN_KEYS = {
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and foreign key that points to no parent, with the id that is missing."""
     store = Store(spark, data_dir)
+
+    def children(table: TableSpec, key: str) -> DataFrame:
+        rows = store.read(table.name).select(table.id_column, key)
+        return rows.distinct() if table.repeats_rows else rows
+
     return union_by_name(
-        orphans(store.read(table.name), store.read(parent), key).selectExpr(
+        orphans(children(table, key), store.read(parent), key).selectExpr(
             f"'{table.name}' AS child_table",
             f"'{key}' AS child_column",
             f"{table.id_column} AS child_id",
@@ -45,7 +50,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in AUDITED_TABLES
         for key, parent in table.foreign_keys.items()
-    ).distinct()
+    )
 
 
 def unreferenced_parents(spark: SparkSession, data_dir: str) -> DataFrame:

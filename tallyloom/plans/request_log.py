@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.operators.unions import union_by_name
 from tallyloom.schemas import INTAKE_REQUESTS, to_ddl
 from tallyloom.sources.literals import no_rows
@@ -34,8 +35,11 @@ class RequestLog:
 
     def unanswered(self, store: Store, requests: DataFrame) -> DataFrame:
         """Those of the ``requests`` of this kind that have no answer in ``store`` yet."""
-        answered = self.answers(store).select("request_id")
-        return self.requests(requests).join(answered, "request_id", "left_anti")
+        asked = self.requests(requests)
+        if self._table not in store:
+            return asked
+        answered = narrow_to_keys(self.answers(store), requests, requests.count(), ["request_id"])
+        return asked.join(answered.select("request_id"), "request_id", "left_anti")
 
     def record(self, answers: DataFrame) -> Append:
         """The change that files ``answers``: as rejected where they have a ``reason``."""

@@ -32,7 +32,7 @@ def mask_characters(
 
 def pig_latin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every document rewritten into pig latin."""
-    documents = spread(read_table(spark, data_dir, "documents"))
+    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
     return documents.select("doc_id", in_pig_latin("text").alias("rewritten"))
 
 

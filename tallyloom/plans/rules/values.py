@@ -46,9 +46,10 @@ def convert_with_rejects(
     returned together. The default names include one that is unsupported, so the result shows
     every kind of outcome.
     """
-    salaries = spread(read_table(spark, data_dir, "staff_records").select("record_id", "salary"))
+    salaries = read_table(spark, data_dir, "staff_records").select("record_id", "salary")
     converted = (
-        salaries.withColumn("type_name", F.explode(F.lit(list(type_names))))
+        spread(salaries, "record_id")
+        .withColumn("type_name", F.explode(F.lit(list(type_names))))
         .withColumn("outcome", convert("salary", F.col("type_name")))
         .select("record_id", "type_name", "outcome.*")
         .withColumnRenamed("error", "reason")

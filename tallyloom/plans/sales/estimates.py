@@ -28,13 +28,13 @@ def approx_customers_per_product(
 ) -> DataFrame:
     """Estimate how many different customers bought each product.
 
-    A HyperLogLog sketch depends only on the set of customers, so repeated lines need not be
-    removed first and the order of rows does not matter.
+    Each partition hands on one HyperLogLog sketch per product rather than its customers. A sketch
+    depends only on the set of customers, not on how often or in which order they bought.
     """
     sales = Sales.open(spark, data_dir)
     buyers = sales.orders.select("order_id", "customer_id").where("customer_id IS NOT NULL")
     return (
-        sales.exported_lines.join(sales.products, "product_id", "left_semi")
+        sales.ordered_products()
         .join(buyers, "order_id")
         .groupBy("product_id")
         .agg(F.approx_count_distinct("customer_id", relative_error).alias("customer_estimate"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently
-from tallyloom.operators.lookups import resolve_id
+from tallyloom.operators.lookups import narrow_to_keys, resolve_id
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.plans.request_log import RequestLog
 from tallyloom.plans.sales.tables import Sales
@@ -33,7 +33,8 @@ def request_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.greatest("customer_matches", "employee_matches") > 1, "ambiguous")
         .otherwise("resolved")
     )
-    return _resolve_names(requests, Sales.open(spark, data_dir)).select(
+    sales = Sales.open(spark, data_dir)
+    return _resolve_names(requests, sales.customers, sales.employees).select(
         "request_id",
         "customer_id",
         "customer_matches",
@@ -83,7 +84,10 @@ def order_changes(
     reason = F.when(F.isnull("customer_id"), "unknown customer").when(
         F.isnull("employee_id"), "unknown employee"
     )
-    resolved = _resolve_names(ORDER_LOG.unanswered(sales.store, requests), sales)
+    named = requests.selectExpr("name AS customer_name")
+    customers = narrow_to_keys(sales.customers, named, requests.count(), ["customer_name"])
+    unanswered = ORDER_LOG.unanswered(sales.store, requests)
+    resolved = _resolve_names(unanswered, customers, sales.employees)
     accepted_first = [F.isnotnull("reason"), "request_id"]
     numbered, offer, highest_order, highest_line = concurrently(
         sales.store.spark,
@@ -122,8 +126,8 @@ def taken_orders(sales: Sales) -> tuple[DataFrame, DataFrame]:
     return orders.join(answers.select("request_id", "order_id"), "order_id"), lines
 
 
-def _resolve_names(requests: DataFrame, sales: Sales) -> DataFrame:
+def _resolve_names(requests: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
     by_name = {"name": "customer_name"}
     by_both_names = {"first_name": "first_name", "last_name": "last_name"}
-    requests = resolve_id(requests, sales.customers, by_name, "customer_id", "customer_matches")
-    return resolve_id(requests, sales.employees, by_both_names, "employee_id", "employee_matches")
+    requests = resolve_id(requests, customers, by_name, "customer_id", "customer_matches")
+    return resolve_id(requests, employees, by_both_names, "employee_id", "employee_matches")

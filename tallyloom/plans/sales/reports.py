@@ -17,11 +17,10 @@ def first_order_totals(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     and summed.
     """
     sales = Sales.open(spark, data_dir)
-    lines = sales.exported_lines
-    sold = lines.join(sales.products, "product_id", "left_semi").select("order_id").distinct()
+    sold = sales.ordered_products().select("order_id").distinct()
     first = sold.join(sales.orders.select("order_id"), "order_id").orderBy("order_id").limit(count)
-    their_lines = lines.join(broadcast_if_small(first, count), "order_id", "left_semi").distinct()
-    return sales.totals(their_lines).drop("line_count").orderBy("order_id").limit(count)
+    lines = sales.exported_lines.join(broadcast_if_small(first, count), "order_id", "left_semi")
+    return sales.totals(lines.distinct()).drop("line_count").orderBy("order_id").limit(count)
 
 
 def customer_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,15 @@ class Sales:
         """Each line once."""
         return self.exported_lines.distinct()
 
+    def ordered_products(self) -> DataFrame:
+        """Each ``order_id`` with each known ``product_id`` on its lines, once.
+
+        Copies of a line are merged before any join. They compress so well that adaptive execution,
+        which goes by bytes, would not notice a partition full of them.
+        """
+        pairs = self.exported_lines.select("order_id", "product_id").distinct()
+        return pairs.join(self.products, "product_id", "left_semi")
+
     def cheapest_products(self, count: int) -> DataFrame:
         """The ``count`` cheapest priced products with ``price_rank`` from 1; ties go by id."""
         priced = self.products.where("price IS NOT NULL")

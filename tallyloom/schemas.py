@@ -11,7 +11,11 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Its first column is its id."""
+    """A table's declaration.
+
+    Its first column is its id, which is never null. It is unique too, unless the table
+    ``repeats_rows``: then rows with one id are identical copies.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -19,6 +23,7 @@ class TableSpec:
     natural_key: tuple[str, ...] = ()
     # Each foreign key is named like the id of the table it points to.
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    repeats_rows: bool = False
 
     @property
     def id_column(self) -> str:
@@ -75,6 +80,7 @@ LINE_ITEMS = TableSpec(
     {"line_item_id": "bigint", "order_id": "bigint", "product_id": "bigint", "quantity": "bigint"},
     required=("quantity",),
     foreign_keys={"order_id": "order_headers", "product_id": "products"},
+    repeats_rows=True,
 )
 
 PUBLISHERS = TableSpec(
@@ -125,6 +131,7 @@ INTAKE_REQUESTS = TableSpec(
         "first_name": "string",
         "last_name": "string",
     },
+    repeats_rows=True,
 )
 STAFF_RECORDS = TableSpec(
     "staff_records",

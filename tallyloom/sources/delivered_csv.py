@@ -12,8 +12,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import computed_once
-from tallyloom.functions.csv_text import split_cells, split_lines
+from tallyloom.execution import computed_once, spread
+from tallyloom.functions.csv_text import split_cells, split_lines, unquoted, written_cells
 
 EMPTY_FILE = "empty file"
 UNEXPECTED_HEADER = "unexpected header"
@@ -35,35 +35,44 @@ def csv_records(files: DataFrame, columns: Sequence[str], header: Header) -> Dat
     Further columns: ``file_id``, ``line_no`` (from 1), the raw ``line``, and ``reason``, which is
     null for a good record. A file that is refused whole gives one row, for its line 1.
     """
-    first_line = F.col("lines")[0]
-    accepted, places = _check_header(first_line, columns, header)
+    accepted, places = _check_header(F.col("lines")[0], columns, header)
     refusal = F.when(F.expr("lines = array('')"), EMPTY_FILE).when(~accepted, UNEXPECTED_HEADER)
-    lines = (
+    checked_files = (
         files.select("file_id", split_lines("content").alias("lines"))
         .select("*", refusal.alias("refusal"), places.alias("places"))
-        .selectExpr(
-            "file_id",
-            "refusal",
-            "places",
-            "posexplode(IF(refusal IS NULL, lines, slice(lines, 1, 1))) AS (position, line)",
-        )
-        .where("refusal IS NOT NULL OR (position > 0 AND line != '')")
-        .withColumn("cells", computed_once(split_cells("line")))
+        .withColumn("lines", F.expr("IF(refusal IS NULL, lines, slice(lines, 1, 1))"))
     )
+    lines = lines_with_cells(checked_files).where("line_no > 1 OR refusal IS NOT NULL")
+    cells = (F.expr(f"get(cells, places[{index}])") for index in range(len(columns)))
     damage = F.when(F.isnull("cells"), BROKEN_QUOTING).when(
         F.size("cells") != len(columns), WRONG_FIELD_COUNT
     )
-    return lines.withColumn("reason", F.coalesce("refusal", damage)).selectExpr(
+    return lines.select(
         "file_id",
-        "position + 1L AS line_no",
-        *(f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(columns)),
+        "line_no",
+        *(unquoted(cell).alias(name) for cell, name in zip(cells, columns)),
         "line",
-        "reason",
+        F.coalesce("refusal", damage).alias("reason"),
+    )
+
+
+def lines_with_cells(files: DataFrame) -> DataFrame:
+    """Turn each file's ``lines`` into rows of ``line_no``, ``line`` and its written ``cells``.
+
+    Empty lines after the first are left out. One file may hold most of a delivery, so the cores
+    are given runs of lines rather than whole files.
+    """
+    lines = (
+        files.select("*", F.posexplode("lines").alias("position", "line"))
+        .where("position = 0 OR line != ''")
+        .selectExpr("* EXCEPT (lines, position)", "position + 1L AS line_no")
     )
+    lines = spread(lines, "file_id", F.expr("line_no DIV 1000"))
+    return lines.withColumn("cells", computed_once(written_cells("line")))
 
 
 def reject_records(records: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Give ``reason`` to the so far good records that meet ``condition``."""
+    """Give ``reason`` to the records that have none yet and meet ``condition``."""
     return records.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 

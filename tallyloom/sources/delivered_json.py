@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import computed_once
+from tallyloom.execution import computed_once, spread
 from tallyloom.schemas import to_ddl
 
 EMPTY_FILE = "empty file"
@@ -36,7 +36,9 @@ def columnar_documents(files: DataFrame, arrays: Mapping[str, str]) -> DataFrame
     enclosed = F.concat(F.lit('{"body":'), "content", F.lit(',"mark":'), mark, F.lit("}"))
     # Values are read as variants first, because from_json would turn the number 7 into "7".
     schema = f"body struct<{to_ddl(dict.fromkeys(arrays, 'variant'))}>, mark bigint"
-    parsed = files.withColumn("parsed", computed_once(F.from_json(enclosed, schema, _STRICT_JSON)))
+    parsed = spread(files, "file_id").withColumn(
+        "parsed", computed_once(F.from_json(enclosed, schema, _STRICT_JSON))
+    )
 
     body = F.col("parsed.body")
     typed = {key: body[key].try_cast(f"array<{element}>") for key, element in arrays.items()}

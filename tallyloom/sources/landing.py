@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import spread
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.schemas import INBOUND_FILES
 from tallyloom.sources.store import Append, Store, read_table
@@ -33,6 +32,6 @@ def collect_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The ``file_id`` and ``content`` of one feed's files, shared out for parsing."""
+    """The ``file_id`` and ``content`` of one feed's files."""
     files = read_table(spark, data_dir, "inbound_files").where(F.col("feed") == feed)
-    return spread(files.select("file_id", "content"))
+    return files.select("file_id", "content")

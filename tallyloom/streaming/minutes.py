@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.execution import checkpoint_and_count, spread
+from tallyloom.execution import checkpoint_and_count
 from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.plans.inbound.minutes import FEED, QUARANTINE, minutes_records
 from tallyloom.schemas import INBOUND_FILES, TableSpec
@@ -29,7 +29,7 @@ def start_minutes_merge(files: DataFrame, store: Store, every: str | None = None
     """
 
     def merged(batch: DataFrame) -> list[Change]:
-        records, count = checkpoint_and_count(minutes_records(spread(batch)))
+        records, count = checkpoint_and_count(minutes_records(batch))
         arrived = good_records(records).withColumnRenamed("file_id", "first_file_id")
         known = narrow_to_keys(store.read(MINUTES.name), records, count, _RECORD)
         news = (
