@@ -24,6 +24,14 @@ _READERS: dict[str, dict[str, Any]] = {
     "Mapping[str, Any] | None": {"type": json.loads, "metavar": "JSON"},
 }
 
+# Parameters that mean the same in every job. The others are explained by the job itself.
+_SHARED_PARAMETERS = {
+    "data_dir": "the folder of tables to read",
+    "output_dir": "the store to write to; running again with the same one resumes",
+    "incoming_dir": "a folder in which Parquet files arrive, instead of replaying the table",
+    "every": "keep running and look for new files this often, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for ``tallyloom [--master URL] JOB ARGUMENTS``."""
@@ -60,11 +68,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         reader = _READERS.get(parameter.annotation, {})
+        hint = _SHARED_PARAMETERS.get(parameter.name)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, **reader)
+            command.add_argument(parameter.name, help=hint, **reader)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            hint = "default: %(default)s" if parameter.default else None
+            hint = "default: %(default)s" if parameter.default else hint
             command.add_argument(flag, default=parameter.default, help=hint, **reader)
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--save", metavar="FOLDER", help="store the result as a table there")

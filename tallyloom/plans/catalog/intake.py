@@ -175,9 +175,17 @@ def subscriptions_insert_if_absent(
 
 
 def working_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
-    """The store in ``output_dir``, whose catalogue starts as a copy of that in ``data_dir``."""
-    store = Store(spark, output_dir)
-    store.declare(*CATALOG_TABLES, copy_from=Store(spark, data_dir))
+    """The store in ``output_dir``, whose catalogue starts as a copy of that in ``data_dir``.
+
+    A catalogue table that neither has starts empty, unless ``data_dir`` has no tables at all. That
+    is taken for a mistyped path, after which the empty tables would hide the real ones.
+    """
+    store, source = Store(spark, output_dir), Store(spark, data_dir)
+    stored = [table for table in CATALOG_TABLES if table.name in source]
+    if not stored and not source.names():
+        raise FileNotFoundError(f"{data_dir} holds no tables")
+    store.copy_from(source, *stored)
+    store.declare(*CATALOG_TABLES)
     return store
 
 

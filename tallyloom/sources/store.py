@@ -139,17 +139,22 @@ class Store:
         self._highest_ids[name] = (set(table.folders), highest)
         return highest or 0
 
-    def declare(self, *specs: TableSpec, copy_from: Store | None = None) -> None:
-        """Create the tables that are absent: empty, or with the rows they have in ``copy_from``.
+    def declare(self, *specs: TableSpec) -> None:
+        """Create the tables that are absent, without rows."""
+        if absent := [spec for spec in specs if spec.name not in self]:
+            self._publish({spec.name: StoredTable(spec.columns) for spec in absent})
+
+    def copy_from(self, source: Store, *specs: TableSpec) -> None:
+        """Create the tables that are absent, with the rows that they have in ``source``.
 
         A copy shares the source's files rather than rewriting them, so it is instant at any size
         and needs those files to stay. Changing the copy never changes the source.
         """
-        created = {spec.name: StoredTable(spec.columns) for spec in specs if spec.name not in self}
-        if copy_from:
-            created |= {name: copy_from.locate(name) for name in created if name in copy_from}
-        if created:
-            self._publish(created)
+        absent = [spec.name for spec in specs if spec.name not in self]
+        if lacking := [name for name in absent if name not in source]:
+            raise FileNotFoundError(f"{source.folder.path} has no {', '.join(lacking)}")
+        if absent:
+            self._publish({name: source.locate(name) for name in absent})
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Apply changes to different tables, and record ``notes``, all at once.

@@ -50,7 +50,9 @@ def query_tables(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB over the declared tables of a folder."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        rows = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM {rows}")
     return connection.sql(sql)
 
 

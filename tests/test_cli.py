@@ -28,6 +28,13 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["order_intake", "catalog_upsert"])
+def test_a_mistyped_input_leaves_nothing_behind(spark, tmp_path, output_dir, job):
+    with pytest.raises(FileNotFoundError):
+        main([job, str(tmp_path / "mistyped"), "--output-dir", output_dir])
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_result_is_shown_and_saved(spark, small_dir, output_dir, capsys):
     main(["cheapest_products", small_dir, "--count", "2", "--save", output_dir])
     assert "price_rank" in capsys.readouterr().out
