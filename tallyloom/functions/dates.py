@@ -45,7 +45,8 @@ def real_date(year_month_day: Column) -> Column:
 
 def iso_date(text: ColumnOrName) -> Column:
     """The date written exactly as ``yyyy-MM-dd``, or null."""
-    return cast_if_written_as(text, r"(?!0000)\d{4}-\d\d-\d\d", "date")
+    text = as_column(text)
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def mixed_date(text: ColumnOrName, layouts: Sequence[str] = tuple(NUMERIC_LAYOUTS)) -> Column:

@@ -36,7 +36,8 @@ def to_number(text: ColumnOrName) -> Column:
 
 def to_whole_number(text: ColumnOrName) -> Column:
     """The 64-bit whole number that a CSV cell holds between any spaces, or null."""
-    return cast_if_written_as(text, WHOLE_NUMBER, "bigint", padding=" *+")
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A *+{WHOLE_NUMBER} *+\z"), text.try_cast("bigint"))
 
 
 def finite(number: Column) -> Column:

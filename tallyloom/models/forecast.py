@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import checkpoint, computed_once
 from tallyloom.functions.dates import iso_date
 from tallyloom.sources.store import Replace, Store, read_table
 
@@ -67,7 +67,8 @@ def daily_counts(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     offsets = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).toDF("offset")
     calendar = offsets.withColumn("order_day", F.lit(first_day) + F.col("offset").cast("int"))
     # Dates are read after counting, once per distinct text rather than once per order.
-    counts = orders.groupBy("order_date").count().withColumn("order_day", iso_date("order_date"))
+    counts = orders.groupBy("order_date").count()
+    counts = counts.withColumn("order_day", computed_once(iso_date("order_date")))
     return checkpoint(
         calendar.join(counts, "order_day", "left").selectExpr(
             "offset", "order_day", "coalesce(count, 0) AS actual_orders"

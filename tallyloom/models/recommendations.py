@@ -53,7 +53,7 @@ def purchases(sales: Sales, day: date) -> DataFrame:
     """Who bought what, and whether ``earlier`` than ``day`` or ``later`` (from that day on)."""
     orders = (
         sales.orders.join(sales.customers, "customer_id", "left_semi")
-        .select("order_id", "customer_id", (iso_date("order_date") < F.lit(day)).alias("early"))
+        .withColumn("early", computed_once(iso_date("order_date") < F.lit(day)))
         .where("early IS NOT NULL")
     )
     return (

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +31,10 @@ def customer_segments(
     """
     habits = checkpoint(ordering_habits(Sales.open(spark, data_dir), as_of))
     coordinates = _standardised_features(habits)
-    points = habits.withColumn("features", array_to_vector(F.array(*coordinates)))
+    centre = array_to_vector(F.array(*map(F.avg, coordinates)))
     cells, cell_count = checkpoint_and_count(
-        points.groupBy(*(F.floor(coordinate / GRID_STEP) for coordinate in coordinates))
-        .agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("customers"))
+        habits.groupBy(*(F.floor(coordinate / GRID_STEP) for coordinate in coordinates))
+        .agg(centre.alias("features"), F.count("*").alias("customers"))
         .select("features", "customers")
     )
     if cell_count < 2:
@@ -43,6 +42,7 @@ def customer_segments(
     k_means = KMeans(
         k=segments, weightCol="customers", predictionCol="segment", tol=GRID_STEP / 10, seed=SEED
     )
+    points = habits.withColumn("features", array_to_vector(F.array(*coordinates)))
     return k_means.fit(cells).transform(points).drop("features")
 
 

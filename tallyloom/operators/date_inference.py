@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import computed_once
+from tallyloom.execution import broadcast_if_small, checkpoint_and_count, computed_once
 from tallyloom.functions.dates import MONTH_NAMES, real_date
 from tallyloom.functions.text import strip
+from tallyloom.operators.lookups import lookup
 
 # In order of preference where the rows cannot tell them apart.
 FIELD_ORDERS = ("mdy", "dmy", "ymd")
@@ -39,27 +40,31 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
     The status is ``certain`` if only one date fits, ``inferred`` if similar rows had to decide,
     ``missing`` for blank text and otherwise ``unreadable``. Weekdays and times of day are
     ignored. A two-digit year falls in the hundred years from ``earliest_year``.
+
+    Dates repeat a lot, so each distinct text is read once and the rows look their answer up.
     """
+    texts, text_count = checkpoint_and_count(
+        _with_readings(rows.groupBy(text).count(), text, earliest_year)
+    )
     support = [
         F.sum(F.when(F.isnotnull(f"_{order}"), F.col("count"))).alias(f"_votes_{order}")
         for order in FIELD_ORDERS
     ]
-    distinct_texts = _with_readings(rows.groupBy(text).count(), text, earliest_year)
-    votes = distinct_texts.groupBy("_shape").agg(*support)
+    # Four separators and three kinds for each of three fields allow only about a hundred shapes.
+    votes = F.broadcast(texts.groupBy("_shape").agg(*support))
 
     readings = [f"_{order}" for order in FIELD_ORDERS]
-    status = (
-        F.when(F.least(*readings) == F.greatest(*readings), "certain")
-        .when(F.isnotnull("_winner"), "inferred")
-        .when(strip(text) != "", "unreadable")
-        .otherwise("missing")
-    )
-    # Four separators and three kinds for each of three fields allow only about a hundred shapes.
-    return (
-        _with_readings(rows, text, earliest_year)
-        .join(F.broadcast(votes), "_shape", "left")
+    certain = F.least(*readings) == F.greatest(*readings)
+    answers = (
+        texts.where(F.coalesce(*readings).isNotNull())
+        .join(votes, "_shape")
         .withColumn("_winner", F.greatest(*map(_candidate, FIELD_ORDERS)))
-        .select(*rows.columns, "_winner.date", "_winner.field_order", status.alias("status"))
+        .withColumn("status", F.when(certain, "certain").otherwise("inferred"))
+        .select(text, "_winner.date", "_winner.field_order", "status")
+    )
+    unanswered = F.when(strip(text) != "", "unreadable").otherwise("missing")
+    return lookup(rows, broadcast_if_small(answers, text_count), [text]).select(
+        *rows.columns, "date", "field_order", F.coalesce("status", unanswered).alias("status")
     )
 
 

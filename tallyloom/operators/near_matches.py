@@ -34,7 +34,7 @@ def closest_earlier_match(
     smallest id. Blocks of more than ``max_block`` texts are solved by patterns; by default, those
     with more texts than each of them has patterns.
     """
-    entries = checkpoint(rows.select(id_column, within, text).toDF("id", "within", "text").dropna())
+    entries = checkpoint(rows.select(id_column, within, text).toDF("id", "within", "text")).dropna()
     spellings = entries.groupBy("within", "text").agg(
         F.min("id").alias("match_id"), F.max("id").alias("last_id")
     )

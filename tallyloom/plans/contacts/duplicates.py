@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import normalise, strip
+from tallyloom.functions.text import normalise
 from tallyloom.operators.components import connected_components, links_through_keys
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.near_matches import closest_earlier_match
@@ -22,11 +22,11 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     """
     customers = read_table(spark, data_dir, "customers")
     digits = F.regexp_replace("phone", "[^0-9]+", "")
-    name, street = normalise("customer_name"), normalise("street")
+    name, street = _comparable("customer_name"), _comparable("street")
     keys = [
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
         # The length marks where the name ends, whatever characters it holds.
-        F.when((name != "") & (street != ""), F.concat_ws(" ", F.length(name), name, street)),
+        F.concat(F.length(name).cast("string"), F.lit(" "), name, street),
     ]
     members = connected_components(links_through_keys(customers, "customer_id", keys))
     sizes = members.groupBy("component").agg(F.expr("count(*) + 1 AS cluster_size"))
@@ -47,10 +47,13 @@ def subscriber_near_duplicates(
 
     Case and surrounding white space do not count. Each is given the closest such subscriber.
     """
-    people = (
-        read_table(spark, data_dir, "subscribers")
-        .where((strip("name") != "") & (strip("address") != ""))
-        .withColumns({"name": normalise("name"), "address": normalise("address")})
+    people = read_table(spark, data_dir, "subscribers").withColumns(
+        {"name": _comparable("name"), "address": _comparable("address")}
     )
     matches = closest_earlier_match(people, "subscriber_id", "name", "address", max_edits)
     return matches.withColumnRenamed("match_id", "duplicate_of")
+
+
+def _comparable(column: str) -> Column:
+    """The normalised text, or null if it is blank and so says nothing about who is meant."""
+    return F.nullif(normalise(column), F.lit(""))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, computed_once
-from tallyloom.functions.csv_text import split_cells, split_lines, unquoted
+from tallyloom.execution import checkpoint
+from tallyloom.functions.csv_text import split_cells, unquoted
 from tallyloom.functions.numbers import DECIMAL_NUMBER, to_whole_number
 from tallyloom.operators.lookups import lookup
-from tallyloom.sources.delivered_csv import lines_with_cells
+from tallyloom.sources.delivered_csv import lines_with_cells, runs_of_lines
 from tallyloom.sources.store import read_table
 
 # From narrowest to widest. A column has the widest type that any of its cells needs.
@@ -24,16 +24,12 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The files are read once. Copies are then found by the SHA-256 digest of their content.
     """
     files = _csv_files(spark, data_dir).selectExpr(
-        "file_id",
-        "feed",
-        "IF(content != '', lines[0], NULL) AS header_line",
-        "column_count",
-        "coalesce(sha2(content, 256), 'no content') AS digest",
-        "lines",
+        "*", "content != '' AS has_content", "coalesce(sha2(content, 256), 'none') AS digest"
     )
+    header_line = F.expr("IF(has_content, first_line, NULL) AS header_line")
     manifest = checkpoint(
-        lines_with_cells(files)
-        .groupBy(*files.drop("lines").columns)
+        _lines_under_headers(files)
+        .groupBy("file_id", "feed", header_line, "column_count", "digest")
         .agg(
             F.expr(f"count_if(line_no > 1 AND {_FITS_HEADER}) AS good_rows"),
             F.expr(f"count_if(line_no > 1 AND NOT {_FITS_HEADER}) AS bad_rows"),
@@ -60,9 +56,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     # The header stays among the lines, without a vote, so that every column has a row.
     is_value = F.col("line_no") > 1
     widest = F.get(F.lit(list(CELL_TYPES)), F.max(F.when(is_value, width)))
-    files = _csv_files(spark, data_dir).select("file_id", "header", "column_count", "lines")
     return (
-        lines_with_cells(files)
+        _lines_under_headers(_csv_files(spark, data_dir))
         .where(_FITS_HEADER)
         .select("*", F.posexplode("cells").alias("column_index", "cell"))
         .withColumn("cell", unquoted(cell))
@@ -76,11 +71,14 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files with their ``lines``, and the ``header`` and ``column_count`` of line 1."""
-    return (
-        read_table(spark, data_dir, "inbound_files")
-        .where(F.col("file_name").endswith(".csv"))
-        .withColumn("lines", computed_once(split_lines("content")))
-        .withColumn("header", split_cells(F.expr("nullif(lines[0], '')")))
+    files = read_table(spark, data_dir, "inbound_files").where(F.col("file_name").endswith(".csv"))
+    return files.select("file_id", "feed", "content")
+
+
+def _lines_under_headers(files: DataFrame) -> DataFrame:
+    """Each line with its file's ``header`` cells and ``column_count``, 0 if they are unusable."""
+    return lines_with_cells(
+        runs_of_lines(files)
+        .withColumn("header", split_cells(F.expr("nullif(first_line, '')")))
         .withColumn("column_count", F.expr("coalesce(array_size(header), 0)"))
     )

@@ -20,6 +20,8 @@ UNEXPECTED_HEADER = "unexpected header"
 BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong number of fields"
 
+LINES_PER_RUN = 1_000
+
 
 class Header(Enum):
     """What line 1 of a file has to be."""
@@ -35,14 +37,11 @@ def csv_records(files: DataFrame, columns: Sequence[str], header: Header) -> Dat
     Further columns: ``file_id``, ``line_no`` (from 1), the raw ``line``, and ``reason``, which is
     null for a good record. A file that is refused whole gives one row, for its line 1.
     """
-    accepted, places = _check_header(F.col("lines")[0], columns, header)
-    refusal = F.when(F.expr("lines = array('')"), EMPTY_FILE).when(~accepted, UNEXPECTED_HEADER)
-    checked_files = (
-        files.select("file_id", split_lines("content").alias("lines"))
-        .select("*", refusal.alias("refusal"), places.alias("places"))
-        .withColumn("lines", F.expr("IF(refusal IS NULL, lines, slice(lines, 1, 1))"))
-    )
-    lines = lines_with_cells(checked_files).where("line_no > 1 OR refusal IS NOT NULL")
+    accepted, places = _check_header(F.col("first_line"), columns, header)
+    empty = F.expr("run = 0 AND lines = array('')")
+    refusal = F.when(empty, EMPTY_FILE).when(~accepted, UNEXPECTED_HEADER)
+    runs = runs_of_lines(files).withColumns({"refusal": refusal, "places": places})
+    lines = lines_with_cells(runs).where("IF(refusal IS NULL, line_no > 1, line_no = 1)")
     cells = (F.expr(f"get(cells, places[{index}])") for index in range(len(columns)))
     damage = F.when(F.isnull("cells"), BROKEN_QUOTING).when(
         F.size("cells") != len(columns), WRONG_FIELD_COUNT
@@ -56,19 +55,29 @@ def csv_records(files: DataFrame, columns: Sequence[str], header: Header) -> Dat
     )
 
 
-def lines_with_cells(files: DataFrame) -> DataFrame:
-    """Turn each file's ``lines`` into rows of ``line_no``, ``line`` and its written ``cells``.
+def runs_of_lines(files: DataFrame) -> DataFrame:
+    """Replace a file's ``content`` with its ``first_line`` and each ``run`` of its ``lines``.
 
-    Empty lines after the first are left out. One file may hold most of a delivery, so the cores
-    are given runs of lines rather than whole files.
+    One file may hold most of a delivery, so the cores are given runs rather than whole files.
     """
-    lines = (
-        files.select("*", F.posexplode("lines").alias("position", "line"))
-        .where("position = 0 OR line != ''")
-        .selectExpr("* EXCEPT (lines, position)", "position + 1L AS line_no")
+    starts = f"sequence(1, size(lines), {LINES_PER_RUN})"
+    runs = files.withColumn("lines", computed_once(split_lines("content"))).selectExpr(
+        "* EXCEPT (content, lines)",
+        "lines[0] AS first_line",
+        f"posexplode(transform({starts}, at -> slice(lines, at, {LINES_PER_RUN}))) AS (run, lines)",
+    )
+    return spread(runs, "file_id", "run")
+
+
+def lines_with_cells(runs: DataFrame) -> DataFrame:
+    """Line 1 and each non-empty line as a row: ``line_no``, ``line`` and its written ``cells``."""
+    return (
+        runs.select("*", F.posexplode("lines").alias("place", "line"))
+        .withColumn("line_no", F.expr(f"run * {LINES_PER_RUN}L + place + 1"))
+        .drop("run", "lines", "place")
+        .where("line_no = 1 OR line != ''")
+        .withColumn("cells", computed_once(written_cells("line")))
     )
-    lines = spread(lines, "file_id", F.expr("line_no DIV 1000"))
-    return lines.withColumn("cells", computed_once(written_cells("line")))
 
 
 def reject_records(records: DataFrame, condition: Column, reason: str) -> DataFrame:

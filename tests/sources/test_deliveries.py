@@ -1,7 +1,15 @@
 """The damaged files in these tests are made up."""
 
+from pyspark.sql import functions as F
+
 from tallyloom.plans.inbound.minutes import meeting_attendance
-from tallyloom.sources.delivered_csv import Header, bad_lines, csv_records, good_records
+from tallyloom.sources.delivered_csv import (
+    LINES_PER_RUN,
+    Header,
+    bad_lines,
+    csv_records,
+    good_records,
+)
 from tallyloom.sources.delivered_json import bad_documents, columnar_documents, columnar_rows
 from tallyloom.sources.landing import collect_deliveries
 from tallyloom.sources.literals import from_columns
@@ -24,6 +32,17 @@ def test_every_line_is_either_good_or_quarantined_with_its_number(spark):
     ]
 
 
+def test_a_huge_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark):
+    line_numbers = range(2, 30 * LINES_PER_RUN + 1)
+    body = "".join(f"x,{line_no}\n" for line_no in line_numbers)
+    files = files_of(spark, f"b,a\n{body}", f"b\n{body}")
+    records = csv_records(files, ["a", "b"], Header.ANY_ORDER)
+    assert rows_of(good_records(records)) == [(0, n, str(n), "x") for n in line_numbers]
+    assert rows_of(bad_lines(records)) == [(1, 1, "b", "unexpected header")]
+    tasks = good_records(records).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_each_files_own_header_places_its_cells(spark):
     files = files_of(spark, "a,b\n1,2", '"b",a\n2,1', "a,a\n1,2", "a,b,b\n1,2,2", '"a,b\n1,2')
     records = csv_records(files, ["a", "b"], Header.ANY_ORDER)
