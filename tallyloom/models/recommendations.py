@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import broadcast_if_small, checkpoint
+from tallyloom.execution import broadcast_if_small, checkpoint, computed_once
 from tallyloom.functions.dates import iso_date
 from tallyloom.models.taste import fit_tastes, with_best_unbought
 from tallyloom.operators.ordering import number_rows, top_per_group

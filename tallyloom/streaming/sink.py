@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -29,6 +30,9 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+# Starting a query changes the session's settings for a moment.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -61,7 +65,7 @@ def start_stream(
         **(LOCAL_DISK_DEFAULTS if store.folder.path.startswith("file:") else {}),
         "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
     }
-    with _defaults(stream.sparkSession, defaults):
+    with _STARTING, _defaults(stream.sparkSession, defaults):
         return writer.start(checkpointLocation=store.folder.child(f"streams/{name}"))
 
 

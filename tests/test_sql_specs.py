@@ -1,5 +1,7 @@
 """Every job that has a SQL specification returns what it states, on three kinds of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.jobs import all_jobs
@@ -8,18 +10,27 @@ from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 
 SPECIFIED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if sql_spec(job)]
 
+SETTINGS_BY_FOLDER = {
+    "small_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
-@pytest.mark.parametrize("job", SPECIFIED_JOBS)
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, sql_spec(job))
 
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def comparisons(request, spark):
+    """The outcome for each selected job. They run side by side, as one leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("job", SPECIFIED_JOBS)
-def test_on_awkward_tables_with_shuffled_joins_in_another_time_zone(spark, awkward_dir, job):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_spec(job))
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql_spec(job))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", SPECIFIED_JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql_spec(job))
+def test_the_result_is_what_the_sql_states(comparisons, job):
+    comparisons[job].result()
