@@ -23,6 +23,9 @@ SEED = 7
 # How many scores a task works on at a time.
 _SCORES_PER_CHUNK = 2_000_000
 
+# Taken off a score per popularity rank: more than floating-point noise, less than any preference.
+_TIE_BREAK = 1e-12
+
 # Tasks get this module's code with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,6 +56,7 @@ class TasteModel:
         """The ranks of the ``count`` best products outside each basket; ties go by popularity."""
         profiles, owners, products, _ = self.profiles(baskets)
         scores = profiles @ (self.tastes.T * self.scale)
+        scores -= _TIE_BREAK * np.arange(len(self.scale))
         scores[owners, products] = -np.inf
         everyone = np.arange(len(baskets))
         picks = np.empty((len(baskets), count), np.int32)
@@ -66,7 +70,9 @@ class TasteModel:
 
 def fit_tastes(baskets: DataFrame, buyers: np.ndarray) -> TasteModel:
     """Fit the model by subspace iteration. ``buyers`` holds each product's number of buyers."""
-    start = np.random.default_rng(SEED).standard_normal((len(buyers), min(TASTES, len(buyers))))
+    # With as many tastes as products the model would only repeat each basket.
+    tastes = min(TASTES, len(buyers) // 4 + 1)
+    start = np.random.default_rng(SEED).standard_normal((len(buyers), tastes))
     model = TasteModel(start, np.sqrt(buyers + buyers.mean()))
     for _ in range(FIT_PASSES):
         model = TasteModel(np.linalg.qr(_tastes_of_buyers(baskets, model)).Q, model.scale)

@@ -10,7 +10,7 @@ from tallyloom.functions.numbers import to_whole_number
 from tallyloom.operators.integrity import flag_orphans
 from tallyloom.operators.lookups import lookup, narrow_to_keys
 from tallyloom.plans.sales.tables import Sales
-from tallyloom.schemas import LINE_ITEMS
+from tallyloom.schemas import LINE_ITEMS, ORDER_HEADERS, PRODUCTS
 from tallyloom.sources.delivered_csv import Header, bad_lines, csv_records, good_records
 from tallyloom.sources.landing import read_feed
 from tallyloom.sources.store import Append, Replace
@@ -28,7 +28,7 @@ def line_item_csv_append(
     the appended go to ``rejected_line_item_lines``, as do files with another header. On a rerun
     the good lines are duplicates, so nothing is appended twice.
     """
-    sales = Sales.working_copy(spark, data_dir, output_dir)
+    sales = Sales.working_copy(spark, data_dir, output_dir, [PRODUCTS, ORDER_HEADERS, LINE_ITEMS])
     lines = judge_lines(read_feed(spark, data_dir, "line_items"), sales)
     sales.store.commit(
         Append("line_items", good_records(lines)), Replace(QUARANTINE, bad_lines(lines))

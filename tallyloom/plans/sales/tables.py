@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import nan_to_null
 from tallyloom.operators.ordering import head
-from tallyloom.schemas import FULL_NAME_COLUMNS, SALES_TABLES
+from tallyloom.schemas import FULL_NAME_COLUMNS, SALES_TABLES, TableSpec
 from tallyloom.sources.store import Store
 
 
@@ -23,10 +25,16 @@ class Sales:
         return cls(Store(spark, data_dir))
 
     @classmethod
-    def working_copy(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> Sales:
+    def working_copy(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        tables: Sequence[TableSpec] = SALES_TABLES,
+    ) -> Sales:
         """The tables in ``output_dir``, which start as copies of those in ``data_dir``."""
         store = Store(spark, output_dir)
-        store.copy_from(Store(spark, data_dir), *SALES_TABLES)
+        store.copy_from(Store(spark, data_dir), *tables)
         return cls(store)
 
     @property

@@ -1,4 +1,4 @@
-"""Jobs on arriving sales lines."""
+"""Jobs on arriving sales lines. Orders and products are taken as they were when a job started."""
 
 from __future__ import annotations
 

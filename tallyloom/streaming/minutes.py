@@ -56,5 +56,5 @@ def stream_minutes_merge(
     """Keep the set of attendance records current in ``minutes`` as CSV files arrive."""
     store = Store(spark, output_dir)
     files = arrivals(Store(spark, data_dir), INBOUND_FILES, store, incoming_dir)
-    start_minutes_merge(files, store).awaitTermination()
+    start_minutes_merge(files, store, every).awaitTermination()
     return store.read(MINUTES.name)

@@ -58,7 +58,7 @@ def stream_request_counts(
     """Count requests per kind and hour in ``request_counts``, by the time they were made."""
     store = Store(spark, output_dir)
     requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
-    start_request_counts(requests, store).awaitTermination()
+    start_request_counts(requests, store, every).awaitTermination()
     return store.read(REQUEST_COUNTS.name)
 
 
@@ -81,7 +81,7 @@ def stream_subscriber_inserts(
     """Insert new subscribers into the output's copy as requests arrive, and return those added."""
     store = working_catalog(spark, data_dir, output_dir)
     requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
-    start_subscriber_inserts(requests, store).awaitTermination()
+    start_subscriber_inserts(requests, store, every).awaitTermination()
     added = SUBSCRIBER.log.accepted(store).where(F.col("status") == INSERTED)
     return added.select("name", "address", "subscriber_id")
 
@@ -104,7 +104,7 @@ def stream_order_intake(
     """Make exactly one order per arriving request, and return each as stored, with its total."""
     sales = Sales.working_copy(spark, data_dir, output_dir)
     requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, sales.store, incoming_dir)
-    start_order_intake(requests, sales).awaitTermination()
+    start_order_intake(requests, sales, every).awaitTermination()
     orders, lines = taken_orders(sales)
     return orders.join(sales.totals(lines), "order_id", "left").selectExpr(
         "request_id",

@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.jobs import all_jobs
 from tallyloom.plans.catalog.intake import subscribers_insert_if_absent
 from tallyloom.plans.sales.intake import order_intake
 from tallyloom.schemas import LINE_ITEMS
@@ -88,6 +90,20 @@ def test_no_requests_add_nothing(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_with_an_interval_a_job_keeps_running(spark, empty_dir, tmp_path, monkeypatch, name):
+    still_running = []
+
+    def stop_once_caught_up(query):
+        query.processAllAvailable()
+        still_running.append(not query._jsq.awaitTermination(300))
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", stop_once_caught_up)
+    all_jobs()[name](spark, empty_dir, incoming_dir=str(tmp_path), every="50 milliseconds")
+    assert still_running == [True]
+
+
 def test_totals_follow_files_as_they_arrive(spark, tmp_path, output_dir, monkeypatch):
     monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
     data_dir = write_tables(tmp_path / "in", order_headers=[(1,), (2,)], products=[(1, "", 2.0)])
