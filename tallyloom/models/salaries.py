@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count, concurrently
@@ -20,8 +20,7 @@ from tallyloom.sources.store import Replace, Store, read_table
 TEST_EVERY = 5
 
 # Ages and hire years outside these ranges are typing errors, and count as unknown.
-PLAUSIBLE_AGES = (14, 100)
-PLAUSIBLE_YEARS = (1940, 2100)
+PLAUSIBLE = {"age": (14, 100), "hired": (1940, 2100)}
 
 # A salary whose logarithm is further than this from its department's middle is not learned from.
 MAX_LOG_DISTANCE = 1.2
@@ -59,17 +58,18 @@ def salary_imputation_model(
 
 
 def _with_features(records: DataFrame) -> DataFrame:
-    def if_within(value: Column, bounds: tuple[int, int]) -> Column:
-        return F.when(value.between(*bounds), value - sum(bounds) / 2)
-
-    hire_year = F.unix_date(mixed_date("hire_date")) / 365.25 + 1970
-    return records.select(
+    parsed = records.select(
         "record_id",
         F.coalesce(normalise("department"), F.lit("")).alias("department"),
-        if_within(to_number("age"), PLAUSIBLE_AGES).alias("age"),
-        if_within(hire_year, PLAUSIBLE_YEARS).alias("hired"),
+        to_number("age").alias("age"),
+        (F.unix_date(mixed_date("hire_date")) / 365.25 + 1970).alias("hired"),
         to_number("salary").alias("known_salary"),
-    ).selectExpr(
+    )
+    centred = {
+        name: F.when(F.col(name).between(low, high), F.col(name) - (low + high) / 2)
+        for name, (low, high) in PLAUSIBLE.items()
+    }
+    return parsed.withColumns(centred).selectExpr(
         "record_id",
         "department",
         "known_salary",

@@ -31,8 +31,8 @@ def closest_earlier_match(
     """For each row, the closest text of a smaller id in its group, if at most ``max_edits`` away.
 
     Returns ``id_column``, ``match_id`` and ``edit_distance`` (in code points). Ties go to the
-    smallest id. Blocks of more than ``max_block`` texts are solved by patterns; by default, those
-    with more texts than each of them has patterns.
+    smallest id. Blocks of more than ``max_block`` texts are solved by patterns. By default that
+    is where patterns become the cheaper way: from 400 texts of 16 characters, for two edits.
     """
     entries = checkpoint(rows.select(id_column, within, text).toDF("id", "within", "text")).dropna()
     spellings = entries.groupBy("within", "text").agg(

@@ -34,7 +34,8 @@ def describe(
     tallies = tally(rows, value, groups, weight, max_values)
     points = tallies.light.selectExpr("*", "value * copies AS total")
     if tallies.heavy is not None:
-        stretches = math.ceil(tallies.row_count / max_values)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        stretches = max(math.ceil(tallies.row_count / max_values), 2 * cores)
         points = points.unionByName(_around_the_middle(tallies.heavy, groups, stretches))
     lower = "min(value) FILTER (WHERE 2 * so_far >= overall)"
     upper = "min(value) FILTER (WHERE 2 * so_far > overall)"

@@ -45,7 +45,7 @@ checked AS (
            END AS fault
     FROM parsed
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE WHEN fault IS NOT NULL THEN fault
                 WHEN row_number() OVER arrivals > 1 THEN 'duplicate'
@@ -58,4 +58,4 @@ SELECT file_id, line_no, status,
        CASE WHEN status = 'appended' THEN numbers[2] END AS order_id,
        CASE WHEN status = 'appended' THEN numbers[3] END AS product_id,
        CASE WHEN status = 'appended' THEN numbers[4] END AS quantity
-FROM judged
+FROM classified

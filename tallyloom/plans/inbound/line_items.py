@@ -29,7 +29,7 @@ def line_item_csv_append(
     the good lines are duplicates, so nothing is appended twice.
     """
     sales = Sales.working_copy(spark, data_dir, output_dir, [PRODUCTS, ORDER_HEADERS, LINE_ITEMS])
-    lines = judge_lines(read_feed(spark, data_dir, "line_items"), sales)
+    lines = classify_lines(read_feed(spark, data_dir, "line_items"), sales)
     sales.store.commit(
         Append("line_items", good_records(lines)), Replace(QUARANTINE, bad_lines(lines))
     )
@@ -41,7 +41,7 @@ def line_item_csv_append(
     )
 
 
-def judge_lines(files: DataFrame, sales: Sales) -> DataFrame:
+def classify_lines(files: DataFrame, sales: Sales) -> DataFrame:
     """The ``csv_records`` of line-item files as numbers. A ``reason`` reads ``status: detail``.
 
     Of the valid lines with one new id, the first by file and line number is the good one.
@@ -58,8 +58,8 @@ def judge_lines(files: DataFrame, sales: Sales) -> DataFrame:
     repeat = F.when(F.col("stored"), "duplicate: already stored").when(
         arrival != F.col("first_arrival"), "duplicate: delivered earlier"
     )
-    judged = lookup(checked, firsts, [_ID]).withColumn("reason", F.coalesce("reason", repeat))
-    return checkpoint(judged.select(*checked.columns))
+    classified = lookup(checked, firsts, [_ID]).withColumn("reason", F.coalesce("reason", repeat))
+    return checkpoint(classified.select(*checked.columns))
 
 
 def _check_lines(files: DataFrame, sales: Sales) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The orders and lines that have to go, each for its first reason.
-WITH judged_orders AS (
+WITH classified_orders AS (
     SELECT order_id,
            CASE WHEN customer_id IS NOT NULL
                  AND customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown_customer'
@@ -8,11 +8,11 @@ WITH judged_orders AS (
            END AS reason
     FROM order_headers
 ),
-judged_lines AS (
+classified_lines AS (
     SELECT DISTINCT line_item_id,
            CASE WHEN order_id IS NOT NULL
                  AND order_id NOT IN (SELECT order_id FROM order_headers) THEN 'unknown_order'
-                WHEN order_id IN (SELECT order_id FROM judged_orders WHERE reason IS NOT NULL)
+                WHEN order_id IN (SELECT order_id FROM classified_orders WHERE reason IS NOT NULL)
                     THEN 'removed_order'
                 WHEN product_id IS NOT NULL
                  AND product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
@@ -20,7 +20,7 @@ judged_lines AS (
     FROM line_items
 )
 SELECT 'order_headers' AS table_name, order_id AS row_id, reason
-FROM judged_orders
+FROM classified_orders
 WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'line_items', line_item_id, reason FROM judged_lines WHERE reason IS NOT NULL
+SELECT 'line_items', line_item_id, reason FROM classified_lines WHERE reason IS NOT NULL

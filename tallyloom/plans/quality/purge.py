@@ -22,11 +22,11 @@ def orphan_cascade_purge(
     with the reason, to ``removed_order_headers`` and ``removed_line_items``.
     """
     sales = Sales.open(spark, data_dir)
-    orders = checkpoint(_judge_orders(sales))
+    orders = checkpoint(_classify_orders(sales))
     store = Sales.working_copy(spark, data_dir, output_dir).store
     store.commit(
         Replace("order_headers", orders, rejects="removed_order_headers"),
-        Replace("line_items", _judge_lines(sales, orders), rejects="removed_line_items"),
+        Replace("line_items", _classify_lines(sales, orders), rejects="removed_line_items"),
     )
     return union_by_name(
         store.read(f"removed_{table.name}").selectExpr(
@@ -36,7 +36,7 @@ def orphan_cascade_purge(
     )
 
 
-def _judge_orders(sales: Sales) -> DataFrame:
+def _classify_orders(sales: Sales) -> DataFrame:
     orders = sales.orders
     flagged = flag_orphans(orders, sales.customers, "customer_id", "unknown_customer")
     flagged = flag_orphans(flagged, sales.employees, "employee_id", "unknown_employee")
@@ -46,8 +46,8 @@ def _judge_orders(sales: Sales) -> DataFrame:
     return flagged.select(*orders.columns, reason.alias("reason"))
 
 
-def _judge_lines(sales: Sales, judged_orders: DataFrame) -> DataFrame:
-    fates = judged_orders.selectExpr("order_id", "reason IS NOT NULL AS order_removed")
+def _classify_lines(sales: Sales, classified_orders: DataFrame) -> DataFrame:
+    fates = classified_orders.selectExpr("order_id", "reason IS NOT NULL AS order_removed")
     lines = sales.lines.join(fates, "order_id", "left")
     lines = flag_orphans(lines, sales.products, "product_id", "unknown_product")
     reason = (

@@ -1,7 +1,7 @@
 """Small tables in which nearly every value is a trap.
 
 All names, addresses and damaged files here are made up for the tests. Values are drawn from short
-lists, so keys collide, references dangle and nulls meet each other all the time.
+lists, so keys collide, foreign keys dangle and nulls meet each other all the time.
 """
 
 from __future__ import annotations
