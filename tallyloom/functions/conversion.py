@@ -1,7 +1,14 @@
-"""Converting raw text to a type chosen by name, with failures returned as data."""
+"""Converting values to a type chosen by name, with failures returned as data.
+
+The result is a struct of ``int_value``, ``float_value``, ``str_value`` and ``error``, of which at
+most one is set. ``type_name`` is a name, or a column with each row's own. Null converts to null
+without an error.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,31 +26,32 @@ _NOT_A_NUMBER = rf"(?i)\A{ANY_WHITE_SPACE}[+-]?nan{ANY_WHITE_SPACE}\z"
 
 
 def convert(text: ColumnOrName, type_name: Column | str) -> Column:
-    """A struct of ``int_value``, ``float_value``, ``str_value`` and ``error``; at most one is set.
-
-    ``type_name`` is a name, or a column with each row's own. Null text converts to null without
-    an error. Text with a fraction or an exponent is no ``int``.
-    """
-    text, type_name = as_column(text), F.lit(type_name)
-    whole = F.when(
-        type_name == "int", cast_if_written_as(text, WHOLE_NUMBER, "bigint", ANY_WHITE_SPACE)
+    """Convert raw text. Text with a fraction or an exponent is no ``int``."""
+    text = as_column(text)
+    whole = cast_if_written_as(text, WHOLE_NUMBER, "bigint", ANY_WHITE_SPACE)
+    fraction = F.coalesce(
+        cast_if_written_as(text, _ANY_FLOAT, "double", ANY_WHITE_SPACE),
+        F.when(text.rlike(_NOT_A_NUMBER), math.nan),
     )
-    fraction = F.when(
-        type_name == "float",
-        F.coalesce(
-            cast_if_written_as(text, _ANY_FLOAT, "double", ANY_WHITE_SPACE),
-            F.when(text.rlike(_NOT_A_NUMBER), float("nan")),
-        ),
-    )
-    unchanged = F.when(type_name == "str", text)
-    failed = text.isNotNull() & whole.isNull() & fraction.isNull() & unchanged.isNull()
+    return _chosen(F.lit(type_name), whole, fraction, text)
+
+
+def convert_number(number: ColumnOrName, type_name: Column | str) -> Column:
+    """Convert a numeric column. As an ``int``, a number loses its fraction."""
+    number = as_column(number)
+    as_each_type = (number.try_cast(data_type) for data_type in ("bigint", "double", "string"))
+    return _chosen(F.lit(type_name), *as_each_type)
+
+
+def _chosen(type_name: Column, whole: Column, fraction: Column, text: Column) -> Column:
+    """The outcome for ``type_name``, given the value as each type or null where it has none."""
+    failed = ((type_name == "int") & whole.isNull()) | ((type_name == "float") & fraction.isNull())
     error = F.when(
         type_name.isin(*TYPE_NAMES),
-        F.when(failed, F.format_string(NOT_CONVERTIBLE, text, type_name)),
+        F.when(text.isNotNull() & failed, F.format_string(NOT_CONVERTIBLE, text, type_name)),
     ).otherwise(F.format_string(UNSUPPORTED_TYPE, type_name))
-    return F.struct(
-        whole.alias("int_value"),
-        fraction.alias("float_value"),
-        unchanged.alias("str_value"),
-        error.alias("error"),
-    )
+    values = [
+        F.when(type_name == name, value).alias(f"{name}_value")
+        for name, value in zip(TYPE_NAMES, (whole, fraction, text))
+    ]
+    return F.struct(*values, error.alias("error"))

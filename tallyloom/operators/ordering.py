@@ -58,6 +58,7 @@ def with_row_index(
 
 def head(rows: DataFrame, order: Order, count: int = 5, name: str = "row_index") -> DataFrame:
     """The first ``count`` rows with their positions. Each partition hands on only its own first."""
+    # Spark warns about a window without partitions, but this one sees only the limited rows.
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
     return rows.orderBy(*order).limit(count).withColumn(name, position)
 

@@ -1,4 +1,4 @@
-"""Taking files from a landing folder into the ``inbound_files`` table."""
+"""Delivered files as rows: straight from a folder, or kept in the ``inbound_files`` table."""
 
 from __future__ import annotations
 
@@ -18,11 +18,11 @@ def collect_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -
     """
     store = Store(spark, output_dir)
     store.declare(INBOUND_FILES)
-    landed = spark.read.load(landing_dir, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "element_at(split(path, '/'), -2) AS feed",
-        "element_at(split(path, '/'), -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "CAST(content AS string) AS content",
+    landed = whole_files(spark, landing_dir).selectExpr(
+        "element_at(split(file_id, '/'), -2) AS feed",
+        "element_at(split(file_id, '/'), -1) AS file_name",
+        "modified_at",
+        "content",
     )
     identity = ["modified_at", "feed", "file_name"]
     new = landed.join(store.read("inbound_files").select(*identity), identity, "left_anti")
@@ -31,6 +31,17 @@ def collect_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -
     return numbered.select("file_id", "feed", "file_name", "modified_at")
 
 
+def whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each UTF-8 file under ``paths``: its path as ``file_id``, ``modified_at`` and ``content``."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "path AS file_id",
+        # In UTC, so that a session in another time zone does not take the same file for a new one.
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND "
+        "AS modified_at",
+        "CAST(content AS string) AS content",
+    )
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The ``file_id`` and ``content`` of one feed's files."""
     files = read_table(spark, data_dir, "inbound_files").where(F.col("feed") == feed)

@@ -28,6 +28,11 @@ def test_positions_follow_a_stable_sort_and_a_hot_value_is_spread(spark):
     assert sizes.agg(F.max("count")).first()[0] < len(rows) / 4
 
 
+def test_positions_depend_on_nothing_that_an_executor_holds(letters):
+    lineage = ordering.with_row_index(letters, ["id"]).rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def test_an_empty_table_has_no_positions(letters):
     numbered, count = ordering.number_rows(letters.limit(0), ["id"])
     assert (numbered.count(), count) == (0, 0)
@@ -39,6 +44,12 @@ def test_head_and_tail_carry_positions_in_the_whole_table(letters):
     assert ordering.tail(letters, ["id"], 9).count() == 4
 
 
+@pytest.mark.parametrize("count", [3, 20, 99])
+def test_head_positions_run_on_across_partitions(spark, count):
+    first = ordering.head(spark.range(20, numPartitions=4), [F.desc("id")], count)
+    assert rows_of(first.select("row_index", "id")) == [(n, 19 - n) for n in range(min(count, 20))]
+
+
 def test_rows_at_counts_from_either_end_and_skips_what_is_beyond(letters):
     picked = ordering.rows_at(letters, ["id"], [0, 0, 3, -1, -4, 4, -5])
     assert rows_of(picked.select("row_position", "x")) == [(-4, "a"), (-1, "d"), (0, "a"), (3, "d")]

@@ -11,9 +11,9 @@ from tallyloom.sources.delivered_csv import (
     good_records,
 )
 from tallyloom.sources.delivered_json import bad_documents, columnar_documents, columnar_rows
-from tallyloom.sources.landing import collect_deliveries
+from tallyloom.sources.landing import collect_deliveries, whole_files
 from tallyloom.sources.literals import from_columns
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 
 
 def files_of(spark, *contents):
@@ -69,11 +69,19 @@ def test_a_json_file_is_used_whole_or_refused_whole(spark):
     assert refused == {content: reason for content, reason in contents.items() if reason}
 
 
+def test_a_json_file_on_disk_is_read_as_rows(spark, tmp_path):
+    (tmp_path / "people.json").write_text('{"Name": ["Jo", "Al"],\n "Age": [28, 40]}')
+    files = whole_files(spark, str(tmp_path))
+    rows = columnar_rows(columnar_documents(files, {"Name": "string", "Age": "bigint"}))
+    assert rows_of(rows.drop("file_id")) == [(0, "Jo", 28), (1, "Al", 40)]
+
+
 def test_landed_files_are_collected_once_and_feed_the_jobs(spark, tmp_path, output_dir):
     feed = tmp_path / "landing" / "minutes"
     feed.mkdir(parents=True)
-    for file_id, name in enumerate(["first one.csv", "second.csv"], 1):
+    for file_id, name, zone in ((1, "first one.csv", "UTC"), (2, "second.csv", "Asia/Tokyo")):
         (feed / name).write_text(f'Name,Date\nJo,"May {file_id}, 2020"\nJo,"May 1, 2020"\n')
-        added = collect_deliveries(spark, str(feed.parent), output_dir)
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            added = collect_deliveries(spark, str(feed.parent), output_dir)
         assert rows_of(added.drop("modified_at")) == [(file_id, "minutes", name)]
     assert rows_of(meeting_attendance(spark, output_dir).select("meeting_count")) == [(2,)]
