@@ -101,7 +101,8 @@ def _topped_up(
     """Complete the picks of customers who have nearly all modelled products with rarer ones.
 
     The first ranks that a customer lacks come right after ``first_rare - 1`` or after a rank that
-    they have, so each rare purchase suggests only ``count`` candidates.
+    they have, so each rare purchase suggests only ``count`` candidates. Ranks past the last
+    product may be among them, and fall away when ranks are turned into products.
     """
     short = picks.where(F.size("ranks") < count).select("customer_id").distinct()
     rare = ranking.where(F.col("rank") >= first_rare)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eight bytes each, so a few megabytes in all.
+# As a hash table of 64-bit numbers, some tens of megabytes at most.
 MAX_BROADCAST_HASHES = 1_000_000
 
 

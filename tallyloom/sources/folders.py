@@ -41,6 +41,10 @@ class Folder:
         entries = self._files.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._locate(".")).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         with closing(self._files.open(self._locate(name))) as stream:

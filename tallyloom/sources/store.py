@@ -13,7 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import count
 from typing import Any
 
@@ -29,6 +29,7 @@ from tallyloom.sources.literals import no_rows
 
 REASON = "reason"
 FOLDERS_PER_MERGE = 16
+SMALL_FOLDER_BYTES = 2**30
 
 _UPSERT_NUMBER = "_upsert"
 _REJECTED = "_rejected"
@@ -94,6 +95,7 @@ class Store:
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, StoredTable] = {}
         self._highest_ids: dict[str, tuple[set[str], int | None]] = {}
+        self._bytes_in = cache(lambda path: Folder(spark, path).size())
         self._version = self._latest_version()
         if self._version:
             listing = json.loads(self.folder.read_text(_listing_name(self._version)))
@@ -181,19 +183,26 @@ class Store:
     def merge_small_folders(self) -> None:
         """Keep tables that grow by many small commits, as a stream's do, down to a few folders.
 
-        Whenever enough folders of one tier have gathered, they are rewritten as one of the next
-        tier. A row is thus rewritten only a few times, however long its table keeps growing.
+        Whenever enough small folders of one tier have gathered, they are rewritten as one of the
+        next tier. A row is thus rewritten only a few times, and a large folder never.
         """
         for name in list(self._tables):
             for tier in count():
-                table = self._tables[name]
-                small = [folder for folder in table.folders if f"/tier{tier}-" in folder]
+                small = [path for path in self._tables[name].folders if f"/tier{tier}-" in path]
+                if len(small) >= FOLDERS_PER_MERGE:
+                    small = [path for path in small if self._bytes_in(path) <= SMALL_FOLDER_BYTES]
                 if len(small) < FOLDERS_PER_MERGE:
                     break
-                path = self.folder.child(_new_folder(name, tier + 1))
-                self._rows(replace(table, folders=small)).hint("rebalance").write.parquet(path)
-                others = [folder for folder in table.folders if folder not in small]
-                self._publish({name: replace(table, folders=[*others, path])})
+                self._merge(name, small, self.folder.child(_new_folder(name, tier + 1)))
+
+    def _merge(self, name: str, folders: list[str], into: str) -> None:
+        table = self._tables[name]
+        self._rows(replace(table, folders=folders)).hint("rebalance").write.parquet(into)
+        others = [folder for folder in table.folders if folder not in folders]
+        self._publish({name: replace(table, folders=[*others, into])})
+        if name in self._highest_ids:
+            scanned, highest = self._highest_ids[name]
+            self._highest_ids[name] = (scanned.difference(folders), highest)
 
     def _write(self, change: Change) -> dict[str, StoredTable]:
         """Write one change's rows, and return its tables as they will be once published."""

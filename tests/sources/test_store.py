@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -125,6 +126,23 @@ def test_small_folders_merge_tier_by_tier(store, named, monkeypatch):
     assert rows_of(store.read("people")) == [(row_id, "a") for row_id in range(7)]
 
 
+def test_a_large_folder_is_neither_merged_nor_scanned_again(spark, store, named, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("tallyloom.sources.store.SMALL_FOLDER_BYTES", 50_000)
+    store.commit(Append("people", spark.range(5000).selectExpr("id", "uuid() AS name")))
+    (large,) = store.locate("people").folders
+    assert store.highest_id("people") == 4999
+
+    with mock.patch.object(store, "_scan", wraps=store._scan) as scans:
+        for row_id in (7000, 6000):
+            store.commit(Append("people", named((row_id, "a"))))
+            store.merge_small_folders()
+            assert store.highest_id("people") == 7000
+    assert [large in call.args[1] for call in scans.call_args_list] == [False] * 3
+    assert len(store.locate("people").folders) == 2
+    assert store.read("people").count() == 5002
+
+
 def test_a_partitioned_dataset_can_be_appended_to(spark, store, output_dir):
     first, second = (from_rows(spark, [(n, f"Title {n}", 7)], MAGAZINES.ddl) for n in (1, 2))
     dataset = first.selectExpr("*", "2024 AS year").write.partitionBy("year", "publisher_id")
