@@ -12,7 +12,12 @@ from tallyloom.execution import concurrently
 from tallyloom.operators.ordering import rows_at, with_row_index
 from tallyloom.operators.records import field_maps
 from tallyloom.operators.unions import union_by_name
-from tallyloom.sources.json_files import ROWS_PER_DOCUMENT, export_columnar_json, read_columnar_json
+from tallyloom.sources.json_files import (
+    DOCUMENTS_PER_FILE,
+    ROWS_PER_DOCUMENT,
+    export_columnar_json,
+    read_columnar_json,
+)
 from tallyloom.sources.store import Store, read_table
 
 ORDERINGS = {"original": ["employee_id"], "last_name": ["last_name", "employee_id"]}
@@ -53,9 +58,11 @@ def columnar_json_export(
     *,
     output_dir: str | None = None,
     rows_per_document: int = ROWS_PER_DOCUMENT,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
 ) -> DataFrame:
     """Export employees as column-oriented JSON documents to ``employees``, and read them back."""
     employees = read_table(spark, data_dir, "employees")
     folder = Store(spark, output_dir).folder.child("employees")
-    path = export_columnar_json(employees, folder, ["employee_id"], rows_per_document)
-    return read_columnar_json(spark, path, dict(employees.dtypes))
+    order = ORDERINGS["original"]
+    path = export_columnar_json(employees, folder, order, rows_per_document, documents_per_file)
+    return read_columnar_json(spark, path, dict(employees.dtypes), order)

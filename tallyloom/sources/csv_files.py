@@ -49,7 +49,9 @@ def read_csv(
     if missing := [name for name in columns if name not in names]:
         raise ValueError(f"the header of {paths} lacks {', '.join(missing)}")
     types = {heading: columns.get(name, "string") for heading, name in zip(header, names)}
-    rows = spark.read.schema(to_ddl(types)).options(**_READING).csv(paths)
+    # Only text can span lines. Without any, a single file can be split among tasks.
+    reader = spark.read.schema(to_ddl(types)).options(**_READING)
+    rows = reader.csv(paths, multiLine="string" in types.values())
     return rows.toDF(*names).select(*columns)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from tallyloom.schemas import to_ddl
 from tallyloom.sources.exports import publish_export
 
 ROWS_PER_DOCUMENT = 1_000
+DOCUMENTS_PER_FILE = 1_000
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> str:
@@ -29,14 +30,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 def export_columnar_json(
     rows: DataFrame,
     folder: str,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     rows_per_document: int = ROWS_PER_DOCUMENT,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
 ) -> str:
     """Replace the export in ``folder`` with column-oriented documents; return its path.
 
     One document for a whole table would have to be built by one task. So each run of
-    ``rows_per_document`` rows becomes its own file, in a subfolder ``batch_no=N``, holding one
-    object with an array under each column name.
+    ``rows_per_document`` rows becomes one object, with an array under each column name. Documents
+    share files, one per line, since a large table would otherwise make millions of tiny files.
     """
     if rows_per_document < 1:
         raise ValueError("a document must hold at least one row")
@@ -44,16 +46,22 @@ def export_columnar_json(
     members = F.sort_array(F.collect_list(F.struct("_index", *rows.columns)))
     documents = (
         with_row_index(rows, order, "_index")
-        .groupBy(F.expr(f"_index DIV {rows_per_document:d} AS batch_no"))
+        .groupBy(F.expr(f"_index DIV {rows_per_document:d}"))
         .agg(members.alias("members"))
-        .select("batch_no", *(F.col("members")[name].alias(name) for name in rows.columns))
+        .select(*(F.col("members")[name].alias(name) for name in rows.columns))
     )
-    writer = documents.write.format("json").partitionBy("batch_no")
+    writer = documents.write.format("json").option("maxRecordsPerFile", documents_per_file)
     return publish_export(rows.sparkSession, writer, folder)
 
 
-def read_columnar_json(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read back what ``export_columnar_json`` wrote: ``batch_no`` and one array per column."""
+def read_columnar_json(
+    spark: SparkSession, path: str, columns: Mapping[str, str], order: Sequence[str]
+) -> DataFrame:
+    """Read back what ``export_columnar_json`` wrote: ``batch_no`` and one array per column.
+
+    Documents are numbered from 0 by where their first row stands in ``order``.
+    """
     arrays = {name: f"array<{data_type}>" for name, data_type in columns.items()}
-    schema = to_ddl({"batch_no": "bigint", **arrays})
-    return read_json_lines(spark, path, schema).select("batch_no", *columns)
+    documents = read_json_lines(spark, path, to_ddl(arrays))
+    first_row = [F.col(name)[0] for name in order]
+    return with_row_index(documents, first_row, "batch_no").select("batch_no", *columns)

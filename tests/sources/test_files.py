@@ -53,13 +53,22 @@ def test_a_rerun_replaces_an_export_and_a_failed_run_does_not(spark, output_dir)
     assert read_csv_parts(current_export(spark, output_dir)) == (["id"], [["0"]])
 
 
-def test_each_columnar_document_is_a_json_file_of_its_own(spark, output_dir):
+def test_each_columnar_document_can_be_a_json_file_of_its_own(spark, output_dir):
     table = from_rows(spark, [(30, "c"), (10, None), (20, "")], "id bigint, name string")
-    path = json_files.export_columnar_json(table, output_dir, ["id"], rows_per_document=2)
+    path = json_files.export_columnar_json(table, output_dir, ["id"], 2, documents_per_file=1)
     documents = [json.loads(file.read_text()) for file in exported_files(path, "part-*.json")]
+    documents.sort(key=lambda document: document["id"])
     assert documents == [{"id": [10, 20], "name": [None, ""]}, {"id": [30], "name": ["c"]}]
 
 
+def test_columnar_documents_come_back_numbered_in_row_order(spark, output_dir):
+    with settings(spark, AS_IF_LARGE):
+        path = json_files.export_columnar_json(spark.range(-50, 45), output_dir, ["id"], 10)
+        back = json_files.read_columnar_json(spark, path, {"id": "bigint"}, ["id"])
+    ids = list(range(-50, 45))
+    assert rows_of(back) == [(batch, ids[10 * batch :][:10]) for batch in range(10)]
+
+
 @pytest.fixture
 def two_files(tmp_path):
     (tmp_path / "a.csv").write_bytes(b'code,note,id\r\n04586," x, y",2\r\n00001,,1\r\n')
@@ -80,6 +89,14 @@ def test_a_file_with_another_header_fails_rather_than_mixing_columns(spark, two_
         csv_files.read_csv(spark, two_files, {"code": "string", "note": "string"}).collect()
 
 
+def test_one_large_file_of_numbers_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "n.csv").write_text("a,b\n" + "".join(f"{n},1\n" for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = csv_files.read_csv(spark, str(tmp_path), {"b": "int", "a": "int"})
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows_of(rows) == [(1, n) for n in range(5000)]
+
+
 def test_inference_loses_leading_zeros(spark, two_files):
     assert rows_of(csv_files.read_csv_inferred(spark, two_files).select("code"))[-1] == (4586,)
 
