@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -54,8 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then show its result and save it if asked to."""
     options = vars(build_parser().parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = build_session(master)
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(f"{job.__name__}: {problem}") from problem
     if save:
         store = Store(spark, save)
         store.commit(Replace(job.__name__, result))

@@ -56,7 +56,7 @@ class Folder:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(self.child(name))
+            raise FileExistsError(f"another writer has already published {self.child(name)}")
 
     def _locate(self, name: str):
         return self._path_class(self.child(name))

@@ -9,6 +9,7 @@ A job that stops earlier has changed nothing. No file is ever overwritten or del
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -34,6 +35,8 @@ SMALL_FOLDER_BYTES = 2**30
 _UPSERT_NUMBER = "_upsert"
 _REJECTED = "_rejected"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Append:
@@ -116,6 +119,8 @@ class Store:
         """A table's columns and folders. A plain dataset is read as declared, if it is declared."""
         if name in self._tables:
             return self._tables[name]
+        if name not in self:
+            raise FileNotFoundError(f"{self.folder.path} has no table {name}")
         path = self.folder.child(f"{name}.parquet")
         if name in TABLES:
             return StoredTable(TABLES[name].columns, [path])
@@ -152,10 +157,7 @@ class Store:
         A copy shares the source's files rather than rewriting them, so it is instant at any size
         and needs those files to stay. Changing the copy never changes the source.
         """
-        absent = [spec.name for spec in specs if spec.name not in self]
-        if lacking := [name for name in absent if name not in source]:
-            raise FileNotFoundError(f"{source.folder.path} has no {', '.join(lacking)}")
-        if absent:
+        if absent := [spec.name for spec in specs if spec.name not in self]:
             self._publish({name: source.locate(name) for name in absent})
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
@@ -273,6 +275,7 @@ class Store:
         listing = json.dumps({"tables": listed, "notes": notes}, indent=1)
         self.folder.publish_text(_listing_name(self._version + 1), listing)
         self._version, self._tables, self.notes = self._version + 1, tables, notes
+        logger.info("%s: version %d changes %s", self.folder.path, self._version, sorted(changed))
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last of any number."""

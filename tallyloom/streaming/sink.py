@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -33,6 +34,8 @@ LOCAL_DISK_DEFAULTS = {
 # Starting a query changes the session's settings for a moment.
 _STARTING = threading.Lock()
 
+logger = logging.getLogger(__name__)
+
 
 def start_stream(
     stream: DataFrame,
@@ -52,6 +55,7 @@ def start_stream(
 
     def commit_once(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get(last_batch, -1):
+            logger.info("%s: batch %d was committed before the restart", name, number)
             # The batch must still run, or Spark would not save the state that it leads to.
             batch.write.format("noop").mode("append").save()
             return

@@ -43,7 +43,7 @@ def test_appended_columns_are_matched_by_name_and_typed(spark, store):
 def test_a_copy_can_change_while_its_source_does_not(spark, store, tmp_path):
     write_table(tmp_path / "source" / "publishers.parquet", "publishers", [(1, "Old")])
     source = Store(spark, str(tmp_path / "source"))
-    with pytest.raises(FileNotFoundError, match="has no magazines"):
+    with pytest.raises(FileNotFoundError, match="has no table magazines"):
         store.copy_from(source, PUBLISHERS, MAGAZINES)
     store.copy_from(source, PUBLISHERS)
     store.commit(Append("publishers", from_rows(spark, [(2, "New")], PUBLISHERS.ddl)))

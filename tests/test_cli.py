@@ -28,9 +28,9 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["order_intake", "catalog_upsert"])
+@pytest.mark.parametrize("job", ["order_intake", "catalog_upsert", "stream_order_totals"])
 def test_a_mistyped_input_leaves_nothing_behind(spark, tmp_path, output_dir, job):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit, match="mistyped .* no table"):
         main([job, str(tmp_path / "mistyped"), "--output-dir", output_dir])
     assert not list(tmp_path.iterdir())
 
