@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_count
-from tallyloom.operators.lookups import lookup
+from tallyloom.execution import checkpoint, checkpoint_and_count, concurrently
+from tallyloom.operators.skew import hot_keys, salted_join
 
 
 def links_through_keys(rows: DataFrame, id_column: str, keys: Sequence[Column]) -> DataFrame:
@@ -27,7 +28,7 @@ def links_through_keys(rows: DataFrame, id_column: str, keys: Sequence[Column])
         .agg(F.min("node").alias("neighbour"), F.max("node").alias("last"))
         .where("neighbour < last")
     )
-    links = lookup(holders, shared, ["kind", "value"], "inner")
+    links = salted_join(holders, shared, ["kind", "value"], ["node"], "inner")
     return links.select("node", "neighbour").where("node > neighbour")
 
 
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That smallest node itself has no row. The method alternates the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges
     never grow in number, and even a long chain needs only about the logarithm of its length in
-    passes. Each pass is checkpointed.
+    passes. Each pass is checkpointed, and shares the edges of a hub among several tasks.
     """
     edges, moved = checkpoint_and_count(
         edges.where("node != neighbour").selectExpr(
@@ -45,21 +46,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while moved:
-        edges, moved = checkpoint_and_count(_small_star(_large_star(edges)), F.col("moved"))
+        lower_hubs, upper_hubs = concurrently(
+            edges.sparkSession, *(partial(hot_keys, edges, [end]) for end in ("neighbour", "node"))
+        )
+        relinked = _small_star(_large_star(edges, lower_hubs), upper_hubs)
+        edges, moved = checkpoint_and_count(relinked, F.col("moved"))
     return edges.selectExpr("node", "neighbour AS component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Move each edge's lower end on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return lookup(edges, onward, ["neighbour"]).selectExpr(
+    return salted_join(edges, onward, ["neighbour"], ["node"], hot=hubs).selectExpr(
         "node", "coalesce(smallest, neighbour) AS neighbour", "smallest IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Leave each node its smallest neighbour, and link its other smaller ones to that."""
-    relinked = lookup(edges, _smallest_neighbours(edges), ["node"]).selectExpr(
+    smallest = _smallest_neighbours(edges)
+    relinked = salted_join(edges, smallest, ["node"], ["neighbour"], hot=hubs).selectExpr(
         "IF(neighbour = smallest, node, neighbour) AS node",
         "smallest AS neighbour",
         "moved OR neighbour != smallest AS moved",
