@@ -23,10 +23,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and, in the same pass, count them (or those that meet ``where``)."""
+    return checkpoint_and_sum(rows, F.lit(1) if where is None else where.cast("int"))
+
+
+def checkpoint_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and, in the same pass, add up an ``amount`` over them."""
     observation = Observation()
-    counter = F.count(F.lit(1)) if where is None else F.count_if(where)
-    saved = checkpoint(rows.observe(observation, counter.alias("rows")))
-    return saved, observation.get["rows"]
+    saved = checkpoint(rows.observe(observation, F.sum(amount).alias("total")))
+    return saved, observation.get["total"] or 0
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
