@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.execution import spread
 from tallyloom.session import fill_in_settings
 
-BLOCKS = "block int, cells binary"
+# A stretch of an array: a bit for each of its cells, and the values of those that are not zero.
+BLOCKS = "block int, filled binary, cells binary"
 CELLS_PER_BLOCK = 2**16
 
 
-def for_python(rows: DataFrame) -> DataFrame:
-    """Make rows ready for heavy work in Python: on all cores, in batches of a few megabytes.
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session has set its own size.
 
-    Spark's default batch is ten thousand rows, which for long texts outgrows a worker's memory.
-    A batch size that the session has set is left alone.
+    Spark's default batch of ten thousand long texts would outgrow a worker's memory.
     """
-    fill_in_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+    fill_in_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """Make rows ready for heavy work in Python: on all cores, and in small batches."""
+    limit_batches(rows.sparkSession)
     return spread(rows)
 
 
@@ -40,7 +45,7 @@ def runs[T: Sized](items: Iterable[T], total_length: int) -> Iterator[list[T]]:
 
 
 def to_blocks(array: np.ndarray) -> pa.RecordBatch:
-    """A flat array as compressed rows of ``BLOCKS``. Blocks of only zeros are left out."""
+    """A flat array as rows of ``BLOCKS``. Blocks of only zeros are left out."""
     blocks = np.split(array, range(CELLS_PER_BLOCK, len(array), CELLS_PER_BLOCK))
     return _packed({number: cells for number, cells in enumerate(blocks) if cells.any()})
 
@@ -58,22 +63,24 @@ def sum_blocks(
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        totals = defaultdict(lambda: np.zeros(CELLS_PER_BLOCK))
         for batch in batches:
-            for number, packed in zip(*batch.to_pydict().values()):
-                cells = np.frombuffer(zlib.decompress(packed), cell_type)
-                totals[number] = np.add(totals.get(number, 0), cells, dtype=np.float64)
+            for number, filled, cells in zip(*batch.to_pydict().values()):
+                totals[number][_places(filled)] += np.frombuffer(cells, cell_type)
         yield _packed({number: finish(cells) for number, cells in totals.items()})
 
     total = np.zeros(size, finish(np.zeros(0)).dtype)
-    for number, packed in blocks.repartition("block").mapInArrow(add, BLOCKS).collect():
-        cells = np.frombuffer(zlib.decompress(packed), total.dtype)
-        total[number * CELLS_PER_BLOCK :][: len(cells)] = cells
+    for number, filled, cells in blocks.repartition("block").mapInArrow(add, BLOCKS).collect():
+        total[number * CELLS_PER_BLOCK + _places(filled)] = np.frombuffer(cells, total.dtype)
     return total
 
 
 def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = [zlib.compress(cells.tobytes(), 1) for cells in blocks.values()]
-    return pa.record_batch(
-        {"block": pa.array(list(blocks), pa.int32()), "cells": pa.array(packed, pa.binary())}
-    )
+    schema = pa.schema({"block": pa.int32(), "filled": pa.binary(), "cells": pa.binary()})
+    filled = [np.packbits(cells != 0).tobytes() for cells in blocks.values()]
+    values = [cells[cells != 0].tobytes() for cells in blocks.values()]
+    return pa.record_batch([list(blocks), filled, values], schema=schema)
+
+
+def _places(filled: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))

@@ -80,6 +80,16 @@ def decode(
     return encoded.withColumn(name, decoded(ids))
 
 
+def encode_with_digests(documents: DataFrame, ranks: Ranks) -> DataFrame:
+    """``encode``, and add ``n_tokens`` and the SHA-256 of the packed ids and of their decoding."""
+    digests = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return decode(encode(documents, ranks), ranks).withColumns(digests).drop("decoded")
+
+
 def packed_ids(ids: Column | str) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
 

@@ -7,18 +7,29 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe
-from tallyloom.llm.documents import text_or_empty
+from tallyloom.llm.context_mixing import fit_context_model
+from tallyloom.llm.documents import row_key, text_or_empty
+from tallyloom.llm.embedding_dedup import embedding_clusters
+from tallyloom.llm.line_dedup import drop_repeated_lines
+from tallyloom.llm.mixing import cyclic_weights, plan_mix
 from tallyloom.llm.quality_classifier import fit_quality
+from tallyloom.llm.quality_rules import judge
 from tallyloom.llm.simhash import simhash_clusters
 from tallyloom.llm.toxicity import fit_toxicity
+from tallyloom.llm.unigrams import unigram_scores
+from tallyloom.llm.warc import read_archives, resolve_revisits, write_archives
+from tallyloom.operators.lookups import lookup
+from tallyloom.session import scratch_folder
 
 FOLDS = 5
+SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -53,16 +64,65 @@ def near_duplicate_texts(
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its token ids and decoded bytes."""
-    ranks = vocabulary(ranks_path)
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
+    return bpe.encode_with_digests(documents, vocabulary(ranks_path)).drop("text", "token_ids")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing and by word counts, both learned outside fold 1."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    training = documents.where(~_in_fold(1))
+    scored = fit_context_model(training).score(documents).withColumn("key", row_key("text"))
+    return lookup(scored, unigram_scores(documents, training), ["key"]).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        _in_fold(1).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it against the others of its language and source."""
+    return judge(corpus_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept"),
+        F.concat_ws(",", "failed_rules").alias("failed_rules"),
+    )
+
+
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: Sequence[int] = SOURCE_WEIGHTS, max_epochs: int = 3
+) -> DataFrame:
+    """How many words of every document a mix takes, with the weights cycling over the sources."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return plan_mix(documents, cyclic_weights(documents, weights), max_epochs=max_epochs).taken()
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, min_bytes: int = 0
+) -> DataFrame:
+    """Write all pages to deduplicated WARC files in a new folder, and list the records there."""
+    folder = archive_dir or scratch_folder(spark)
+    write_archives(corpus_table(spark, data_dir, "pages"), folder, min_bytes)
+    records = read_archives(spark.read.format("binaryFile").load(folder), payloads=False)
+    return resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str, cosine: float = 0.98) -> DataFrame:
+    """Every vector's number of close vectors under its label, and the first of its cluster."""
+    clusters = embedding_clusters(corpus_table(spark, data_dir, "embeddings"), cosine)
+    return clusters.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def texts_without_repeated_lines(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8
+) -> DataFrame:
+    """Every document's text without the lines that nearly repeat an earlier line of the corpus."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents, threshold)
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

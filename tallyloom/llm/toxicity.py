@@ -18,8 +18,9 @@ from tallyloom.llm.batches import for_python
 from tallyloom.llm.documents import text_bytes
 from tallyloom.llm.training import MAX_EXAMPLES, labelled_examples, logistic
 
-GRAM_LENGTHS = (3, 4, 5)
-FEATURE_BITS = 20
+# Long enough to span a stem of several syllables together with the start of its word.
+GRAM_LENGTHS = range(3, 9)
+FEATURE_BITS = 21
 FEATURES = 2**FEATURE_BITS
 
 _PRIOR_COUNT = 4.0
