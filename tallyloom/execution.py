@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.session import shared_folder
 
 MAX_BROADCAST_ROWS = 100_000
+NARROW_ROWS_PER_TASK = 500_000
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,18 @@ def checkpoint_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]
     return saved, observation.get["total"] or 0
 
 
+def checkpoint_narrow(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows of a few small columns, to be read by no more tasks than they need."""
+    return packed(*checkpoint_and_count(rows))
+
+
+def packed(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of counted narrow rows, which have as many as their wide source had."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    for_speed = min(cores, 1 + 100 * row_count // NARROW_ROWS_PER_TASK)
+    return rows.coalesce(max(2, for_speed, row_count // NARROW_ROWS_PER_TASK))
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few. More are left to a shuffled join."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

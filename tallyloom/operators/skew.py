@@ -10,6 +10,8 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.execution import MAX_BROADCAST_ROWS, checkpoint_and_count, packed
+
 MIN_HOT_ROWS = 100
 
 _MARKS = 256
@@ -35,6 +37,21 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     }
 
 
+def counted_join(
+    rows: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Count narrow ``answers``, and broadcast them if they are few; else make a ``salted_join``."""
+    answers, answer_count = checkpoint_and_count(answers)
+    answers = packed(answers, answer_count)
+    if answer_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(answers), list(key), how)
+    return salted_join(rows, answers, key, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame,
     answers: DataFrame,
