@@ -2,21 +2,64 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import checkpoint_and_count, checkpoint_narrow
+from tallyloom.llm.batches import runs
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import counted_join
+
+LINKS_PER_TASK = 1_000_000
 
 
 def with_first_of_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to ``rows`` (key, node, any others) the smallest key reachable from each, as ``first``.
+    """Add to narrow ``rows`` (key, node, ...) the smallest key reachable from each, as ``first``.
 
     Rows with one ``node`` belong together without a link, so copies never become pairs. ``links``
     (node, neighbour) connect nodes. One node or one cluster may hold any share of the rows.
     """
-    labelled = salted_join(rows, connected_components(links), ["node"], ["key"])
-    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
-    firsts = labelled.groupBy("component").agg(F.min("key").alias("first"))
-    return salted_join(labelled, firsts, ["component"], ["key"]).drop("component")
+    labelled = counted_join(rows, components(links), ["node"], ["key"])
+    labelled = checkpoint_narrow(labelled.withColumn("component", F.coalesce("component", "node")))
+    firsts = (
+        labelled.groupBy("component")
+        .agg(F.min("key").alias("first"), F.count("*").alias("members"))
+        .where("members > 1")
+    )
+    joined = counted_join(labelled, firsts, ["component"], ["key"])
+    return joined.withColumn("first", F.coalesce("first", "key")).drop("component", "members")
+
+
+def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """As ``connected_components``, but each task first contracts a bounded share of the links.
+
+    That leaves a star for each piece of a component, so fewer passes join the pieces, and none
+    are needed where all links fitted into one share.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in map(pa.Table.from_batches, runs(batches, links_per_task)):
+            nodes, ends = np.unique(np.stack(share.columns), return_inverse=True)
+            roots = nodes[smallest_reachable(len(nodes), *ends)]
+            yield pa.record_batch({"node": nodes, "neighbour": roots}).filter(nodes != roots)
+
+    links, link_count = checkpoint_and_count(links.select("node", "neighbour"))
+    shares = max(1, math.ceil(link_count / links_per_task))
+    stars = links.coalesce(shares).mapInArrow(contract, "node bigint, neighbour bigint")
+    return stars.toDF("node", "component") if shares == 1 else connected_components(stars)
+
+
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the smallest that it reaches through the pairs."""
+    roots = np.arange(count)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

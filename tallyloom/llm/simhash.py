@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.clusters import with_first_of_cluster
 from tallyloom.llm.documents import id_or_null, keyed_rows, row_key, text_bytes
 from tallyloom.llm.golay import codeword_index, flip_patterns
-from tallyloom.operators.lookups import lookup
+from tallyloom.operators.skew import counted_join
 
 SEED = 42
 SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
@@ -63,10 +63,9 @@ def drop_near_duplicates(
     of rows with the same id and text any one stays.
     """
     clustered = _clustered(documents, shingle_words, max_distance)
-    staying = clustered.where("key = first").groupBy("key").count()
-    rows = lookup(keyed_rows(documents, "text"), checkpoint(staying), ["key"], "inner")
-    repeated = rows.where("count > 1").dropDuplicates(["key"])
-    return rows.where("count = 1").unionByName(repeated).select("row.*")
+    staying = checkpoint_narrow(clustered.where("key = first").select("key"))
+    rows = keyed_rows(documents, "text").dropDuplicates(["key"])
+    return rows.join(staying.distinct(), "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -116,12 +115,12 @@ def fingerprint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
 
     keyed = for_python(nodes).select("node", F.explode(keys_of("node")).alias("bucket"))
     shared = keyed.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(lookup(keyed, shared, ["bucket"], "inner"))
+    members = checkpoint_narrow(counted_join(keyed, shared, ["bucket"], ["node"], "inner"))
     few = members.where(F.col("count") <= MAX_PAIRED_BUCKET).select("bucket", "node")
     paired = few.join(few.withColumnRenamed("node", "neighbour"), "bucket").drop("bucket")
     crowded = members.where(F.col("count") > MAX_PAIRED_BUCKET).select("node").distinct()
     candidates = paired.where("node > neighbour").union(_midpoint_stars(crowded, max_distance))
-    return candidates.where(_distance("node", "neighbour").between(1, max_distance)).distinct()
+    return candidates.where(_distance("node", "neighbour").between(1, max_distance))
 
 
 def _clustered(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -134,8 +133,8 @@ def _clustered(documents: DataFrame, shingle_words: int, max_distance: int) -> D
 
     texts = for_python(documents.select("doc_id", "text"))
     node = fingerprints(text_bytes()).alias("node")
-    rows = checkpoint(texts.select("doc_id", row_key("text").alias("key"), node))
-    nodes = checkpoint(rows.select("node").distinct())
+    rows = checkpoint_narrow(texts.select("doc_id", row_key("text").alias("key"), node))
+    nodes = checkpoint_narrow(rows.select("node").distinct())
     return with_first_of_cluster(rows, fingerprint_links(nodes, max_distance))
 
 
