@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_count
-from tallyloom.llm.batches import for_python
-from tallyloom.llm.clusters import with_first_of_cluster
+from tallyloom.execution import checkpoint, checkpoint_and_count, checkpoint_narrow
+from tallyloom.llm.batches import limit_batches
+from tallyloom.llm.clusters import smallest_reachable, with_first_of_cluster
 from tallyloom.llm.documents import id_nulls_last, id_or_null
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import counted_join
 
 _SPARE_BITS = 4
 
@@ -46,6 +46,20 @@ class Hashing:
         sides = vectors @ np.random.default_rng(0).standard_normal(shape) > 0
         return sides.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def column(self, name: str) -> Column:
+        """The ``signatures`` of a column of finite vectors, whose lengths may differ."""
+
+        @F.arrow_udf("array<bigint>")
+        def sign(lists: pa.Array) -> pa.Array:
+            lengths = lists.value_lengths().to_numpy()
+            signed = np.empty((len(lists), self.tables), np.int64)
+            for alike in (lengths == length for length in np.unique(lengths)):
+                signed[alike] = self.signatures(_matrix(lists.filter(alike)))
+            offsets = np.arange(len(lists) + 1, dtype=np.int32) * self.tables
+            return pa.ListArray.from_arrays(offsets, signed.ravel())
+
+        return sign(name)
+
 
 def embedding_clusters(
     embeddings: DataFrame, threshold: float = 0.98, miss_rate: float = 1e-5, tile_side: int = 512
@@ -67,14 +81,19 @@ def embedding_clusters(
     rows = embeddings.select("vec_id", "embedding", "label").withColumn(
         "digest", F.when(F.expr(sound), digest)
     )
-    vectors, vector_count = checkpoint_and_count(
+    ids, row_count = checkpoint_and_count(
+        rows.select("vec_id", id_nulls_last("vec_id").alias("key"), "digest")
+    )
+    limit_batches(embeddings.sparkSession)
+    vectors = checkpoint(
         rows.where("digest IS NOT NULL")
+        .withColumn("signs", Hashing.plan(row_count, threshold, miss_rate).column("embedding"))
         .groupBy("digest", "label")
-        .agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("embedding", "signs")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _tiles(vectors, Hashing.plan(vector_count, threshold, miss_rate), tile_side)
-    found = checkpoint(
+    tiles = _tiles(vectors, tile_side)
+    found = checkpoint_narrow(
         tiles.groupBy("bucket", "low", "high").applyInArrow(
             lambda tile: _link_tile(tile, threshold), "node bigint, neighbour bigint, links bigint"
         )
@@ -84,8 +103,7 @@ def embedding_clusters(
         "digest", "node", "copies - 1 + coalesce(links, 0) AS n_links"
     )
 
-    ids = checkpoint(rows.select("vec_id", id_nulls_last("vec_id").alias("key"), "digest"))
-    ids = checkpoint(salted_join(ids, linked.where("n_links > 0"), ["digest"], ["key"]))
+    ids = checkpoint_narrow(counted_join(ids, linked.where("n_links > 0"), ["digest"], ["key"]))
     alone = ids.where("node IS NULL").selectExpr("vec_id", "0L AS n_links", "key AS first")
     clustered = with_first_of_cluster(ids.where("node IS NOT NULL"), found.drop("links"))
     component = F.coalesce(id_or_null(F.col("first")), F.col("vec_id").cast("bigint"))
@@ -96,26 +114,15 @@ def embedding_clusters(
     )
 
 
-def _tiles(vectors: DataFrame, hashing: Hashing, tile_side: int) -> DataFrame:
+def _tiles(vectors: DataFrame, tile_side: int) -> DataFrame:
     """Vectors by shared ``bucket``, each of whose parts meets every part in a tile (low, high)."""
-
-    @F.arrow_udf("array<bigint>")
-    def sign(lists: pa.Array) -> pa.Array:
-        lengths = lists.value_lengths().to_numpy()
-        signed = np.empty((len(lists), hashing.tables), np.int64)
-        for length in np.unique(lengths):
-            signed[lengths == length] = hashing.signatures(_matrix(lists.filter(lengths == length)))
-        offsets = np.arange(len(lists) + 1, dtype=np.int32) * hashing.tables
-        return pa.ListArray.from_arrays(offsets, signed.ravel())
-
-    signed = checkpoint(for_python(vectors.drop("digest")).withColumn("signs", sign("embedding")))
-    entries = signed.selectExpr("*", "posexplode(signs) AS (table, sign)").selectExpr(
+    entries = vectors.selectExpr("*", "posexplode(signs) AS (table, sign)").selectExpr(
         "node", "table", "xxhash64(label, size(embedding), table, sign) AS bucket"
     )
     shared = entries.groupBy("bucket").count().where("count > 1")
     return (
-        salted_join(entries, shared, ["bucket"], ["node"], "inner")
-        .join(signed.drop("label"), "node")
+        counted_join(entries, shared, ["bucket"], ["node"], "inner")
+        .join(vectors, "node")
         .selectExpr("*", f"ceil(count / {tile_side}) AS parts")
         .selectExpr("*", "pmod(xxhash64(node), parts) AS part")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
@@ -149,21 +156,10 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    roots = nodes[_roots(len(nodes), left, right)]
+    roots = nodes[smallest_reachable(len(nodes), left, right)]
     return pa.table({"node": nodes, "neighbour": roots, "links": links}).filter(links > 0)
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest of ``count`` members that each one reaches through the pairs."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Equally long vectors in double precision, scaled by powers of two so as not to overflow."""
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)

@@ -19,13 +19,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_sum, spread
+from tallyloom.execution import checkpoint, checkpoint_and_sum, checkpoint_narrow, spread
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
-from tallyloom.llm.word_rarity import is_rarer_than, rarest_first, rarity_table, word_hash
-from tallyloom.operators.skew import salted_join
+from tallyloom.llm.word_rarity import is_rarer_than, with_rarest_first
+from tallyloom.operators.skew import counted_join, salted_join
 
 MAX_BROADCAST_BYTES = 2**25
 
+_CROWD = 64
 _DOCUMENT_BYTES = 80
 
 
@@ -47,13 +48,13 @@ def drop_repeated_lines(
         raise ValueError("the threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = spread(documents.select("doc_id", "text"))
-    lines = checkpoint(_distinct_lines(texts, jaccard))
+    lines = checkpoint_narrow(_distinct_lines(texts, jaccard))
 
     entries = _prefix_entries(lines)
     is_rare = is_rarer_than(F.col("token"), frequent_from)
     rare, frequent = entries.where(is_rare), entries.where(~is_rare)
     with_first = _pairs_with_first(frequent, jaccard)
-    settled = checkpoint(_later_matches(with_first, lines, texts, jaccard))
+    settled = checkpoint_narrow(_later_matches(with_first, lines, texts, jaccard))
     candidates = _rare_pairs(rare, jaccard).union(_open_pairs(frequent, settled, jaccard))
     matched = settled.union(_later_matches(candidates, lines, texts, jaccard))
     return _keep_lines(documents, lines.join(matched, "line", "left_anti"), counts)
@@ -93,29 +94,28 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """A numbered ``line`` for each set of words: its first ``place``, size, prefix and bitmap."""
 
     def bitmap(half: int) -> Column:
-        def toggle(bits: Column, hashed: Column) -> Column:
-            in_half = F.shiftright(hashed, 6).bitwiseAND(1).bitwiseXOR(half)
-            place = hashed.bitwiseAND(63).cast("int")
+        def toggle(bits: Column, token: Column) -> Column:
+            in_half = F.shiftright(token, 6).bitwiseAND(1).bitwiseXOR(half)
+            place = token.bitwiseAND(63).cast("int")
             return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
 
-        return F.aggregate("hashes", F.lit(0).cast("bigint"), toggle)
+        return F.aggregate("tokens", F.lit(0).cast("bigint"), toggle)
 
-    tokens = rarest_first("hashes", "rarity")
-    return (
+    lines = (
         texts.select(row_key("text").alias("key"), "text")
         .select("key", F.posexplode(_split_lines()).alias("number", "text"))
         .where(F.col("text").rlike(WORD))
-        .withColumn("hashes", F.array_distinct(F.transform(words(F.col("text")), word_hash)))
-        .withColumn("rarity", rarity_table(texts))
+    )
+    return (
+        with_rarest_first(lines, texts)
         .select(
             F.struct("key", "number").alias("place"),
-            F.size("hashes").alias("size"),
+            F.xxhash64("tokens").alias("identity"),
+            F.size("tokens").alias("size"),
             bitmap(0).alias("low"),
             bitmap(1).alias("high"),
-            tokens.alias("tokens"),
+            F.slice("tokens", 1, jaccard.prefix_length("size(tokens)")).alias("prefix"),
         )
-        .withColumn("prefix", F.slice("tokens", 1, jaccard.prefix_length("size")))
-        .withColumn("identity", F.xxhash64("tokens"))
         .groupBy("identity", "size", "low", "high")
         .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
         .drop("identity")
@@ -147,10 +147,11 @@ def _rare_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _pairs_with_first(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Candidates between each token's earliest line and its other lines."""
+    """Candidates between the earliest line of each crowded token and its other lines."""
     first = F.min(F.struct(*entries.drop("token").columns)).alias("first")
-    firsts = entries.groupBy("token").agg(first).select("token", "first.*")
-    joined = salted_join(entries, _as_other(firsts, "token"), ["token"], ["line"], "inner")
+    crowds = entries.groupBy("token").agg(first, F.count("*").alias("members"))
+    firsts = crowds.where(F.col("members") >= _CROWD).select("token", "first.*")
+    joined = counted_join(entries, _as_other(firsts, "token"), ["token"], ["line"], "inner")
     return _pairs(joined, jaccard)
 
 
@@ -172,7 +173,7 @@ def _later_matches(
     pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard
 ) -> DataFrame:
     """The later ``line`` of each pair whose words, fetched again from the texts, are similar."""
-    pairs = checkpoint(pairs.distinct())
+    pairs = checkpoint_narrow(pairs.distinct())
     ends = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
     wanted = _by_document(lines.join(ends, "line"), F.struct("place.number", "line"), 32)
     fetched = checkpoint(

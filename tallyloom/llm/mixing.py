@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, spread
+from tallyloom.execution import checkpoint_narrow, spread
 from tallyloom.llm.documents import keyed_rows, row_key, text_or_empty, words
 from tallyloom.operators.ordering import with_row_index
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import counted_join, salted_join
 
 # The golden ratio's fraction, as a decimal so that its multiples stay exact for any slot.
 GOLDEN_FRACTION = "0.6180339887498948482045BD"
@@ -55,8 +55,8 @@ class Mix:
             .where("2 * taken >= size")
         )
         rows = keyed_rows(documents, "text", "source").dropDuplicates(["key"])
-        mixed = salted_join(checkpoint(copies.select("key", "start")), rows, ["key"], ["start"])
-        return mixed.orderBy("start").select("row.*")
+        starts = checkpoint_narrow(copies.select("key", "start"))
+        return salted_join(starts, rows, ["key"], ["start"]).orderBy("start").select("row.*")
 
 
 def plan_mix(
@@ -74,7 +74,7 @@ def plan_mix(
     like any other, and one without a positive weight gives nothing. Null and wordless texts have
     size 0 and are never taken. Repeated rows are separate documents.
     """
-    sized = checkpoint(
+    sized = checkpoint_narrow(
         spread(documents.select("doc_id", "text", "source")).select(
             F.monotonically_increasing_id().alias("serial"),
             row_key("text", "source").alias("key"),
@@ -83,10 +83,10 @@ def plan_mix(
             F.size(words(text_or_empty())).cast("bigint").alias("size"),
         )
     )
-    sources = checkpoint(_targets(sized, weights, share, max_epochs))
+    sources = checkpoint_narrow(_targets(sized, weights, share, max_epochs))
     shuffled = F.xxhash64("key", F.lit(seed))
-    members = salted_join(sized, sources, ["origin"], ["serial"])
-    members = checkpoint(
+    members = counted_join(sized, sources, ["origin"], ["serial"])
+    members = checkpoint_narrow(
         _with_offsets(members, ["origin"], _unit(shuffled), [shuffled, "key", "serial"], "size")
     )
     schedule = _schedule(sources, block_words)
@@ -103,8 +103,9 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def _origin() -> Column:
-    """The source as a join key under which null matches null."""
-    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    """The source as a join key of fixed width, under which null matches null."""
+    source = F.col("source").cast("string")
+    return F.struct(F.xxhash64(source).alias("high"), F.hash(source).alias("low")).alias("origin")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     given = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").alias("weight"))
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = checkpoint(sizes.join(given, "origin", "left"))
+    sources = checkpoint_narrow(sizes.join(given, "origin", "left"))
     weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
     cap, level = max_epochs * F.col("source_size"), 0.0
     while True:
@@ -160,7 +161,7 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
         .select("origin", "blocks", "slot")
     )
     ranked = _with_offsets(
-        checkpoint(slots), ["origin"], F.col("slot") / (2 * cells), ["slot"], F.lit(1)
+        checkpoint_narrow(slots), ["origin"], F.col("slot") / (2 * cells), ["slot"], F.lit(1)
     )
     return ranked.where("offset < blocks").selectExpr("origin", "offset AS block", "slot")
 

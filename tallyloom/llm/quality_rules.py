@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count, spread
+from tallyloom.execution import checkpoint_narrow, spread
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import counted_join
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -62,13 +62,11 @@ def judge(
     uses its whole language's quartiles. Null is a language or source like any other, and repeated
     rows count and are judged each.
     """
-    measured = checkpoint(measure(documents))
-    quartiles, group_count = checkpoint_and_count(_quartiles(measured, rules, min_group))
-    limits = broadcast_if_small(quartiles, group_count)
+    measured = checkpoint_narrow(measure(documents))
     failures = (F.when(_is_outlying(rule, reach), rule.name) for rule in rules)
     failed = F.when(~F.col("base_failed"), F.array_compact(F.array(*failures)))
     return (
-        salted_join(measured, limits, ["group"], ["key"])
+        counted_join(measured, _quartiles(measured, rules, min_group), ["group"], ["key"])
         .select(*measured.drop("language", "group").columns, failed.alias("failed_rules"))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
     )
@@ -162,7 +160,7 @@ def _quartiles(measured: DataFrame, rules: Sequence[Rule], min_group: int) -> Da
         F.when(F.count("*") >= min_group, usual).alias("own")
     )
     languages = sound.groupBy("language").agg(usual.alias("inherited"))
-    both = salted_join(checkpoint(groups), languages, ["language"], ["group"])
+    both = counted_join(groups, languages, ["language"], ["group"])
     return both.select("group", F.coalesce("own", "inherited").alias("usual"))
 
 

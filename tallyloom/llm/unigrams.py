@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.documents import row_key, text_bytes
 
@@ -31,7 +31,8 @@ def unigram_scores(
     The vocabulary stays distributed. Only its ``broadcast_words`` most frequent words, which
     would be the hot keys, are looked up in place; all others go through a shuffled join.
     """
-    vocabulary = checkpoint(_tokens(training).groupBy("word").agg(F.sum("times").alias("seen")))
+    counts = _tokens(training).groupBy("word").agg(F.sum("times").alias("seen"))
+    vocabulary = checkpoint_narrow(counts)
     total, distinct = vocabulary.selectExpr("coalesce(sum(seen), 0)", "count(*)").first()
     frequent = F.broadcast(vocabulary.orderBy(F.desc("seen"), "word").limit(broadcast_words))
     tokens = _tokens(documents)

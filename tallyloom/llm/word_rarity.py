@@ -21,12 +21,35 @@ _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
 
-def rarity_table(documents: DataFrame) -> Column:
+def with_rarest_first(rows: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Replace each row's ``text`` by ``tokens``: its distinct words, rarest in ``corpus`` first.
+
+    A token is a word's hash with the level of its count in the top byte.
+    """
+
+    def token(hashed: Column) -> Column:
+        level = F.ascii(F.substring("levels", (hashed % CELLS + 1).cast("int"), 1).cast("string"))
+        return F.coalesce(F.shiftleft(level.cast("bigint"), _HASH_BITS) + hashed, F.lit(0))
+
+    hashes = F.array_distinct(F.transform(words(text_or_empty()), _word_hash))
+    tokens = F.sort_array(F.transform(hashes, token)).alias("tokens")
+    # A lambda may not hold a subquery. As a column that the very next projection reads once, the
+    # table is inlined there by the optimiser, instead of being copied into every row.
+    others = rows.drop("text").columns
+    return rows.withColumn("levels", _level_table(corpus)).select(*others, tokens)
+
+
+def is_rarer_than(token: Column, count: int) -> Column:
+    """True only if the token's word occurs fewer than ``count`` times in the corpus."""
+    return token < math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) << _HASH_BITS
+
+
+def _level_table(documents: DataFrame) -> Column:
     """A scalar subquery for at most ``CELLS`` bytes: the logarithm of each cell's count of words.
 
     Words that share a cell add up, so none seems rarer than it is.
     """
-    cell = word_hash(F.col("word")) % CELLS
+    cell = _word_hash(F.col("word")) % CELLS
     counts = (
         documents.select(F.explode(words(text_or_empty())).alias("word"))
         .groupBy(cell.cast("int").alias("cell"))
@@ -40,26 +63,10 @@ def rarity_table(documents: DataFrame) -> Column:
     return table.select(_laid_out(_PAGE_CELLS).cast("binary")).scalar()
 
 
-def word_hash(word: Column) -> Column:
-    """The 56-bit hash that stands for a word."""
+def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
 
 
-def rarest_first(hashes: Column | str, table: Column | str) -> Column:
-    """Word hashes as sorted tokens, which carry the level of their count in the top byte."""
-
-    def token(hashed: Column) -> Column:
-        level = F.ascii(F.substring(table, (hashed % CELLS + 1).cast("int"), 1).cast("string"))
-        return F.coalesce(F.shiftleft(level.cast("bigint"), _HASH_BITS) + hashed, F.lit(0))
-
-    return F.sort_array(F.transform(hashes, token))
-
-
-def is_rarer_than(token: Column, count: int) -> Column:
-    """True only if the token's word occurs fewer than ``count`` times in the corpus."""
-    return token < math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) << _HASH_BITS
-
-
 def _gathered(place: Column, text: Column) -> Column:
     """An aggregate: the ``entries`` of a group, in the order of their places."""
     entry = F.struct(place.alias("place"), text.alias("text"))
