@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import shared_folder
+from tallyloom.session import changed_settings, shared_folder
 
 MAX_BROADCAST_ROWS = 100_000
 NARROW_ROWS_PER_TASK = 500_000
@@ -29,9 +30,16 @@ def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[
 
 def checkpoint_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and, in the same pass, add up an ``amount`` over them."""
+    saved, (total,) = checkpoint_and_observe(rows, F.sum(amount))
+    return saved, total or 0
+
+
+def checkpoint_and_observe(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """Checkpoint ``rows`` and, in the same pass, compute small aggregates over them."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.sum(amount).alias("total")))
-    return saved, observation.get["total"] or 0
+    named = (value.alias(f"value_{place}") for place, value in enumerate(aggregates))
+    saved = checkpoint(rows.observe(observation, *named))
+    return saved, [observation.get[f"value_{place}"] for place in range(len(aggregates))]
 
 
 def checkpoint_narrow(rows: DataFrame) -> DataFrame:
@@ -46,6 +54,15 @@ def packed(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.coalesce(max(2, for_speed, row_count // NARROW_ROWS_PER_TASK))
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark frees a query's shuffle files as soon as it ends.
+
+    That suits a checkpoint, after which they would only take up disk until a garbage collection.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return changed_settings(spark, {cleanup: "true"})
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few. More are left to a shuffled join."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
