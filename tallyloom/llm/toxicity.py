@@ -26,6 +26,7 @@ FEATURES = 2**FEATURE_BITS
 _PRIOR_COUNT = 4.0
 _STANDARD_ERRORS = 1.5
 _LEARNING_RATE = 0.05
+_BIAS_LEARNING_RATE = 0.3
 _EPOCHS = 8
 _WINDOW = 2**20
 _GOLDEN_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -94,7 +95,8 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """How much likelier each feature is in class 1 than in class 0, as a natural logarithm.
 
     A ratio is pulled towards zero by a multiple of its standard error. Otherwise the many rare
-    n-grams of one long toxic text would all pass for evidence.
+    n-grams of one long toxic text would all pass for evidence. None is negative, so that padding
+    a toxic text with harmless words does not clear it.
     """
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
@@ -103,7 +105,7 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     clean, toxic = smoothed / totals
     ratios = np.log(toxic / clean)
     doubt = _STANDARD_ERRORS * np.sqrt((1 / smoothed).sum(axis=0))
-    return np.sign(ratios) * np.maximum(np.abs(ratios) - doubt, 0)
+    return np.maximum(ratios - doubt, 0)
 
 
 def _count_by_label(shard: pa.Table) -> np.ndarray:
@@ -114,14 +116,14 @@ def _count_by_label(shard: pa.Table) -> np.ndarray:
 
 
 def _descend(parameters: np.ndarray, shard: pa.Table, ratios: np.ndarray) -> np.ndarray:
-    """Stochastic gradient descent on the logistic loss. The last parameter is the bias."""
+    """Gradient descent on the logistic loss, one example at a time. The bias comes last."""
     present = map(gram_features, shard["text"].to_pylist())
     telling = [features[ratios[features] != 0] for features in present]
     labels = shard["label"].to_pylist()
     for _ in range(_EPOCHS):
         for features, label in zip(telling, labels):
-            values = ratios[features]
-            error = label - logistic(parameters[features] @ values + parameters[-1])
-            parameters[features] += _LEARNING_RATE * error * values
-            parameters[-1] += _LEARNING_RATE * error
+            weights, values = parameters[features], ratios[features]
+            error = label - logistic(weights @ values + parameters[-1])
+            parameters[features] = weights + _LEARNING_RATE * error * values
+            parameters[-1] += _BIAS_LEARNING_RATE * error
     return parameters
