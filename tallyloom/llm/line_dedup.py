@@ -19,9 +19,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_sum, checkpoint_narrow, spread
+from tallyloom.execution import (
+    checkpoint,
+    checkpoint_and_sum,
+    checkpoint_narrow,
+    shuffles_released,
+    spread,
+)
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
-from tallyloom.llm.word_rarity import is_rarer_than, with_rarest_first
+from tallyloom.llm.word_rarity import short_key, with_rarest_first
 from tallyloom.operators.skew import counted_join, salted_join
 
 MAX_BROADCAST_BYTES = 2**25
@@ -48,11 +54,11 @@ def drop_repeated_lines(
         raise ValueError("the threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = spread(documents.select("doc_id", "text"))
-    lines = checkpoint_narrow(_distinct_lines(texts, jaccard))
+    with shuffles_released(documents.sparkSession):
+        lines = checkpoint_narrow(_distinct_lines(texts, jaccard, frequent_from))
 
     entries = _prefix_entries(lines)
-    is_rare = is_rarer_than(F.col("token"), frequent_from)
-    rare, frequent = entries.where(is_rare), entries.where(~is_rare)
+    rare, frequent = entries.where("token < 0"), entries.where("token >= 0")
     with_first = _pairs_with_first(frequent, jaccard)
     settled = checkpoint_narrow(_later_matches(with_first, lines, texts, jaccard))
     candidates = _rare_pairs(rare, jaccard).union(_open_pairs(frequent, settled, jaccard))
@@ -90,7 +96,7 @@ def _split_lines(text: str = "text") -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> DataFrame:
     """A numbered ``line`` for each set of words: its first ``place``, size, prefix and bitmap."""
 
     def bitmap(half: int) -> Column:
@@ -106,6 +112,7 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
         .select("key", F.posexplode(_split_lines()).alias("number", "text"))
         .where(F.col("text").rlike(WORD))
     )
+    prefix = F.slice("tokens", 1, jaccard.prefix_length("size(tokens)"))
     return (
         with_rarest_first(lines, texts)
         .select(
@@ -114,7 +121,7 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
             F.size("tokens").alias("size"),
             bitmap(0).alias("low"),
             bitmap(1).alias("high"),
-            F.slice("tokens", 1, jaccard.prefix_length("size(tokens)")).alias("prefix"),
+            F.transform(prefix, lambda token: short_key(token, frequent_from)).alias("prefix"),
         )
         .groupBy("identity", "size", "low", "high")
         .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
@@ -141,8 +148,10 @@ def _pairs(joined: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 def _rare_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Candidates that share a rare token, which bounds the entries under any join key."""
+    # Renaming only after the join keeps its two sides equal, so that they share one shuffle.
     entries = entries.drop("id")
-    joined = entries.join(_as_other(entries, "token"), "token")
+    others = _as_other(entries.drop("token")).columns
+    joined = entries.join(entries, "token").toDF(*entries.columns, *others)
     return _pairs(joined.where("line < other_line"), jaccard)
 
 
@@ -175,7 +184,8 @@ def _later_matches(
     """The later ``line`` of each pair whose words, fetched again from the texts, are similar."""
     pairs = checkpoint_narrow(pairs.distinct())
     ends = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
-    wanted = _by_document(lines.join(ends, "line"), F.struct("place.number", "line"), 32)
+    wanted = counted_join(lines, ends, ["line"], ["line"], "inner")
+    wanted = _by_document(wanted, F.struct("place.number", "line", "size"), 40)
     fetched = checkpoint(
         texts.select(row_key("text").alias("key"), "text")
         .join(wanted, "key")
@@ -183,14 +193,16 @@ def _later_matches(
         .select("key", "texts", F.inline("chosen"))
         .select(
             "line",
+            "size",
             F.struct("key", "number").alias("place"),
             F.get("texts", F.col("number")).alias("text"),
         )
         .dropDuplicates(["line"])
     )
     both = salted_join(pairs, _as_other(fetched), ["other_line"], ["line"]).join(fetched, "line")
-    own, other = (F.array_distinct(words(F.col(name))) for name in ("text", "other_text"))
-    similar = jaccard.is_enough(F.size(F.array_intersect(own, other)), F.size(own) + F.size(other))
+    sizes = F.col("size") + F.col("other_size")
+    in_either = F.size(F.array_distinct(words(F.concat_ws(" ", "text", "other_text"))))
+    similar = jaccard.is_enough(sizes - in_either, sizes)
     later = F.expr("IF(place > other_place, line, other_line) AS line")
     return both.where(similar).select(later).distinct()
 

@@ -28,8 +28,8 @@ def with_rarest_first(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     """
 
     def token(hashed: Column) -> Column:
-        level = F.ascii(F.substring("levels", (hashed % CELLS + 1).cast("int"), 1).cast("string"))
-        return F.coalesce(F.shiftleft(level.cast("bigint"), _HASH_BITS) + hashed, F.lit(0))
+        level = F.get("levels", _cell(hashed)).cast("bigint")
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), hashed)
 
     hashes = F.array_distinct(F.transform(words(text_or_empty()), _word_hash))
     tokens = F.sort_array(F.transform(hashes, token)).alias("tokens")
@@ -39,9 +39,14 @@ def with_rarest_first(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     return rows.withColumn("levels", _level_table(corpus)).select(*others, tokens)
 
 
-def is_rarer_than(token: Column, count: int) -> Column:
-    """True only if the token's word occurs fewer than ``count`` times in the corpus."""
-    return token < math.floor(_LEVELS_PER_DOUBLING * math.log2(count)) << _HASH_BITS
+def short_key(token: Column, frequent_from: int) -> Column:
+    """A token as a 32-bit join key, which is negative only if its word is rare.
+
+    All words of such a key together occur fewer than ``frequent_from`` times in the corpus.
+    """
+    is_rare = token < math.floor(_LEVELS_PER_DOUBLING * math.log2(frequent_from)) << _HASH_BITS
+    key = token.bitwiseAND(2**31 - 1).cast("int")
+    return F.when(is_rare, F.bitwise_not(key)).otherwise(key)
 
 
 def _level_table(documents: DataFrame) -> Column:
@@ -49,35 +54,39 @@ def _level_table(documents: DataFrame) -> Column:
 
     Words that share a cell add up, so none seems rarer than it is.
     """
-    cell = _word_hash(F.col("word")) % CELLS
     counts = (
         documents.select(F.explode(words(text_or_empty())).alias("word"))
-        .groupBy(cell.cast("int").alias("cell"))
+        .groupBy(_cell(_word_hash(F.col("word"))).alias("cell"))
         .count()
     )
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    pages = counts.groupBy(F.floor(F.col("cell") / _PAGE_CELLS).cast("int").alias("page")).agg(
-        _gathered(F.col("cell") % _PAGE_CELLS, F.char(level))
+    place = F.col("cell") % _PAGE_CELLS
+    pages = counts.groupBy((F.col("cell") - place).alias("start")).agg(
+        _gathered(place, F.array(level.cast("tinyint")))
     )
-    table = pages.agg(_gathered(F.col("page"), F.rpad(_laid_out(1), _PAGE_CELLS, "\0")))
-    return table.select(_laid_out(_PAGE_CELLS).cast("binary")).scalar()
+    return pages.agg(_gathered(F.col("start"), _laid_out())).select(_laid_out()).scalar()
+
+
+def _cell(hashed: Column) -> Column:
+    return hashed.bitwiseAND(CELLS - 1).cast("int")
 
 
 def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
 
 
-def _gathered(place: Column, text: Column) -> Column:
-    """An aggregate: the ``entries`` of a group, in the order of their places."""
-    entry = F.struct(place.alias("place"), text.alias("text"))
-    return F.sort_array(F.collect_list(entry)).alias("entries")
+def _gathered(place: Column, cells: Column) -> Column:
+    """An aggregate: the ``runs`` of cells in a group, in the order of their places."""
+    run = F.struct(place.alias("place"), cells.alias("cells"))
+    return F.sort_array(F.collect_list(run)).alias("runs")
 
 
-def _laid_out(width: int) -> Column:
-    """The ``entries``, each ``width`` long, as one text with zeros in the places between them."""
+def _laid_out() -> Column:
+    """The ``runs`` as one array, with zeros in the places between them."""
 
-    def with_gap(entry: Column, index: Column) -> Column:
-        before = F.coalesce(F.get("entries", index - 1)["place"], F.lit(-1))
-        return F.lpad(entry["text"], (entry["place"] - before) * width, "\0")
+    def after_gap(run: Column, index: Column) -> Column:
+        before = F.get("runs", index - 1)
+        filled = F.coalesce(before["place"] + F.array_size(before["cells"]), F.lit(0))
+        return F.concat(F.array_repeat(F.expr("0Y"), run["place"] - filled), run["cells"])
 
-    return F.array_join(F.transform("entries", with_gap), "")
+    return F.flatten(F.transform("runs", after_gap))
