@@ -1,7 +1,7 @@
 """A byte-level language model by online logistic context mixing.
 
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
-Five predictors, each under a hash of a different context, give the log-odds of the next bit from
+Four predictors, each under a hash of a different context, give the log-odds of the next bit from
 counts over the whole training corpus. A mixer adds them up with one of several sets of weights,
 chosen by how far the current word has come, and an adaptive probability map refines the result.
 
@@ -26,24 +26,26 @@ from tallyloom.llm.batches import BLOCKS, for_python, runs, sum_blocks, to_block
 from tallyloom.llm.documents import text_bytes
 
 # The contexts are this many preceding bytes, and the current word so far.
-ORDERS = (1, 2, 4, 6)
+ORDERS = (1, 3, 5)
 END = b"\n"
 
 _HISTORY = 8
 _GATES = _HISTORY + 1
-_FIRST_WEIGHTS = (0.05, 0.15, 0.3, 0.25, 0.4)
-_LEARNING_RATE = 0.5
+_FIRST_WEIGHTS = (0.1, 0.3, 0.25, 0.45)
+_LEARNING_RATE = 0.3
 _PRIOR_BYTES = 40
 _BLOCK_BYTES = (16, 16, 32, 64, 128, 256, 512, 1024)
 
 # Log-odds are stored as signed bytes, in steps of one over this.
 _STEPS_PER_LOGIT = 10
+_BYTE_SHIFTS = np.int32([[24], [16], [8], [0]])
 _MAP_LOGITS = np.linspace(-12, 12, 49, dtype=np.float32)
 _MAP_PRIOR_BITS = 200
 
-_BYTES_AT_ONCE = 2**17
+_BYTES_AT_ONCE = 2**18
 _MOST_PER_COUNT = 2**32 - 1
 _GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SECOND_MULTIPLIER = np.uint32(0x85EBCA6B)
 
 
 @dataclass(frozen=True)
@@ -107,10 +109,9 @@ def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
     bits = np.zeros(len(texts))
     for owners, places in stream.blocks(chain(_BLOCK_BYTES, repeat(_BLOCK_BYTES[-1]))):
         # From here on the axes are predictor, bit and byte, and odds are those of the actual bit.
-        steps = table.take(stream.cells(places, slot_bits))[..., None].view(np.int8)
-        inputs = steps.swapaxes(2, 3).astype(np.float32, order="C").reshape(-1, 8, len(places))
-        inputs /= _STEPS_PER_LOGIT
-        logits, mixed = mixer.predict_and_learn(inputs, owners * _GATES + stream.depths[places])
+        packed = table.view(np.int32).take(stream.cells(places, slot_bits))[:, :, None]
+        steps = np.float32(packed << _BYTE_SHIFTS >> 24).reshape(-1, 8, len(places))
+        logits, mixed = mixer.predict_and_learn(steps, owners * _GATES + stream.depths[places])
         chances = (mixed + refiner.predict_and_learn(logits, owners)) / 2
         bits -= np.bincount(owners, np.log2(chances).sum(axis=0), len(texts))
     return bits
@@ -124,7 +125,7 @@ class _Stream:
         self.lengths = np.array([len(text) for text in texts])
         self.starts = (self.lengths + _HISTORY).cumsum() - self.lengths - _HISTORY
         self.bytes = np.frombuffer(joined, np.uint8)[_HISTORY:]
-        self.histories = np.ndarray(len(self.bytes), "<u8", joined, strides=(1,))
+        self.histories = np.ndarray(len(self.bytes), "<u8", joined, strides=(1,)).copy()
         in_word = np.frombuffer(joined, np.uint8) > ord(" ")
         self.depths = np.zeros(len(self.bytes), np.uint8)
         for oldest in range(_HISTORY):
@@ -142,17 +143,18 @@ class _Stream:
 
     def cells(self, places: np.ndarray, slot_bits: int) -> np.ndarray:
         """The table's cells for these bytes, by predictor and half byte."""
-        history, byte = self.histories[places], self.bytes[places].astype(np.uint64)
-        high, low = byte >> 4, byte & 15
+        history, byte = self.histories[places], self.bytes[places].astype(np.uint32)
         word_bits = 8 * self.depths[places].astype(np.uint64)
-        after_high = (high + 1) * _GOLDEN_MULTIPLIER
-        cells = np.empty((len(ORDERS) + 1, 2, len(places)), np.uint64)
+        cells = np.empty((len(ORDERS) + 1, 2, len(places)), np.uint32)
         for number, known_bits in enumerate([*(8 * order for order in ORDERS), word_bits]):
-            hashed = (history >> (64 - known_bits)) * _GOLDEN_MULTIPLIER
-            hashed = (hashed ^ (hashed >> 32) ^ (number + 1 << 40)) * _GOLDEN_MULTIPLIER
-            cells[number, 0] = hashed >> (64 - slot_bits) << 4 | high
-            cells[number, 1] = (hashed + after_high) >> (64 - slot_bits) << 4 | low
-        return cells.view(np.int64)
+            context = (history >> (64 - known_bits)) ^ (number + 1 << 48)
+            cells[number] = context * _GOLDEN_MULTIPLIER >> 32
+        # The second half byte is predicted in the light of the first.
+        cells[:, 1] += ((byte >> 4) + 1) * _SECOND_MULTIPLIER
+        cells >>= 32 - slot_bits
+        cells <<= 4
+        cells |= np.stack([byte >> 4, byte & 15])
+        return cells
 
 
 class _Mixer:
@@ -163,14 +165,16 @@ class _Mixer:
         self.seen = np.full(text_count * _GATES, _PRIOR_BYTES)
 
     def predict_and_learn(
-        self, inputs: np.ndarray, gates: np.ndarray
+        self, steps: np.ndarray, gates: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        logits = np.einsum("pbn,pn->bn", inputs, self.weights.take(gates, axis=1))
+        gated = (self.weights / _STEPS_PER_LOGIT).take(gates, axis=1)
+        logits = np.einsum("pbn,pn->bn", steps, gated)
         logits = logits.clip(_MAP_LOGITS[0], _MAP_LOGITS[-1])
         chances = _squash(logits)
         self.seen += np.bincount(gates, minlength=len(self.seen))
-        for weights, slopes in zip(self.weights, np.einsum("pbn,bn->pn", inputs, 1 - chances)):
-            weights += _LEARNING_RATE * np.bincount(gates, slopes, len(weights)) / self.seen
+        rates = _LEARNING_RATE / _STEPS_PER_LOGIT / self.seen
+        for weights, slopes in zip(self.weights, np.einsum("pbn,bn->pn", steps, 1 - chances)):
+            weights += rates * np.bincount(gates, slopes, len(weights))
         return logits, chances
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -11,13 +13,11 @@ from pyspark.sql import functions as F
 from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.documents import row_key, text_bytes
+from tallyloom.operators.lookups import lookup
 
 SMOOTHING = 0.5
 BROADCAST_WORDS = 2**18
 
-# No word is empty, so the hash of nothing stands for the end of a text.
-_END = xxhash.xxh3_64_intdigest(b"")
-
 
 def unigram_scores(
     documents: DataFrame, training: DataFrame, broadcast_words: int = BROADCAST_WORDS
@@ -31,48 +31,80 @@ def unigram_scores(
     The vocabulary stays distributed. Only its ``broadcast_words`` most frequent words, which
     would be the hot keys, are looked up in place; all others go through a shuffled join.
     """
-    counts = _tokens(training).groupBy("word").agg(F.sum("times").alias("seen"))
-    vocabulary = checkpoint_narrow(counts)
+    vocabulary = checkpoint_narrow(_word_counts(training))
     total, distinct = vocabulary.selectExpr("coalesce(sum(seen), 0)", "count(*)").first()
-    frequent = F.broadcast(vocabulary.orderBy(F.desc("seen"), "word").limit(broadcast_words))
-    tokens = _tokens(documents)
-    rare = tokens.join(frequent, "word", "left_anti").join(vocabulary, "word", "left")
-    counted = tokens.join(frequent, "word").unionByName(rare).fillna(0, "seen")
-
-    times, seen = F.col("times"), F.col("seen")
-    logarithm = F.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-    sums = counted.groupBy("key").agg(
-        F.sum(F.when(F.col("word") == _END, times)).alias("copies"),
-        F.sum(times).alias("tokens"),
-        F.sum(F.when(seen > 0, times).otherwise(0)).alias("known"),
-        F.sum(times * logarithm).alias("logarithm"),
+    frequent = vocabulary.orderBy(F.desc("seen"), "word").limit(broadcast_words).toArrow()
+    parts = _parts(documents, frequent.sort_by("word"))
+
+    # Each document's first part sums up its frequent words, and has no word to join on.
+    seen = F.coalesce("seen", F.lit(0))
+    rare_logarithm = F.col("times") * F.log10(seen + SMOOTHING)
+    sums = (
+        lookup(parts, vocabulary, ["word"])
+        .groupBy("key")
+        .agg(
+            F.count("logarithm").alias("copies"),
+            F.sum("times").alias("tokens"),
+            F.expr("sum(IF(word IS NULL OR seen > 0, times, 0)) AS known"),
+            F.sum(F.coalesce("logarithm", rare_logarithm)).alias("logarithm"),
+        )
     )
+    mass = total + SMOOTHING * (distinct + 1)
     return sums.selectExpr(
         "key",
         "tokens DIV copies AS n_tokens",
         "known DIV copies AS n_known",
         f"{total}L AS train_tokens",
-        "logarithm / copies AS base_score",
-    )
-
-
-def _tokens(documents: DataFrame) -> DataFrame:
-    """Each row's ``key`` with every distinct ``word`` of its text and how many ``times``."""
-
-    @F.arrow_udf("map<bigint, bigint>")
-    def tally(texts: pa.Array) -> pa.Array:
-        words, counts = zip(*map(_tally, texts.to_pylist()))
-        offsets = np.cumsum([0, *map(len, words)], dtype=np.int32)
-        return pa.MapArray.from_arrays(offsets, np.concatenate(words), np.concatenate(counts))
-
-    return (
-        for_python(documents.select("doc_id", "text"))
-        .select(row_key("text").alias("key"), tally(text_bytes()).alias("tally"))
-        .select("key", F.explode_outer("tally").alias("word", "times"))
+        f"(logarithm - tokens * log10({mass}D)) / copies AS base_score",
     )
 
 
-def _tally(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """How often each ``word`` is ``seen``. Every batch is tallied before it leaves Python."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = np.concatenate(list(map(_tokens, batch["text"].to_pylist())))
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["word", "times"])
+
+    texts = for_python(documents.select(text_bytes().alias("text")))
+    tallies = texts.mapInArrow(tally, "word bigint, times bigint")
+    return tallies.groupBy("word").agg(F.sum("times").alias("seen"))
+
+
+def _parts(documents: DataFrame, frequent: pa.Table) -> DataFrame:
+    """Per ``key``, one row for all ``frequent`` words together, and one for each other ``word``."""
+    head = documents.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
+
+    def split(text: bytes) -> tuple[np.ndarray, ...]:
+        known, seen = head.value
+        words, times = np.unique(_tokens(text), return_counts=True)
+        places = known.searchsorted(words)
+        found = places < len(known)
+        found[found] = known[places[found]] == words[found]
+        logarithms = np.full(1 + np.count_nonzero(~found), np.nan)
+        logarithms[0] = times[found] @ np.log10(seen[places[found]] + SMOOTHING)
+        return np.append(0, words[~found]), np.append(times[found].sum(), times[~found]), logarithms
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            per_text = list(map(split, batch["text"].to_pylist()))
+            words, times, logarithms = map(np.concatenate, zip(*per_text))
+            first = ~np.isnan(logarithms)
+            columns = {
+                "key": batch["key"].take(first.cumsum() - 1),
+                "word": pa.array(words, mask=first),
+                "times": times,
+                "logarithm": pa.array(logarithms, mask=~first),
+            }
+            yield pa.record_batch(columns)
+
+    texts = for_python(documents.select(row_key("text").alias("key"), text_bytes().alias("text")))
+    columns = f"{texts.select('key').schema.toDDL()}, word bigint, times bigint, logarithm double"
+    return texts.mapInArrow(split_all, columns)
+
+
+def _tokens(text: bytes) -> np.ndarray:
+    """No word is empty, so the hash of nothing stands for the end of the text."""
     tokens = [*text.lower().split(), b""]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    return np.unique(hashes.view(np.int64), return_counts=True)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, tokens)), np.int64)
