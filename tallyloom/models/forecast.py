@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint, computed_once
@@ -16,13 +15,23 @@ from tallyloom.sources.store import Replace, Store, read_table
 FIRST_DAY = date(2024, 12, 4)
 HORIZON_DAYS = 28
 
-# A day's weight halves every year, so a day this far back would count for next to nothing.
-HISTORY_DAYS = 8 * 365
 YEAR = 365.25
 
 # The flat forecast, which the model has to beat, is the mean of this many last days.
 FLAT_DAYS = 28
 
+# The terms of the regression, and how large each is expected to be beside the level itself.
+TERMS = {
+    "1": np.inf,
+    f"offset / {YEAR}D": 0.1,
+    **{f"IF(weekday(order_day) = {weekday}, 1, 0)": 0.3 for weekday in range(7)},
+    **{
+        f"{wave}(2 * pi() * {cycles} * offset / {YEAR}D)": 0.05
+        for cycles in (1, 2)
+        for wave in ("sin", "cos")
+    },
+}
+
 
 def daily_order_forecast(
     spark: SparkSession,
@@ -35,24 +44,17 @@ def daily_order_forecast(
     """Forecast the orders on each of the coming days from earlier days, beside the actual number.
 
     The model is a regression of the square root of the daily count, which evens out its noise,
-    on weekday, trend and time of year. The table ``forecast_error`` gets its mean absolute error
-    and that of a flat forecast.
+    on weekday, trend and time of year. It learns from every day since the first order, with
+    weights that halve each year. The table ``forecast_error`` gets its mean absolute error and
+    that of a flat forecast.
     """
     counts = daily_counts(read_table(spark, data_dir, "order_headers"), first_day, days)
-    first_order, busiest, flat = (
-        counts.where("offset < 0")
-        .selectExpr(
-            "min(offset) FILTER (WHERE actual_orders > 0)",
-            "max(actual_orders)",
-            f"avg(actual_orders) FILTER (WHERE offset >= -{FLAT_DAYS})",
-        )
-        .first()
+    past = counts.where("offset < 0")
+    (flat,) = past.where(F.col("offset") >= -FLAT_DAYS).agg(F.avg("actual_orders")).first()
+    root = sum(F.expr(term) * factor for term, factor in zip(TERMS, _fit(past).tolist()))
+    forecast = counts.where("offset >= 0").select(
+        "order_day", "actual_orders", (F.greatest(root, F.lit(0.0)) ** 2).alias("forecast_orders")
     )
-    if first_order is None or first_order > -FLAT_DAYS:
-        forecast = counts.withColumn("forecast_orders", F.lit(flat))
-    else:
-        forecast = _regression_forecast(counts, -first_order, busiest)
-    forecast = forecast.where("offset >= 0").select("order_day", "actual_orders", "forecast_orders")
 
     errors = forecast.agg(
         F.expr("avg(abs(actual_orders - forecast_orders)) AS model_error"),
@@ -64,11 +66,16 @@ def daily_order_forecast(
 
 def daily_counts(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """The ``actual_orders`` on every ``order_day`` of history and horizon, by ``offset``."""
-    offsets = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).toDF("offset")
-    calendar = offsets.withColumn("order_day", F.lit(first_day) + F.col("offset").cast("int"))
     # Dates are read after counting, once per distinct text rather than once per order.
-    counts = orders.groupBy("order_date").count()
-    counts = counts.withColumn("order_day", computed_once(iso_date("order_date")))
+    counts = checkpoint(
+        orders.groupBy("order_date")
+        .count()
+        .select("count", computed_once(iso_date("order_date")).alias("order_day"))
+        .where("order_day IS NOT NULL")
+    )
+    (first_order,) = counts.agg(F.datediff(F.min("order_day"), F.lit(first_day))).first()
+    offsets = orders.sparkSession.range(min(first_order or 0, -FLAT_DAYS), days).toDF("offset")
+    calendar = offsets.withColumn("order_day", F.lit(first_day) + F.col("offset").cast("int"))
     return checkpoint(
         calendar.join(counts, "order_day", "left").selectExpr(
             "offset", "order_day", "coalesce(count, 0) AS actual_orders"
@@ -76,30 +83,28 @@ def daily_counts(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
-def _regression_forecast(counts: DataFrame, history_days: int, busiest: int) -> DataFrame:
-    days = counts.where(F.col("offset") >= -history_days).withColumns(
-        {
-            "features": _calendar_features(history_days),
-            "label": F.sqrt("actual_orders"),
-            "weight": F.expr(f"pow(2, offset / {YEAR})"),
-        }
+def _fit(past: DataFrame) -> np.ndarray:
+    """The factor of each term, by ridge regression on sums that one pass over the days gives.
+
+    A term is held back by the ratio of the noise to its expected size. A short or erratic history
+    therefore gives a nearly flat forecast, with no other model to switch to.
+    """
+    columns = [*TERMS, "sqrt(actual_orders)"]
+    weighted = past.selectExpr(
+        f"CAST(array({', '.join(columns)}) AS array<double>) AS terms",
+        f"pow(2, offset / {YEAR}D) AS weight",
+    )
+    sums = (
+        weighted.selectExpr("*", "posexplode(terms) AS (place, term)")
+        .groupBy("place")
+        .agg(*(F.expr(f"sum(weight * term * terms[{other}])") for other in range(len(columns))))
     )
-    regression = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
-    model = regression.fit(days.where("offset < 0"))
-    root = F.greatest("prediction", F.lit(0.0))
-    # A trend fitted to a short or broken history must not run away.
-    orders = F.least(root * root, F.lit(2.0 * busiest))
-    return model.transform(days).withColumn("forecast_orders", orders)
-
-
-def _calendar_features(history_days: int) -> Column:
-    """Weekday and trend, and the time of year once there are two years to learn it from."""
-    features = [f"IF(weekday(order_day) = {weekday}, 1, 0)" for weekday in range(1, 7)]
-    features.append(f"offset / {YEAR}")
-    if history_days >= 2 * YEAR:
-        features += [
-            f"{wave}(2 * pi() * {cycles} * offset / {YEAR})"
-            for cycles in (1, 2)
-            for wave in ("sin", "cos")
-        ]
-    return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
+    moments = np.array(sorted(sums.collect()))[:, 1:]
+    products, targets, total_weight = moments[:-1, :-1], moments[:-1, -1], moments[0, 0]
+    if not targets.any():
+        return np.zeros(len(TERMS))
+    level, mean_square = targets[0] / total_weight, moments[-1, -1] / total_weight
+    explained = targets @ np.linalg.lstsq(products, targets)[0] / total_weight
+    noise = np.clip((mean_square - explained) / level / level, 1e-6, 1e6)
+    penalties = noise / np.square(list(TERMS.values()))
+    return np.linalg.solve(products + np.diag(penalties), targets)

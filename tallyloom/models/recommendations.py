@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import broadcast_if_small, checkpoint, computed_once
+from tallyloom.execution import checkpoint, computed_once
 from tallyloom.functions.dates import iso_date
-from tallyloom.models.taste import fit_tastes, with_best_unbought
 from tallyloom.operators.ordering import number_rows, top_per_group
+from tallyloom.operators.skew import counted_join
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.sources.literals import no_rows
 from tallyloom.sources.store import Replace, Store
 
 LEARN_BEFORE = date(2024, 7, 1)
+TASTE_GROUPS = 32
 
-# Bounds the model and each basket. Rarer products are offered by popularity, where needed.
-MODELLED_PRODUCTS = 20_000
-
-METHODS = ("model", "most_bought")
+_FACTORS = 16
+_PASSES = 5
+_SEED = 7
+_VECTORS_PER_BLOCK = 200_000
+# The group that all customers are also in, whose favourites are the best sellers.
+_EVERYONE = -1
 
 
 def product_recommendations(
@@ -31,15 +37,17 @@ def product_recommendations(
     output_dir: str | None = None,
     count: int = 5,
     learn_before: date = LEARN_BEFORE,
-    modelled_products: int = MODELLED_PRODUCTS,
+    taste_groups: int = TASTE_GROUPS,
 ) -> DataFrame:
     """Offer each customer the products, new to them, that best fit their earlier purchases.
 
-    Only purchases before ``learn_before`` are learned from. The table ``recommendation_hits``
-    counts the offers that were bought later, for the model and for offering the best sellers.
+    Alternating least squares learns every customer's taste from all purchases before
+    ``learn_before``. Customers are clustered by taste, and offered what their group buys most.
+    The table ``recommendation_hits`` counts the offers that were bought later, for the model and
+    for offering the best sellers.
     """
     bought = checkpoint(purchases(Sales.open(spark, data_dir), learn_before))
-    offers = checkpoint(_offers(bought.where("earlier"), count, modelled_products))
+    offers = checkpoint(_offers(bought.where("earlier"), count, taste_groups))
     hits = (
         offers.join(bought.where("later"), ["customer_id", "product_id"], "left")
         .groupBy("method")
@@ -64,58 +72,69 @@ def purchases(sales: Sales, day: date) -> DataFrame:
     )
 
 
-def _offers(bought: DataFrame, count: int, modelled_products: int) -> DataFrame:
+def _offers(bought: DataFrame, count: int, taste_groups: int) -> DataFrame:
     """Each method's offers: ``method``, ``customer_id``, ``offer_rank`` and ``product_id``."""
     popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranking, product_count = number_rows(popularity, [F.desc("buyers"), "product_id"], "rank")
+    products, product_count = number_rows(popularity, [F.desc("buyers"), "product_id"], "item")
     if not product_count:
         schema = "method string, customer_id bigint, offer_rank int, product_id bigint"
         return no_rows(bought.sparkSession, schema)
-
-    modelled = ranking.where(F.col("rank") < modelled_products)
-    baskets = checkpoint(
-        bought.join(broadcast_if_small(modelled, modelled_products), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.expr("sort_array(collect_list(CAST(rank AS int))) AS basket"))
-    )
-    buyers = np.sort(modelled.select("buyers").toArrow().column(0).to_numpy())[::-1]
-    # The best sellers outside a basket of n products are among the first n + count.
-    top_ranks = f"sequence(0, least(size(basket) + {count:d}, {len(buyers)}) - 1)"
-    picks = (
-        with_best_unbought(baskets, fit_tastes(baskets, buyers), count, "model")
-        .selectExpr("*", f"slice(array_except({top_ranks}, basket), 1, {count:d}) AS most_bought")
-        .unpivot("customer_id", list(METHODS), "method", "ranks")
-    )
-    if product_count > modelled_products:
-        picks = _topped_up(checkpoint(picks), bought, ranking, count, modelled_products)
+    baskets = bought.groupBy("customer_id").agg(F.count("*").alias("basket_size"))
+    customers, customer_count = number_rows(baskets, ["customer_id"], "person")
+    bought = counted_join(bought, products.drop("buyers"), ["product_id"], ["customer_id"])
+    bought = counted_join(bought, customers, ["customer_id"], ["item"])
+    bought = checkpoint(bought.select("person", "item", "basket_size"))
+
+    members = _group_by_taste(bought, customer_count + product_count, taste_groups)
+    bought = checkpoint(counted_join(bought, members, ["person"], ["item"]))
+    ranking = _rank_within_groups(bought, products, product_count, taste_groups)
+    owned = counted_join(bought, ranking, ["taste", "item"], ["person"])
+    picks = checkpoint(_first_free_ranks(owned, members, count))
     return (
-        picks.selectExpr("method", "customer_id", "posexplode(ranks) AS (place, rank)")
-        .join(broadcast_if_small(ranking, product_count), "rank")
-        .selectExpr("method", "customer_id", "place + 1 AS offer_rank", "product_id")
+        counted_join(picks, ranking, ["taste", "rank"], ["person"], "inner")
+        .join(customers, "person")
+        .withColumn("method", F.expr(f"IF(taste = {_EVERYONE}, 'most_bought', 'model')"))
+        .select("method", "customer_id", "offer_rank", "product_id")
     )
 
 
-def _topped_up(
-    picks: DataFrame, bought: DataFrame, ranking: DataFrame, count: int, first_rare: int
+def _group_by_taste(bought: DataFrame, vector_count: int, groups: int) -> DataFrame:
+    """Each ``person`` twice: in the group of their ``taste``, and in that of everyone."""
+    blocks = 2 + vector_count // _VECTORS_PER_BLOCK
+    learner = ALS(rank=_FACTORS, maxIter=_PASSES, regParam=0.05, implicitPrefs=True, seed=_SEED)
+    learner = learner.setUserCol("person").setNumBlocks(blocks)
+    factors = learner.fit(bought.withColumn("rating", F.lit(1.0))).userFactors
+    vectors = factors.select(F.col("id").alias("person"), array_to_vector("features").alias("raw"))
+    directions = checkpoint(Normalizer(inputCol="raw", outputCol="features").transform(vectors))
+    # The default solver fails where there are fewer distinct tastes than groups.
+    clustering = KMeans(k=groups, maxIter=_PASSES, seed=_SEED, solver="row")
+    grouped = clustering.fit(directions).transform(directions)
+    tastes = f"explode(array(prediction, {_EVERYONE})) AS taste"
+    return checkpoint(grouped.selectExpr("CAST(person AS bigint) AS person", tastes))
+
+
+def _rank_within_groups(
+    bought: DataFrame, products: DataFrame, product_count: int, groups: int
 ) -> DataFrame:
-    """Complete the picks of customers who have nearly all modelled products with rarer ones.
+    """Every product's ``rank`` in every group, by its buyers there and then by all its buyers."""
+    own_buyers = bought.groupBy("taste", "item").count()
+    tastes = f"explode(sequence({_EVERYONE}, {groups - 1})) AS taste"
+    listed = products.selectExpr("product_id", "item", tastes)
+    order = ["taste", F.desc_nulls_last("count"), "item"]
+    ranked, _ = number_rows(listed.join(own_buyers, ["taste", "item"], "left"), order, "rank")
+    return ranked.withColumn("rank", F.col("rank") % product_count).drop("count")
+
 
-    The first ranks that a customer lacks come right after ``first_rare - 1`` or after a rank that
-    they have, so each rare purchase suggests only ``count`` candidates. Ranks past the last
-    product may be among them, and fall away when ranks are turned into products.
+def _first_free_ranks(owned: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` ranks that each member lacks. Some may lie past the last product.
+
+    They are among the first basket size + ``count``, and follow the start or an owned rank closely.
     """
-    short = picks.where(F.size("ranks") < count).select("customer_id").distinct()
-    rare = ranking.where(F.col("rank") >= first_rare)
-    owned = bought.join(short, "customer_id").join(rare, "product_id").select("customer_id", "rank")
-    candidates = (
-        owned.union(short.withColumn("rank", F.lit(first_rare - 1)))
-        .selectExpr("customer_id", f"explode(sequence(rank + 1, rank + {count:d})) AS rank")
+    key = ["person", "taste"]
+    owned = owned.where(F.col("rank") < F.col("basket_size") + count).select(*key, "rank")
+    free = (
+        owned.union(members.select(*key, F.lit(-1)))
+        .selectExpr(*key, f"explode(sequence(rank + 1, rank + {count:d})) AS rank")
         .subtract(owned)
     )
-    extras = (
-        top_per_group(candidates, ["customer_id"], ["rank"], count, "place")
-        .groupBy("customer_id")
-        .agg(F.expr("sort_array(collect_list(rank)) AS extras"))
-    )
-    completed = F.expr(f"slice(concat(ranks, coalesce(extras, array())), 1, {count:d})")
-    return picks.join(extras, "customer_id", "left").withColumn("ranks", completed)
+    return top_per_group(free, key, ["rank"], count, "offer_rank")

@@ -3,7 +3,8 @@ from statistics import fmean
 
 import pytest
 
-from tallyloom.models.forecast import FIRST_DAY, daily_order_forecast
+from tallyloom.models.forecast import FIRST_DAY, daily_counts, daily_order_forecast
+from tallyloom.sources.store import read_table
 from tests.helpers import assert_same_rows, query_tables, rows_of, stored_rows, write_tables
 
 
@@ -40,6 +41,15 @@ def test_a_weekly_rhythm_is_learned_from_the_past_alone(spark, tmp_path):
     assert_same_rows(busy, rows_of(quiet))
 
 
+def test_a_history_of_twelve_years_is_used_whole(spark, tmp_path):
+    past = {offset: 1 if offset % 7 else 4 for offset in range(-12 * 365, 0)}
+    data_dir = write_tables(tmp_path, order_headers=orders_on(past))
+    counts = daily_counts(read_table(spark, data_dir, "order_headers"), FIRST_DAY, 0)
+    assert dict(counts.select("offset", "actual_orders").collect()) == past
+    forecast = [orders for *_, orders in rows_of(daily_order_forecast(spark, data_dir))]
+    assert forecast == [pytest.approx(past[offset - 28], abs=0.01) for offset in range(28)]
+
+
 @pytest.mark.parametrize(
     "counts",
     [{}, {3: 2}, {-1: 28}, {-700_000: 1, -2000: 1}, dict.fromkeys(range(-60, 0), 1)],

@@ -1,8 +1,6 @@
 from collections import Counter, defaultdict
 
-import pytest
-
-from tallyloom.models.recommendations import MODELLED_PRODUCTS, product_recommendations
+from tallyloom.models.recommendations import product_recommendations
 from tests.helpers import query_tables, rows_of, stored_rows, write_tables
 
 PURCHASES = """
@@ -52,28 +50,33 @@ def test_offers_are_bought_far_more_often_than_best_sellers(spark, medium_dir, o
     assert dict(stored_rows(spark, output_dir, "recommendation_hits", "method", "hits")) == hits
 
 
-@pytest.mark.parametrize("modelled_products", [MODELLED_PRODUCTS, 3])
-def test_offers_are_complete_however_few_products_are_modelled(
-    spark, awkward_dir, modelled_products
-):
-    result = product_recommendations(spark, awkward_dir, modelled_products=modelled_products)
-    assert checked_offers(result, baskets(awkward_dir)[0])
-
-
-@pytest.mark.parametrize("modelled_products", [MODELLED_PRODUCTS, 2])
-def test_a_customer_who_has_nearly_everything_is_offered_the_rest(
-    spark, tmp_path, modelled_products
-):
-    bought = {1: [1, 2, 3, 4], 2: [1, 2, 4], 3: [1]}
+def shop_of(folder, bought):
+    """Tables in which each customer has one early order of the given products."""
     pairs = [(customer, product) for customer in bought for product in bought[customer]]
-    data_dir = write_tables(
-        tmp_path,
+    return write_tables(
+        folder,
         customers=[(customer,) for customer in bought],
-        products=[(product,) for product in range(1, 7)],
+        products=[(product,) for product in range(200)],
         order_headers=[(customer, "2024-01-01", customer) for customer in bought],
         line_items=[(line, *pair) for line, pair in enumerate(pairs)],
     )
-    result = product_recommendations(spark, data_dir, modelled_products=modelled_products)
+
+
+def test_offers_are_complete_on_awkward_tables(spark, awkward_dir):
+    assert checked_offers(product_recommendations(spark, awkward_dir), baskets(awkward_dir)[0])
+
+
+def test_the_rarest_product_is_offered_to_whoever_shares_its_buyers_taste(spark, tmp_path):
+    mainstream = {n: [p for p in range(20) if (p + n) % 3] for n in range(60)}
+    niche = {100: [101, 102, 103, 104], **dict.fromkeys(range(101, 110), [101, 102, 103])}
+    data_dir = shop_of(tmp_path, mainstream | niche)
+    result = product_recommendations(spark, data_dir, taste_groups=4)
+    assert checked_offers(result, baskets(data_dir)[0])[105][0] == 104
+
+
+def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, tmp_path):
+    data_dir = shop_of(tmp_path, {1: [1, 2, 3, 4], 2: [1, 2, 4], 3: [1]})
+    result = product_recommendations(spark, data_dir)
     assert checked_offers(result, baskets(data_dir)[0])[2] == [3]
 
 
