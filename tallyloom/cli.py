@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -18,6 +18,7 @@ from tallyloom.sources.store import Replace, Store
 _READERS: dict[str, dict[str, Any]] = {
     "bool": {"action": "store_true"},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[int]": {"type": int, "nargs": "+"},
@@ -29,17 +30,18 @@ _READERS: dict[str, dict[str, Any]] = {
 _SHARED_PARAMETERS = {
     "data_dir": "the folder of tables to read",
     "output_dir": "the store to write to; running again with the same one resumes",
-    "incoming_dir": "a folder in which Parquet files arrive, instead of replaying the table",
+    "incoming_dir": "a folder in which Parquet files arrive, instead of the table's own",
+    "state_partitions": "among how many tasks a stream's state is shared, from its first start on",
     "every": "keep running and look for new files this often, such as '1 minute'",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """The parser for ``tallyloom [--master URL] JOB ARGUMENTS``."""
     parser = argparse.ArgumentParser("tallyloom", description="Run one of the Spark jobs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -51,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then show its result and save it if asked to."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)

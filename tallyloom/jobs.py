@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,15 @@ def all_jobs() -> dict[str, Job]:
     jobs: list[Job] = [collect_deliveries, run_sql]
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).values()
-            jobs += [member for member in members if _is_job(member, found.name)]
+            jobs += jobs_in(importlib.import_module(found.name)).values()
     return {job.__name__: job for job in jobs}
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    return {name: each for name, each in vars(module).items() if _is_job(each, module.__name__)}
+
+
 def _is_job(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module or member.__name__[0] == "_":
         return False

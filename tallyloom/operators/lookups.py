@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,16 +27,40 @@ def lookup(rows: DataFrame, answers: DataFrame, key: Sequence[str], how: str = "
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     side that was just grouped by the join key is not shuffled again, which would leave all rows
     of a hot key in one task. Joining on the key's hash as well makes Spark shuffle it. Small
-    answers are still broadcast, at no extra cost.
+    answers are still broadcast, at no extra cost. Rows with a null in their key can match
+    nothing, and are scattered by their first two columns, which should tell them apart.
     """
     hashed = F.hash(*key)
+    has_null = reduce(or_, map(F.isnull, key))
     return (
-        rows.withColumn("_hash", hashed)
+        rows.withColumn("_hash", F.when(has_null, F.hash(*rows.columns[:2])).otherwise(hashed))
         .join(answers.withColumn("_hash", hashed), ["_hash", *key], how)
         .drop("_hash")
     )
 
 
+def narrow_to_ids(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """As ``narrow_to_keys``, but the scan also skips what lies outside the wanted ids' range.
+
+    New rows mostly name recent ids, so a batch then reads little of a long history.
+    """
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    in_range = table.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
+    return narrow_to_keys(in_range, wanted, count, [id_column])
+
+
+def without_keys(
+    table: DataFrame, unwanted: DataFrame, unwanted_count: int, key: Sequence[str]
+) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is not among the counted ``unwanted`` rows.
+
+    Few enough keys without text in them are broadcast, so that ``table`` is not shuffled.
+    """
+    keys = unwanted.select(*key)
+    is_small = unwanted_count <= MAX_BROADCAST_HASHES and "string" not in dict(keys.dtypes).values()
+    return table.join(F.broadcast(keys) if is_small else keys, list(key), "left_anti")
+
+
 def narrow_to_keys(
     table: DataFrame, wanted: DataFrame, wanted_count: int, key: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.lookups import narrow_to_keys
+from tallyloom.operators.lookups import narrow_to_ids
 from tallyloom.operators.unions import union_by_name
 from tallyloom.schemas import INTAKE_REQUESTS, to_ddl
 from tallyloom.sources.literals import no_rows
@@ -28,17 +28,17 @@ class RequestLog:
     arguments: tuple[str, ...]
     answer: Mapping[str, str]
 
-    def requests(self, requests: DataFrame) -> DataFrame:
-        """Each request of this kind once, with its arguments."""
-        of_kind = requests.where(F.col("kind") == self.kind)
-        return of_kind.select("request_id", *self.arguments).distinct()
+    def requests(self, requests: DataFrame, distinct: bool = False) -> DataFrame:
+        """Each request of this kind once, with its arguments. They may be ``distinct`` already."""
+        of_kind = requests.where(F.col("kind") == self.kind).select("request_id", *self.arguments)
+        return of_kind if distinct else of_kind.distinct()
 
-    def unanswered(self, store: Store, requests: DataFrame) -> DataFrame:
+    def unanswered(self, store: Store, requests: DataFrame, distinct: bool = False) -> DataFrame:
         """Those of the ``requests`` of this kind that have no answer in ``store`` yet."""
-        asked = self.requests(requests)
+        asked = self.requests(requests, distinct)
         if self._table not in store:
             return asked
-        answered = narrow_to_keys(self.answers(store), requests, requests.count(), ["request_id"])
+        answered = narrow_to_ids(self.answers(store), requests, "request_id")
         return asked.join(answered.select("request_id"), "request_id", "left_anti")
 
     def record(self, answers: DataFrame) -> Append:

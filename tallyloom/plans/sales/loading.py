@@ -9,17 +9,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import concurrently
+from tallyloom.execution import checkpoint, concurrently
 from tallyloom.functions.numbers import nan_to_null
-from tallyloom.operators.integrity import first_missing, orphans
+from tallyloom.operators.integrity import first_missing, flag_orphans
 from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.sales.intake import ORDER_LOG
 from tallyloom.schemas import FULL_NAME_COLUMNS, NARROW_SALES_TABLES, SALES_TABLES, TableSpec
 from tallyloom.sources.csv_files import read_csv
-from tallyloom.sources.exports import current_export, is_export
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import from_rows
-from tallyloom.sources.store import Replace, Store, with_columns_of
+from tallyloom.sources.store import Append, Change, Replace, Store, with_columns_of
 
 # What an export may call a table or a column instead.
 ALIASES = {"order_headers": "orders", "order_date": "date"}
@@ -28,7 +27,13 @@ TableOrRows = DataFrame | Sequence[Sequence[Any]]
 
 
 def load_sales_csv(
-    spark: SparkSession, csv_dir: str, output_dir: str, *, replace: bool = False
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    *,
+    replace: bool = False,
+    append: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Recreate the five sales tables from headed CSV, and report what was loaded.
 
@@ -36,22 +41,27 @@ def load_sales_csv(
     name, identical rows load once, and broken foreign keys are counted but not refused. Parents
     are written before their children, and all five tables appear together. Existing tables are
     replaced only with ``replace``, which also forgets the order requests that they had answered.
+    With ``append`` they instead gain the rows whose ids they lack, so a rerun doubles nothing.
+    ``single_line`` promises that no cell holds a line break, so that large files can be split.
     """
-    store = Store(spark, output_dir)
-    if not replace and (existing := [table.name for table in SALES_TABLES if table.name in store]):
+    if replace and append:
+        raise ValueError("tables are either replaced or appended to")
+    store, sources = Store(spark, output_dir), Folder(spark, csv_dir)
+    existing = [table.name for table in SALES_TABLES if table.name in store]
+    if existing and not (replace or append):
         raise FileExistsError(f"{output_dir} already holds {', '.join(existing)}")
-    sources = Folder(spark, csv_dir)
-    files = concurrently(spark, *(partial(_read_source, spark, sources, t) for t in SALES_TABLES))
     rows_read = {table.name: Observation() for table in SALES_TABLES}
-    loads = {
-        table.name: Replace(table.name, _each_row_once(rows, rows_read[table.name]))
-        for table, rows in zip(SALES_TABLES, files)
-    }
-    store.commit_in_order(
-        [loads["customers"], loads["employees"], loads["products"]],
-        [loads["order_headers"]],
-        [loads["line_items"], *ORDER_LOG.forget(store)],
-    )
+
+    def load(table: TableSpec) -> Change:
+        rows = read_csv(spark, _find_source(sources, table), table.columns, ALIASES, single_line)
+        rows = _each_row_once(rows, rows_read[table.name])
+        if replace or table.name not in existing:
+            return Replace(table.name, rows)
+        absent = checkpoint(rows).join(store.read(table.name), table.id_column, "left_anti")
+        return Append(table.name, absent)
+
+    *parents, orders, lines = concurrently(spark, *(partial(load, each) for each in SALES_TABLES))
+    store.commit_in_order(parents, [orders], [lines], ORDER_LOG.forget(store) if replace else [])
     return union_by_name(
         _load_report(store, table, rows_read[table.name].get["rows"]) for table in SALES_TABLES
     )
@@ -96,13 +106,11 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
     )
 
 
-def _read_source(spark: SparkSession, sources: Folder, table: TableSpec) -> DataFrame:
+def _find_source(sources: Folder, table: TableSpec) -> str:
     names = [table.name, ALIASES.get(table.name, table.name)]
     for entry in (f"{name}{suffix}" for name in names for suffix in (".csv", "")):
         if sources.has(entry):
-            path = sources.child(entry)
-            path = current_export(spark, path) if is_export(spark, path) else path
-            return read_csv(spark, path, table.columns, ALIASES)
+            return sources.child(entry)
     raise FileNotFoundError(f"{sources.path} has no CSV for {table.name}")
 
 
@@ -119,15 +127,17 @@ def _load_report(store: Store, table: TableSpec, rows_read: int) -> DataFrame:
     nulls = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
     texts = [name for name, data_type in table.columns.items() if data_type == "string"]
     characters = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
-    broken = [orphans(rows, store.read(parent), key) for key, parent in table.foreign_keys.items()]
-    orphan_rows = _count(union_by_name(broken).distinct()) if broken else F.expr("0L")
+    for key, parent in table.foreign_keys.items():
+        rows = flag_orphans(rows, store.read(parent), key, f"unknown_{key}")
+    broken = " OR ".join(["false", *(f"unknown_{key}" for key in table.foreign_keys)])
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{rows_read}L AS rows_read",
         "count(*) AS rows_loaded",
         f"{nulls} AS null_cells",
         f"{characters} AS text_chars",
-    ).withColumn("orphan_rows", orphan_rows)
+        f"count_if({broken}) AS orphan_rows",
+    )
 
 
 def _count(rows: DataFrame) -> Column:

@@ -6,19 +6,32 @@ here every text survives a write and a read, except that empty text comes back a
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.ordering import with_row_index
+from tallyloom.operators.unions import union_by_name
 from tallyloom.schemas import to_ddl
 from tallyloom.sources.exports import publish_export
+from tallyloom.sources.folders import escape_glob, read_start
+from tallyloom.sources.literals import no_rows
 
 # A file whose cells may span lines is read by one task, so exports are cut into modest files.
 ROWS_PER_FILE = 1_000_000
 
+_MAX_HEADER_BYTES = 2**16
+_HEADERS_AT_ONCE = 32
+
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = {
@@ -31,28 +44,44 @@ _WRITING = {
 }
 
 
+class _Layout(NamedTuple):
+    """How a file begins. Spark leaves quoted line ends alone only if it is told the file's own."""
+
+    header: tuple[str, ...]
+    line_end: str
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     columns: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
-    """Read files under declared ``columns`` (name to type), matched to the header by name.
+    """Read files under declared ``columns`` (name to type), matched to each one's header by name.
 
-    The files must share one header, in any order; further columns are ignored. ``aliases`` gives
-    a second heading under which a column may appear. A missing column, a file with another header
-    or a value of the wrong type fails the read.
+    Further columns are ignored. ``aliases`` gives a second heading under which a column may
+    appear. A missing column or a value of the wrong type fails the read. ``single_line`` promises
+    that no cell holds a line break, so that many tasks can share one large file.
     """
-    header = read_csv_text(spark, paths).columns
-    renamed = {alias: name for name, alias in (aliases or {}).items() if name not in header}
-    names = [renamed.get(heading, heading) for heading in header]
-    if missing := [name for name in columns if name not in names]:
-        raise ValueError(f"the header of {paths} lacks {', '.join(missing)}")
-    types = {heading: columns.get(name, "string") for heading, name in zip(header, names)}
-    # Only text can span lines. Without any, a single file can be split among tasks.
-    reader = spark.read.schema(to_ddl(types)).options(**_READING)
-    rows = reader.csv(paths, multiLine="string" in types.values())
-    return rows.toDF(*names).select(*columns)
+
+    def read(layout: _Layout, files: list[str]) -> DataFrame:
+        header = layout.header
+        renamed = {alias: name for name, alias in (aliases or {}).items() if name not in header}
+        names = [renamed.get(heading, heading) for heading in header]
+        if missing := [name for name in columns if name not in names]:
+            raise ValueError(f"the header of {files[0]} lacks {', '.join(missing)}")
+        types = {f"_{place}": columns.get(name, "string") for place, name in enumerate(names)}
+        reader = spark.read.schema(to_ddl(types)).options(**_READING | {"enforceSchema": True})
+        # Only text can span lines.
+        if single_line or "string" not in types.values():
+            rows = reader.csv(files, multiLine=False)
+        else:
+            rows = reader.csv(files, lineSep=layout.line_end)
+        return rows.select(*(rows[names.index(name)].alias(name) for name in columns))
+
+    scans = [read(layout, files) for layout, files in _files_by_layout(spark, paths).items()]
+    return union_by_name(scans) if scans else no_rows(spark, to_ddl(columns))
 
 
 def read_csv_text(
@@ -62,19 +91,22 @@ def read_csv_text(
     source: str | None = None,
     index: str | None = None,
 ) -> DataFrame:
-    """Read files of one shape with every cell as untrimmed text.
+    """Read files with every cell as untrimmed text, or null if it is empty, by column name.
 
     ``source`` names an added column for each row's file name. ``index`` names one for its place,
     from 0, when the files are taken in path order.
     """
-    rows = spark.read.options(**_READING).csv(paths)
-    if source:
-        rows = rows.withColumn(source, F.col("_metadata.file_name"))
+    added = {source: F.col("_metadata.file_name")} if source else {}
     if index:
         # One task reads a file from top to bottom, so the ids rise with its lines.
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-        rows = with_row_index(rows.withColumn("_place", place), ["_place"], index).drop("_place")
-    return rows
+        added["_place"] = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    if not (layouts := _files_by_layout(spark, paths)):
+        raise FileNotFoundError(f"{paths} holds no CSV with a header")
+    rows = union_by_name(
+        spark.read.options(**_READING).csv(files, lineSep=layout.line_end).withColumns(added)
+        for layout, files in layouts.items()
+    )
+    return with_row_index(rows, ["_place"], index).drop("_place") if index else rows
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -94,3 +126,20 @@ def export_csv(rows: DataFrame, folder: str, order: Sequence[Column | str] = ())
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``export_csv`` wrote."""
     return spark.read.schema(schema).options(**_READING, lineSep="\n").csv(path)
+
+
+def _files_by_layout(spark: SparkSession, paths: str | list[str]) -> dict[_Layout, list[str]]:
+    """The files under ``paths`` that are not empty. Only their first lines are read."""
+    files = sorted(map(unquote, spark.read.load(paths, "binaryFile").inputFiles()))
+    grouped = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, layout in zip(files, pool.map(partial(_layout_of, spark), files)):
+            if layout.header:
+                grouped[layout].append(escape_glob(file))
+    return grouped
+
+
+def _layout_of(spark: SparkSession, file: str) -> _Layout:
+    start = read_start(spark, file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    header, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r?\n?)", start).groups()
+    return _Layout(tuple(*csv.reader([header])), line_end or "\n")

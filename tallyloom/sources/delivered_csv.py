@@ -12,7 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import computed_once, spread
+from tallyloom.execution import checkpoint, computed_once, spread
 from tallyloom.functions.csv_text import split_cells, split_lines, unquoted, written_cells
 
 EMPTY_FILE = "empty file"
@@ -85,6 +85,11 @@ def reject_records(records: DataFrame, condition: Column, reason: str) -> DataFr
     return records.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
+def parsed_once(records: DataFrame) -> DataFrame:
+    """Checkpoint records for a job that reads both good and bad. Only bad ones keep their line."""
+    return checkpoint(records.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+
 def good_records(records: DataFrame) -> DataFrame:
     """The usable records, with their file and line number."""
     return records.where("reason IS NULL").drop("line", "reason")

@@ -30,20 +30,20 @@ def columnar_documents(files: DataFrame, arrays: Mapping[str, str]) -> DataFrame
     One row per file: ``file_id``, ``content``, a typed array per key, and ``reason``, which is
     null for a good file. Keys that are not declared are ignored.
     """
-    # from_json stops after the first value and would overlook anything behind it. As the only
-    # member of an object that is closed by a mark, the content has to be exactly one value.
-    mark = F.xxhash64("content")
-    enclosed = F.concat(F.lit('{"body":'), "content", F.lit(',"mark":'), mark, F.lit("}"))
+    # from_json stops after the first value and would overlook anything behind it. As the first of
+    # two elements of an array that ends with a mark, the content has to be exactly one value.
+    mark = F.xxhash64("content").cast("string")
+    enclosed = F.concat(F.lit("["), "content", F.lit(',{"_mark":"'), mark, F.lit('"}]'))
     # Values are read as variants first, because from_json would turn the number 7 into "7".
-    schema = f"body struct<{to_ddl(dict.fromkeys(arrays, 'variant'))}>, mark bigint"
+    schema = f"array<struct<{to_ddl(dict.fromkeys(arrays, 'variant'))}, _mark string>>"
     parsed = spread(files, "file_id").withColumn(
         "parsed", computed_once(F.from_json(enclosed, schema, _STRICT_JSON))
     )
 
-    body = F.col("parsed.body")
+    body, closing = F.get("parsed", 0), F.get("parsed", 1)
     typed = {key: body[key].try_cast(f"array<{element}>") for key, element in arrays.items()}
     reason = F.when(F.expr("coalesce(content, '') = ''"), EMPTY_FILE).when(
-        body.isNull() | ~mark.eqNullSafe(F.col("parsed.mark")), NOT_ONE_OBJECT
+        body.isNull() | ~mark.eqNullSafe(closing["_mark"]), NOT_ONE_OBJECT
     )
     for key, element in arrays.items():
         well_typed = F.schema_of_variant(body[key]).rlike(_ARRAYS_OF[element])

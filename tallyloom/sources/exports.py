@@ -1,40 +1,39 @@
-"""Exports that a rerun replaces without a moment in which there is none, or half of one.
+"""Export folders that show exactly one set of files, however often a job has run.
 
-Each run writes a numbered edition inside the export's folder, and the export *is* its newest
-finished edition. Older editions stay for whoever is still reading them.
+A run writes its edition under ``_editions``, a name that Spark and Hadoop readers skip, and only
+when that has succeeded do its files change places with those on show. Superseded editions are kept
+there whole. Files that no export made are never touched.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyloom.sources.folders import Folder
 
-_EDITION = "edition-"
+_CONTENTS = "_editions/{:06d}.json"
+_COMPLETE = "_SUCCESS"
 
 
 def publish_export(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    """Replace the export in ``folder`` with what ``writer`` saves, and return the files' path."""
-    export = Folder(spark, folder)
-    taken = [int(name.removeprefix(_EDITION)) for name in _editions(export)]
-    path = export.child(f"{_EDITION}{max(taken, default=0) + 1:06d}")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-    return path
-
-
-def is_export(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds editions rather than data files of its own."""
-    return bool(_editions(Folder(spark, folder)))
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the files that the last finished run exported to ``folder``."""
-    export = Folder(spark, folder)
-    for name in reversed(_editions(export)):
-        if export.has(f"{name}/_SUCCESS"):
-            return export.child(name)
-    raise FileNotFoundError(f"no finished export in {folder}")
-
-
-def _editions(export: Folder) -> list[str]:
-    return [name for name in export.names() if name.startswith(_EDITION)]
+    """Replace the export in ``folder`` with what ``writer`` saves, and return the folder's path.
+
+    ``_SUCCESS`` is absent while the files change places. A rerun mends a stop at that point.
+    """
+    export, edition = Folder(spark, folder), f"_editions/{uuid.uuid4().hex}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(export.child(edition))
+    files = sorted(export.names(edition), key=_COMPLETE.__eq__)
+
+    if number := export.count_numbered(_CONTENTS):
+        shown = json.loads(export.read_text(_CONTENTS.format(number)))
+        for name in filter(export.has, reversed(shown["files"])):
+            export.move(name, f"{shown['edition']}/{name}")
+    contents = json.dumps({"edition": edition, "files": files})
+    export.publish_text(_CONTENTS.format(number + 1), contents)
+    for name in files:
+        export.move(f"{edition}/{name}", name)
+    return export.path

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 from urllib.parse import urlsplit
 
@@ -41,9 +43,16 @@ class Folder:
         entries = self._files.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._files.getContentSummary(self._locate(".")).getLength()
+    def count_numbered(self, pattern: str) -> int:
+        """How many files are named by ``pattern`` with 1, 2, 3 and so on, in a few probes."""
+
+        def is_absent(number: int) -> bool:
+            return not self.has(pattern.format(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -52,11 +61,30 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole, or raise ``FileExistsError`` if its name is taken."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._files.create(self._locate(draft), False)) as stream:
             stream.write(text.encode("utf-8"))
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(f"another writer has already published {self.child(name)}")
+        self.move(draft, name)
+
+    def move(self, name: str, to: str) -> None:
+        """Rename a file, or raise ``FileExistsError`` if the new name is taken."""
+        if self.has(to) or not self._files.rename(self._locate(name), self._locate(to)):
+            raise FileExistsError(f"another writer has already published {self.child(to)}")
 
     def _locate(self, name: str):
         return self._path_class(self.child(name))
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to ``size`` first bytes of a file, decompressed if its name calls for that."""
+    settings = spark._jsc.hadoopConfiguration()
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    codec, raw = codecs.getCodec(file), file.getFileSystem(settings).open(file)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(size))
+
+
+def escape_glob(path: str) -> str:
+    """A path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

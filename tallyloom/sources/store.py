@@ -2,8 +2,9 @@
 
 A plain folder of ``NAME.parquet`` datasets is a store. Spark commits one write at a time, while an
 order and its lines must appear together. So a job writes its rows to new folders, which nobody
-reads yet, and then publishes one small numbered listing of the folders that make up each table.
-A job that stops earlier has changed nothing. No file is ever overwritten or deleted.
+reads yet, and then publishes one small marker that lists the folders of each table. A table is
+always just the rows in those folders. A job that stops earlier has changed nothing, and no file is
+ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -11,14 +12,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cache, partial
-from itertools import count
+from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently
@@ -29,11 +28,9 @@ from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import no_rows
 
 REASON = "reason"
-FOLDERS_PER_MERGE = 16
-SMALL_FOLDER_BYTES = 2**30
 
-_UPSERT_NUMBER = "_upsert"
-_REJECTED = "_rejected"
+_PART = "_part"
+_MARKER = "_versions/{:08d}.json"
 
 logger = logging.getLogger(__name__)
 
@@ -60,28 +57,23 @@ class Replace:
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Add rows, one per ``key``, that supersede the earlier upserts with the same key.
-
-    Only the changed rows are written; reading picks each key's latest.
-    """
+class ReplaceParts:
+    """Replace those partitions of a table that the rows fall into, by the number ``part``."""
 
     table: str
     rows: DataFrame
-    key: Sequence[str]
+    part: Column
 
 
-Change = Append | Replace | Upsert
+Change = Append | Replace | ReplaceParts
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie and, if it is kept by upserts, their key and number so far."""
+    """A table's columns, and the folders in which its rows lie."""
 
     columns: Mapping[str, str]
     folders: Sequence[str] = ()
-    key: Sequence[str] = ()
-    upserts: int = 0
 
 
 class Store:
@@ -98,14 +90,13 @@ class Store:
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, StoredTable] = {}
         self._highest_ids: dict[str, tuple[set[str], int | None]] = {}
-        self._bytes_in = cache(lambda path: Folder(spark, path).size())
-        self._version = self._latest_version()
+        self._version = self.folder.count_numbered(_MARKER)
         if self._version:
-            listing = json.loads(self.folder.read_text(_listing_name(self._version)))
-            self.notes = listing["notes"]
-            for name, table in listing["tables"].items():
-                folders = [self.folder.absolute(path) for path in table.pop("folders")]
-                self._tables[name] = StoredTable(folders=folders, **table)
+            marker = json.loads(self.folder.read_text(_MARKER.format(self._version)))
+            self.notes = marker["notes"]
+            for name, table in marker["tables"].items():
+                folders = [self.folder.absolute(path) for path in table["folders"]]
+                self._tables[name] = StoredTable(table["columns"], folders)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or self.folder.has(f"{name}.parquet")
@@ -129,7 +120,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later commits do not change the returned DataFrame."""
         table = self.locate(name)
-        return self._rows(table).select(*table.columns)
+        return self._scan(table.columns, table.folders)
+
+    def read_parts(self, name: str, parts: Sequence[int]) -> DataFrame:
+        """Some partitions of a table that is kept by ``ReplaceParts``."""
+        table, endings = self.locate(name), tuple(f"/{_PART}={part}" for part in parts)
+        return self._scan(table.columns, [path for path in table.folders if path.endswith(endings)])
 
     def highest_id(self, name: str) -> int:
         """The largest value in a table's first column, or 0 if the table is empty.
@@ -152,13 +148,18 @@ class Store:
             self._publish({spec.name: StoredTable(spec.columns) for spec in absent})
 
     def copy_from(self, source: Store, *specs: TableSpec) -> None:
-        """Create the tables that are absent, with the rows that they have in ``source``.
+        """Write copies of those tables of ``source`` that are absent. Neither affects the other."""
+        absent = [spec for spec in specs if spec.name not in self]
+        seen = {spec.name: Observation() for spec in absent}
 
-        A copy shares the source's files rather than rewriting them, so it is instant at any size
-        and needs those files to stay. Changing the copy never changes the source.
-        """
-        if absent := [spec.name for spec in specs if spec.name not in self]:
-            self._publish({name: source.locate(name) for name in absent})
+        def copy(spec: TableSpec) -> Replace:
+            highest = F.max(spec.id_column).alias("id")
+            return Replace(spec.name, source.read(spec.name).observe(seen[spec.name], highest))
+
+        if absent:
+            self.commit(*map(copy, absent))
+        for name, observation in seen.items():
+            self._highest_ids[name] = (set(self.locate(name).folders), observation.get["id"])
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Apply changes to different tables, and record ``notes``, all at once.
@@ -182,78 +183,47 @@ class Store:
             raise ValueError("a commit can change each table only once")
         self._publish(tables, notes)
 
-    def merge_small_folders(self) -> None:
-        """Keep tables that grow by many small commits, as a stream's do, down to a few folders.
-
-        Whenever enough small folders of one tier have gathered, they are rewritten as one of the
-        next tier. A row is thus rewritten only a few times, and a large folder never.
-        """
-        for name in list(self._tables):
-            for tier in count():
-                small = [path for path in self._tables[name].folders if f"/tier{tier}-" in path]
-                if len(small) >= FOLDERS_PER_MERGE:
-                    small = [path for path in small if self._bytes_in(path) <= SMALL_FOLDER_BYTES]
-                if len(small) < FOLDERS_PER_MERGE:
-                    break
-                self._merge(name, small, self.folder.child(_new_folder(name, tier + 1)))
-
-    def _merge(self, name: str, folders: list[str], into: str) -> None:
-        table = self._tables[name]
-        self._rows(replace(table, folders=folders)).hint("rebalance").write.parquet(into)
-        others = [folder for folder in table.folders if folder not in folders]
-        self._publish({name: replace(table, folders=[*others, into])})
-        if name in self._highest_ids:
-            scanned, highest = self._highest_ids[name]
-            self._highest_ids[name] = (scanned.difference(folders), highest)
-
     def _write(self, change: Change) -> dict[str, StoredTable]:
         """Write one change's rows, and return its tables as they will be once published."""
-        if not isinstance(change, Upsert) and change.rejects:
-            return self._write_apart(change)
-        rows, path = change.rows, _new_folder(change.table)
-        table = self._basis(change, change.table, dict(rows.dtypes))
-        rows = with_columns_of(rows, table.columns)
-        if isinstance(change, Upsert):
-            table = replace(table, key=change.key, upserts=table.upserts + 1)
-            rows = rows.withColumn(_UPSERT_NUMBER, F.lit(table.upserts))
-        rows.write.parquet(self.folder.child(path))
+        path = f"tables/{change.table}/{uuid.uuid4().hex}"
+        if isinstance(change, ReplaceParts):
+            return self._write_parts(change, path)
+        if change.rejects:
+            return self._write_apart(change, path)
+        table = self._basis(change, change.table, change.rows)
+        with_columns_of(change.rows, table.columns).write.parquet(self.folder.child(path))
         return {change.table: self._extended(table, path)}
 
-    def _write_apart(self, change: Append | Replace) -> dict[str, StoredTable]:
-        rows, path = change.rows, _new_folder(change.table)
-        accepted = self._basis(change, change.table, dict(rows.drop(REASON).dtypes))
-        rejected = self._basis(change, change.rejects, dict(rows.dtypes))
-        rows = with_columns_of(rows, {**rejected.columns, **accepted.columns})
-        rows = rows.withColumn(_REJECTED, F.isnotnull(REASON))
-        rows.write.partitionBy(_REJECTED).parquet(self.folder.child(path))
+    def _write_parts(self, change: ReplaceParts, path: str) -> dict[str, StoredTable]:
+        table = self._basis(change, change.table, change.rows)
+        parts = {folder.rpartition("/")[2]: folder for folder in table.folders}
+        if not all(name.startswith(_PART) for name in parts):
+            raise ValueError(f"{change.table} holds rows that lie in no partition")
+        rows = with_columns_of(change.rows, table.columns).withColumn(_PART, change.part)
+        rows.write.partitionBy(_PART).parquet(self.folder.child(path))
+        written = [name for name in self.folder.names(path) if name.startswith(_PART)]
+        parts |= {name: self.folder.child(f"{path}/{name}") for name in written}
+        return {change.table: StoredTable(table.columns, list(parts.values()))}
+
+    def _write_apart(self, change: Append | Replace, path: str) -> dict[str, StoredTable]:
+        accepted = self._basis(change, change.table, change.rows.drop(REASON))
+        rejected = self._basis(change, change.rejects, change.rows)
+        rows = with_columns_of(change.rows, {**rejected.columns, **accepted.columns})
+        rows = rows.withColumn("_rejected", F.isnotnull(REASON))
+        rows.write.partitionBy("_rejected").parquet(self.folder.child(path))
         return {
-            change.table: self._extended(accepted, f"{path}/{_REJECTED}=false"),
-            change.rejects: self._extended(rejected, f"{path}/{_REJECTED}=true"),
+            change.table: self._extended(accepted, f"{path}/_rejected=false"),
+            change.rejects: self._extended(rejected, f"{path}/_rejected=true"),
         }
 
-    def _basis(self, change: Change, name: str, columns: Mapping[str, str]) -> StoredTable:
-        """What a change keeps of a table. A new or replaced table takes the rows' ``columns``."""
-        if isinstance(change, Replace) or name not in self:
-            return StoredTable(columns)
-        table, key = self.locate(name), change.key if isinstance(change, Upsert) else ()
-        if table.folders and list(table.key) != list(key):
-            accepted = f"upserts by {', '.join(table.key)}" if table.key else "appends"
-            raise ValueError(f"{name} takes only {accepted}")
-        return table
+    def _basis(self, change: Change, name: str, rows: DataFrame) -> StoredTable:
+        """What a change keeps of a table. A new or replaced table takes the columns of ``rows``."""
+        is_new = isinstance(change, Replace) or name not in self
+        return StoredTable(dict(rows.dtypes)) if is_new else self.locate(name)
 
     def _extended(self, table: StoredTable, path: str) -> StoredTable:
-        if not self.folder.has(path):
-            return table
-        return replace(table, folders=[*table.folders, self.folder.child(path)])
-
-    def _rows(self, table: StoredTable) -> DataFrame:
-        """The rows in a table's folders, without those that a later upsert superseded."""
-        if not table.key:
-            return self._scan(table.columns, table.folders)
-        rows = self._scan({**table.columns, _UPSERT_NUMBER: "int"}, table.folders)
-        values = [column for column in rows.columns if column not in table.key]
-        latest = [F.max_by(column, _UPSERT_NUMBER).alias(column) for column in values]
-        return rows.groupBy(*table.key).agg(*latest) if len(table.folders) > 1 else rows
+        added = [self.folder.child(path)] if self.folder.has(path) else []
+        return StoredTable(table.columns, [*table.folders, *added])
 
     def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -262,32 +232,21 @@ class Store:
         scans = [[folder] for folder in folders if folder.endswith(".parquet")]
         scans.append([folder for folder in folders if not folder.endswith(".parquet")])
         reader = self.spark.read.schema(to_ddl(columns))
-        return union_by_name(reader.parquet(*paths) for paths in scans if paths)
+        return union_by_name(reader.parquet(*paths) for paths in scans if paths).select(*columns)
 
     def _publish(
         self, changed: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None
     ) -> None:
         tables, notes = {**self._tables, **changed}, {**self.notes, **(notes or {})}
         listed = {
-            name: {**asdict(table), "folders": [*map(self.folder.relative, table.folders)]}
+            name: {"columns": table.columns, "folders": [*map(self.folder.relative, table.folders)]}
             for name, table in tables.items()
         }
-        listing = json.dumps({"tables": listed, "notes": notes}, indent=1)
-        self.folder.publish_text(_listing_name(self._version + 1), listing)
+        marker = json.dumps({"tables": listed, "notes": notes}, indent=1)
+        self.folder.publish_text(_MARKER.format(self._version + 1), marker)
         self._version, self._tables, self.notes = self._version + 1, tables, notes
         logger.info("%s: version %d changes %s", self.folder.path, self._version, sorted(changed))
 
-    def _latest_version(self) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last of any number."""
-
-        def is_absent(version: int) -> bool:
-            return not self.folder.has(_listing_name(version))
-
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_absent)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the store in ``folder``."""
@@ -303,11 +262,3 @@ def with_columns_of(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({source} AS {columns[name]}) AS `{name}`" for name, source in sources.items())
     )
-
-
-def _listing_name(version: int) -> str:
-    return f"_versions/{version:08d}.json"
-
-
-def _new_folder(table: str, tier: int = 0) -> str:
-    return f"tables/{table}/tier{tier}-{uuid.uuid4().hex}"

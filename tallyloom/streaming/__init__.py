@@ -1,9 +1,11 @@
 """Structured Streaming jobs that keep stored tables current, exactly once across restarts.
 
-Each ``start_*`` function takes any streaming DataFrame and returns the running query.
+Each ``start_*`` function takes any streaming DataFrame and returns the running query. No row is
+ever too late, so none has a watermark.
 
-Each ``stream_*`` job reads the Parquet files that arrive in ``incoming_dir`` or, without one,
-replays the stored table as a backfill. With ``every`` (such as ``"1 minute"``) it keeps running.
-Otherwise it stops when it has caught up and returns its table. Starting it again with the same
-source and ``output_dir`` resumes.
+Each ``stream_*`` job reads the Parquet files of its table, or those in ``incoming_dir``, up to
+``files_per_batch`` at a time. With ``every`` (such as ``"1 minute"``) it keeps running. Otherwise
+it stops when it has caught up and returns its table. Starting it again with the same source and
+``output_dir`` resumes. ``state_partitions`` fixes, at the first start, among how many tasks a job's
+state is shared; by default that is the session's number of shuffle partitions.
 """

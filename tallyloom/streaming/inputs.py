@@ -1,60 +1,42 @@
-"""Streams of a declared table's rows."""
+"""Streams of a declared table's rows, read in place by Spark's file source."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyloom.schemas import TableSpec
-from tallyloom.sources.exports import current_export, publish_export
+from tallyloom.sources.folders import escape_glob
 from tallyloom.sources.store import Store
 
 # Bounds a micro-batch, and with it the work that a failure repeats.
-MAX_FILES_PER_BATCH = 1_000
-
-REPLAY_BATCHES = 3
-MAX_ROWS_PER_REPLAYED_FILE = 1_000_000
+FILES_PER_BATCH = 1_000
 
+# By default Spark passes over a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
 
-def watch_folder(
-    spark: SparkSession, folder: str, table: TableSpec, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the Parquet files that lie or appear in ``folder``, as ``table`` declares them."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
 
-
-def replay(
-    source: Store, table: TableSpec, staging: Store, batches: int = REPLAY_BATCHES
+def arrivals(
+    source: Store,
+    table: TableSpec,
+    incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the rows of a stored table in about ``batches`` micro-batches, or more if it is huge.
+    """The Parquet files that lie or appear in ``incoming_dir`` or, without one, in the table.
 
-    A table that is one folder of enough files is read where it lies. Any other is first cut into
-    files under ``replays`` in ``staging``, where a resumed stream finds them again.
+    Spark's checkpoint remembers each file that it has read, so a resumed stream takes exactly the
+    new ones. Rows that a job commits to the table are seen from the stream's next start.
     """
-    spark, rows = source.spark, source.read(table.name)
-    folders, files = source.locate(table.name).folders, len(rows.inputFiles())
-    if len(folders) != 1 or files < max(batches, 2):
-        folders = [_cut_into_files(rows, batches, staging.folder.child(f"replays/{table.name}"))]
-        files = len(spark.read.schema(table.ddl).parquet(*folders).inputFiles())
-    files_per_batch = min(max(round(files / batches), 1), MAX_FILES_PER_BATCH)
-    return watch_folder(spark, folders[0], table, files_per_batch)
-
-
-def arrivals(
-    source: Store, table: TableSpec, staging: Store, incoming_dir: str | None
-) -> DataFrame:
-    """The files that arrive in ``incoming_dir`` or, without one, a ``replay`` of the table."""
+    reader = source.spark.readStream.schema(table.ddl)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     if incoming_dir:
-        return watch_folder(source.spark, incoming_dir, table)
-    return replay(source, table, staging)
+        return reader.parquet(incoming_dir)
+    return reader.parquet(_folders_as_pattern(source, table), recursiveFileLookup=True)
 
 
-def _cut_into_files(rows: DataFrame, at_least: int, folder: str) -> str:
-    try:
-        return current_export(rows.sparkSession, folder)
-    except FileNotFoundError:
-        rows_per_file = min(math.ceil(rows.count() / at_least), MAX_ROWS_PER_REPLAYED_FILE)
-        writer = rows.write.format("parquet").option("maxRecordsPerFile", rows_per_file)
-        return publish_export(rows.sparkSession, writer, folder)
+def _folders_as_pattern(source: Store, table: TableSpec) -> str:
+    for file in source.read(table.name).inputFiles():
+        if any(f"/{column}=" in file.rpartition(table.name)[2] for column in table.columns):
+            raise ValueError(f"{table.name} has columns in its paths; give it as incoming_dir")
+    folders = [source.folder.relative(path) for path in source.locate(table.name).folders]
+    alternatives = ",".join(folders or [f"{table.name}.parquet"])
+    return f"{escape_glob(source.folder.path)}/{{{alternatives}}}"

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.execution import checkpoint
 from tallyloom.operators.integrity import flag_orphans
-from tallyloom.operators.lookups import narrow_to_keys
+from tallyloom.operators.lookups import narrow_to_ids
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.schemas import LINE_ITEMS, TableSpec
-from tallyloom.sources.store import Append, Change, Store, Upsert
-from tallyloom.streaming.inputs import arrivals
-from tallyloom.streaming.redelivery import SeenIds
-from tallyloom.streaming.sink import start_stream
+from tallyloom.sources.store import Append, Change, Store
+from tallyloom.streaming.inputs import FILES_PER_BATCH, arrivals
+from tallyloom.streaming.sink import start_stream, upsert
+
+# Runs of order ids take turns among the partitions of the stored totals.
+IDS_PER_PARTITION = 2**22
+MAX_PARTITIONS = 4096
 
 LINE_CHECKS = ("unknown_order", "unknown_product", "missing_quantity")
 
@@ -27,26 +32,27 @@ REJECTED_LINES = TableSpec(
 
 
 def start_order_totals(
-    lines: DataFrame, sales: Sales, store: Store, every: str | None = None
+    lines: DataFrame,
+    sales: Sales,
+    store: Store,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the line count and total of each known order that new lines change."""
-    seen = SeenIds(store, "totalled_line_ids", "line_item_id")
+    """Upsert the line count and total of each known order that new lines change.
+
+    Spark's state holds the ids of the lines and the running sums, so no batch reads earlier lines.
+    """
 
     def changed_totals(batch: DataFrame) -> list[Change]:
-        count = batch.count()
-        orders = narrow_to_keys(sales.orders.select("order_id"), batch, count, ["order_id"])
-        before = store.read(ORDER_TOTALS.name).toDF("order_id", "old_count", "old_total")
-        before = narrow_to_keys(before, batch, count, ["order_id"])
-        added = sales.totals(seen.unseen(batch, count)).join(orders, "order_id")
-        totals = added.join(before, "order_id", "left").selectExpr(
-            "order_id",
-            "line_count + coalesce(old_count, 0) AS line_count",
-            "coalesce(total_price + old_total, total_price, old_total) AS total_price",
-        )
-        return [Upsert(ORDER_TOTALS.name, totals, ["order_id"]), seen.remember(batch)]
+        changed = checkpoint(batch)
+        orders = narrow_to_ids(sales.orders, changed, "order_id")
+        known = changed.join(orders, "order_id", "left_semi")
+        part = F.expr(f"order_id DIV {IDS_PER_PARTITION} % {MAX_PARTITIONS}")
+        return [upsert(store, ORDER_TOTALS.name, known, ["order_id"], part)]
 
     store.declare(ORDER_TOTALS)
-    return start_stream(lines, store, "order_totals", changed_totals, every)
+    totals = sales.totals(lines.dropDuplicates(["line_item_id"]))
+    return start_stream(totals, store, "order_totals", changed_totals, every, state_partitions)
 
 
 def stream_order_totals(
@@ -55,33 +61,39 @@ def stream_order_totals(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep every order's total current in ``order_totals`` as lines arrive, some late or twice."""
     sales, store = Sales.open(spark, data_dir), Store(spark, output_dir)
-    lines = arrivals(sales.store, LINE_ITEMS, store, incoming_dir)
-    start_order_totals(lines, sales, store, every).awaitTermination()
+    lines = arrivals(sales.store, LINE_ITEMS, incoming_dir, files_per_batch)
+    start_order_totals(lines, sales, store, every, state_partitions).awaitTermination()
     return store.read(ORDER_TOTALS.name)
 
 
 def start_line_validation(
-    lines: DataFrame, sales: Sales, store: Store, every: str | None = None
+    lines: DataFrame,
+    sales: Sales,
+    store: Store,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each new line to ``accepted_lines`` or, with its failed checks, ``rejected_lines``."""
-    seen = SeenIds(store, "validated_line_ids", "line_item_id")
 
     def routed(batch: DataFrame) -> list[Change]:
-        count = batch.count()
-        orders = narrow_to_keys(sales.orders, batch, count, ["order_id"])
-        checked = flag_orphans(seen.unseen(batch, count), orders, "order_id", "unknown_order")
+        arrived = checkpoint(batch)
+        orders = narrow_to_ids(sales.orders, arrived, "order_id")
+        checked = flag_orphans(arrived, orders, "order_id", "unknown_order")
         checked = flag_orphans(checked, sales.products, "product_id", "unknown_product")
         checked = checked.selectExpr("*", "quantity IS NULL AS missing_quantity")
         failed = ", ".join(f"IF({check}, '{check}', NULL)" for check in LINE_CHECKS)
         checked = checked.selectExpr("*", f"nullif(concat_ws(', ', {failed}), '') AS reason")
-        return [Append(ACCEPTED_LINES.name, checked, REJECTED_LINES.name), seen.remember(batch)]
+        return [Append(ACCEPTED_LINES.name, checked, REJECTED_LINES.name)]
 
     store.declare(ACCEPTED_LINES, REJECTED_LINES)
-    return start_stream(lines, store, "line_validation", routed, every)
+    new_lines = lines.dropDuplicates(["line_item_id"])
+    return start_stream(new_lines, store, "line_validation", routed, every, state_partitions)
 
 
 def stream_line_validation(
@@ -90,10 +102,12 @@ def stream_line_validation(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Check arriving lines for a known order and product and a quantity; return those that fail."""
     sales, store = Sales.open(spark, data_dir), Store(spark, output_dir)
-    lines = arrivals(sales.store, LINE_ITEMS, store, incoming_dir)
-    start_line_validation(lines, sales, store, every).awaitTermination()
+    lines = arrivals(sales.store, LINE_ITEMS, incoming_dir, files_per_batch)
+    start_line_validation(lines, sales, store, every, state_partitions).awaitTermination()
     return store.read(REJECTED_LINES.name).select("line_item_id", *LINE_CHECKS)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.execution import checkpoint_and_count
+from tallyloom.execution import checkpoint_and_observe
 from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.plans.inbound.minutes import FEED, QUARANTINE, minutes_records
 from tallyloom.schemas import INBOUND_FILES, TableSpec
 from tallyloom.sources.delivered_csv import bad_lines, good_records
-from tallyloom.sources.store import Append, Change, Store, Upsert
-from tallyloom.streaming.inputs import arrivals
-from tallyloom.streaming.sink import start_stream
+from tallyloom.sources.store import Append, Change, Store
+from tallyloom.streaming.inputs import FILES_PER_BATCH, arrivals
+from tallyloom.streaming.sink import start_stream, upsert
 
 MINUTES = TableSpec(
     "minutes",
@@ -25,20 +25,26 @@ _RECORD = ["name", "raw_date"]
 def start_minutes_merge(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert the records of arriving minutes files, and quarantine their bad lines.
 
-    A record remembers the smallest ``file_id`` that holds it, even if that file comes last.
+    A record remembers the smallest ``file_id`` that holds it, even if that file comes last. The
+    table is partitioned by decade, and a batch reads only the decades that it mentions.
     """
 
     def merged(batch: DataFrame) -> list[Change]:
-        records, count = checkpoint_and_count(minutes_records(batch))
+        decade = F.expr("year(meeting_date) DIV 10")
+        records, (count, decades) = checkpoint_and_observe(
+            minutes_records(batch), F.count(F.lit(1)), F.collect_set(decade)
+        )
         arrived = good_records(records).withColumnRenamed("file_id", "first_file_id")
-        known = narrow_to_keys(store.read(MINUTES.name), records, count, _RECORD)
+        known = narrow_to_keys(store.read_parts(MINUTES.name, decades), records, count, _RECORD)
         news = (
             arrived.groupBy(*_RECORD, "meeting_date")
             .agg(F.min("first_file_id").alias("first_file_id"))
             .join(known.selectExpr(*_RECORD, "first_file_id AS known_from"), _RECORD, "left")
             .where("known_from IS NULL OR first_file_id < known_from")
+            .drop("known_from")
         )
-        return [Upsert(MINUTES.name, news, _RECORD), Append(QUARANTINE, bad_lines(records))]
+        changed = upsert(store, MINUTES.name, news, _RECORD, decade)
+        return [changed, Append(QUARANTINE, bad_lines(records))]
 
     store.declare(MINUTES)
     minutes = files.where(F.col("feed") == FEED).select("file_id", "content")
@@ -51,10 +57,11 @@ def stream_minutes_merge(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the set of attendance records current in ``minutes`` as CSV files arrive."""
     store = Store(spark, output_dir)
-    files = arrivals(Store(spark, data_dir), INBOUND_FILES, store, incoming_dir)
+    files = arrivals(Store(spark, data_dir), INBOUND_FILES, incoming_dir, files_per_batch)
     start_minutes_merge(files, store, every).awaitTermination()
     return store.read(MINUTES.name)

@@ -13,10 +13,9 @@ from tallyloom.plans.catalog.intake import SUBSCRIBER, insert_changes, working_c
 from tallyloom.plans.sales.intake import order_changes, taken_orders
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.schemas import INTAKE_REQUESTS, TableSpec
-from tallyloom.sources.store import Change, Store, Upsert
-from tallyloom.streaming.inputs import arrivals
-from tallyloom.streaming.redelivery import first_deliveries
-from tallyloom.streaming.sink import start_stream
+from tallyloom.sources.store import Change, Store
+from tallyloom.streaming.inputs import FILES_PER_BATCH, arrivals
+from tallyloom.streaming.sink import start_stream, upsert
 
 REQUEST_COUNTS = TableSpec(
     "request_counts", {"hour_start": "timestamp_ntz", "kind": "string", "request_count": "bigint"}
@@ -30,21 +29,21 @@ _HOUR_START = (
 
 
 def start_request_counts(
-    requests: DataFrame, store: Store, every: str | None = None
+    requests: DataFrame, store: Store, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Upsert the count of each hour and kind that new requests change, however late they are."""
     timed = requests.where("requested_at IS NOT NULL").selectExpr(
         "request_id", f"{_HOUR_START} AS hour_start", "coalesce(kind, 'unknown') AS kind"
     )
     key = ["hour_start", "kind"]
-    distinct = first_deliveries(timed, "request_id")
+    distinct = timed.dropDuplicates(["request_id"])
     counts = distinct.groupBy(*key).agg(F.count("*").alias("request_count"))
 
     def changed_counts(batch: DataFrame) -> list[Change]:
-        return [Upsert(REQUEST_COUNTS.name, batch, key)]
+        return [upsert(store, REQUEST_COUNTS.name, batch, key, F.year("hour_start"))]
 
     store.declare(REQUEST_COUNTS)
-    return start_stream(counts, store, "request_counts", changed_counts, every)
+    return start_stream(counts, store, "request_counts", changed_counts, every, state_partitions)
 
 
 def stream_request_counts(
@@ -53,12 +52,14 @@ def stream_request_counts(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count requests per kind and hour in ``request_counts``, by the time they were made."""
     store = Store(spark, output_dir)
-    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
-    start_request_counts(requests, store, every).awaitTermination()
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, incoming_dir, files_per_batch)
+    start_request_counts(requests, store, every, state_partitions).awaitTermination()
     return store.read(REQUEST_COUNTS.name)
 
 
@@ -76,11 +77,12 @@ def stream_subscriber_inserts(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Insert new subscribers into the output's copy as requests arrive, and return those added."""
     store = working_catalog(spark, data_dir, output_dir)
-    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, store, incoming_dir)
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, incoming_dir, files_per_batch)
     start_subscriber_inserts(requests, store, every).awaitTermination()
     added = SUBSCRIBER.log.accepted(store).where(F.col("status") == INSERTED)
     return added.select("name", "address", "subscriber_id")
@@ -99,11 +101,12 @@ def stream_order_intake(
     *,
     output_dir: str | None = None,
     incoming_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Make exactly one order per arriving request, and return each as stored, with its total."""
     sales = Sales.working_copy(spark, data_dir, output_dir)
-    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, sales.store, incoming_dir)
+    requests = arrivals(Store(spark, data_dir), INTAKE_REQUESTS, incoming_dir, files_per_batch)
     start_order_intake(requests, sales, every).awaitTermination()
     orders, lines = taken_orders(sales)
     return orders.join(sales.totals(lines), "order_id", "left").selectExpr(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.session import fill_in_settings
+from tallyloom.execution import checkpoint_and_observe
+from tallyloom.operators.lookups import without_keys
+from tallyloom.session import changed_settings
 from tallyloom.sources.literals import no_rows
-from tallyloom.sources.store import Change, Store
+from tallyloom.sources.store import Change, ReplaceParts, Store
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
 STATE_DEFAULTS = {
@@ -43,6 +45,7 @@ def start_stream(
     name: str,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Commit ``changes_for`` each micro-batch of changed rows to ``store``.
 
@@ -60,30 +63,34 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         store.commit(*changes_for(_in_session(store.spark, batch)), notes={last_batch: number})
-        store.merge_small_folders()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = {
-        **STATE_DEFAULTS,
-        **(LOCAL_DISK_DEFAULTS if store.folder.path.startswith("file:") else {}),
-        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
-    }
-    with _STARTING, _defaults(stream.sparkSession, defaults):
-        return writer.start(checkpointLocation=store.folder.child(f"streams/{name}"))
+    on_local_disk = store.folder.path.startswith("file:")
+    defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if on_local_disk else {})
+    spark = stream.sparkSession
+    with _STARTING:
+        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query copies the settings when it starts.
+        with changed_settings(spark, settings):
+            return writer.start(checkpointLocation=store.folder.child(f"streams/{name}"))
+
+
+def upsert(
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], part: Column
+) -> ReplaceParts:
+    """The change that puts ``rows`` in place of those with their ``key``.
+
+    The table is partitioned by ``part``, a number that follows from the key, and only the
+    partitions that the rows fall into are read and written again.
+    """
+    rows, (count, parts) = checkpoint_and_observe(rows, F.count(F.lit(1)), F.collect_set(part))
+    unchanged = without_keys(store.read_parts(table, parts), rows, count, key)
+    return ReplaceParts(table, unchanged.unionByName(rows), part)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """The same rows in ``spark``. A stateful stream's own session cannot split skewed joins."""
     return no_rows(spark, batch.schema).union(batch)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for the length of a block. A query copies them when it starts."""
-    filled_in = fill_in_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for key in filled_in:
-            spark.conf.unset(key)

@@ -92,7 +92,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 def exported_files(path: str, pattern: str) -> list[Path]:
     """The matching files of an export, in name order."""
-    return sorted(Path(urlparse(path).path).rglob(pattern))
+    return sorted(Path(urlparse(path).path).glob(pattern))
 
 
 def read_csv_parts(path: str) -> tuple[list[str], list[list[str]]]:

@@ -5,7 +5,6 @@ import pytest
 from tallyloom.plans.catalog.reports import subscription_summary_export
 from tallyloom.plans.inbound.minutes import minutes_merge
 from tallyloom.plans.sales.summaries import product_summary_export
-from tallyloom.sources.exports import current_export
 from tests.helpers import AS_IF_LARGE, read_csv_parts, settings
 
 
@@ -17,7 +16,7 @@ def exported_twice(spark, awkward_dir, output_dir):
         with settings(spark, AS_IF_LARGE):
             job(spark, awkward_dir, output_dir=output_dir)
             result = job(spark, awkward_dir, output_dir=output_dir)
-        header, rows = read_csv_parts(current_export(spark, f"{output_dir}/{name}"))
+        header, rows = read_csv_parts(f"{output_dir}/{name}")
         assert len(rows) == result.count() > 1
         return header, rows
 

@@ -48,6 +48,15 @@ def test_tables_are_replaced_only_on_request_and_never_in_part(spark, csv_dir, o
     assert rows_of(load_sales_csv(spark, csv_dir, output_dir, replace=True)) == REPORT
 
 
+def test_appending_adds_new_rows_once(spark, csv_dir, output_dir, tmp_path):
+    load_sales_csv(spark, csv_dir, output_dir, append=True)
+    (tmp_path / "products.csv").write_text("price,product_id,product_name\n9,1,Other\n3,60,Saw\n")
+    report = rows_of(load_sales_csv(spark, csv_dir, output_dir, append=True))
+    assert report[:4] == [*REPORT[:2], ("line_items", 3, 2, 0, 0, 0), REPORT[3]]
+    products = stored_rows(spark, output_dir, "products")
+    assert products == [(1, "Nail", 0.25), (2, None, None), (60, "Saw", 3.0)]
+
+
 def test_a_missing_export_is_named(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError, match="customers"):
         load_sales_csv(spark, str(tmp_path), output_dir)

@@ -56,6 +56,12 @@ def test_a_json_file_is_used_whole_or_refused_whole(spark):
         '{"n": [], "s": []}': None,
         '{"n": [1], "s": ["a"]} {}': "not one JSON object",
         '{"n": [1], "s": ["a"]}}': "not one JSON object",
+        '{"n": [1], "s": ["a"]},"x":1': "not one JSON object",
+        '{"n": [1], "s": ["a"]},"body":{"n": [2], "s": ["b"]}': "not one JSON object",
+        '{"n": [1], "s": ["a"]},{"n": [2], "s": ["b"]}': "not one JSON object",
+        '{"n": [1], "s": ["a"]}]': "not one JSON object",
+        '[{"n": [1], "s": ["a"]}]': "not one JSON object",
+        "null": "not one JSON object",
         '{"n": [1], "s": ["a"], "cut": ': "not one JSON object",
         '{"n": [1], "S": ["a"]}': "s is missing",
         '{"n": [1], "s": [7]}': "s is not an array of string",

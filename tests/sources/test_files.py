@@ -1,14 +1,18 @@
+import gzip
 import json
 import random
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallyloom.plans.inbound.files import csv_as_text, csv_with_inferred_types
 from tallyloom.sources import csv_files, json_files
-from tallyloom.sources.exports import current_export
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.literals import from_rows
-from tests.helpers import AS_IF_LARGE, exported_files, read_csv_parts, rows_of, settings
+from tests.helpers import AS_IF_LARGE, Stopped, exported_files, read_csv_parts, rows_of, settings
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -50,7 +54,30 @@ def test_a_rerun_replaces_an_export_and_a_failed_run_does_not(spark, output_dir)
     csv_files.export_csv(spark.range(1), output_dir)
     with pytest.raises(SPARK_FAILURES):
         csv_files.export_csv(spark.range(9).selectExpr("1 DIV (id - 8) AS id"), output_dir)
-    assert read_csv_parts(current_export(spark, output_dir)) == (["id"], [["0"]])
+    assert read_csv_parts(output_dir) == (["id"], [["0"]])
+    for options in ({}, {"recursiveFileLookup": True}):
+        assert rows_of(spark.read.csv(output_dir, header=True, **options)) == [("0",)]
+
+
+@pytest.mark.parametrize("moves", [1, 3, 5])
+def test_a_rerun_mends_a_half_changed_export_and_loses_no_file(spark, output_dir, moves):
+    def export(first):
+        csv_files.export_csv(spark.range(first, first + 2, numPartitions=2), output_dir)
+
+    def move_or_stop(folder, *names, move=Folder.move, allowed=iter(range(moves))):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(folder, *names)
+
+    export(0)
+    Path(output_dir, "notes.txt").write_text("not part of any export")
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(Stopped):
+        export(10)
+    assert not exported_files(output_dir, "_SUCCESS")
+    export(20)
+    assert read_csv_parts(output_dir) == (["id"], [["20"], ["21"]])
+    assert exported_files(output_dir, "_SUCCESS") and exported_files(output_dir, "notes.txt")
+    assert len(exported_files(output_dir, "**/part-*.csv")) == 6
 
 
 def test_each_columnar_document_can_be_a_json_file_of_its_own(spark, output_dir):
@@ -83,10 +110,31 @@ def test_declared_columns_are_found_by_name_and_codes_stay_text(spark, two_files
         csv_files.read_csv(spark, two_files, {"price": "double"})
 
 
-def test_a_file_with_another_header_fails_rather_than_mixing_columns(spark, two_files, tmp_path):
-    (tmp_path / "b.csv").write_text("note,code,id\nz,7,0\n")
-    with pytest.raises(SPARK_FAILURES):
-        csv_files.read_csv(spark, two_files, {"code": "string", "note": "string"}).collect()
+def test_each_files_own_header_places_its_columns(spark, two_files, tmp_path):
+    (tmp_path / "b [1].csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfnote,code\ny,8\n"))
+    rows = csv_files.read_csv(spark, str(tmp_path), {"code": "string", "note": "string"})
+    assert rows_of(rows) == [("00001", None), ("04586", " x, y"), ("7", "z"), ("8", "y")]
+    with pytest.raises(ValueError, match="csv.gz lacks id"):
+        csv_files.read_csv(spark, str(tmp_path), {"id": "bigint"})
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_ends_inside_quotes_survive(spark, tmp_path, end):
+    cells = ["a\r\nb", "c\nd", "e\r"]
+    records = ["x,y", *(f'"{cell}","{cell}"' for cell in cells), "f,g", ""]
+    (tmp_path / "t.csv").write_bytes(end.join(records).encode())
+    declared = csv_files.read_csv(spark, str(tmp_path), {"x": "string", "y": "string"})
+    for rows in (declared, csv_files.read_csv_text(spark, str(tmp_path))):
+        assert rows_of(rows) == [*zip(cells, cells), ("f", "g")]
+
+
+def test_one_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "n.csv").write_bytes(b"a,b\r\n" + b"".join(b"%d,x\r\n" % n for n in range(5000)))
+    columns = {"b": "string", "a": "int"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = csv_files.read_csv(spark, str(tmp_path), columns, single_line=True)
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows_of(rows) == [("x", n) for n in range(5000)]
 
 
 def test_one_large_file_of_numbers_is_read_by_many_tasks(spark, tmp_path):
@@ -98,7 +146,11 @@ def test_one_large_file_of_numbers_is_read_by_many_tasks(spark, tmp_path):
 
 
 def test_inference_loses_leading_zeros(spark, two_files):
-    assert rows_of(csv_files.read_csv_inferred(spark, two_files).select("code"))[-1] == (4586,)
+    assert rows_of(csv_with_inferred_types(spark, two_files[1]).select("code")) == [(1,), (4586,)]
+
+
+def test_as_text_an_empty_cell_stays_empty(spark, two_files):
+    assert rows_of(csv_as_text(spark, two_files[1]))[0] == ("00001", "", "1")
 
 
 def test_text_rows_know_their_file_and_place(spark, two_files):

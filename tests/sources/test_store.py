@@ -4,10 +4,11 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyloom.schemas import MAGAZINES, PUBLISHERS
 from tallyloom.sources.literals import from_rows
-from tallyloom.sources.store import Append, Replace, Store, Upsert
+from tallyloom.sources.store import Append, Replace, ReplaceParts, Store
 from tests.helpers import Stopped, rows_of, stop_at_commit, stored_rows, write_table
 
 
@@ -60,24 +61,28 @@ def test_rejects_are_routed_in_one_write_even_if_a_side_is_empty(spark, store):
     assert rows_of(store.read("refused")) == [(2, "bad"), (4, "worse")]
 
 
-def test_the_latest_upsert_wins_before_and_after_merging(store, named, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
-    store.commit(Upsert("people", named((1, "a"), (2, "b")), ["id"]))
-    store.commit(Upsert("people", named((2, None), (3, "c")), ["id"]))
-    store.merge_small_folders()
-    assert len(store.locate("people").folders) == 1
-    store.commit(Upsert("people", named((1, "A")), ["id"]))
-    assert rows_of(store.read("people")) == [(1, "A"), (2, None), (3, "c")]
+def test_a_copy_stays_as_it_is_when_its_source_changes(spark, store, tmp_path):
+    dataset = tmp_path / "source" / "publishers.parquet"
+    write_table(dataset / "a.parquet", "publishers", [(1, "Old")])
+    store.copy_from(Store(spark, str(dataset.parent)), PUBLISHERS)
+    store.commit(Append("publishers", from_rows(spark, [(2, "New")], PUBLISHERS.ddl)))
+    write_table(dataset / "a.parquet", "publishers", [(1, "Renamed")])
+    write_table(dataset / "b.parquet", "publishers", [(2, "Rival")])
+    assert stored_rows(spark, store.folder.path, "publishers") == [(1, "Old"), (2, "New")]
+
+
+def test_only_the_partitions_that_get_rows_are_replaced(store, named):
+    tens = F.expr("id DIV 10")
+    store.commit(ReplaceParts("people", named((1, "a"), (11, "b"), (12, "c"), (-11, "d")), tens))
+    store.commit(ReplaceParts("people", named((13, "e"), (111, "f")), tens))
+    assert rows_of(store.read("people")) == [(-11, "d"), (1, "a"), (13, "e"), (111, "f")]
+    assert rows_of(store.read_parts("people", [1, 7])) == [(13, "e")]
 
 
-def test_changes_that_would_break_a_key_are_refused(store, named):
+def test_changes_that_would_double_rows_are_refused(store, named):
     rows = named((1, "a"))
-    store.commit(Upsert("keyed", rows, ["id"]), Append("plain", rows))
-    for changes in (
-        [Append("keyed", rows)],
-        [Upsert("plain", rows, ["id"])],
-        [Append("plain", rows), Append("plain", rows)],
-    ):
+    store.commit(Append("plain", rows))
+    for changes in ([ReplaceParts("plain", rows, F.col("id"))], [Append("plain", rows)] * 2):
         with pytest.raises(ValueError):
             store.commit(*changes)
 
@@ -115,32 +120,16 @@ def test_the_highest_id_follows_appends_and_replacements(store, named):
         assert store.highest_id("people") == highest
 
 
-def test_small_folders_merge_tier_by_tier(store, named, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
-    folder_counts = []
-    for row_id in range(7):
-        store.commit(Append("people", named((row_id, "a"))))
-        store.merge_small_folders()
-        folder_counts.append(len(store.locate("people").folders))
-    assert folder_counts == [1, 1, 2, 1, 2, 2, 3]
-    assert rows_of(store.read("people")) == [(row_id, "a") for row_id in range(7)]
-
-
-def test_a_large_folder_is_neither_merged_nor_scanned_again(spark, store, named, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr("tallyloom.sources.store.SMALL_FOLDER_BYTES", 50_000)
-    store.commit(Append("people", spark.range(5000).selectExpr("id", "uuid() AS name")))
-    (large,) = store.locate("people").folders
-    assert store.highest_id("people") == 4999
+def test_the_highest_id_is_not_looked_for_twice_in_one_folder(store, named):
+    store.commit(Append("people", named((5, "a"))))
+    (first,) = store.locate("people").folders
+    assert store.highest_id("people") == 5
 
     with mock.patch.object(store, "_scan", wraps=store._scan) as scans:
-        for row_id in (7000, 6000):
+        for row_id in (7, 6):
             store.commit(Append("people", named((row_id, "a"))))
-            store.merge_small_folders()
-            assert store.highest_id("people") == 7000
-    assert [large in call.args[1] for call in scans.call_args_list] == [False] * 3
-    assert len(store.locate("people").folders) == 2
-    assert store.read("people").count() == 5002
+            assert store.highest_id("people") == 7
+    assert [first in call.args[1] for call in scans.call_args_list] == [False] * 2
 
 
 def test_a_partitioned_dataset_can_be_appended_to(spark, store, output_dir):

@@ -1,4 +1,6 @@
-from datetime import date
+import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.jobs import all_jobs
 from tallyloom.plans.catalog.intake import subscribers_insert_if_absent
 from tallyloom.plans.sales.intake import order_intake
-from tallyloom.schemas import LINE_ITEMS
-from tallyloom.sources.store import Store
+from tallyloom.schemas import LINE_ITEMS, TABLES
+from tallyloom.sources.literals import from_rows
+from tallyloom.sources.store import Append, Store
 from tallyloom.sql_specs import sql_spec
 from tallyloom.streaming import sink
-from tallyloom.streaming.inputs import REPLAY_BATCHES, replay
+from tallyloom.streaming.inputs import arrivals
 from tallyloom.streaming.lines import stream_line_validation, stream_order_totals
 from tallyloom.streaming.minutes import stream_minutes_merge
 from tallyloom.streaming.requests import (
@@ -20,31 +23,95 @@ from tallyloom.streaming.requests import (
     stream_request_counts,
     stream_subscriber_inserts,
 )
+from tests.awkward_tables import awkward_tables
 from tests.helpers import (
+    AS_IF_LARGE,
     assert_matches_sql,
+    final_plan,
     rows_of,
+    settings,
     stop_at_commit,
     stored_rows,
     write_table,
     write_tables,
 )
 
+# Each job's table, and a made-up row of it that adds one row to the job's result.
+STREAMS = {
+    stream_order_totals: ("line_items", lambda n: (n, n, 1, 1)),
+    stream_line_validation: ("line_items", lambda n: (n, n, 1, None)),
+    stream_minutes_merge: (
+        "inbound_files",
+        lambda n: (n, "minutes", "m.csv", None, f'Name,Date\nJo,"May {n}, 2020"'),
+    ),
+    stream_request_counts: ("intake_requests", lambda n: (n, datetime(2025, 1, n), "order")),
+    stream_subscriber_inserts: ("intake_requests", lambda n: (n, None, "subscriber", "Jo", f"{n}")),
+    stream_order_intake: (
+        "intake_requests",
+        lambda n: (n, None, "order", "Fenn", *[None] * 6, "Ida", "Moss"),
+    ),
+}
+
+
+@pytest.fixture(autouse=True, scope="module")
+def little_state(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
 
 @pytest.fixture
-def run_with_stops(spark, awkward_dir, output_dir):
+def run_with_stops(spark, awkward_dir, output_dir, tmp_path):
     """Runs a stream that is stopped before one batch's commit, then right after it, then ends."""
 
     def run(job):
+        table, incoming = STREAMS[job][0], tmp_path / "incoming"
+        for part in range(3):
+            write_table(incoming / f"{part}.parquet", table, awkward_tables(seed=1)[table][part::3])
+        options = {"output_dir": output_dir, "incoming_dir": str(incoming), "files_per_batch": 1}
         for commit, published in ((3, False), (1, True)):
             with stop_at_commit(commit, published), pytest.raises(StreamingQueryException):
-                job(spark, awkward_dir, output_dir=output_dir)
-        result = job(spark, awkward_dir, output_dir=output_dir)
-        assert list(Store(spark, output_dir).notes.values()) == [REPLAY_BATCHES - 1]
+                job(spark, awkward_dir, **options)
+        result = job(spark, awkward_dir, **options)
+        assert list(Store(spark, output_dir).notes.values()) == [2]
         return result
 
     return run
 
 
+@pytest.fixture(scope="module")
+def sizes_while_growing(spark, tmp_path_factory):
+    """Each job's result size as its table grows file by file, and then by an append."""
+
+    def follow(job, folder):
+        table, row = STREAMS[job]
+        others = {
+            "customers": [(1, "Fenn")],
+            "employees": [(1, "Ida", "Moss")],
+            "products": [(1, "Nail", 2.0)],
+            "order_headers": [(n,) for n in range(9)],
+        }
+        for name in set(TABLES) - {table}:
+            write_table(folder / f"{name}.parquet", name, others.get(name, []))
+        sizes = []
+        for n in range(1, 5):
+            file = folder / (f"{table}.parquet/{n}.parquet" if n < 4 else "more")
+            write_table(file, table, [row(n), row(1)])
+            os.utime(file, (10**8 // n,) * 2)
+            if n == 4:
+                Store(spark, str(folder)).commit(Append(table, spark.read.parquet(str(file))))
+            sizes.append(job(spark, str(folder), output_dir=str(folder / "output")).count())
+        return sizes
+
+    folders = {job: tmp_path_factory.mktemp("growing") for job in STREAMS}
+    with ThreadPoolExecutor(3) as pool:
+        return {job: pool.submit(follow, job, folder) for job, folder in folders.items()}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_resumed_stream_takes_exactly_the_rows_added_since(sizes_while_growing, job):
+    assert sizes_while_growing[job].result() == [1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("job", [stream_order_totals, stream_request_counts, stream_minutes_merge])
 def test_restarts_neither_lose_nor_double_anything(awkward_dir, run_with_stops, job):
     assert_matches_sql(run_with_stops(job), awkward_dir, sql_spec(job))
@@ -105,7 +172,7 @@ def test_with_an_interval_a_job_keeps_running(spark, empty_dir, tmp_path, monkey
 
 
 def test_totals_follow_files_as_they_arrive(spark, tmp_path, output_dir, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.store.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("tallyloom.streaming.lines.IDS_PER_PARTITION", 2)
     data_dir = write_tables(tmp_path / "in", order_headers=[(1,), (2,)], products=[(1, "", 2.0)])
     deliveries = [
         ([(63, 1, 1, 1), (-1, 2, 1, None)], [(1, 1, 2.0), (2, 1, None)]),
@@ -131,7 +198,7 @@ def test_a_late_file_with_a_smaller_id_becomes_the_first(spark, empty_dir, tmp_p
     assert stored_rows(spark, output_dir, "rejected_minutes_lines", "file_id") == [(2,), (5,), (9,)]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, output_dir):
+def test_a_table_of_many_files_is_read_where_it_lies(spark, tmp_path, output_dir):
     for n in range(6):
         write_table(tmp_path / "line_items.parquet" / f"{n}.parquet", "line_items", [(n,)])
     store, sizes = Store(spark, output_dir), []
@@ -140,8 +207,22 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, output
         sizes.append(batch.agg(F.count("*")).first()[0])
         return []
 
-    lines = replay(Store(spark, str(tmp_path)), LINE_ITEMS, store)
+    lines = arrivals(Store(spark, str(tmp_path)), LINE_ITEMS, files_per_batch=2)
     sink.start_stream(lines, store, "counting", count_rows).awaitTermination()
     assert sizes == [2, 2, 2]
-    assert not store.folder.has("replays")
     assert all(spark.conf.get(key, None) is None for key in sink.STATE_DEFAULTS)
+
+
+def test_an_upsert_reads_only_its_partitions_and_shuffles_none(spark, output_dir):
+    store, tens = Store(spark, output_dir), F.expr("line_item_id DIV 10")
+
+    def upsert(*ids):
+        rows = from_rows(spark, [(n, len(ids), 0, 0) for n in ids], LINE_ITEMS.ddl)
+        return sink.upsert(store, "line_items", rows, ["line_item_id"], tens)
+
+    store.declare(LINE_ITEMS)
+    store.commit(upsert(1, 11, 12))
+    with settings(spark, AS_IF_LARGE):
+        rewritten = upsert(12, 13).rows
+        assert "hashpartitioning" not in final_plan(rewritten)
+    assert [row[:2] for row in rows_of(rewritten)] == [(11, 3), (12, 2), (13, 2)]
