@@ -12,37 +12,43 @@ from tallyloom.plans.sales.reports import (
     first_order_totals,
 )
 from tallyloom.plans.sales.tables import Sales
-from tallyloom.sources.store import Replace, read_table
+from tallyloom.sources.store import Replace, Store, read_table
 
-RUN_UNDER_WAY = "sales_report_run_under_way"
+LATEST_RUN = "sales_report_run"
 
 
 def sales_report_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str = "first"
 ) -> DataFrame:
     """Report order totals and customer averages, take in orders, then report busy employees.
 
     All three reports become tables of the output, and the last is returned with each employee's
-    orders from intake. A run that was stopped resumes where it was: it neither repeats the intake
-    nor lets the first two reports see it.
+    orders from this run's intake. Calling again with the same ``run_id`` resumes a stopped run
+    and changes nothing of a finished one. Another id, such as the day's date, starts the next.
     """
     sales = Sales.working_copy(spark, data_dir, output_dir)
     store, folder = sales.store, sales.store.folder.path
-    if not store.notes.get(RUN_UNDER_WAY):
+    run = store.notes.get(LATEST_RUN) or {}
+    if run.get("id") != run_id:
+        run = {"id": run_id, "highest_order": store.highest_id("order_headers"), "finished": False}
         store.commit(
             Replace("first_order_totals", first_order_totals(spark, folder)),
             Replace("customer_average_order_value", customer_average_order_value(spark, folder)),
-            notes={RUN_UNDER_WAY: True},
+            notes={LATEST_RUN: run},
         )
-    store.commit(*order_changes(sales, read_table(spark, data_dir, "intake_requests")))
+    if not run["finished"]:
+        store.commit(*order_changes(sales, read_table(spark, data_dir, "intake_requests")))
+        busy = Replace("busy_employees", _busy_with_new_orders(store, run["highest_order"]))
+        store.commit(busy, notes={LATEST_RUN: run | {"finished": True}})
+    return store.read("busy_employees")
+
 
-    taken = ORDER_LOG.accepted(store)
+def _busy_with_new_orders(store: Store, highest_before: int) -> DataFrame:
+    taken = ORDER_LOG.accepted(store).where(F.col("order_id") > highest_before)
     new_orders = taken.groupBy("employee_id").agg(F.count("*").alias("new_orders"))
-    busy = (
-        busy_employees(spark, folder)
+    return (
+        busy_employees(store.spark, store.folder.path)
         .join(new_orders, "employee_id", "left")
         .fillna(0, "new_orders")
         .select("employee_id", "first_name", "last_name", "new_orders", "order_count")
     )
-    store.commit(Replace("busy_employees", busy), notes={RUN_UNDER_WAY: False})
-    return store.read("busy_employees")

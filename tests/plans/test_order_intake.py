@@ -97,6 +97,16 @@ def test_a_report_run_resumes_after_any_step(spark, shop, output_dir, commit):
     assert averages == [(1, "Fenn & Co", 10.5), (2, "Orla Ltd", None), (3, "Orla Ltd", None)]
 
 
+def test_reports_and_new_orders_belong_to_one_run(spark, shop, output_dir):
+    def run(run_id):
+        busy = rows_of(sales_report_run(spark, shop, output_dir=output_dir, run_id=run_id))
+        return busy, stored_rows(spark, output_dir, "customer_average_order_value")[1][2]
+
+    assert run("monday") == run("monday") == ([(1, "Ida", "Moss", 1, 6)], None)
+    busy, average = run("tuesday")
+    assert busy == [(1, "Ida", "Moss", 0, 6)] and average is not None
+
+
 def test_a_store_seeded_with_narrow_literal_rows_takes_orders_in_place(spark, tmp_path):
     folder = str(tmp_path)
     write_table(tmp_path / "intake_requests.parquet", "intake_requests", REQUESTS)
