@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.functions.numbers import to_number
+from tallyloom.functions.numbers import mean_of, shrunk, to_number
 
 # The lowest mean that earns each grade, and the grades below them and for unusable scores.
 GRADE_FLOORS = {"A": 90, "B": 80, "C": 70, "D": 60}
@@ -16,10 +16,14 @@ UNUSABLE_SCORES = "Invalid data was provided."
 
 def strict_mean(scores: ColumnOrName) -> Column:
     """The mean of a list of raw scores. Null unless it has elements and all are numbers."""
+
+    def add(sums: Column, score: Column) -> Column:
+        return F.array(sums[0] + score, sums[1] + shrunk(score))
+
     # Adding in sorted order gives the same rounding whatever order the scores came in.
-    numbers = F.sort_array(F.transform(scores, to_number))
-    total = F.aggregate(numbers, F.lit(0.0), lambda so_far, score: so_far + score)
-    return F.try_divide(total, F.array_size(scores))
+    numbers, count = F.sort_array(F.transform(scores, to_number)), F.array_size(scores)
+    zeros = F.lit([0.0, 0.0])
+    return F.aggregate(numbers, zeros, add, lambda sums: mean_of(sums[0], sums[1], count))
 
 
 def letter_grade(mean: ColumnOrName) -> Column:

@@ -20,6 +20,8 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # What people type into a cell instead of leaving it empty.
 PLACEHOLDERS = ("unknown", "n/a")
 
+_HEADROOM = 2.0**64
+
 
 def cast_if_written_as(
     text: ColumnOrName, pattern: str, data_type: str, padding: str = ""
@@ -67,3 +69,15 @@ def number_status(text: ColumnOrName, number: Column) -> Column:
         .when(placeholder_to_null(text).isNull(), "placeholder")
         .otherwise("invalid")
     )
+
+
+def shrunk(number: Column) -> Column:
+    """The number scaled down by a power of two, so far that no sum of such can overflow."""
+    return number / _HEADROOM
+
+
+def mean_of(total: Column, shrunk_total: Column, count: Column) -> Column:
+    """The mean, taken from the sum of ``shrunk`` numbers where their plain total has overflowed."""
+    plain = F.try_divide(total, count)
+    rescued = F.try_divide(shrunk_total, count) * _HEADROOM
+    return F.when(F.abs(total) < float("inf"), plain).otherwise(rescued)

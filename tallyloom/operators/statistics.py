@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count
+from tallyloom.functions.numbers import mean_of, shrunk
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.tallies import MAX_VALUES_PER_TASK, join_groups, tally
 from tallyloom.sources.literals import from_rows
@@ -32,7 +33,7 @@ def describe(
     groups = by or ["_whole_table"]
     rows = rows if by else rows.withColumn(*groups, F.lit(True))
     tallies = tally(rows, value, groups, weight, max_values)
-    points = tallies.light.selectExpr("*", "value * copies AS total")
+    points = _with_totals(tallies.light)
     if tallies.heavy is not None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         stretches = max(math.ceil(tallies.row_count / max_values), 2 * cores)
@@ -46,7 +47,7 @@ def describe(
             F.expr("coalesce(max(overall), 0) AS value_count"),
             F.expr("coalesce(sum(copies) FILTER (WHERE value IS NULL), 0) AS missing_count"),
             F.expr("coalesce(sum(total), 0) AS total"),
-            F.expr("sum(total) / max(overall) AS mean"),
+            mean_of(F.sum("total"), F.sum("shrunk_total"), F.max("overall")).alias("mean"),
             F.expr(f"{lower} / 2 + {upper} / 2 AS median"),
         )
     )
@@ -95,6 +96,11 @@ def fill_missing_by_group(rows: DataFrame, statistics: Mapping[str, str], by: st
     return with_fills.withColumns(filled).select(*rows.columns)
 
 
+def _with_totals(counts: DataFrame) -> DataFrame:
+    value, copies = F.col("value"), F.col("copies")
+    return counts.withColumns({"total": value * copies, "shrunk_total": shrunk(value) * copies})
+
+
 def _with_running_counts(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add how many values the group has up to and including each point, and in all."""
     group = Window.partitionBy(*by).orderBy("value")
@@ -116,14 +122,15 @@ def _around_the_middle(counts: DataFrame, by: Sequence[str], stretches: int) ->
     """
     stretch = F.when(F.isnotnull("value"), F.spark_partition_id())
     sorted_counts = checkpoint(
-        counts.repartitionByRange(stretches, *by, "value").withColumns(
-            {"stretch": stretch, "total": F.expr("value * copies")}
+        _with_totals(counts.repartitionByRange(stretches, *by, "value")).withColumn(
+            "stretch", stretch
         )
     )
     merged = sorted_counts.groupBy(*by, "stretch").agg(
         F.min("value").alias("value"),
         F.sum("copies").alias("copies"),
         F.sum("total").alias("total"),
+        F.sum("shrunk_total").alias("shrunk_total"),
     )
     holds_middle = "stretch IS NOT NULL AND overall BETWEEN 2 * (so_far - copies) AND 2 * so_far"
     merged, middle_count = checkpoint_and_count(
@@ -132,5 +139,5 @@ def _around_the_middle(counts: DataFrame, by: Sequence[str], stretches: int) ->
     middle_stretches = merged.where("middle").select(*by, "stretch")
     middle_stretches = broadcast_if_small(middle_stretches, middle_count)
     middle = join_groups(sorted_counts, middle_stretches, [*by, "stretch"], "left_semi")
-    columns = [*by, "value", "copies", "total"]
+    columns = [*by, "value", "copies", "total", "shrunk_total"]
     return middle.select(*columns).union(merged.where("NOT middle").select(*columns))
