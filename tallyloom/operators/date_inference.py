@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import broadcast_if_small, checkpoint_and_count, computed_once
+from tallyloom.execution import checkpoint, computed_once
 from tallyloom.functions.dates import MONTH_NAMES, real_date
 from tallyloom.functions.text import strip
 from tallyloom.operators.lookups import lookup
@@ -43,9 +43,7 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
 
     Dates repeat a lot, so each distinct text is read once and the rows look their answer up.
     """
-    texts, text_count = checkpoint_and_count(
-        _with_readings(rows.groupBy(text).count(), text, earliest_year)
-    )
+    texts = checkpoint(_with_readings(rows.groupBy(text).count(), text, earliest_year))
     support = [
         F.sum(F.when(F.isnotnull(f"_{order}"), F.col("count"))).alias(f"_votes_{order}")
         for order in FIELD_ORDERS
@@ -63,7 +61,7 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
         .select(text, "_winner.date", "_winner.field_order", "status")
     )
     unanswered = F.when(strip(text) != "", "unreadable").otherwise("missing")
-    return lookup(rows, broadcast_if_small(answers, text_count), [text]).select(
+    return lookup(rows, answers, [text]).select(
         *rows.columns, "date", "field_order", F.coalesce("status", unanswered).alias("status")
     )
 

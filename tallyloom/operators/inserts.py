@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_and_count
+from tallyloom.execution import checkpoint, checkpoint_and_count
 from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.operators.unions import union_by_name
 
 INSERTED, EXISTS, REJECTED = "inserted", "exists", "rejected"
 
+# Up to this many groups are numbered by one task, which saves sorting across the cluster.
+MAX_GROUPS_PER_TASK = 200_000
+
 
 def insert_if_absent(
     requests: DataFrame,
@@ -69,9 +72,7 @@ def insert_if_absent(
         .where("_asked")
         .select(group.alias("_group"), "_holder", "_first")
     )
-    # Groups that insert nothing sort last, where their hash spreads them over the partitions.
-    by_first_request = [F.asc_nulls_last("_first"), F.xxhash64("_group")]
-    groups = with_row_index(groups, by_first_request, "_new_id", highest_id + 1)
+    groups = _with_new_ids(groups, asked_count, highest_id + 1)
 
     outcome = {
         id_column: F.expr(f"coalesce(_holder, IF(`{order}` >= _first, _new_id, NULL))"),
@@ -79,9 +80,20 @@ def insert_if_absent(
         .when(F.expr(f"_holder IS NOT NULL OR `{order}` > _first"), EXISTS)
         .otherwise(REJECTED),
     }
-    return (
+    return checkpoint(
         asked.join(groups, group == F.col("_group"))
         .withColumns(outcome)
         .withColumn("reason", F.when(F.col("status") == REJECTED, F.col("reason")))
         .drop("_apart", "_group", "_holder", "_first", "_new_id")
     )
+
+
+def _with_new_ids(groups: DataFrame, at_most: int, first_id: int) -> DataFrame:
+    """Give the groups that insert a row their ``_new_id``, in the order of their first requests."""
+    if at_most <= MAX_GROUPS_PER_TASK:
+        inserting = Window.partitionBy(F.isnull("_first")).orderBy("_first")
+        place = F.row_number().over(inserting).cast("bigint") - 1
+        return groups.withColumn("_new_id", first_id + place)
+    groups = checkpoint(groups)
+    numbered = with_row_index(groups.where("_first IS NOT NULL"), ["_first"], "_new_id", first_id)
+    return union_by_name([numbered, groups.where("_first IS NULL")])

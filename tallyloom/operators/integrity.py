@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.lookups import lookup
+from tallyloom.operators.skew import counted_join
+
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose ``key`` no parent has. A null key is valid."""
     return children.where(F.isnotnull(key)).join(parents.select(key), key, "left_anti")
 
 
+def distinct_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The ``orphans``, each once. The missing keys are found first, so only orphans are merged."""
+    missing = orphans(children.select(key).distinct(), parents, key)
+    return counted_join(children, missing, [key], children.columns, "left_semi").distinct()
+
+
 def flag_orphans(children: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """All children, with ``flag`` true for the orphans. The parents' keys must be unique."""
     known = parents.selectExpr(f"`{key}`", f"false AS `{flag}`")
-    return children.join(known, key, "left").withColumn(flag, F.coalesce(flag, F.isnotnull(key)))
+    flagged = lookup(children, known, [key])
+    return flagged.select(*children.columns, F.coalesce(flag, F.isnotnull(key)).alias(flag))
 
 
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -19,6 +19,8 @@ from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_c
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.unions import union_by_name
 
+TEXTS_PER_TILE = 500
+
 
 def closest_earlier_match(
     rows: DataFrame,
@@ -44,14 +46,21 @@ def closest_earlier_match(
     rivals = _rival_spellings(spellings)
     pieces, probes = _pieces(rivals, max_edits), _probes(rivals, max_edits)
     limit = f"pow(max(length(text)) + 4, {max_edits:d})" if max_block is None else f"{max_block:d}"
-    crowded, crowded_count = checkpoint_and_count(
-        pieces.groupBy("block").agg(F.expr(f"count(*) > {limit} AS crowded")).where("crowded")
+    large, large_count = checkpoint_and_count(
+        pieces.groupBy("block")
+        .agg(
+            F.expr(f"count(*) > {limit} AS crowded"),
+            F.expr(f"ceil(count(*) / {TEXTS_PER_TILE}) AS tiles"),
+        )
+        .where("crowded OR tiles > 1")
     )
-    if crowded_count:
-        crowded = broadcast_if_small(crowded, crowded_count)
-        pieces = pieces.join(crowded, "block", "left_anti")
-        in_crowds = probes.join(crowded, "block", "left_semi").drop("block").distinct()
+    large = broadcast_if_small(large, large_count)
+    usual = {"crowded": False, "tiles": 1}
+    pieces, probes = (side.join(large, "block", "left").fillna(usual) for side in (pieces, probes))
+    if large_count:
+        in_crowds = probes.where("crowded").select(*rivals.columns).distinct()
         candidates.append(_by_patterns(spread(checkpoint(in_crowds), "id"), max_edits))
+    pieces, probes = pieces.where("NOT crowded"), probes.where("NOT crowded")
     candidates.append(_by_comparison(probes, pieces, max_edits))
 
     # One small aggregate per distance keeps the aggregation in a hash table.
@@ -119,8 +128,11 @@ def _in_blocks(
 
 
 def _by_comparison(probes: DataFrame, pieces: DataFrame, max_edits: int) -> DataFrame:
+    """Each of a block's ``tiles`` holds a share of its pieces, and meets all its probes."""
+    probes = probes.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+    pieces = pieces.selectExpr("*", "pmod(xxhash64(id), tiles) AS tile")
     # Spark cannot foresee how many rows the pieces are, so it must not pick a broadcast early.
-    pairs = probes.alias("a").join(pieces.hint("merge").alias("b"), ["block", "group_id"])
+    pairs = probes.alias("a").join(pieces.hint("merge").alias("b"), ["block", "group_id", "tile"])
     return (
         pairs.where("length(a.text) > length(b.text) OR a.id > b.id")
         .selectExpr(

@@ -15,10 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import concurrently
+from tallyloom.execution import checkpoint, concurrently
 from tallyloom.operators.inserts import INSERTED, insert_if_absent
 from tallyloom.operators.integrity import first_missing, flag_orphans
-from tallyloom.operators.lookups import resolve_id
+from tallyloom.operators.lookups import lookup, resolve_id
 from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.catalog.listings import (
     DEFAULT_PUBLISHER,
@@ -122,10 +122,12 @@ def catalog_upsert(
     ``magazines_by_name`` and, for ``publisher``, ``magazines_of_publisher``.
     """
     store = working_catalog(spark, data_dir, output_dir)
-    requests = read_table(spark, data_dir, "intake_requests")
+    names = [kind.name for kind in chain.from_iterable(UPSERT_STEPS)]
+    requests = read_table(spark, data_dir, "intake_requests").where(F.col("kind").isin(names))
+    requests = checkpoint(requests.drop("requested_at").distinct())
     for kinds in UPSERT_STEPS:
-        changes = concurrently(spark, *(partial(insert_changes, store, k, requests) for k in kinds))
-        store.commit(*chain.from_iterable(changes))
+        steps = (partial(insert_changes, store, kind, requests, distinct=True) for kind in kinds)
+        store.commit(*chain.from_iterable(concurrently(spark, *steps)))
 
     folder = store.folder.path
     of_publisher = magazines_of_publisher(spark, folder, publisher=publisher)
@@ -166,12 +168,9 @@ def subscriptions_insert_if_absent(
     store = working_catalog(spark, data_dir, output_dir)
     requests = read_table(spark, data_dir, "intake_requests")
     store.commit(*insert_changes(store, SUBSCRIPTION, requests))
-    answers = SUBSCRIPTION.log.answers(store)
-    return (
-        answers.select("request_id", "status", "subscription_id")
-        .join(store.read("subscriptions"), "subscription_id", "left")
-        .select("request_id", "status", "subscription_id", "expiration_date")
-    )
+    answers = SUBSCRIPTION.log.answers(store).select("request_id", "status", "subscription_id")
+    dated = lookup(answers, store.read("subscriptions"), ["subscription_id"])
+    return dated.select(*answers.columns, "expiration_date")
 
 
 def working_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
@@ -189,10 +188,15 @@ def working_catalog(spark: SparkSession, data_dir: str, output_dir: str | None)
     return store
 
 
-def insert_changes(store: Store, kind: RequestKind, requests: DataFrame) -> list[Change]:
-    """The changes that answer the new requests of one kind. Commit them together."""
+def insert_changes(
+    store: Store, kind: RequestKind, requests: DataFrame, distinct: bool = False
+) -> list[Change]:
+    """The changes that answer the new requests of one kind. Commit them together.
+
+    ``distinct`` promises that no request is there twice.
+    """
     table = kind.table
-    asked, refused, invalid = kind.resolve(store, kind.log.unanswered(store, requests))
+    asked, refused, invalid = kind.resolve(store, kind.log.unanswered(store, requests, distinct))
     missing = first_missing(asked, table.required)
     answers = insert_if_absent(
         asked,

@@ -14,6 +14,7 @@ from tallyloom.sources.delivered_csv import (
     bad_lines,
     csv_records,
     good_records,
+    parsed_once,
     reject_records,
 )
 from tallyloom.sources.landing import read_feed
@@ -31,7 +32,7 @@ def customer_csv_read(
     Only the id is a number, so postal codes keep their leading zeros. Files with another header
     and damaged lines go to ``rejected_customer_lines``.
     """
-    records = customer_records(read_feed(spark, data_dir, "customers"))
+    records = parsed_once(customer_records(read_feed(spark, data_dir, "customers")))
     Store(spark, output_dir).commit(Replace(QUARANTINE, bad_lines(records)))
     return good_records(records)
 
@@ -47,7 +48,7 @@ def customer_csv_upsert(
     store = Store(spark, output_dir)
     store.copy_from(Store(spark, data_dir), CUSTOMERS)
     stored = store.read("customers")
-    records = customer_records(read_feed(spark, data_dir, "customers"))
+    records = parsed_once(customer_records(read_feed(spark, data_dir, "customers")))
 
     values = F.struct(*_TEXTS)
     outcome = F.when(F.isnull("before"), "inserted").when(values != F.col("before"), "updated")

@@ -13,6 +13,7 @@ from tallyloom.sources.delivered_csv import (
     bad_lines,
     csv_records,
     good_records,
+    parsed_once,
     reject_records,
 )
 from tallyloom.sources.landing import read_feed
@@ -31,7 +32,7 @@ def employee_directory(
     Ids stay text, so ``7`` and ``007`` are different keys. The table ``employee_directory`` holds
     a map of fields per key, and ``rejected_employee_lines`` what could not be read.
     """
-    records = employee_records(read_feed(spark, data_dir, "employees"))
+    records = parsed_once(employee_records(read_feed(spark, data_dir, "employees")))
     latest = last_per_key(good_records(records), [_ID], ["file_id", "line_no"])
     directory = latest.select(_ID, field_map(_FIELDS).alias("fields"), "record_count")
     store = Store(spark, output_dir)
@@ -47,7 +48,7 @@ def employee_find_by_text_id(
 
     Records whose id is no whole number are reported in ``rejected_employee_lines``.
     """
-    records = employee_records(read_feed(spark, data_dir, "employees"))
+    records = parsed_once(employee_records(read_feed(spark, data_dir, "employees")))
     number = to_whole_number(_ID)
     unusable = bad_lines(reject_records(records, number.isNull(), MALFORMED_ID))
     Store(spark, output_dir).commit(Replace(QUARANTINE, unusable))

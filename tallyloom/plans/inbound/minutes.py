@@ -15,6 +15,7 @@ from tallyloom.sources.delivered_csv import (
     bad_lines,
     csv_records,
     good_records,
+    parsed_once,
     reject_records,
 )
 from tallyloom.sources.landing import read_feed
@@ -33,7 +34,7 @@ def minutes_merge(
     Rows are compared as they were written, before their dates are read. The export is
     ``minutes`` in the output folder, and unusable lines go to ``rejected_minutes_lines``.
     """
-    records = minutes_records(read_feed(spark, data_dir, FEED))
+    records = parsed_once(minutes_records(read_feed(spark, data_dir, FEED)))
     store = Store(spark, output_dir)
     merged, _ = concurrently(
         spark,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.execution import checkpoint
 from tallyloom.sources.delivered_json import bad_documents, columnar_documents, columnar_rows
 from tallyloom.sources.landing import read_feed
 from tallyloom.sources.store import Replace, Store
@@ -21,6 +23,8 @@ def columnar_json_read(
 
 def read_rosters(files: DataFrame, store: Store) -> DataFrame:
     """The people in good files. Any other file goes whole to ``rejected_roster_files``."""
-    documents = columnar_documents(files, ROSTER_ARRAYS)
+    if_refused = F.when(F.isnotnull("reason"), F.col("content"))
+    parsed = columnar_documents(files, ROSTER_ARRAYS)
+    documents = checkpoint(parsed.withColumn("content", if_refused))
     store.commit(Replace(QUARANTINE, bad_documents(documents)))
     return columnar_rows(documents).toDF("file_id", "row_index", *map(str.lower, ROSTER_ARRAYS))

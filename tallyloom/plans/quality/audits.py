@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import strip
 from tallyloom.operators.integrity import (
     childless,
+    distinct_orphans,
     flag_orphans,
     key_repeats,
     missing_values,
@@ -37,12 +38,12 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and foreign key that points to no parent, with the id that is missing."""
     store = Store(spark, data_dir)
 
-    def children(table: TableSpec, key: str) -> DataFrame:
-        rows = store.read(table.name).select(table.id_column, key)
-        return rows.distinct() if table.repeats_rows else rows
+    def broken(table: TableSpec, key: str, parent: str) -> DataFrame:
+        find = distinct_orphans if table.repeats_rows else orphans
+        return find(store.read(table.name).select(table.id_column, key), store.read(parent), key)
 
     return union_by_name(
-        orphans(children(table, key), store.read(parent), key).selectExpr(
+        broken(table, key, parent).selectExpr(
             f"'{table.name}' AS child_table",
             f"'{key}' AS child_column",
             f"{table.id_column} AS child_id",

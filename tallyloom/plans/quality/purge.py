@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint
 from tallyloom.operators.integrity import flag_orphans
+from tallyloom.operators.lookups import lookup
 from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.sales.tables import Sales
-from tallyloom.schemas import LINE_ITEMS, ORDER_HEADERS
+from tallyloom.schemas import CUSTOMERS, EMPLOYEES, LINE_ITEMS, ORDER_HEADERS, PRODUCTS
 from tallyloom.sources.store import Replace
 
 
@@ -23,7 +24,7 @@ def orphan_cascade_purge(
     """
     sales = Sales.open(spark, data_dir)
     orders = checkpoint(_classify_orders(sales))
-    store = Sales.working_copy(spark, data_dir, output_dir).store
+    store = Sales.working_copy(spark, data_dir, output_dir, (CUSTOMERS, EMPLOYEES, PRODUCTS)).store
     store.commit(
         Replace("order_headers", orders, rejects="removed_order_headers"),
         Replace("line_items", _classify_lines(sales, orders), rejects="removed_line_items"),
@@ -48,7 +49,7 @@ def _classify_orders(sales: Sales) -> DataFrame:
 
 def _classify_lines(sales: Sales, classified_orders: DataFrame) -> DataFrame:
     fates = classified_orders.selectExpr("order_id", "reason IS NOT NULL AS order_removed")
-    lines = sales.lines.join(fates, "order_id", "left")
+    lines = lookup(sales.lines, fates, ["order_id"])
     lines = flag_orphans(lines, sales.products, "product_id", "unknown_product")
     reason = (
         F.when(F.expr("order_id IS NOT NULL AND order_removed IS NULL"), "unknown_order")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import iso_date
 from tallyloom.functions.text import normalise
 from tallyloom.operators.ordering import top_per_group
+from tallyloom.operators.skew import hot_keys, salted_join
 from tallyloom.operators.statistics import describe
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.sources.store import Replace, Store
@@ -24,11 +25,10 @@ def order_line_facts(
     sales = Sales.open(spark, data_dir)
     employees = sales.employees.selectExpr("employee_id", "last_name AS employee_last_name")
     # Names are looked up once per order rather than once per line.
-    orders = (
-        sales.orders.withColumn("order_date", iso_date("order_date"))
-        .join(sales.customers.select("customer_id", "customer_name"), "customer_id", "left")
-        .join(employees, "employee_id", "left")
-    )
+    orders = sales.orders.withColumn("order_date", iso_date("order_date"))
+    for people in (sales.customers.select("customer_id", "customer_name"), employees):
+        key = people.columns[:1]
+        orders = salted_join(orders, people, key, ["order_id"], hot=hot_keys(sales.orders, key))
     facts = (
         sales.lines.join(orders, "order_id")
         .join(sales.products, "product_id")

@@ -12,6 +12,8 @@ from tallyloom.operators.ordering import head
 from tallyloom.schemas import FULL_NAME_COLUMNS, SALES_TABLES, TableSpec
 from tallyloom.sources.store import Store
 
+_RUN_BITS = 14
+
 
 class Sales:
     """The sales tables as they currently stand in a store, in the full or the narrow schema."""
@@ -94,9 +96,14 @@ class Sales:
     def orders_with_totals(self) -> DataFrame:
         """Every order with its ``total_price``, null if it has none.
 
-        Lines are summed before they meet their order, so the join is one row to one row.
+        Lines are shuffled once, gathered by order with their copies merged, and are summed before
+        they meet their order. A huge order is gathered in runs of neighbouring line ids.
         """
-        return self.orders.join(self.totals(self.lines).drop("line_count"), "order_id", "left")
+        run = F.shiftright("line_item_id", _RUN_BITS)
+        gathered = F.collect_set(F.struct("line_item_id", "product_id", "quantity"))
+        by_order = self.exported_lines.groupBy("order_id", run).agg(gathered.alias("lines"))
+        totals = self.totals(by_order.select("order_id", F.inline("lines")))
+        return self.orders.join(totals.drop("line_count"), "order_id", "left")
 
     def _with_full_name(self, table: str) -> DataFrame:
         return self.store.read(table).withColumnRenamed("name", FULL_NAME_COLUMNS[table])

@@ -30,6 +30,11 @@ def entries():
     return [(row_id, *row) for row_id, row in enumerate(rows)]
 
 
+@pytest.fixture(autouse=True)
+def tiny_tiles(monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.near_matches.TEXTS_PER_TILE", 2)
+
+
 @pytest.mark.parametrize(("max_edits", "max_block"), [(2, None), (2, 2), (2, 0), (1, 1), (3, 3)])
 def test_no_match_is_missed_by_blocks_or_by_patterns(spark, entries, max_edits, max_block):
     expected = []

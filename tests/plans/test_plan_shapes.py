@@ -1,8 +1,19 @@
 """Properties of physical plans that decide how a job fares on a large table."""
 
+import re
+
+from tallyloom.plans.catalog.intake import catalog_upsert
 from tallyloom.plans.catalog.reports import renewal_notices
+from tallyloom.plans.inbound.customers import customer_csv_read
+from tallyloom.plans.inbound.employees import employee_find_by_text_id
+from tallyloom.plans.inbound.rosters import columnar_json_read
+from tallyloom.plans.quality.audits import foreign_key_orphans
 from tallyloom.plans.sales.intake import order_intake
-from tallyloom.plans.sales.reports import busy_employees, first_order_totals
+from tallyloom.plans.sales.reports import (
+    busy_employees,
+    customer_average_order_value,
+    first_order_totals,
+)
 from tallyloom.plans.staff.cleaning import numeric_coercion
 from tallyloom.plans.staff.roster import staff_head_and_tail
 from tests.helpers import AS_IF_LARGE, final_plan, settings
@@ -36,3 +47,26 @@ def test_the_first_and_last_rows_need_no_sort_of_the_table(spark, small_dir):
 def test_reading_numbers_is_one_compiled_scan(spark, small_dir):
     plan = plan_of(spark, numeric_coercion, small_dir)
     assert plan.startswith("*(1) Project") and "Exchange" not in plan and "Python" not in plan
+
+
+def test_lines_are_shuffled_once_for_their_order_totals(spark, small_dir):
+    plan = plan_of(spark, customer_average_order_value, small_dir)
+    assert "partial_collect_set" in plan
+    assert not re.search(r"hashpartitioning\([^)]*(line_item_id|quantity)", plan)
+
+
+def test_only_orphan_lines_are_shuffled(spark, small_dir):
+    plan = plan_of(spark, foreign_key_orphans, small_dir)
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 2
+
+
+def test_a_delivery_is_not_parsed_again_after_its_quarantine_is_written(spark, small_dir):
+    for job in (columnar_json_read, customer_csv_read, employee_find_by_text_id):
+        assert "inbound_files" not in plan_of(spark, job, small_dir)
+
+
+def test_the_catalogue_upsert_needs_few_jobs(spark, small_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    catalog_upsert(spark, small_dir).collect()
+    assert scheduler.numTotalJobs() - before <= 56
