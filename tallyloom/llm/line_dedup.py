@@ -19,13 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import (
-    checkpoint,
-    checkpoint_and_sum,
-    checkpoint_narrow,
-    shuffles_released,
-    spread,
-)
+from tallyloom.execution import checkpoint, checkpoint_and_sum, checkpoint_narrow, shuffles_released
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
 from tallyloom.llm.word_rarity import short_key, with_rarest_first
 from tallyloom.operators.skew import counted_join, salted_join
@@ -53,7 +47,7 @@ def drop_repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    texts = spread(documents.select("doc_id", "text"))
+    texts = documents.select("doc_id", "text")
     with shuffles_released(documents.sparkSession):
         lines = checkpoint_narrow(_distinct_lines(texts, jaccard, frequent_from))
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_narrow, spread
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.documents import keyed_rows, row_key, text_or_empty, words
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.operators.skew import counted_join, salted_join
@@ -75,7 +75,7 @@ def plan_mix(
     size 0 and are never taken. Repeated rows are separate documents.
     """
     sized = checkpoint_narrow(
-        spread(documents.select("doc_id", "text", "source")).select(
+        documents.select(
             F.monotonically_increasing_id().alias("serial"),
             row_key("text", "source").alias("key"),
             "doc_id",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_narrow, spread
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
 from tallyloom.operators.skew import counted_join
 
@@ -87,7 +87,7 @@ def measure(documents: DataFrame) -> DataFrame:
     - ``n_repeat_words``, the words inside any run of ``WINDOW_WORDS`` that occurs again.
     """
     text = text_or_empty()
-    split = spread(documents.select("doc_id", "text", "lang", "source")).select(
+    split = documents.select(
         "doc_id",
         row_key("text", "lang", "source").alias("key"),
         F.xxhash64("lang").alias("language"),

@@ -122,12 +122,13 @@ def _assign_roles(pages: DataFrame, min_bytes: int) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    revisits = salted_join(headers, repeated, ["digest"], ["serial"], "inner")
+    hot = hot_keys(headers, ["digest"])
+    revisits = salted_join(headers, repeated, ["digest"], ["serial"], "inner", hot)
     revisits = revisits.where("serial != original.serial").drop("serial")
 
     # Fixed-width rows that tell, by a hash of its header, which capture is each digest's response.
     chosen = repeated.select("digest", F.xxhash64("original.page_id", "original.url").alias("by"))
-    chosen, hot = broadcast_if_small(chosen, repeated_count), hot_keys(headers, ["digest"])
+    chosen = broadcast_if_small(chosen, repeated_count)
     marked = salted_join(captures, chosen, ["digest"], ["page_id", "url"], hot=hot)
     single = marked.where(F.isnull("by"))
     revisited = marked.where(F.col("by") == F.xxhash64("page_id", "url")).dropDuplicates(["digest"])
