@@ -31,9 +31,10 @@ def lookup(rows: DataFrame, answers: DataFrame, key: Sequence[str], how: str = "
     nothing, and are scattered by their first two columns, which should tell them apart.
     """
     hashed = F.hash(*key)
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
     has_null = reduce(or_, map(F.isnull, key))
     return (
-        rows.withColumn("_hash", F.when(has_null, F.hash(*rows.columns[:2])).otherwise(hashed))
+        rows.withColumn("_hash", F.when(has_null, F.hash(*hashable[:2])).otherwise(hashed))
         .join(answers.withColumn("_hash", hashed), ["_hash", *key], how)
         .drop("_hash")
     )
