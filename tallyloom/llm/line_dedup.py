@@ -6,9 +6,10 @@ and position then rule out most lines that do, a bitmap of their words (Sandes e
 all others, and the rest are verified on the words themselves. Everything here is a built-in Spark
 expression.
 
-Lines with the same words are merged before the join. Rare prefix words have few lines each, which
-are compared directly. The lines of a frequent word are first compared with only its earliest line.
-That settles a crowd of near copies in linear time, and only what is left goes to a salted join.
+Lines with the same words are merged before the join. Where many lines share a prefix word, they are
+first compared with only the earliest of them, which settles a crowd of near copies in linear time.
+The words of such crowds then go through a salted join in which settled lines seek no partner. Every
+other word has a bounded number of lines, which are compared directly.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tallyloom.llm.word_rarity import short_key, with_rarest_first
 from tallyloom.operators.skew import counted_join, salted_join
 
 MAX_BROADCAST_BYTES = 2**25
+MAX_DIRECT_LINES = 1024
 
 _CROWD = 64
 _DOCUMENT_BYTES = 80
@@ -38,7 +40,7 @@ def drop_repeated_lines(
     Lines end at ``\\n``, and are similar if the Jaccard similarity of their sets of words is at
     least ``threshold``. Earlier means a smaller ``doc_id`` (null last), then a hash of the text
     where ids repeat, then higher up. It does not matter whether that line stays itself.
-    ``frequent_from`` is the count from which a word is frequent, and does not affect the result.
+    ``frequent_from`` is the count from which a word is checked for crowds, and changes no result.
 
     Every row stays with all its columns. With ``counts``, ``n_lines`` (those with a word) and
     ``n_removed_lines`` are added or replaced. Wordless lines and null texts stay as they are.
@@ -52,10 +54,14 @@ def drop_repeated_lines(
         lines = checkpoint_narrow(_distinct_lines(texts, jaccard, frequent_from))
 
     entries = _prefix_entries(lines)
-    rare, frequent = entries.where("token < 0"), entries.where("token >= 0")
-    with_first = _pairs_with_first(frequent, jaccard)
+    frequent = entries.where("token >= 0")
+    crowds = checkpoint_narrow(_crowds(frequent))
+    with_first = _pairs(counted_join(frequent, crowds, ["token"], ["line"], "inner"), jaccard)
     settled = checkpoint_narrow(_later_matches(with_first, lines, texts, jaccard))
-    candidates = _rare_pairs(rare, jaccard).union(_open_pairs(frequent, settled, jaccard))
+
+    entries = counted_join(entries, _crowded_tokens(lines, crowds, settled), ["token"], ["line"])
+    direct = _direct_pairs(entries.where("crowded IS NULL").drop("crowded"), jaccard)
+    candidates = direct.union(_open_pairs(entries.where("crowded"), settled, jaccard))
     matched = settled.union(_later_matches(candidates, lines, texts, jaccard))
     return _keep_lines(documents, lines.join(matched, "line", "left_anti"), counts)
 
@@ -101,11 +107,8 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) ->
 
         return F.aggregate("tokens", F.lit(0).cast("bigint"), toggle)
 
-    lines = (
-        texts.select(row_key("text").alias("key"), "text")
-        .select("key", F.posexplode(_split_lines()).alias("number", "text"))
-        .where(F.col("text").rlike(WORD))
-    )
+    keyed = texts.select(row_key("text").alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(_split_lines()).alias("number", "text"))
     prefix = F.slice("tokens", 1, jaccard.prefix_length("size(tokens)"))
     return (
         with_rarest_first(lines, texts)
@@ -140,8 +143,8 @@ def _pairs(joined: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return plausible.select("line", "other_line")
 
 
-def _rare_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Candidates that share a rare token, which bounds the entries under any join key."""
+def _direct_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Candidates under tokens that have at most ``MAX_DIRECT_LINES`` lines."""
     # Renaming only after the join keeps its two sides equal, so that they share one shuffle.
     entries = entries.drop("id")
     others = _as_other(entries.drop("token")).columns
@@ -149,13 +152,20 @@ def _rare_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return _pairs(joined.where("line < other_line"), jaccard)
 
 
-def _pairs_with_first(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Candidates between the earliest line of each crowded token and its other lines."""
-    first = F.min(F.struct(*entries.drop("token").columns)).alias("first")
-    crowds = entries.groupBy("token").agg(first, F.count("*").alias("members"))
-    firsts = crowds.where(F.col("members") >= _CROWD).select("token", "first.*")
-    joined = counted_join(entries, _as_other(firsts, "token"), ["token"], ["line"], "inner")
-    return _pairs(joined, jaccard)
+def _crowds(entries: DataFrame) -> DataFrame:
+    """Each ``token`` with many ``members``, and the earliest of them as an ``other_`` entry."""
+    others = _as_other(entries, "token")
+    first = F.min(F.struct(*others.drop("token").columns)).alias("first")
+    counted = others.groupBy("token").agg(first, F.count("*").alias("members"))
+    return counted.where(F.col("members") >= _CROWD).select("token", "members", "first.*")
+
+
+def _crowded_tokens(lines: DataFrame, crowds: DataFrame, settled: DataFrame) -> DataFrame:
+    """The tokens of ``settled`` lines, and those with too many lines to compare directly."""
+    of_settled = _prefix_entries(counted_join(lines, settled, ["line"], ["line"], "left_semi"))
+    too_many = crowds.where(F.col("members") > MAX_DIRECT_LINES)
+    tokens = of_settled.select("token").union(too_many.select("token"))
+    return tokens.distinct().withColumn("crowded", F.lit(True))
 
 
 def _open_pairs(entries: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -164,6 +174,7 @@ def _open_pairs(entries: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     In the shorter line of a match the first shared token comes ``early``, so two entries that
     are both late never meet. That keeps apart lines that have only a template in common.
     """
+    entries = checkpoint_narrow(entries.drop("crowded"))
     early = jaccard.is_enough(F.col("remaining"), 2 * F.col("size"))
     partners = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
     seeking = entries.join(settled, "line", "left_anti").withColumn("early", F.explode(partners))
@@ -212,17 +223,18 @@ def _by_document(lines: DataFrame, value: Column, value_bytes: int) -> DataFrame
 def _keep_lines(documents: DataFrame, staying: DataFrame, counts: bool) -> DataFrame:
     """Rebuild each text from its ``staying`` lines and its wordless ones."""
     wordless = F.transform("texts", lambda text, number: F.when(~text.rlike(WORD), number))
-    kept = F.sort_array(F.concat("chosen", "wordless"))
-    rebuilt = F.array_join(F.transform(kept, lambda number: F.get("texts", number)), "\n")
+    kept = F.sort_array(F.array_union(F.coalesce("chosen", F.array()), "wordless"))
+    rebuilt = F.array_join(F.transform("kept", lambda number: F.get("texts", number)), "\n")
     row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), rebuilt))
     if counts:
-        total = (F.size("texts") - F.size("wordless")).cast("bigint")
-        row = row.withField("n_lines", total).withField("n_removed_lines", total - F.size("chosen"))
+        for name, others in (("n_lines", "wordless"), ("n_removed_lines", "kept")):
+            row = row.withField(name, (F.size("texts") - F.size(others)).cast("bigint"))
     return (
         keyed_rows(documents, "text")
         .join(_by_document(staying, F.col("place.number"), 4), "key", "left")
-        .withColumns({"texts": _split_lines("row.text"), "chosen": F.coalesce("chosen", F.array())})
+        .withColumn("texts", _split_lines("row.text"))
         .withColumn("wordless", F.array_compact(wordless))
+        .withColumn("kept", kept)
         .select(row.alias("row"))
         .select("row.*")
     )

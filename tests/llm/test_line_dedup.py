@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import line_dedup
 from tallyloom.llm.word_rarity import short_key, with_rarest_first
-from tests.helpers import assert_same_rows, final_plan, rows_of
+from tests.helpers import AS_IF_LARGE, Stopped, assert_same_rows, final_plan, rows_of, settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, WORDS, prose, split, table
 
 
@@ -64,6 +64,20 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(verified) < 2 * len(rows)
 
 
+def test_the_direct_join_shuffles_its_entries_once(spark, monkeypatch):
+    plans, direct_pairs = [], line_dedup._direct_pairs
+
+    def explained(*arguments):
+        plans.append(final_plan(direct_pairs(*arguments)))
+        raise Stopped
+
+    monkeypatch.setattr(line_dedup, "_direct_pairs", explained)
+    rows = [(n, f"a b c d e f g h i j variant{n}") for n in range(300)]
+    with settings(spark, AS_IF_LARGE), pytest.raises(Stopped):
+        line_dedup.drop_repeated_lines(table(spark, rows))
+    assert plans[0].count("- Exchange hashpartitioning") == 1 and "Python" not in plans[0]
+
+
 def test_rare_words_come_first_and_the_table_is_not_copied_into_rows(spark):
     corpus = spark.range(100).selectExpr("IF(id = 0, 'common rare', 'common') AS text")
     tokens = with_rarest_first(corpus.where("text != 'common'"), corpus)
