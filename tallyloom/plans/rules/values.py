@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.functions.arithmetic import OPERATIONS, calculate
-from tallyloom.functions.conversion import TYPE_NAMES, convert
+from tallyloom.functions.conversion import TYPE_NAMES, convert, convert_number
 from tallyloom.functions.numbers import to_number
 from tallyloom.operators.unions import union_by_name
+from tallyloom.plans.sales.tables import Sales
 from tallyloom.sources.store import Replace, Store, read_table
 
 
@@ -58,3 +59,20 @@ def convert_with_rejects(
     store.commit(Replace("converted_salaries", converted, rejects="rejected_salaries"))
     both = union_by_name([store.read("converted_salaries"), store.read("rejected_salaries")])
     return both.withColumnRenamed("reason", "error")
+
+
+def convert_line_amounts(
+    spark: SparkSession, data_dir: str, *, type_names: Sequence[str] = TYPE_NAMES
+) -> DataFrame:
+    """Convert every sales line's amount to each named type; as an int it loses its fraction.
+
+    Lines of unknown products are left out. An unknown amount stays null, and one that no 64-bit
+    integer can hold gives an ``error``.
+    """
+    sales = Sales.open(spark, data_dir)
+    return (
+        sales.lines.join(sales.products, "product_id")
+        .withColumn("type_name", F.explode(F.lit(list(type_names))))
+        .withColumn("outcome", convert_number(F.expr("price * quantity"), F.col("type_name")))
+        .select("line_item_id", "type_name", "outcome.*")
+    )

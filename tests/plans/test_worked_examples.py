@@ -6,6 +6,7 @@ import pytest
 
 from tallyloom.jobs import all_jobs
 from tallyloom.plans.quality.audits import duplicate_key_audit, not_null_audit
+from tallyloom.plans.rules.values import convert_line_amounts
 from tallyloom.plans.staff.pay import staff_mean_and_median
 from tallyloom.plans.staff.scores import letter_grades
 from tests.helpers import assert_same_rows, rows_of, write_tables
@@ -175,6 +176,19 @@ def test_nan_is_missing_and_empty_text_is_not(spark, shop):
     ]
 
 
+def test_an_amount_is_cut_towards_zero_or_refused_as_an_int(spark, tmp_path):
+    lines = [(1, 1, 1, -3), (1, 1, 1, -3), (2, 1, 2, 1), (3, 1, 1, None), (4, 1, 9, 1)]
+    data_dir = write_tables(tmp_path, products=[(1, "", 0.5), (2, "", 1e30)], line_items=lines)
+    assert rows_of(convert_line_amounts(spark, data_dir, type_names=["int", "float"])) == [
+        (1, "float", None, -1.5, None, None),
+        (1, "int", -1, None, None, None),
+        (2, "float", None, 1e30, None, None),
+        (2, "int", None, None, None, "You can't convert 1.0E30 into a int."),
+        (3, "float", None, None, None, None),
+        (3, "int", None, None, None, None),
+    ]
+
+
 def test_the_mean_of_huge_numbers_is_finite(spark, tmp_path):
     huge = {"salary": "1e308", "scores": ["1e308"] * 2}
     data_dir = write_tables(tmp_path, staff_records=[{"record_id": n, **huge} for n in (1, 2)])
