@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.session import fill_in_settings
@@ -55,12 +57,28 @@ def sum_blocks(
     cell_type: type[np.number],
     size: int,
     finish: Callable[[np.ndarray], np.ndarray] = np.float32,
+    tasks: int = 1,
 ) -> np.ndarray:
     """Add up arrays of ``size`` cells that any number of tasks have passed to ``to_blocks``.
 
-    Each block is summed by one task, which then applies ``finish`` to it. Only that result, of a
-    fixed size, is collected. ``finish`` must keep the number of cells and leave zeros zero.
+    The last sum of each block is passed to ``finish``, which must keep the number of cells and
+    leave zeros zero. Only that result, of a fixed size, is collected. With more ``tasks`` than
+    there are blocks, each block is first summed in several lanes.
     """
+    if (lanes := tasks // math.ceil(size / CELLS_PER_BLOCK)) > 1:
+        lane = F.pmod(F.xxhash64("filled", "cells"), F.lit(lanes))
+        blocks = _added(blocks.repartition("block", lane), cell_type, np.float64)
+        cell_type = np.float64
+    total = np.zeros(size, finish(np.zeros(0)).dtype)
+    for number, filled, cells in _added(blocks.repartition("block"), cell_type, finish).collect():
+        total[number * CELLS_PER_BLOCK + _places(filled)] = np.frombuffer(cells, total.dtype)
+    return total
+
+
+def _added(
+    blocks: DataFrame, cell_type: type[np.number], finish: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The finished sum of each block within each partition."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(CELLS_PER_BLOCK))
@@ -69,10 +87,7 @@ def sum_blocks(
                 totals[number][_places(filled)] += np.frombuffer(cells, cell_type)
         yield _packed({number: finish(cells) for number, cells in totals.items()})
 
-    total = np.zeros(size, finish(np.zeros(0)).dtype)
-    for number, filled, cells in blocks.repartition("block").mapInArrow(add, BLOCKS).collect():
-        total[number * CELLS_PER_BLOCK + _places(filled)] = np.frombuffer(cells, total.dtype)
-    return total
+    return blocks.mapInArrow(add, BLOCKS)
 
 
 def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:

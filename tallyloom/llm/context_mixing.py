@@ -94,7 +94,8 @@ def fit_context_model(documents: DataFrame, slot_bits: int = 19) -> ContextModel
         yield to_blocks(counts)
 
     blocks = for_python(documents.select(text_bytes().alias("text"))).mapInArrow(count, BLOCKS)
-    return ContextModel(sum_blocks(blocks, np.uint32, size, _packed_logits))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ContextModel(sum_blocks(blocks, np.uint32, size, _packed_logits, tasks))
 
 
 def normalised(text: bytes) -> bytes:

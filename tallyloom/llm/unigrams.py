@@ -28,13 +28,18 @@ def unigram_scores(
     text has only that. The columns are ``key``, ``n_tokens``, ``n_known``, ``train_tokens`` and
     ``base_score``, the log10 probability under add-half smoothing with one unknown word.
 
-    The vocabulary stays distributed. Only its ``broadcast_words`` most frequent words, which
+    The vocabulary stays distributed. At most ``broadcast_words`` of the most frequent words, which
     would be the hot keys, are looked up in place; all others go through a shuffled join.
     """
     vocabulary = checkpoint_narrow(_word_counts(training))
-    total, distinct = vocabulary.selectExpr("coalesce(sum(seen), 0)", "count(*)").first()
-    frequent = vocabulary.orderBy(F.desc("seen"), "word").limit(broadcast_words).toArrow()
-    parts = _parts(documents, frequent.sort_by("word"))
+    level = F.floor(4 * F.log2("seen"))
+    histogram = sorted(vocabulary.groupBy(level).agg(F.count("*"), F.sum("seen")).collect())
+    total = distinct = 0
+    frequent = F.lit(False)
+    for lowest, word_count, token_count in reversed(histogram):
+        total, distinct = total + token_count, distinct + word_count
+        frequent = level >= lowest if distinct <= broadcast_words else frequent
+    parts = _parts(documents, vocabulary.where(frequent).toArrow().sort_by("word"))
 
     # Each document's first part sums up its frequent words, and has no word to join on.
     seen = F.coalesce("seen", F.lit(0))
