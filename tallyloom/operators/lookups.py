@@ -50,18 +50,6 @@ def narrow_to_ids(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFr
     return narrow_to_keys(in_range, wanted, count, [id_column])
 
 
-def without_keys(
-    table: DataFrame, unwanted: DataFrame, unwanted_count: int, key: Sequence[str]
-) -> DataFrame:
-    """The rows of ``table`` whose ``key`` is not among the counted ``unwanted`` rows.
-
-    Few enough keys without text in them are broadcast, so that ``table`` is not shuffled.
-    """
-    keys = unwanted.select(*key)
-    is_small = unwanted_count <= MAX_BROADCAST_HASHES and "string" not in dict(keys.dtypes).values()
-    return table.join(F.broadcast(keys) if is_small else keys, list(key), "left_anti")
-
-
 def narrow_to_keys(
     table: DataFrame, wanted: DataFrame, wanted_count: int, key: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.execution import checkpoint_and_observe
-from tallyloom.operators.lookups import without_keys
 from tallyloom.session import changed_settings
 from tallyloom.sources.literals import no_rows
 from tallyloom.sources.store import Change, ReplaceParts, Store
@@ -33,6 +32,9 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+MAX_BROADCAST_KEY_BYTES = 2**26
+_BYTES_PER_KEY = 48
+
 # Starting a query changes the session's settings for a moment.
 _STARTING = threading.Lock()
 
@@ -84,10 +86,14 @@ def upsert(
     """The change that puts ``rows`` in place of those with their ``key``.
 
     The table is partitioned by ``part``, a number that follows from the key, and only the
-    partitions that the rows fall into are read and written again.
+    partitions that the rows fall into are read and written again. They are not shuffled unless
+    the new keys are too large to broadcast.
     """
-    rows, (count, parts) = checkpoint_and_observe(rows, F.count(F.lit(1)), F.collect_set(part))
-    unchanged = without_keys(store.read_parts(table, parts), rows, count, key)
+    key_bytes = F.sum(_BYTES_PER_KEY + F.octet_length(F.concat_ws("", *key)))
+    rows, (size, parts) = checkpoint_and_observe(rows, key_bytes, F.collect_set(part))
+    keys = rows.select(*key)
+    keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_KEY_BYTES else keys
+    unchanged = store.read_parts(table, parts).join(keys, list(key), "left_anti")
     return ReplaceParts(table, unchanged.unionByName(rows), part)
 
 
