@@ -48,8 +48,8 @@ def employee_find_by_text_id(
 
     Records whose id is no whole number are reported in ``rejected_employee_lines``.
     """
-    records = parsed_once(employee_records(read_feed(spark, data_dir, "employees")))
-    number = to_whole_number(_ID)
+    files, number = read_feed(spark, data_dir, "employees"), to_whole_number(_ID)
+    records = parsed_once(employee_records(files), suspect=number.isNull())
     unusable = bad_lines(reject_records(records, number.isNull(), MALFORMED_ID))
     Store(spark, output_dir).commit(Replace(QUARANTINE, unusable))
     return good_records(records).where(number == employee_id)

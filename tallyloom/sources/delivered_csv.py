@@ -85,9 +85,13 @@ def reject_records(records: DataFrame, condition: Column, reason: str) -> DataFr
     return records.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def parsed_once(records: DataFrame) -> DataFrame:
-    """Checkpoint records for a job that reads both good and bad. Only bad ones keep their line."""
-    return checkpoint(records.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+def parsed_once(records: DataFrame, suspect: Column | bool = False) -> DataFrame:
+    """Checkpoint records for a job that reads both the good and the bad ones.
+
+    Only bad and ``suspect`` records keep their raw line.
+    """
+    needs_line = F.isnotnull("reason") | suspect
+    return checkpoint(records.withColumn("line", F.when(needs_line, F.col("line"))))
 
 
 def good_records(records: DataFrame) -> DataFrame:
