@@ -22,8 +22,8 @@ def text_bytes(name: str = "text") -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    # Splitting at one plain character bypasses the regex engine, so that takes the common case.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    # To Java, \s is exactly the characters that WORD leaves out, and is matched fastest.
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def id_nulls_last(name: str) -> Column:
