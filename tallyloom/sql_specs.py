@@ -13,5 +13,5 @@ from importlib import resources
 
 def sql_spec(job: Callable) -> str | None:
     """The SQL for the job's result under its default parameters, if it has any."""
-    spec = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    spec = resources.files(sys.modules[job.__module__]) / f"{job.__name__}.sql"
     return spec.read_text(encoding="utf-8") if spec.is_file() else None
