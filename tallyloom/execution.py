@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,9 @@ from tallyloom.session import changed_settings, shared_folder
 MAX_BROADCAST_ROWS = 100_000
 NARROW_ROWS_PER_TASK = 500_000
 
+# Two threads that changed one setting at the same time could leave it changed.
+_RELEASING = threading.RLock()
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -54,13 +58,15 @@ def packed(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.coalesce(max(2, for_speed, row_count // NARROW_ROWS_PER_TASK))
 
 
-def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark frees a query's shuffle files as soon as it ends.
 
     That suits a checkpoint, after which they would only take up disk until a garbage collection.
     """
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return changed_settings(spark, {cleanup: "true"})
+    with _RELEASING, changed_settings(spark, {cleanup: "true"}):
+        yield
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
