@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Collection
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint
@@ -43,12 +47,15 @@ def product_summary_export(
 
 
 def product_summary_incremental(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_commits: int = 16
 ) -> DataFrame:
     """Build the stored per-product summary by merging in one year of lines at a time.
 
     Lines without a dated order form delivery 0. Returns each product's state after every
     delivery that touched it. A rerun merges only the deliveries that are still missing.
+
+    Mistyped dates can make thousands of deliveries. Consecutive ones then share a commit, so that
+    the summary is rewritten at most ``max_commits`` times. That changes no result.
     """
     sales = Sales.open(spark, data_dir)
     years = sales.orders.select("order_id", F.year(iso_date("order_date")).alias("delivery"))
@@ -60,8 +67,8 @@ def product_summary_incremental(
     store = Store(spark, output_dir)
     store.declare(SUMMARY, HISTORY)
     products = sales.products
-    for delivery in deliveries:
-        merge_delivery(store, delivery, tallies.where(F.col("delivery") == delivery), products)
+    for together in batched(deliveries, math.ceil(len(deliveries) / max_commits) or 1):
+        merge_deliveries(store, together, tallies, products)
     return store.read(HISTORY.name)
 
 
@@ -72,30 +79,37 @@ def tally_lines(lines: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def merge_delivery(store: Store, delivery: int, tallies: DataFrame, products: DataFrame) -> bool:
-    """Add one delivery's ``tally_lines`` to the stored summary; False if it was merged before.
+def merge_deliveries(
+    store: Store, deliveries: Collection[int], tallies: DataFrame, products: DataFrame
+) -> list[int]:
+    """Add the ``tally_lines`` of ``deliveries`` to the stored summary, in ascending order.
 
-    The summary, its history and the record of merged deliveries change in one commit, so a stop
-    can neither lose a delivery nor let it count twice. No earlier line is read.
+    Returns those that were not merged before. The summary, its state after each delivery and the
+    record of merged deliveries change in one commit, so a stop can neither lose a delivery nor
+    let it count twice. No earlier line is read.
     """
     merged = store.notes.get(MERGED_DELIVERIES, [])
-    if delivery in merged:
-        return False
+    new = sorted(set(deliveries) - set(merged))
+    if not new:
+        return new
     store.declare(SUMMARY, HISTORY)
-    summary = checkpoint(
-        union_by_name([store.read(SUMMARY.name), tallies.withColumn("delivery", F.lit(delivery))])
-        .groupBy("product_id")
-        .agg(
-            F.expr("max(delivery) AS delivery"),
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("sum(units) AS units"),
+    # A product has one row per delivery, after its stored state, which has no delivery.
+    so_far = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("delivery"))
+    states = checkpoint(
+        union_by_name([store.read(SUMMARY.name), tallies.where(F.col("delivery").isin(new))])
+        .select(
+            "product_id",
+            "delivery",
+            F.sum("line_count").over(so_far).alias("line_count"),
+            F.sum("units").over(so_far).alias("units"),
+            F.isnull(F.lead("delivery").over(so_far)).alias("is_latest"),
         )
         .join(products.select("product_id", "price"), "product_id")
         .selectExpr("*", "coalesce(units * price, 0) AS total")
     )
     store.commit(
-        Replace(SUMMARY.name, summary.select(*SUMMARY.columns)),
-        Append(HISTORY.name, summary.where("delivery IS NOT NULL")),
-        notes={MERGED_DELIVERIES: [*merged, delivery]},
+        Replace(SUMMARY.name, states.where("is_latest").select(*SUMMARY.columns)),
+        Append(HISTORY.name, states.where("delivery IS NOT NULL")),
+        notes={MERGED_DELIVERIES: [*merged, *new]},
     )
-    return True
+    return new

@@ -18,3 +18,17 @@ def test_a_resumed_merge_counts_no_delivery_twice(spark, awkward_dir, output_dir
     summary = Store(spark, output_dir).read("product_summary").drop("units")
     at_once = f"SELECT * EXCLUDE product_name FROM ({sql_spec(summaries.product_summary_export)})"
     assert_matches_sql(summary, awkward_dir, at_once)
+
+
+def test_deliveries_that_share_a_commit_each_leave_their_state(spark, awkward_dir, output_dir):
+    job = summaries.product_summary_incremental
+    with stop_at_commit(2, after_publishing=True), pytest.raises(Stopped):
+        job(spark, awkward_dir, output_dir=output_dir, max_commits=2)
+    first_half = Store(spark, output_dir).notes[summaries.MERGED_DELIVERIES]
+
+    history = job(spark, awkward_dir, output_dir=output_dir, max_commits=1)
+    assert_matches_sql(history, awkward_dir, sql_spec(job))
+    store = Store(spark, output_dir)
+    assert 1 < len(first_half) < len(store.notes[summaries.MERGED_DELIVERIES])
+    at_once = f"SELECT * EXCLUDE product_name FROM ({sql_spec(summaries.product_summary_export)})"
+    assert_matches_sql(store.read("product_summary").drop("units"), awkward_dir, at_once)
