@@ -2,7 +2,8 @@
 
 A text is cut into pre-tokens by a pattern. Most are whole entries of the vocabulary, and one probe
 of a minimal perfect hash resolves them. The others are merged from single bytes with a heap, in
-n log n time, so that even a pre-token of megabytes is no trouble.
+n log n time, so that even a pre-token of megabytes is no trouble. Words repeat, so each distinct
+word of a batch is split and resolved once, and Arrow copies its ids to wherever it occurs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +31,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Ranks = Mapping[bytes, int]
 
-_REMEMBERED_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 10 * 2**20
+# The bytes in which a white space character can end. The last such character is U+3000.
+_MAY_END_SPACE = np.isin(
+    range(256), [space.encode()[-1] for space in filter(str.isspace, map(chr, range(0x3001)))]
+)
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -133,41 +139,83 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
 
 
 class _Encoder:
-    """One task's two-tier lookup, with a bounded memory of the pre-tokens it has merged."""
+    """One task's two-tier lookup, with a bounded memory of the words and pre-tokens it has met.
+
+    They can share it because a pre-token of ``SPLIT_PATTERN``, met as a word, stays in one piece.
+    """
 
     def __init__(self, ranks: Ranks, seeds: np.ndarray, pattern: str) -> None:
         self._ranks, self._seeds = ranks, seeds
         self._split = regex.compile(pattern).findall
+        self._splits_word_by_word = pattern == SPLIT_PATTERN
         tokens = list(ranks)
         self._token_at = [tokens[place] for place in np.argsort(find_slots(tokens, seeds))]
         self._id_at = [array("i", [ranks[token]]).tobytes() for token in self._token_at]
-        self._merged: dict[bytes, bytes] = {}
-        self._merged_bytes = 0
+        self._memory: dict[bytes, bytes] = {}
+        self._memory_bytes = 0
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        pieces = [self._split(text.decode(errors="surrogateescape")) for text in texts]
-        distinct = list(set().union(*pieces))
-        resolved = self._resolve([piece.encode("utf-8", "surrogateescape") for piece in distinct])
-        ids_of = dict(zip(distinct, resolved)).__getitem__
-        encoded = [b"".join(map(ids_of, of_text)) for of_text in pieces]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(_offsets([len(row) // 4 for row in encoded]), ids)
+        if self._memory_bytes > _REMEMBERED_BYTES:
+            self._memory, self._memory_bytes = {}, 0
+        if not self._splits_word_by_word:
+            return _id_lists(self._encode_each(texts))
+        words, firsts = _cut_before_spaces(texts)
+        coded = words.dictionary_encode()
+        ids = _id_lists(self._encode_words(coded.dictionary)).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        remembered = list(map(self._memory.get, words))
+        new = [word for word, ids in zip(words, remembered) if ids is None]
+        fresh = map(self._remember, new, self._encode_each(new))
+        return [next(fresh) if ids is None else ids for ids in remembered]
+
+    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
+        pieces, ends = [], [0]
+        for text in texts:
+            pieces += self._split(text.decode("utf-8", "surrogateescape"))
+            ends.append(len(pieces))
+        ids = self._resolve([piece.encode("utf-8", "surrogateescape") for piece in pieces])
+        return [b"".join(ids[start:end]) for start, end in pairwise(ends)]
 
     def _resolve(self, pieces: Sequence[bytes]) -> list[bytes]:
-        token_at, id_at, remembered = self._token_at, self._id_at, self._merged.get
+        token_at, id_at, remembered = self._token_at, self._id_at, self._memory.get
         return [
             id_at[slot] if token_at[slot] == piece else remembered(piece) or self._merge(piece)
             for piece, slot in zip(pieces, find_slots(pieces, self._seeds).tolist())
         ]
 
     def _merge(self, piece: bytes) -> bytes:
-        if self._merged_bytes > _REMEMBERED_BYTES:
-            self._merged.clear()
-            self._merged_bytes = 0
-        self._merged_bytes += len(piece)
-        self._merged[piece] = ids = array("i", merge_bytes(piece, self._ranks)).tobytes()
+        return self._remember(piece, array("i", merge_bytes(piece, self._ranks)).tobytes())
+
+    def _remember(self, text: bytes, ids: bytes) -> bytes:
+        if text not in self._memory:
+            self._memory[text] = ids
+            self._memory_bytes += len(text)
         return ids
 
 
+def _id_lists(packed: Sequence[bytes]) -> pa.ListArray:
+    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    return pa.ListArray.from_arrays(_offsets(lengths), np.frombuffer(b"".join(packed), np.int32))
+
+
+def _cut_before_spaces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with its leading spaces, and the offsets of the texts in them.
+
+    A cut is made before a space that follows something other than white space. No match of
+    ``SPLIT_PATTERN`` spans or looks across such a place, so the words split as their text does.
+    """
+    joined, bounds = b"".join(texts), _offsets(list(map(len, texts))).to_numpy()
+    content = np.frombuffer(joined, np.uint8)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & ~_MAY_END_SPACE[content[:-1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(bounds)
+
+
 def _offsets(lengths: Sequence[int]) -> pa.Array:
     return pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+import sys
 
 import numpy as np
 import pytest
@@ -40,6 +41,17 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     assert_same_rows(encoded.select(*columns), [expected(*row) for row in rows])
 
 
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_white_space_of_every_kind_splits_as_in_the_whole_text(spark, ranks, pattern):
+    spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
+    layouts = ["a{0} b", "a {0} b", "{0}  ", "", " {0}", "à {0}{0}  é ", "a{0}{0} {0}b 's"]
+    texts = [layout.format(space) for space in spaces for layout in layouts]
+    known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(table(spark, list(enumerate(texts))), ranks, pattern)
+    expected = list(enumerate(map(known.encode_ordinary, texts)))
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
 def test_bytes_that_are_not_text_survive_the_round_trip(spark, ranks):
     # Deliberately broken UTF-8.
     broken = spark.range(1).selectExpr("CAST(X'61FF20C328' AS string) AS text")
