@@ -13,7 +13,7 @@ depend on the texts beside it. Blocks start short, to adapt quickly, and then gr
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -22,12 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import BLOCKS, for_python, runs, sum_blocks, to_blocks
-from tallyloom.llm.documents import text_bytes
+from tallyloom.llm import context_counts
+from tallyloom.llm.batches import for_python, limit_batches, runs
+from tallyloom.llm.context_counts import PIECES, STEPS_PER_LOGIT
+from tallyloom.llm.documents import keyed_rows, row_key, text_bytes
+from tallyloom.operators.lookups import lookup
 
 # The contexts are this many preceding bytes, and the current word so far.
 ORDERS = (1, 3, 5)
 END = b"\n"
+BROADCAST_CELLS = 2**21
+BYTES_PER_SHARD = 2**23
 
 _HISTORY = 8
 _GATES = _HISTORY + 1
@@ -36,66 +41,91 @@ _LEARNING_RATE = 0.3
 _PRIOR_BYTES = 40
 _BLOCK_BYTES = (16, 16, 32, 64, 128, 256, 512, 1024)
 
-# Log-odds are stored as signed bytes, in steps of one over this.
-_STEPS_PER_LOGIT = 10
-_BYTE_SHIFTS = np.int32([[24], [16], [8], [0]])
 _MAP_LOGITS = np.linspace(-12, 12, 49, dtype=np.float32)
 _MAP_PRIOR_BITS = 200
 
 _BYTES_AT_ONCE = 2**18
-_MOST_PER_COUNT = 2**32 - 1
 _GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SECOND_MULTIPLIER = np.uint32(0x85EBCA6B)
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """For each context slot and half byte, the log-odds of its four bits, packed into 32 bits."""
+    """The ``counts`` of all contexts in so many ``shards``, and a ``head`` of frequent cells."""
 
-    table: np.ndarray
+    counts: DataFrame
+    shards: int
+    head: context_counts.Head
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, each whole text's log10 probability ``score`` and ``bits_per_byte``.
 
         Both are of the ``normalised`` text. A null or wordless text is only its end mark.
         """
-        table = documents.sparkSession.sparkContext.broadcast(self.table)
-
-        @F.arrow_udf("bits double, bytes bigint")
-        def measure(texts: pa.Array) -> pa.Array:
-            plain = list(map(normalised, texts.to_pylist()))
-            bits = [code_lengths(run, table.value) for run in runs(plain, _BYTES_AT_ONCE)]
-            columns = [np.concatenate([[], *bits]), pa.array(map(len, plain), pa.int64())]
-            return pa.StructArray.from_arrays(columns, ["bits", "bytes"])
-
-        size = measure(text_bytes())
-        return for_python(documents).withColumns(
-            {"score": -size["bits"] * math.log10(2), "bits_per_byte": size["bits"] / size["bytes"]}
+        scored = lookup(keyed_rows(documents, "text"), self.scores_by_key(documents), ["key"])
+        row = F.col("row")
+        for name in ("score", "bits_per_byte"):
+            row = row.withField(name, F.col(name))
+        return scored.select(row.alias("row")).select("row.*")
+
+    def scores_by_key(self, documents: DataFrame) -> DataFrame:
+        """The ``score`` and ``bits_per_byte`` of each distinct ``row_key("text")``, as ``key``.
+
+        The texts are dealt into groups of a few megabytes. Each group asks the shards once for
+        every cell that the head lacks, so no score depends on what the head holds.
+        """
+        spark, shards = documents.sparkSession, self.shards
+        head = spark.sparkContext.broadcast(self.head)
+
+        def ask(texts: pa.Table) -> pa.Table:
+            cells, group = _cells(texts["text"].to_pylist()), texts["group"][0].as_py()
+            return pa.table(context_counts.request(head.value, cells, shards, group))
+
+        def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            rare, rare_steps = context_counts.gathered(answers)
+
+            def steps_of(cells: np.ndarray) -> np.ndarray:
+                steps, missing = head.value.find(cells)
+                steps[missing] = rare_steps[rare.searchsorted(cells[missing])]
+                return steps
+
+            plain = list(map(normalised, texts["text"].to_pylist()))
+            bits = np.hstack([code_lengths(run, steps_of) for run in runs(plain, _BYTES_AT_ONCE)])
+            columns = [texts["key"], -bits * math.log10(2), bits / list(map(len, plain))]
+            return pa.table(columns, ["key", "score", "bits_per_byte"])
+
+        limit_batches(spark)
+        # Several groups for each task even out what the tasks get.
+        group = F.pmod(F.xxhash64("key"), F.lit(4 * _shares(documents))).cast("int")
+        groups = (
+            documents.select(row_key("text").alias("key"), text_bytes().alias("text"))
+            .withColumn("group", group)
+            .repartition("group")
+            .dropDuplicates(["group", "key"])
+            .groupBy("group")
         )
+        answers = context_counts.fetch_steps(self.counts, groups.applyInArrow(ask, PIECES))
+        key = documents.select(row_key("text").alias("key")).schema.toDDL()
+        columns = f"{key}, score double, bits_per_byte double"
+        return groups.cogroup(answers.groupBy("group")).applyInArrow(measure, columns)
 
 
-def fit_context_model(documents: DataFrame, slot_bits: int = 19) -> ContextModel:
-    """Count what follows each context in every ``text``, in ``2 ** slot_bits`` slots of 64 bytes.
+def fit_context_model(documents: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> ContextModel:
+    """Count what follows each context in every ``text``. Each context keeps counts of its own.
 
-    Repeated rows count each time. Without rows, every bit is as likely as not.
+    At most ``broadcast_cells`` of the most frequent pairs of context and byte are looked up in
+    place, which changes speed only. Repeated rows count each time. Without rows, every bit is as
+    likely as not.
     """
-    size = 16 << slot_bits
+    shards = _shares(documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(size, np.uint32), 0
-        texts = (normalised(text) for batch in batches for text in batch[0].to_pylist())
-        for stream in map(_Stream, runs(texts, _BYTES_AT_ONCE)):
-            for _, places in stream.blocks(repeat(_BYTES_AT_ONCE)):
-                cells = stream.cells(places, slot_bits).ravel()
-                if (counted := counted + len(cells)) > _MOST_PER_COUNT:
-                    yield to_blocks(counts)
-                    counts, counted = np.zeros_like(counts), len(cells)
-                np.add.at(counts, cells, np.uint32(1))
-        yield to_blocks(counts)
-
-    blocks = for_python(documents.select(text_bytes().alias("text"))).mapInArrow(count, BLOCKS)
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ContextModel(sum_blocks(blocks, np.uint32, size, _packed_logits, tasks))
+        texts = (text for batch in batches for text in batch["text"].to_pylist())
+        return context_counts.tally(_cells(texts), shards)
+
+    tallies = for_python(documents.select(text_bytes().alias("text"))).mapInArrow(count, PIECES)
+    counts = context_counts.sum_tallies(tallies)
+    head = context_counts.frequent_head(counts, broadcast_cells // shards)
+    return ContextModel(counts, shards, head)
 
 
 def normalised(text: bytes) -> bytes:
@@ -103,21 +133,37 @@ def normalised(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + END
 
 
-def code_lengths(texts: Sequence[bytes], table: np.ndarray) -> np.ndarray:
-    """The bits that the model needs for each text. The texts advance side by side."""
-    stream, slot_bits = _Stream(texts), (len(table) // 16).bit_length() - 1
+def code_lengths(
+    texts: Sequence[bytes], steps_of: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The bits that each text needs, given the steps of cells. The texts advance side by side."""
+    stream = _Stream(texts)
     mixer, refiner = _Mixer(len(texts)), _ProbabilityMap(len(texts))
     bits = np.zeros(len(texts))
     for owners, places in stream.blocks(chain(_BLOCK_BYTES, repeat(_BLOCK_BYTES[-1]))):
         # From here on the axes are predictor, bit and byte, and odds are those of the actual bit.
-        packed = table.view(np.int32).take(stream.cells(places, slot_bits))[:, :, None]
-        steps = np.float32(packed << _BYTE_SHIFTS >> 24).reshape(-1, 8, len(places))
+        packed = steps_of(stream.cells(places)).view(np.int8).reshape(-1, len(places), 8)
+        steps = packed.transpose(0, 2, 1).astype(np.float32, order="C")
         logits, mixed = mixer.predict_and_learn(steps, owners * _GATES + stream.depths[places])
         chances = (mixed + refiner.predict_and_learn(logits, owners)) / 2
         bits -= np.bincount(owners, np.log2(chances).sum(axis=0), len(texts))
     return bits
 
 
+def _shares(documents: DataFrame) -> int:
+    """One for every ``BYTES_PER_SHARD`` of text, and at least one for each core."""
+    size = documents.select(F.sum(F.octet_length(text_bytes()) + _HISTORY)).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(size / BYTES_PER_SHARD))
+
+
+def _cells(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The cells of all bytes of the ``normalised`` texts, a bounded number at a time."""
+    for stream in map(_Stream, runs(map(normalised, texts), _BYTES_AT_ONCE)):
+        for _, places in stream.blocks(repeat(_BYTES_AT_ONCE)):
+            yield stream.cells(places)
+
+
 class _Stream:
     """Texts laid end to end, each after a blank history."""
 
@@ -142,20 +188,16 @@ class _Stream:
             yield np.repeat(np.arange(len(taken)), taken), shifts + np.arange(len(shifts))
             done += size
 
-    def cells(self, places: np.ndarray, slot_bits: int) -> np.ndarray:
-        """The table's cells for these bytes, by predictor and half byte."""
-        history, byte = self.histories[places], self.bytes[places].astype(np.uint32)
-        word_bits = 8 * self.depths[places].astype(np.uint64)
-        cells = np.empty((len(ORDERS) + 1, 2, len(places)), np.uint32)
+    def cells(self, places: np.ndarray) -> np.ndarray:
+        """The cells of these bytes, for one predictor after the other."""
+        history, word_bits = self.histories[places], 8 * self.depths[places].astype(np.uint64)
+        cells = np.empty((len(ORDERS) + 1, len(places)), np.uint64)
         for number, known_bits in enumerate([*(8 * order for order in ORDERS), word_bits]):
-            context = (history >> (64 - known_bits)) ^ (number + 1 << 48)
-            cells[number] = context * _GOLDEN_MULTIPLIER >> 32
-        # The second half byte is predicted in the light of the first.
-        cells[:, 1] += ((byte >> 4) + 1) * _SECOND_MULTIPLIER
-        cells >>= 32 - slot_bits
-        cells <<= 4
-        cells |= np.stack([byte >> 4, byte & 15])
-        return cells
+            np.bitwise_xor(history >> (64 - known_bits), number + 1 << 48, out=cells[number])
+        cells *= _GOLDEN_MULTIPLIER
+        cells &= ~np.uint64(255)
+        cells |= self.bytes[places].astype(np.uint64)
+        return cells.ravel()
 
 
 class _Mixer:
@@ -168,12 +210,12 @@ class _Mixer:
     def predict_and_learn(
         self, steps: np.ndarray, gates: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        gated = (self.weights / _STEPS_PER_LOGIT).take(gates, axis=1)
+        gated = (self.weights / STEPS_PER_LOGIT).take(gates, axis=1)
         logits = np.einsum("pbn,pn->bn", steps, gated)
         logits = logits.clip(_MAP_LOGITS[0], _MAP_LOGITS[-1])
         chances = _squash(logits)
         self.seen += np.bincount(gates, minlength=len(self.seen))
-        rates = _LEARNING_RATE / _STEPS_PER_LOGIT / self.seen
+        rates = _LEARNING_RATE / STEPS_PER_LOGIT / self.seen
         for weights, slopes in zip(self.weights, np.einsum("pbn,bn->pn", steps, 1 - chances)):
             weights += rates * np.bincount(gates, slopes, len(weights))
         return logits, chances
@@ -194,15 +236,5 @@ class _ProbabilityMap:
         return rates.take(levels)
 
 
-def _packed_logits(counts: np.ndarray) -> np.ndarray:
-    """From counts of half bytes to the log-odds of each of their bits, given the bits before it."""
-    steps = np.empty((len(counts), 4), np.int8)
-    for bit, width in enumerate((8, 4, 2, 1)):
-        branches = counts.reshape(-1, 2, width).sum(axis=2) + 0.2
-        logits = np.rint(_STEPS_PER_LOGIT * np.log(branches[:, 0] / branches[:, 1]))
-        steps[:, bit] = np.outer(logits.clip(-127, 127), [1, -1]).repeat(width)
-    return steps.view(np.uint32).ravel()
-
-
 def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))

@@ -72,7 +72,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, both learned outside fold 1."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     training = documents.where(~_in_fold(1))
-    scored = fit_context_model(training).score(documents).withColumn("key", row_key("text"))
+    keys = documents.select("doc_id", row_key("text").alias("key"))
+    scored = lookup(keys, fit_context_model(training).scores_by_key(documents), ["key"])
     return lookup(scored, unigram_scores(documents, training), ["key"]).select(
         "doc_id",
         _in_fold(1).alias("held_out"),

@@ -3,8 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyloom.llm.context_counts import Counts, Head, gathered, sum_tallies, tally
 from tallyloom.llm.context_mixing import code_lengths, fit_context_model, normalised
 from tallyloom.llm.documents import row_key
 from tallyloom.llm.unigrams import unigram_scores
@@ -17,12 +19,16 @@ TRAINING = [(n, prose(random.Random(n), 150, KNOWN)) for n in range(80)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(table(spark, TRAINING + ODD_ROWS[:3]), slot_bits=16)
+    return fit_context_model(table(spark, TRAINING + ODD_ROWS[:3]))
+
+
+def all_steps(model):
+    return Counts(*gathered(model.counts.toArrow())).steps
 
 
 def bits_per_byte(model, text):
     plain = normalised(text.encode())
-    return code_lengths([plain], model.table)[0] / len(plain)
+    return code_lengths([plain], all_steps(model))[0] / len(plain)
 
 
 def test_unseen_text_of_the_language_comes_near_its_entropy(model):
@@ -36,7 +42,8 @@ def test_unseen_text_of_the_language_comes_near_its_entropy(model):
 @pytest.mark.parametrize("length", [0, 5, 16, 300])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
     start = normalised(TRAINING[0][1].encode())[:length]
-    before, *after = code_lengths([start, *(start + bytes([b]) for b in range(256))], model.table)
+    texts = [start, *(start + bytes([b]) for b in range(256))]
+    before, *after = code_lengths(texts, all_steps(model))
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -48,19 +55,82 @@ def test_the_mixer_adapts_while_it_reads(model):
 def test_a_score_depends_only_on_its_own_text(spark, model):
     def expected(doc_id, text, *_):
         plain = normalised((text or "").encode())
-        return doc_id, pytest.approx(-code_lengths([plain], model.table)[0] * math.log10(2), 1e-4)
+        return doc_id, pytest.approx(-code_lengths([plain], steps)[0] * math.log10(2), 1e-4)
 
-    rows = TRAINING[:20] + ODD_ROWS
+    rows, steps = TRAINING[:20] + ODD_ROWS, all_steps(model)
     scored = model.score(table(spark, rows)).select("doc_id", "score").collect()
     assert len(scored) == len(rows) and all(expected(*row) in scored for row in rows)
     assert all(score < 0 for _, score in scored)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    untrained = fit_context_model(table(spark, []), slot_bits=8)
+    untrained = fit_context_model(table(spark, []))
     assert bits_per_byte(untrained, TRAINING[0][1]) == pytest.approx(8)
 
 
+def test_many_unrelated_contexts_leave_a_score_alone(spark):
+    # Made up for the test: random characters that share only their start with the scored text.
+    letters = [chr(code) for code in range(0x4E00, 0x9FFF)]
+    noise = [(n, "x" + "".join(random.Random(n).choices(letters, k=5000))) for n in range(1, 41)]
+    own = [(0, "x" + prose(random.Random(0), 300).replace("ä", "y"))]
+
+    def score(others):
+        return fit_context_model(table(spark, own + others)).score(table(spark, own)).first().score
+
+    assert score(noise) == pytest.approx(score([(n, text[:2]) for n, text in noise]), 1e-6)
+
+
+def test_each_predictor_gives_the_odds_of_plain_counting(model):
+    def bits_in_context(text):
+        padded = b"\n" * 8 + normalised((text or "").encode())
+        for order in (1, 3, 5, "word"):
+            for place in range(8, len(padded)):
+                word = padded[place - 8 : place].replace(b"\n", b" ").split(b" ")[-1]
+                context = word if order == "word" else padded[place - order : place]
+                for shift in range(7, -1, -1):
+                    yield (order, context, shift), padded[place] >> shift
+
+    def steps_of(cells):
+        found.append(all_steps(model)(cells))
+        return found[-1]
+
+    seen = Counter(bit for row in TRAINING + ODD_ROWS[:3] for bit in bits_in_context(row[1]))
+    text, found = f"{prose(random.Random(-1), 6, KNOWN)} {prose(random.Random(-2), 6)} z9", []
+    code_lengths([normalised(text.encode())], steps_of)
+    steps = np.hstack([block.reshape(4, -1) for block in found]).view(np.int8)
+    assert steps.ravel().tolist() == [
+        round(10 * math.log((seen[context, bits] + 0.2) / (seen[context, bits ^ 1] + 0.2)))
+        for context, bits in bits_in_context(text)
+    ]
+
+
+@pytest.mark.parametrize("learned, broadcast_cells", [(0, 500), (80, 0), (80, 500)])
+def test_scores_are_the_same_whether_broadcast_or_fetched(spark, learned, broadcast_cells):
+    fitted = fit_context_model(table(spark, TRAINING[:learned]), broadcast_cells)
+    assert np.count_nonzero(fitted.head.entries[:, 1]) <= broadcast_cells
+    documents = table(spark, TRAINING[:20] + ODD_ROWS)
+    scored = fitted.score(documents)
+    assert scored.columns == [*documents.columns, "bits_per_byte"]
+    texts, found = zip(*scored.select("text", "bits_per_byte").collect())
+    plain = [normalised((text or "").encode()) for text in texts]
+    assert len(found) == documents.count()
+    assert found == pytest.approx(code_lengths(plain, all_steps(fitted)) / [*map(len, plain)], 1e-5)
+
+
+def test_a_tally_that_leaves_in_parts_loses_no_count(spark):
+    cells = np.arange(2_200_000, dtype=np.uint64) << 42
+    tallies = list(tally([cells, cells[::2], cells[::2]], shards=5))
+    assert len(tallies) > 1
+    summed = sum_tallies(spark.createDataFrame(pa.Table.from_batches(tallies)))
+    found, counts = gathered(summed.toArrow())
+    assert np.array_equal(found, cells) and (counts.reshape(-1, 2) == [3, 1]).all()
+
+
+def test_free_slots_of_the_head_match_no_cell():
+    nothing = np.zeros(0, np.uint64)
+    assert len(Head(nothing, nothing).find(np.arange(9, dtype=np.uint64))[1]) == 9
+
+
 def test_word_counts_are_exact_whether_broadcast_or_joined(spark):
     rows, learned = TRAINING + ODD_ROWS, TRAINING[:60] + ODD_ROWS[4:]
     counts = Counter(token for row in learned for token in [*split(lowered(row[1])), None])
