@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_and_count, checkpoint_narrow
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.batches import runs
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.skew import counted_join
@@ -38,8 +37,7 @@ def with_first_of_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """As ``connected_components``, but each task first contracts a bounded share of the links.
 
-    That leaves a star for each piece of a component, so fewer passes join the pieces, and none
-    are needed where all links fitted into one share.
+    That leaves a star for each piece of a component, so fewer passes join the pieces.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,10 +46,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
             roots = nodes[smallest_reachable(len(nodes), *ends)]
             yield pa.record_batch({"node": nodes, "neighbour": roots}).filter(nodes != roots)
 
-    links, link_count = checkpoint_and_count(links.select("node", "neighbour"))
-    shares = max(1, math.ceil(link_count / links_per_task))
-    stars = links.coalesce(shares).mapInArrow(contract, "node bigint, neighbour bigint")
-    return stars.toDF("node", "component") if shares == 1 else connected_components(stars)
+    links = checkpoint_narrow(links.select("node", "neighbour"))
+    return connected_components(links.mapInArrow(contract, "node bigint, neighbour bigint"))
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallyloom.llm import golay, simhash
+from tallyloom.llm import clusters, golay, simhash
 from tallyloom.llm.clusters import components
+from tallyloom.operators.components import connected_components
 from tallyloom.sources.literals import from_rows
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, first_reachable, lowered, prose, split, table
@@ -81,6 +82,18 @@ def test_crowded_buckets_lose_no_link(spark, distance):
     assert [found.get(node, node) for node in nodes] == expected
 
 
+def test_few_links_are_also_shared_among_tasks_and_joined_by_star_passes(spark, monkeypatch):
+    def recorded(stars):
+        tasks.append(stars.rdd.getNumPartitions())
+        return connected_components(stars)
+
+    tasks = []
+    monkeypatch.setattr(clusters, "connected_components", recorded)
+    links = spark.range(1, 40, numPartitions=4).selectExpr("id AS node", "id - 1 AS neighbour")
+    assert rows_of(components(links)) == [(node, 0) for node in range(1, 40)]
+    assert len(tasks) == 1 and tasks[0] > 1
+
+
 def test_pieces_of_a_chain_from_different_tasks_are_joined(spark):
     links = spark.range(1, 40, numPartitions=4).selectExpr("id AS node", "id - 1 AS neighbour")
     assert rows_of(components(links, links_per_task=10)) == [(node, 0) for node in range(1, 40)]
