@@ -1,7 +1,8 @@
-"""Each corpus operator applied to a whole table of a folder, with one result row per input row.
+"""Each corpus operator applied to a whole table of a folder.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and ``benchmark``
+(item_id, text).
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyloom.llm import bpe
 from tallyloom.llm.context_mixing import fit_context_model
 from tallyloom.llm.documents import row_key, text_or_empty
 from tallyloom.llm.embedding_dedup import embedding_clusters
+from tallyloom.llm.lexical_search import search
 from tallyloom.llm.line_dedup import drop_repeated_lines
+from tallyloom.llm.merkle import build_manifest, fold, leaf_digest, proof_digest
 from tallyloom.llm.mixing import cyclic_weights, plan_mix
+from tallyloom.llm.packing import Encoder, pack_documents, pieces_of
 from tallyloom.llm.quality_classifier import fit_quality
 from tallyloom.llm.quality_rules import judge
 from tallyloom.llm.simhash import simhash_clusters
@@ -31,6 +36,7 @@ from tallyloom.session import scratch_folder
 FOLDS = 5
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -124,6 +130,61 @@ def texts_without_repeated_lines(
     return drop_repeated_lines(documents, threshold)
 
 
+def manifest_audit(spark: SparkSession, data_dir: str, tamper_one_in: int = 7) -> DataFrame:
+    """Every document's Merkle proof, and whether it still holds after a drill alters some rows.
+
+    The drill adds 1 to the ``n_chars`` of about one row in ``tamper_one_in``. Each altered leaf
+    makes a version of the tree, whose root tells it from the original.
+    """
+    chosen = _id_checksum() % tamper_one_in == 0
+    size = F.col("n_chars").cast("decimal(20, 0)")
+    entries = corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        F.when(chosen, leaf_digest("doc_id", "source", "lang", size + 1, "text")).alias("altered"),
+    )
+    manifest = build_manifest(entries)
+    versions = manifest.versions(manifest.leaves.selectExpr("index", "entry.altered AS leaf"))
+    proven = manifest.proofs().select(
+        *("index", "entry.doc_id", "leaf", "subroot", "root"),
+        proof_digest("proof").alias("proof_sha256"),
+        F.when(F.isnull("entry.altered"), fold("leaf", "proof")).alias("folded_root"),
+    )
+    return (
+        proven.join(versions.selectExpr("index", "root AS altered_root"), "index", "left")
+        .withColumn("folded_root", F.coalesce("altered_root", "folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+        .drop("index", "altered_root")
+    )
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str | None = None,
+    capacity: int = 4096,
+    end_id: int = 2,
+    sequence_dir: str | None = None,
+) -> DataFrame:
+    """Pack all documents into training sequences in a new folder, and list where each piece lies."""
+    tokenizer = Tokenizer.from_file(tokenizer_path or str(_tokenizer_file(PACKING_TOKENIZER_FILE)))
+    encoder = Encoder(tokenizer, end_id, drops_white_space=tokenizer_path is None)
+    documents = corpus_table(spark, data_dir, "documents")
+    sequences = pack_documents(documents, encoder, capacity, folder=sequence_dir)
+    return pieces_of(sequences).select(
+        *("doc_id", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The documents that best match each benchmark item by BM25, with their ranks and scores."""
+    documents, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(documents, items, top)
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -131,14 +192,22 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def vocabulary(ranks_path: str | None = None) -> bpe.Ranks:
     """The ranks in a file, by default the multilingual one in the folder ``TOKENIZER_DIR``."""
-    if not ranks_path and "TOKENIZER_DIR" not in os.environ:
-        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
-    return bpe.read_ranks(ranks_path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return bpe.read_ranks(ranks_path or _tokenizer_file(VOCABULARY_FILE))
+
+
+def _tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
 
 
-def _in_fold(fold: int) -> Column:
+def _in_fold(number: int) -> Column:
     """Whether a row's id hashes to this one of the ``FOLDS``. A row without an id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+    return (_id_checksum() % FOLDS).eqNullSafe(number)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
