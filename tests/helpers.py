@@ -47,12 +47,12 @@ def write_tables(folder: Path, **tables: Sequence[tuple | Mapping]) -> str:
 
 
 def query_tables(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run SQL in DuckDB over the declared tables of a folder."""
+    """Run SQL in DuckDB over the tables of a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for path in Path(data_dir).glob("*.parquet"):
         # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
-        rows = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM {rows}")
+        rows = f"read_parquet('{path}', can_have_nan = true)"
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM {rows}")
     return connection.sql(sql)
 
 
