@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import to_whole_number
 from tallyloom.operators.grouping import last_per_key
 from tallyloom.operators.records import field_map
+from tallyloom.operators.versions import version_history
 from tallyloom.schemas import EMPLOYEES
 from tallyloom.sources.delivered_csv import (
     Header,
@@ -41,6 +43,29 @@ def employee_directory(
     return store.read("employee_directory").selectExpr(_ID, *fields, "record_count")
 
 
+def employee_change_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store every employee's names and phones as versions, one for each change in the files.
+
+    Ids are compared as numbers, so 7 and 007 are one employee, and the other cells exactly. A
+    version lasts from the file of its first record to that of the next version's. Each run replaces
+    ``employee_history`` and ``rejected_employee_lines``, so a late file takes its proper place.
+    """
+    records = employee_records(read_feed(spark, data_dir, "employees"))
+    records = records.withColumn(_ID, to_whole_number(_ID))
+    records = parsed_once(reject_records(records, F.isnull(_ID), MALFORMED_ID))
+    history = version_history(good_records(records), [_ID], _FIELDS, ["file_id", "line_no"])
+    history = history.selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        "valid_from.file_id AS from_file_id",
+        "valid_to.file_id AS to_file_id",
+    )
+    store = Store(spark, output_dir)
+    store.commit(Replace("employee_history", history), Replace(QUARANTINE, bad_lines(records)))
+    return store.read("employee_history")
+
+
 def employee_find_by_text_id(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, employee_id: int = 1
 ) -> DataFrame:
