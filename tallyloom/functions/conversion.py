@@ -13,7 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, cast_if_written_as
+from tallyloom.functions.numbers import (
+    DECIMAL_NUMBER,
+    WHOLE_NUMBER,
+    cast_if_written_as,
+    shortest_text,
+)
 from tallyloom.functions.text import ANY_WHITE_SPACE
 
 # The names of the types, and the messages for what can go wrong.
@@ -37,10 +42,17 @@ def convert(text: ColumnOrName, type_name: Column | str) -> Column:
 
 
 def convert_number(number: ColumnOrName, type_name: Column | str) -> Column:
-    """Convert a numeric column. As an ``int``, a number loses its fraction."""
+    """Convert a column of any numeric type.
+
+    As an ``int`` a number loses its fraction, and fails if it is not finite or beyond 64 bits. As
+    a ``str`` a floating-point number is its ``shortest_text``, and any other its plain digits.
+    """
     number = as_column(number)
-    as_each_type = (number.try_cast(data_type) for data_type in ("bigint", "double", "string"))
-    return _chosen(F.lit(type_name), *as_each_type)
+    is_floating, fraction = F.typeof(number).isin("double", "float"), number.cast("double")
+    # Spark's cast lets 2^63 through, as the largest whole number rounds to the same double.
+    whole = F.when(~is_floating | (fraction < 2.0**63), number.try_cast("bigint"))
+    text = F.when(is_floating, shortest_text(fraction)).otherwise(number.cast("string"))
+    return _chosen(F.lit(type_name), whole, fraction, text)
 
 
 def _chosen(type_name: Column, whole: Column, fraction: Column, text: Column) -> Column:
@@ -48,7 +60,7 @@ def _chosen(type_name: Column, whole: Column, fraction: Column, text: Column) ->
     failed = ((type_name == "int") & whole.isNull()) | ((type_name == "float") & fraction.isNull())
     error = F.when(
         type_name.isin(*TYPE_NAMES),
-        F.when(text.isNotNull() & failed, F.format_string(NOT_CONVERTIBLE, text, type_name)),
+        F.when(failed & text.isNotNull(), F.format_string(NOT_CONVERTIBLE, text, type_name)),
     ).otherwise(F.format_string(UNSUPPORTED_TYPE, type_name))
     values = [
         F.when(type_name == name, value).alias(f"{name}_value")

@@ -1,4 +1,4 @@
-"""Reading numbers from raw text.
+"""Reading numbers from raw text, and printing them.
 
 Spark's own cast also accepts ``41f``, ``0x1p3`` and ``NaN``, so a pattern decides what is a number.
 """
@@ -21,6 +21,9 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 PLACEHOLDERS = ("unknown", "n/a")
 
 _HEADROOM = 2.0**64
+# Before version 19, Java prints some doubles with a digit too many: 2e23 as 1.9999999999999998E23.
+# The JSON library that is part of Spark has a printer that does not.
+_SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def cast_if_written_as(
@@ -42,6 +45,31 @@ def to_whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A *+{WHOLE_NUMBER} *+\z"), text.try_cast("bigint"))
 
 
+def shortest_text(number: ColumnOrName) -> Column:
+    """A double in the fewest digits that read back as the same, as Python prints it.
+
+    That is ``7.0`` for zero and for magnitudes from 0.0001 to below 1e16, and otherwise ``1e+16``,
+    ``1.5e-05``, ``nan``, ``inf`` or ``-inf``.
+    """
+    number = as_column(number).cast("double")
+    digits = F.reflect(F.lit(_SHORTEST_PRINTER), F.lit("toString"), number, F.lit(True))
+    plain = F.regexp_replace(digits.cast("decimal(38, 21)").cast("string"), r"(?<=\d)0+\z", "")
+    # The printer gives at least two digits, though one is enough for some of the tiniest numbers.
+    one_digit = F.format_string("%.0e", number)
+    scientific = digits
+    for pattern, replacement in ((r"E(?=\d)", "E+"), (r"E-(?=\d\z)", "E-0"), (r"(\.0)?E", "e")):
+        scientific = F.regexp_replace(scientific, pattern, replacement)
+    size = F.abs(number)
+    return (
+        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), digits)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .when(F.isnan(number), "nan")
+        .when(size == math.inf, F.when(number > 0, "inf").otherwise("-inf"))
+        .when((size < 1e-300) & (one_digit.try_cast("double") == number), one_digit)
+        .when(size.isNotNull(), scientific)
+    )
+
+
 def finite(number: Column) -> Column:
     """``number``, or null where it is NaN or infinite."""
     # Modulo infinity, only an infinity changes, to NaN. A comparison would compute it twice.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyloom.execution import spread
 from tallyloom.functions.arithmetic import OPERATIONS, calculate
@@ -13,6 +14,7 @@ from tallyloom.functions.conversion import TYPE_NAMES, convert, convert_number
 from tallyloom.functions.numbers import to_number
 from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.sales.tables import Sales
+from tallyloom.schemas import TABLES
 from tallyloom.sources.store import Replace, Store, read_table
 
 
@@ -61,6 +63,36 @@ def convert_with_rejects(
     return both.withColumnRenamed("reason", "error")
 
 
+def convert_numeric_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] = ("products.price", "line_items.quantity"),
+    type_names: Sequence[str] = TYPE_NAMES,
+) -> DataFrame:
+    """Convert numeric columns, each given as TABLE.COLUMN, to each named type.
+
+    A row is known by its table's first column, and identical rows count once. A value that no
+    64-bit integer can hold, or a name other than int, float and str, gives an ``error``.
+    """
+
+    def converted(source_column: str) -> DataFrame:
+        table, _, column = source_column.partition(".")
+        rows = read_table(spark, data_dir, table)
+        if not isinstance(rows.schema[column].dataType, NumericType):
+            raise ValueError(f"{source_column} is not numeric")
+        numbers = rows.select(rows[0].alias("row_id"), rows[column].alias("number"))
+        if table not in TABLES or TABLES[table].repeats_rows:
+            numbers = numbers.distinct()
+        return (
+            numbers.withColumn("type_name", F.explode(F.lit(list(type_names))))
+            .withColumn("outcome", convert_number("number", F.col("type_name")))
+            .select(F.lit(source_column).alias("source_column"), "row_id", "type_name", "outcome.*")
+        )
+
+    return union_by_name(map(converted, columns))
+
+
 def convert_line_amounts(
     spark: SparkSession, data_dir: str, *, type_names: Sequence[str] = TYPE_NAMES
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.grades import letter_grade, strict_mean
-from tallyloom.functions.numbers import to_number
+from tallyloom.functions.numbers import mean_of, shrunk, to_number
 from tallyloom.functions.text import normalise
 from tallyloom.operators.grouping import best_of_group
 from tallyloom.sources.store import read_table
@@ -17,10 +17,11 @@ NOT_TAKEN = -1
 
 def department_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean of the numeric test scores in each department; 0 where there are none."""
+    mean = mean_of(F.sum("score"), F.sum(shrunk(F.col("score"))), F.count("score"))
     return (
         _department_scores(spark, data_dir)
         .groupBy("department")
-        .agg(F.expr("count(score) AS score_count"), F.expr("coalesce(avg(score), 0) AS mean_score"))
+        .agg(F.count("score").alias("score_count"), F.ifnull(mean, F.lit(0)).alias("mean_score"))
     )
 
 

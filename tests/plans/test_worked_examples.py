@@ -6,9 +6,9 @@ import pytest
 
 from tallyloom.jobs import all_jobs
 from tallyloom.plans.quality.audits import duplicate_key_audit, not_null_audit
-from tallyloom.plans.rules.values import convert_line_amounts
+from tallyloom.plans.rules.values import convert_line_amounts, convert_numeric_columns
 from tallyloom.plans.staff.pay import staff_mean_and_median
-from tallyloom.plans.staff.scores import letter_grades
+from tallyloom.plans.staff.scores import department_mean_score, letter_grades
 from tests.helpers import assert_same_rows, rows_of, write_tables
 
 UNGRADED = "Invalid data was provided."
@@ -183,14 +183,36 @@ def test_an_amount_is_cut_towards_zero_or_refused_as_an_int(spark, tmp_path):
         (1, "float", None, -1.5, None, None),
         (1, "int", -1, None, None, None),
         (2, "float", None, 1e30, None, None),
-        (2, "int", None, None, None, "You can't convert 1.0E30 into a int."),
+        (2, "int", None, None, None, "You can't convert 1e+30 into a int."),
         (3, "float", None, None, None, None),
         (3, "int", None, None, None, None),
     ]
 
 
+def test_numeric_columns_convert_by_name_up_to_the_limits_of_64_bits(spark, tmp_path):
+    products = [(1, "", 2.0**63), (2, "", -(2.0**63)), (3, "", None)]
+    data_dir = write_tables(tmp_path, products=products, line_items=[(4, 1, 1, 2**63 - 1)] * 2)
+    found = convert_numeric_columns(spark, data_dir, type_names=["int", "str", "bool"])
+    unsupported = ("bool", None, None, "Unsupported conversion type: bool")
+    assert rows_of(found.drop("source_column", "float_value")) == [
+        (1, *unsupported),
+        (1, "int", None, None, "You can't convert 9.223372036854776e+18 into a int."),
+        (1, "str", None, "9.223372036854776e+18", None),
+        (2, *unsupported),
+        (2, "int", -(2**63), None, None),
+        (2, "str", None, "-9.223372036854776e+18", None),
+        (3, *unsupported),
+        (3, "int", None, None, None),
+        (3, "str", None, None, None),
+        (4, *unsupported),
+        (4, "int", 2**63 - 1, None, None),
+        (4, "str", None, "9223372036854775807", None),
+    ]
+
+
 def test_the_mean_of_huge_numbers_is_finite(spark, tmp_path):
     huge = {"salary": "1e308", "scores": ["1e308"] * 2}
     data_dir = write_tables(tmp_path, staff_records=[{"record_id": n, **huge} for n in (1, 2)])
     assert 1e308 == rows_of(staff_mean_and_median(spark, data_dir))[1][-2]
     assert rows_of(letter_grades(spark, data_dir).select("mean_score")) == [(1e308,)] * 2
+    assert department_mean_score(spark, data_dir).first().mean_score == 1e308
