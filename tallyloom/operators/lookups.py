@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators import bloom
+
 # As a hash table of 64-bit numbers, some tens of megabytes at most.
 MAX_BROADCAST_HASHES = 1_000_000
 
+_WIDE_RANGE = 2**22
+_SECTIONS = 4096
+_MAX_GAPS = 31
+
 
 def where_equal(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """The rows with exactly these values. A value is never read as SQL; None matches nothing."""
@@ -41,13 +49,21 @@ def lookup(rows: DataFrame, answers: DataFrame, key: Sequence[str], how: str = "
 
 
 def narrow_to_ids(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """As ``narrow_to_keys``, but the scan also skips what lies outside the wanted ids' range.
+    """As ``narrow_to_keys``, but the scan also skips what lies outside the wanted ids' ranges.
 
-    New rows mostly name recent ids, so a batch then reads little of a long history.
+    New rows mostly name recent ids, so a batch then reads little of a long history. Where a few
+    late ones lie far from those, the widest gaps between them are skipped too.
     """
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    in_range = table.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-    return narrow_to_keys(in_range, wanted, count, [id_column])
+    ids = F.col(id_column)
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(ids), F.max(ids)).first()
+    ends = [lowest, highest]
+    if lowest is not None and highest - lowest > _WIDE_RANGE:
+        section = F.shiftright(ids, ((highest - lowest) // _SECTIONS).bit_length())
+        spans = sorted(wanted.groupBy(section).agg(F.min(ids), F.max(ids)).dropna().collect())
+        gaps = [(before[2], after[1]) for before, after in pairwise(spans)]
+        ends[1:1] = chain(*sorted(nlargest(_MAX_GAPS, gaps, lambda gap: gap[1] - gap[0])))
+    in_range = reduce(or_, (ids.between(*map(F.lit, span)) for span in batched(ends, 2)))
+    return narrow_to_keys(table.where(in_range), wanted, count, [id_column])
 
 
 def narrow_to_keys(
@@ -55,11 +71,14 @@ def narrow_to_keys(
 ) -> DataFrame:
     """At least those rows of ``table`` whose ``key`` occurs among the counted ``wanted`` rows.
 
-    When those are few, their keys' hashes are broadcast to thin ``table`` out as it is scanned,
-    so that a small batch does not shuffle a huge table. Otherwise ``table`` is left as it is.
+    Their keys' hashes, or for many keys a Bloom filter, are broadcast to thin ``table`` out as it
+    is scanned, so that a batch does not shuffle a huge table. Only for more keys than the largest
+    filter can tell apart is ``table`` left as it is.
     """
-    if wanted_count > MAX_BROADCAST_HASHES:
+    if wanted_count > bloom.MAX_KEYS:
         return table
+    if wanted_count > MAX_BROADCAST_HASHES:
+        return bloom.thinned(table, wanted, wanted_count, key)
     hashed = F.xxhash64(*key)
     hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
     return table.join(hashes, hashed == F.col("_wanted"), "left_semi")

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import lookups
+from tallyloom.operators import bloom, lookups
 from tallyloom.operators.integrity import childless, flag_orphans, orphans
 from tallyloom.sources.literals import from_rows
 from tests.helpers import final_plan, rows_of, settings
@@ -48,10 +50,30 @@ def test_a_hot_key_is_split_although_the_answers_were_grouped_by_it(spark):
 def test_narrowing_broadcasts_only_a_checked_number_of_keys(spark, people):
     wanted = from_rows(spark, [("Jo",)], "name string")
     assert rows_of(lookups.narrow_to_keys(people, wanted, 1, ["name"]).select("id")) == [(2,), (4,)]
-    too_many = lookups.MAX_BROADCAST_HASHES + 1
+    too_many = bloom.MAX_KEYS + 1
     assert lookups.narrow_to_keys(people, wanted, too_many, ["name"]) is people
 
 
+def test_above_a_million_keys_a_table_is_still_thinned_without_a_shuffle(spark):
+    count = lookups.MAX_BROADCAST_HASHES + 1
+    table = spark.range(3 * count).selectExpr("id", "'x' AS name")
+    thinned = lookups.narrow_to_keys(table, table.where("id % 3 = 0"), count, ["id", "name"])
+    passed = thinned.selectExpr("count_if(id % 3 = 0)", "count_if(id % 3 != 0)")
+    assert re.findall(r"hashpartitioning\((\w+)", final_plan(passed)) == ["_groupingexpression"]
+    ((wanted, others),) = passed.collect()
+    assert thinned.columns == table.columns and wanted == count and others < 0.003 * 2 * count
+
+
+def test_a_few_late_ids_do_not_make_a_scan_read_all_between_them(spark, output_dir):
+    spark.range(0, 10**9, 10**5).write.parquet(output_dir)
+    ids = [10**5, 4 * 10**8, *range(99 * 10**7, 10**9, 10**5)]
+    wanted = from_rows(spark, [(None,), *zip(ids)], "id bigint")
+    narrowed = lookups.narrow_to_ids(spark.read.parquet(output_dir), wanted, "id")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9000"}):
+        assert "LessThanOrEqual(id,400000000)" in final_plan(narrowed)
+    assert rows_of(narrowed) == list(zip(ids))
+
+
 def test_a_null_foreign_key_is_no_orphan_and_hides_no_parent(spark, people):
     children = from_rows(spark, [(2,), (2,), (9,), (None,)], "id bigint")
     assert rows_of(orphans(children, people, "id")) == [(9,)]
