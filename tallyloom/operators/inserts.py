@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint, checkpoint_and_count
-from tallyloom.operators.lookups import narrow_to_keys
+from tallyloom.operators.lookups import lookup, narrow_to_keys
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.operators.unions import union_by_name
 
@@ -88,6 +88,32 @@ def insert_if_absent(
     )
 
 
+def refuse_taken_ids(rows: DataFrame, stored: DataFrame, id_column: str, order: str) -> DataFrame:
+    """Add the ``reason`` why each row that brings its own id cannot join ``stored``, or null.
+
+    Of the rows with one new id, the first by the unique ``order`` is taken. Only the ids that are
+    claimed more than once are joined back to the rows.
+    """
+    rows, count = checkpoint_and_count(rows)
+    holders = narrow_to_keys(stored, rows, count, [id_column]).select(id_column)
+    contested = (
+        union_by_name([rows.select(id_column, order), holders])
+        .groupBy(id_column)
+        .agg(
+            F.min(order).alias("_first"),
+            F.bool_or(F.isnull(order)).alias("_stored"),
+            F.count("*").alias("_claims"),
+        )
+        .where("_claims > 1 AND _first IS NOT NULL")
+    )
+    reason = (
+        F.when(F.isnull(id_column), f"{id_column} is missing")
+        .when(F.col("_stored"), f"{id_column} is already stored")
+        .when(F.col(order) > F.col("_first"), f"{id_column} repeats an earlier row")
+    )
+    return lookup(rows, contested, [id_column]).select(*rows.columns, reason.alias("reason"))
+
+
 def _with_new_ids(groups: DataFrame, at_most: int, first_id: int) -> DataFrame:
     """Give the groups that insert a row their ``_new_id``, in the order of their first requests."""
     if at_most <= MAX_GROUPS_PER_TASK:

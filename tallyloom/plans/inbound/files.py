@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.csv_files import read_csv_inferred, read_csv_text
+from tallyloom.sources.csv_files import read_csv_inferred, read_csv_table
+from tallyloom.sources.literals import from_rows
 
 
 def csv_as_text(spark: SparkSession, csv_path: str) -> DataFrame:
     """The rows of CSV files with every cell as it was written; an empty one is empty text."""
-    return read_csv_text(spark, csv_path).fillna("")
+    return read_csv_table(spark, csv_path).rows
+
+
+def csv_fields(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The field names in the headers of CSV files, in the order of the columns of their rows."""
+    fields = read_csv_table(spark, csv_path).fields
+    return from_rows(spark, list(enumerate(fields)), "column_index int, field string")
 
 
 def csv_with_inferred_types(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking over delivered CSV files before anything is loaded from them."""
+"""Looking over delivered CSV files, and reading them, without a declared schema."""
 
 from __future__ import annotations
 
@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint
+from tallyloom.functions.cell_types import CELL_TYPES, cell_as, type_needed
 from tallyloom.functions.csv_text import split_cells, unquoted
-from tallyloom.functions.numbers import DECIMAL_NUMBER, to_whole_number
 from tallyloom.operators.lookups import lookup
+from tallyloom.operators.skew import counted_join
 from tallyloom.sources.delivered_csv import lines_with_cells, runs_of_lines
 from tallyloom.sources.store import read_table
 
-# From narrowest to widest. A column has the widest type that any of its cells needs.
-CELL_TYPES = ("bigint", "double", "string")
-
 _FITS_HEADER = "array_size(cells) <=> column_count"
 
 
@@ -28,7 +26,7 @@ def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     header_line = F.expr("IF(has_content, first_line, NULL) AS header_line")
     manifest = checkpoint(
-        _lines_under_headers(files)
+        _lines_under_headers(runs_of_lines(files))
         .groupBy("file_id", "feed", header_line, "column_count", "digest")
         .agg(
             F.expr(f"count_if(line_no > 1 AND {_FITS_HEADER}) AS good_rows"),
@@ -48,19 +46,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     an empty cell among them are ``double``, and a file without a good line has only strings.
     """
     cell = F.col("cell")
-    width = (
-        F.when(to_whole_number(cell).isNotNull(), CELL_TYPES.index("bigint"))
-        .when(cell.rlike(rf"\A(?: *+{DECIMAL_NUMBER} *+)?\z"), CELL_TYPES.index("double"))
-        .otherwise(CELL_TYPES.index("string"))
-    )
     # The header stays among the lines, without a vote, so that every column has a row.
     is_value = F.col("line_no") > 1
-    widest = F.get(F.lit(list(CELL_TYPES)), F.max(F.when(is_value, width)))
+    widest = F.get(F.lit(list(CELL_TYPES)), F.max(F.when(is_value, type_needed(cell))))
     return (
-        _lines_under_headers(_csv_files(spark, data_dir))
-        .where(_FITS_HEADER)
-        .select("*", F.posexplode("cells").alias("column_index", "cell"))
-        .withColumn("cell", unquoted(cell))
+        _cells(runs_of_lines(_csv_files(spark, data_dir)))
         .groupBy("file_id", "column_index", F.expr("header[column_index] AS column_name"))
         .agg(
             F.coalesce(widest, F.lit("string")).alias("inferred_type"),
@@ -70,15 +60,54 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of each delivered CSV file, under the type inferred for its column in that file.
+
+    Lines that are badly quoted or do not fit the header take no part. A value stands in the column
+    of its type, and an empty cell in none. One pass finds each file's types, and a second applies
+    them, so that no cell is shuffled and a large file is shared among tasks in both.
+    ``csv_with_inferred_types`` reads files on disk by the same rules, as an ordinary table.
+    """
+    runs, cell = runs_of_lines(_csv_files(spark, data_dir).drop("feed")), F.col("cell")
+    schemas = (
+        _cells(runs)
+        .where("line_no > 1")
+        .groupBy("file_id", "column_index")
+        .agg(F.max(type_needed(cell)).cast("tinyint").alias("type"))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("column_index", "type")))["type"].alias("types"))
+    )
+    inferred = F.lit(list(CELL_TYPES))[F.expr("types[column_index]")]
+    values = (
+        F.when(F.col("inferred_type") == name, cell_as(cell, name)).alias(f"{name}_value")
+        for name in CELL_TYPES
+    )
+    return (
+        _cells(counted_join(runs, schemas, ["file_id"], ["run"], "inner"))
+        .where("line_no > 1")
+        .withColumns({"column_name": F.expr("header[column_index]"), "inferred_type": inferred})
+        .select("file_id", "line_no", "column_index", "column_name", "inferred_type", *values)
+    )
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "inbound_files").where(F.col("file_name").endswith(".csv"))
     return files.select("file_id", "feed", "content")
 
 
-def _lines_under_headers(files: DataFrame) -> DataFrame:
+def _cells(runs: DataFrame) -> DataFrame:
+    """The ``column_index`` and text of each ``cell`` in the header and the lines that fit it."""
+    return (
+        _lines_under_headers(runs)
+        .where(_FITS_HEADER)
+        .select("*", F.posexplode("cells").alias("column_index", "cell"))
+        .withColumn("cell", unquoted(F.col("cell")))
+    )
+
+
+def _lines_under_headers(runs: DataFrame) -> DataFrame:
     """Each line with its file's ``header`` cells and ``column_count``, 0 if they are unusable."""
+    headed = runs.withColumn("header", split_cells(F.expr("nullif(first_line, '')")))
     return lines_with_cells(
-        runs_of_lines(files)
-        .withColumn("header", split_cells(F.expr("nullif(first_line, '')")))
-        .withColumn("column_count", F.expr("coalesce(array_size(header), 0)"))
+        headed.withColumn("column_count", F.expr("coalesce(array_size(header), 0)"))
     )

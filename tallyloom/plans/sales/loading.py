@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, concurrently
+from tallyloom.execution import checkpoint_and_observe, concurrently
 from tallyloom.functions.numbers import nan_to_null
+from tallyloom.operators.inserts import refuse_taken_ids
 from tallyloom.operators.integrity import first_missing, flag_orphans
 from tallyloom.operators.unions import union_by_name
 from tallyloom.plans.sales.intake import ORDER_LOG
@@ -26,6 +28,14 @@ ALIASES = {"order_headers": "orders", "order_date": "date"}
 TableOrRows = DataFrame | Sequence[Sequence[Any]]
 
 
+class _Appending(NamedTuple):
+    """The changes that append one table's files, and how many of their rows are read and new."""
+
+    changes: list[Change]
+    rows_read: int
+    rows_appended: int
+
+
 def load_sales_csv(
     spark: SparkSession,
     csv_dir: str,
@@ -33,7 +43,6 @@ def load_sales_csv(
     *,
     replace: bool = False,
     append: bool = False,
-    single_line: bool = False,
 ) -> DataFrame:
     """Recreate the five sales tables from headed CSV, and report what was loaded.
 
@@ -41,8 +50,7 @@ def load_sales_csv(
     name, identical rows load once, and broken foreign keys are counted but not refused. Parents
     are written before their children, and all five tables appear together. Existing tables are
     replaced only with ``replace``, which also forgets the order requests that they had answered.
-    With ``append`` they instead gain the rows whose ids they lack, so a rerun doubles nothing.
-    ``single_line`` promises that no cell holds a line break, so that large files can be split.
+    With ``append`` they are instead added to as by ``append_sales_csv``, and absent ones created.
     """
     if replace and append:
         raise ValueError("tables are either replaced or appended to")
@@ -50,20 +58,37 @@ def load_sales_csv(
     existing = [table.name for table in SALES_TABLES if table.name in store]
     if existing and not (replace or append):
         raise FileExistsError(f"{output_dir} already holds {', '.join(existing)}")
-    rows_read = {table.name: Observation() for table in SALES_TABLES}
-
-    def load(table: TableSpec) -> Change:
-        rows = read_csv(spark, _find_source(sources, table), table.columns, ALIASES, single_line)
-        rows = _each_row_once(rows, rows_read[table.name])
-        if replace or table.name not in existing:
-            return Replace(table.name, rows)
-        absent = checkpoint(rows).join(store.read(table.name), table.id_column, "left_anti")
-        return Append(table.name, absent)
-
-    *parents, orders, lines = concurrently(spark, *(partial(load, each) for each in SALES_TABLES))
-    store.commit_in_order(parents, [orders], [lines], ORDER_LOG.forget(store) if replace else [])
+    if append:
+        store.declare(*SALES_TABLES)
+        rows_read = [done.rows_read for done in _append_tables(store, sources)]
+    else:
+        rows_read = _replace_tables(store, sources, ORDER_LOG.forget(store) if replace else [])
+    return union_by_name(map(partial(_load_report, store), SALES_TABLES, rows_read))
+
+
+def append_sales_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Append headed CSV to the five sales tables of a store, and report what was added.
+
+    The files are found and read as by ``load_sales_csv``. Stored rows never change. A row whose id
+    is missing, is stored, or came earlier in the files goes with that reason to ``refused_NAME``,
+    which holds the latest run's. Broken foreign keys refuse nothing. Parents are written before
+    their children and all tables change together, so a rerun after a stop doubles nothing.
+    """
+    store = Store(spark, output_dir)
+    if absent := [table.name for table in SALES_TABLES if table.name not in store]:
+        raise FileNotFoundError(f"{output_dir} has no table {', '.join(absent)}")
+    appended = _append_tables(store, Folder(spark, csv_dir))
     return union_by_name(
-        _load_report(store, table, rows_read[table.name].get["rows"]) for table in SALES_TABLES
+        store.read(table.name).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"count(*) - {added} AS rows_before",
+            f"{read}L AS rows_read",
+            f"{added}L AS rows_appended",
+            f"{read - added}L AS rows_refused",
+            "count(*) AS rows_after",
+            *_cell_totals(table),
+        )
+        for table, (_, read, added) in zip(SALES_TABLES, appended)
     )
 
 
@@ -106,6 +131,49 @@ def reset_narrow_sales(store: Store, sources: Mapping[str, TableOrRows]) -> Data
     )
 
 
+def _replace_tables(store: Store, sources: Folder, also: Sequence[Change]) -> list[int]:
+    """Commit each table's distinct rows, and return how many rows its files held."""
+    rows_read = [Observation() for _ in SALES_TABLES]
+
+    def load(table: TableSpec, counter: Observation) -> Change:
+        return Replace(table.name, _each_row_once(_read_export(store, sources, table), counter))
+
+    loads = (partial(load, *each) for each in zip(SALES_TABLES, rows_read))
+    *parents, orders, lines = concurrently(store.spark, *loads)
+    store.commit_in_order(parents, [orders], [lines], also)
+    return [counter.get["rows"] for counter in rows_read]
+
+
+def _append_tables(store: Store, sources: Folder) -> list[_Appending]:
+    """Commit each table's new rows and its quarantine."""
+
+    def plan(table: TableSpec) -> _Appending:
+        rows = _read_export(store, sources, table, place="place")
+        judged = refuse_taken_ids(rows, store.read(table.name), table.id_column, "place")
+        judged, (read, refused) = checkpoint_and_observe(
+            judged.drop("place"), F.count(F.lit(1)), F.count("reason")
+        )
+        changes = [
+            Append(table.name, judged.where("reason IS NULL").drop("reason")),
+            Replace(f"refused_{table.name}", judged.where("reason IS NOT NULL")),
+        ]
+        return _Appending(changes, read, read - refused)
+
+    planned = concurrently(store.spark, *(partial(plan, table) for table in SALES_TABLES))
+    *parents, orders, lines = (each.changes for each in planned)
+    store.commit_in_order([*chain(*parents)], orders, lines)
+    return planned
+
+
+def _read_export(
+    store: Store, sources: Folder, table: TableSpec, place: str | None = None
+) -> DataFrame:
+    """A table's rows under its declared types, with NaN as null."""
+    rows = read_csv(store.spark, _find_source(sources, table), table.columns, ALIASES, place)
+    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
+    return rows.withColumns({name: nan_to_null(name) for name in doubles})
+
+
 def _find_source(sources: Folder, table: TableSpec) -> str:
     names = [table.name, ALIASES.get(table.name, table.name)]
     for entry in (f"{name}{suffix}" for name in names for suffix in (".csv", "")):
@@ -115,18 +183,13 @@ def _find_source(sources: Folder, table: TableSpec) -> str:
 
 
 def _each_row_once(rows: DataFrame, rows_read: Observation) -> DataFrame:
-    """The distinct rows with NaN as null. Copies are added up on the way, saving a second read."""
-    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-    rows = rows.withColumns({name: nan_to_null(name) for name in doubles})
+    """The distinct rows. Copies are added up on the way, saving a second read."""
     counted = rows.groupBy(*rows.columns).count()
     return counted.observe(rows_read, F.expr("coalesce(sum(count), 0) AS rows")).drop("count")
 
 
 def _load_report(store: Store, table: TableSpec, rows_read: int) -> DataFrame:
     rows = store.read(table.name)
-    nulls = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
-    texts = [name for name, data_type in table.columns.items() if data_type == "string"]
-    characters = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
     for key, parent in table.foreign_keys.items():
         rows = flag_orphans(rows, store.read(parent), key, f"unknown_{key}")
     broken = " OR ".join(["false", *(f"unknown_{key}" for key in table.foreign_keys)])
@@ -134,11 +197,18 @@ def _load_report(store: Store, table: TableSpec, rows_read: int) -> DataFrame:
         f"'{table.name}' AS table_name",
         f"{rows_read}L AS rows_read",
         "count(*) AS rows_loaded",
-        f"{nulls} AS null_cells",
-        f"{characters} AS text_chars",
+        *_cell_totals(table),
         f"count_if({broken}) AS orphan_rows",
     )
 
 
+def _cell_totals(table: TableSpec) -> list[str]:
+    """SQL for the ``null_cells`` of all columns and the ``text_chars`` of those that hold text."""
+    nulls = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
+    texts = [name for name, data_type in table.columns.items() if data_type == "string"]
+    characters = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
+    return [f"{nulls} AS null_cells", f"{characters} AS text_chars"]
+
+
 def _count(rows: DataFrame) -> Column:
     return rows.selectExpr("count(*)").scalar()

@@ -6,32 +6,21 @@ here every text survives a write and a read, except that empty text comes back a
 
 from __future__ import annotations
 
-import csv
-import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.cell_types import CELL_TYPES, cell_as, type_needed
 from tallyloom.operators.ordering import with_row_index
-from tallyloom.operators.unions import union_by_name
-from tallyloom.schemas import to_ddl
+from tallyloom.sources.csv_scan import CsvScan, scan_csv
 from tallyloom.sources.exports import publish_export
-from tallyloom.sources.folders import escape_glob, read_start
-from tallyloom.sources.literals import no_rows
 
-# A file whose cells may span lines is read by one task, so exports are cut into modest files.
+# Most readers give one task to a file whose cells may span lines, so exports are cut up.
 ROWS_PER_FILE = 1_000_000
 
-_MAX_HEADER_BYTES = 2**16
-_HEADERS_AT_ONCE = 32
-
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = {
@@ -44,11 +33,11 @@ _WRITING = {
 }
 
 
-class _Layout(NamedTuple):
-    """How a file begins. Spark leaves quoted line ends alone only if it is told the file's own."""
+class TextTable(NamedTuple):
+    """The ``fields`` as the headers name them, and ``rows`` with a column of text for each."""
 
-    header: tuple[str, ...]
-    line_end: str
+    fields: list[str]
+    rows: DataFrame
 
 
 def read_csv(
@@ -56,32 +45,45 @@ def read_csv(
     paths: str | list[str],
     columns: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
-    single_line: bool = False,
+    place: str | None = None,
 ) -> DataFrame:
     """Read files under declared ``columns`` (name to type), matched to each one's header by name.
 
     Further columns are ignored. ``aliases`` gives a second heading under which a column may
-    appear. A missing column or a value of the wrong type fails the read. ``single_line`` promises
-    that no cell holds a line break, so that many tasks can share one large file.
+    appear. A missing column or a value of the wrong type fails the read. ``place`` names an added
+    column of numbers that rise, with gaps, through the files in path order.
     """
+    scan = scan_csv(spark, paths)
+
+    def places_of(name: str) -> list[int]:
+        headings, places = (name, (aliases or {}).get(name)), []
+        for file, _, header in scan.layouts:
+            if not (present := [heading for heading in headings if heading in header]):
+                raise ValueError(f"the header of {file} lacks {name}")
+            places.append(header.index(present[0]))
+        return places
+
+    def typed(cell: Column, name: str) -> Column:
+        complaint = F.format_string("%s in %s cannot be %.200s", F.lit(name), "file", cell)
+        refused = F.when(cell != "", F.raise_error(complaint))
+        return F.coalesce(cell_as(cell, columns[name]), refused).alias(name)
+
+    cells = {f"_{number}": scan.cell(places_of(name)) for number, name in enumerate(columns)}
+    values = [typed(F.col(cell), name) for cell, name in zip(cells, columns)]
+    added = [F.col("place").alias(place)] if place else []
+    return scan.records.withColumns(cells).select(*values, *added)
 
-    def read(layout: _Layout, files: list[str]) -> DataFrame:
-        header = layout.header
-        renamed = {alias: name for name, alias in (aliases or {}).items() if name not in header}
-        names = [renamed.get(heading, heading) for heading in header]
-        if missing := [name for name in columns if name not in names]:
-            raise ValueError(f"the header of {files[0]} lacks {', '.join(missing)}")
-        types = {f"_{place}": columns.get(name, "string") for place, name in enumerate(names)}
-        reader = spark.read.schema(to_ddl(types)).options(**_READING | {"enforceSchema": True})
-        # Only text can span lines.
-        if single_line or "string" not in types.values():
-            rows = reader.csv(files, multiLine=False)
-        else:
-            rows = reader.csv(files, lineSep=layout.line_end)
-        return rows.select(*(rows[names.index(name)].alias(name) for name in columns))
-
-    scans = [read(layout, files) for layout, files in _files_by_layout(spark, paths).items()]
-    return union_by_name(scans) if scans else no_rows(spark, to_ddl(columns))
+
+def read_csv_table(spark: SparkSession, paths: str | list[str]) -> TextTable:
+    """Read files with every cell exactly as written. No value is null.
+
+    Files are matched by field name, and a field that one of them lacks is empty there. A field
+    without a name, or whose name repeats, gets a column with its place in the name.
+    """
+    scan = scan_csv(spark, paths)
+    fields = _fields(scan, paths)
+    texts = (F.coalesce(cell, F.lit("")).alias(name) for name, (_, cell) in fields.items())
+    return TextTable([heading for heading, _ in fields.values()], scan.records.select(*texts))
 
 
 def read_csv_text(
@@ -96,22 +98,27 @@ def read_csv_text(
     ``source`` names an added column for each row's file name. ``index`` names one for its place,
     from 0, when the files are taken in path order.
     """
-    added = {source: F.col("_metadata.file_name")} if source else {}
+    scan = scan_csv(spark, paths)
+    columns = {name: cell_as(cell, "string") for name, (_, cell) in _fields(scan, paths).items()}
+    if source:
+        encoded = F.substring_index("file", "/", -1)
+        columns[source] = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     if index:
-        # One task reads a file from top to bottom, so the ids rise with its lines.
-        added["_place"] = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    if not (layouts := _files_by_layout(spark, paths)):
-        raise FileNotFoundError(f"{paths} holds no CSV with a header")
-    rows = union_by_name(
-        spark.read.options(**_READING).csv(files, lineSep=layout.line_end).withColumns(added)
-        for layout, files in layouts.items()
-    )
-    return with_row_index(rows, ["_place"], index).drop("_place") if index else rows
+        columns[index] = F.col("place")
+    rows = scan.records.select(*(column.alias(name) for name, column in columns.items()))
+    return with_row_index(rows, [index], index) if index else rows
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read files with types guessed in an extra pass. Codes like ``04586`` lose their zeros."""
-    return spark.read.options(**_READING, inferSchema=True).csv(paths)
+    """Read files with each column under the narrowest of ``CELL_TYPES`` that holds all its cells.
+
+    That takes an extra pass. Empty cells are null, and codes like ``04586`` lose their zeros.
+    """
+    rows = read_csv_table(spark, paths).rows
+    cells = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    needed = cells.select(*(F.max(type_needed(F.col(cell))) for cell in cells.columns)).first()
+    types = ("string" if place is None else CELL_TYPES[place] for place in needed)
+    return cells.select(*map(cell_as, map(F.col, cells.columns), types)).toDF(*rows.columns)
 
 
 def export_csv(rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> str:
@@ -128,18 +135,28 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).options(**_READING, lineSep="\n").csv(path)
 
 
-def _files_by_layout(spark: SparkSession, paths: str | list[str]) -> dict[_Layout, list[str]]:
-    """The files under ``paths`` that are not empty. Only their first lines are read."""
-    files = sorted(map(unquote, spark.read.load(paths, "binaryFile").inputFiles()))
-    grouped = defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for file, layout in zip(files, pool.map(partial(_layout_of, spark), files)):
-            if layout.header:
-                grouped[layout].append(escape_glob(file))
-    return grouped
-
-
-def _layout_of(spark: SparkSession, file: str) -> _Layout:
-    start = read_start(spark, file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    header, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r?\n?)", start).groups()
-    return _Layout(tuple(*csv.reader([header])), line_end or "\n")
+def _fields(scan: CsvScan, paths: str | list[str]) -> dict[str, tuple[str, Column]]:
+    """The heading and the cell of every column of any file, under distinct column names."""
+    if not scan.layouts:
+        raise FileNotFoundError(f"{paths} holds no CSV with a header")
+    places = [_places_by_name(layout.header) for layout in scan.layouts]
+    headings = {
+        name: layout.header[place]
+        for layout, own in zip(scan.layouts, places)
+        for name, place in own.items()
+    }
+    return {
+        name: (heading, scan.cell([own.get(name) for own in places]))
+        for name, heading in headings.items()
+    }
+
+
+def _places_by_name(header: Sequence[str]) -> dict[str, int]:
+    """Spark does not tell names apart by case."""
+    places, taken = {}, {""}
+    for place, name in enumerate(header):
+        while name.lower() in taken:
+            name = f"{name}_{place}"
+        taken.add(name.lower())
+        places[name] = place
+    return places

@@ -75,16 +75,6 @@ class Folder:
         return self._path_class(self.child(name))
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """Up to ``size`` first bytes of a file, decompressed if its name calls for that."""
-    settings = spark._jsc.hadoopConfiguration()
-    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
-    codec, raw = codecs.getCodec(file), file.getFileSystem(settings).open(file)
-    with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        return bytes(stream.readNBytes(size))
-
-
 def escape_glob(path: str) -> str:
     """A path in a form that Spark does not take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tallyloom.plans.sales.loading import load_sales_csv, reset_narrow_sales
+from tallyloom.plans.sales.loading import append_sales_csv, load_sales_csv, reset_narrow_sales
 from tallyloom.sources.store import Store
-from tests.helpers import Stopped, rows_of, stop_at_commit, stored_rows
+from tests.helpers import Stopped, rows_of, stop_at_commit, stored_rows, write_tables
 
 EXPORTS = {
     "customers.csv": "customer_id,customer_name,contact,street,city,postal_code,country,phone\n"
@@ -57,6 +57,32 @@ def test_appending_adds_new_rows_once(spark, csv_dir, output_dir, tmp_path):
     assert products == [(1, "Nail", 0.25), (2, None, None), (60, "Saw", 3.0)]
 
 
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_stopped_append_adds_each_first_row_once(spark, csv_dir, tmp_path, after_publishing):
+    shop = write_tables(tmp_path / "shop", products=[(1, "", 1.0)])
+    products = "price,product_name,product_id\r\n9,Other,1\n3,Saw,60\r\n1,Axe,60\n2,Peg,\n"
+    (tmp_path / "products.csv").write_bytes(products.encode())
+    with stop_at_commit(1, after_publishing), pytest.raises(Stopped):
+        append_sales_csv(spark, csv_dir, shop)
+    assert len(stored_rows(spark, shop, "line_items")) == 2 * after_publishing
+
+    report, added = rows_of(append_sales_csv(spark, csv_dir, shop)), 1 - after_publishing
+    assert report[2] == ("line_items", 2 - 2 * added, 3, 2 * added, 3 - 2 * added, 2, 0, 0)
+    assert report[4] == ("products", 2 - added, 4, added, 4 - added, 2, 0, 3)
+    assert stored_rows(spark, shop, "products") == [(1, "", 1.0), (60, "Saw", 3.0)]
+    refused = dict(stored_rows(spark, shop, "refused_products", "product_name", "reason"))
+    assert after_publishing or refused == {
+        "Other": "product_id is already stored",
+        "Axe": "product_id repeats an earlier row",
+        "Peg": "product_id is missing",
+    }
+
+
+def test_an_append_needs_the_stored_tables(spark, csv_dir, output_dir):
+    with pytest.raises(FileNotFoundError, match="has no table customers"):
+        append_sales_csv(spark, csv_dir, output_dir)
+
+
 def test_a_missing_export_is_named(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError, match="customers"):
         load_sales_csv(spark, str(tmp_path), output_dir)

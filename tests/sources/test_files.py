@@ -132,7 +132,7 @@ def test_one_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "n.csv").write_bytes(b"a,b\r\n" + b"".join(b"%d,x\r\n" % n for n in range(5000)))
     columns = {"b": "string", "a": "int"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        rows = csv_files.read_csv(spark, str(tmp_path), columns, single_line=True)
+        rows = csv_files.read_csv(spark, str(tmp_path), columns)
         assert rows.rdd.getNumPartitions() > 5
         assert rows_of(rows) == [("x", n) for n in range(5000)]
 
