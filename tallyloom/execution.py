@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import changed_settings, shared_folder
+from tallyloom.session import changed_settings, scratch_folder, shared_folder
 
 MAX_BROADCAST_ROWS = 100_000
 NARROW_ROWS_PER_TASK = 500_000
@@ -27,6 +27,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and later scans read only their columns."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and, in the same pass, count them (or those that meet ``where``)."""
     return checkpoint_and_sum(rows, F.lit(1) if where is None else where.cast("int"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import combinations
 
 
 class SequentialTable:
@@ -65,3 +66,31 @@ def edit_distance(a: str, b: str) -> int:
         for place, other in enumerate(b):
             costs.append(min(above[place] + (letter != other), above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]
+
+
+def minimal_dependencies(names: Sequence[str], rows: Iterable[tuple], percent: int) -> Iterator[tuple]:
+    """The dependencies that hold for no proper subset, by trying every set of columns."""
+    distinct = [dict(zip(names, row), **{"*": row}) for row in {tuple(map(repr, r)) for r in rows}]
+    for dependent in [*names, "*"]:
+        others, holding = [name for name in names if name != dependent], []
+        for chosen in (each for size in range(len(others) + 1) for each in combinations(others, size)):
+            groups = defaultdict(Counter)
+            for row in distinct:
+                groups[tuple(row[name] for name in chosen)][row[dependent]] += 1
+            violating = len(distinct) - sum(max(group.values()) for group in groups.values())
+            if 100 * violating <= percent * len(distinct) and not any(map(set(chosen).issuperset, holding)):
+                holding.append(chosen)
+                yield percent, ",".join(chosen), dependent, violating, len(distinct)
+
+
+def assert_statistics_of(found: Sequence, names: Sequence[str], rows: Sequence[tuple]) -> None:
+    """Each column's statistics are exact, but for a distinct count within 5% or 2."""
+    assert sorted(line.column_name for line in found) == sorted(names)
+    for line in found:
+        place = names.index(line.column_name)
+        values = [row[place] for row in rows if row[place] is not None]
+        extremes = [str(pick(values)) if values else None for pick in (min, max)]
+        assert [line.row_count, line.non_null] == [len(rows), len(values)]
+        assert [line.min_value, line.max_value] == extremes
+        allowed = max(0.05 * len(set(values)), 2) if values else 0
+        assert abs(line.distinct_estimate - len(set(values))) <= allowed
