@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import broadcast_if_small
+from tallyloom.execution import checkpoint_and_count
 from tallyloom.operators.lookups import where_equal
 from tallyloom.plans.sales.tables import Sales
 
+# How many of the smallest order ids are tried, in turn, before all of them are.
+ORDERS_TRIED = (100, 100_000)
+
 
 def first_order_totals(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Total price of each of the first orders that have a line of a known product.
 
-    The orders are picked first, from ids alone, so that only their few lines are de-duplicated
-    and summed.
+    The smallest order ids are taken first, and only the lines in their range are read. The range
+    widens if too few of its orders have such a line.
     """
     sales = Sales.open(spark, data_dir)
-    sold = sales.ordered_products().select("order_id").distinct()
-    first = sold.join(sales.orders.select("order_id"), "order_id").orderBy("order_id").limit(count)
-    lines = sales.exported_lines.join(broadcast_if_small(first, count), "order_id", "left_semi")
-    return sales.totals(lines.distinct()).drop("line_count").orderBy("order_id").limit(count)
+    for size in (size for size in ORDERS_TRIED if size > count):
+        smallest = sales.orders.select("order_id").orderBy("order_id").limit(size)
+        taken, *ends = smallest.selectExpr("count(*)", "min(order_id)", "max(order_id)").first()
+        in_range = F.col("order_id").between(*map(F.lit, ends))
+        totals, found = checkpoint_and_count(_totals_where(sales, in_range))
+        if found >= count or taken < size:
+            break
+    else:
+        totals = _totals_where(sales, F.lit(True))
+    return totals.orderBy("order_id").limit(count)
 
 
 def customer_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +63,9 @@ def order_line_listing(spark: SparkSession, data_dir: str, order_id: int) -> Dat
     lines = where_equal(sales.exported_lines, {"order_id": order_id}).distinct()
     named = lines.join(sales.products, "product_id")
     return named.select("line_item_id", "quantity", "product_name")
+
+
+def _totals_where(sales: Sales, chosen: Column) -> DataFrame:
+    """The ``total_price`` of the known orders whose ids are ``chosen``."""
+    totals = sales.totals(sales.exported_lines.where(chosen).distinct()).drop("line_count")
+    return totals.join(sales.orders.where(chosen), "order_id", "left_semi")

@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
+
 from tallyloom.plans.catalog.intake import catalog_upsert
 from tallyloom.plans.catalog.reports import renewal_notices
 from tallyloom.plans.inbound.customers import customer_csv_read
 from tallyloom.plans.inbound.employees import employee_find_by_text_id
 from tallyloom.plans.inbound.rosters import columnar_json_read
 from tallyloom.plans.quality.audits import foreign_key_orphans
+from tallyloom.plans.sales import reports
 from tallyloom.plans.sales.intake import order_intake
 from tallyloom.plans.sales.reports import (
     busy_employees,
@@ -16,7 +19,7 @@ from tallyloom.plans.sales.reports import (
 )
 from tallyloom.plans.staff.cleaning import numeric_coercion
 from tallyloom.plans.staff.roster import staff_head_and_tail
-from tests.helpers import AS_IF_LARGE, final_plan, settings
+from tests.helpers import AS_IF_LARGE, final_plan, rows_of, settings, write_tables
 
 WHOLE_PLANS = {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -44,6 +47,25 @@ def test_the_first_and_last_rows_need_no_sort_of_the_table(spark, small_dir):
         assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize(("unsold", "limits"), [(0, ["9"]), (8, ["9", "49"]), (47, ["9", "49", None])])
+def test_first_totals_read_a_range_of_lines_that_widens(spark, tmp_path, monkeypatch, unsold, limits):
+    scanned, totals_where = [], reports._totals_where
+
+    def explained(*arguments):
+        with settings(spark, WHOLE_PLANS):
+            plan = totals_where(*arguments)._jdf.queryExecution().toString()
+        pushed = re.search(r"line_items.parquet.*LessThanOrEqual\(order_id,(\d+)", plan)
+        scanned.append(pushed and pushed[1])
+        return totals_where(*arguments)
+
+    monkeypatch.setattr(reports, "ORDERS_TRIED", (10, 50))
+    monkeypatch.setattr(reports, "_totals_where", explained)
+    orders, lines = [(n,) for n in range(90)], [(n, n, 1, n) for n in range(unsold, 90)]
+    data_dir = write_tables(tmp_path, order_headers=orders, line_items=lines, products=[(1, "", 1.0)])
+    assert rows_of(first_order_totals(spark, data_dir)) == [(n, n) for n in range(unsold, unsold + 5)]
+    assert scanned == limits
+
+
 def test_reading_numbers_is_one_compiled_scan(spark, small_dir):
     plan = plan_of(spark, numeric_coercion, small_dir)
     assert plan.startswith("*(1) Project") and "Exchange" not in plan and "Python" not in plan
