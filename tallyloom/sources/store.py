@@ -200,7 +200,7 @@ class Store:
         if not all(name.startswith(_PART) for name in parts):
             raise ValueError(f"{change.table} holds rows that lie in no partition")
         rows = with_columns_of(change.rows, table.columns).withColumn(_PART, change.part)
-        rows.write.partitionBy(_PART).parquet(self.folder.child(path))
+        rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(self.folder.child(path))
         written = [name for name in self.folder.names(path) if name.startswith(_PART)]
         parts |= {name: self.folder.child(f"{path}/{name}") for name in written}
         return {change.table: StoredTable(table.columns, list(parts.values()))}

@@ -15,9 +15,10 @@ from tallyloom.sources.store import Append, Change, Store
 from tallyloom.streaming.inputs import FILES_PER_BATCH, arrivals
 from tallyloom.streaming.sink import start_stream, upsert
 
-# Runs of order ids take turns among the partitions of the stored totals.
-IDS_PER_PARTITION = 2**22
-MAX_PARTITIONS = 4096
+# Runs of order ids take turns among the partitions of the stored totals. A late line rewrites
+# one, which is under a megabyte until there are four billion orders.
+IDS_PER_PARTITION = 2**16
+MAX_PARTITIONS = 2**16
 
 LINE_CHECKS = ("unknown_order", "unknown_product", "missing_quantity")
 

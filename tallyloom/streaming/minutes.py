@@ -20,10 +20,11 @@ MINUTES = TableSpec(
     {"name": "string", "raw_date": "string", "meeting_date": "date", "first_file_id": "bigint"},
 )
 _RECORD = ["name", "raw_date"]
+_LINE = ["file_id", "line_no"]
 
 
 def start_minutes_merge(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the records of arriving minutes files, and quarantine their bad lines.
+    """Upsert the records of arriving minutes files, and quarantine each bad line once.
 
     A record remembers the smallest ``file_id`` that holds it, even if that file comes last. The
     table is partitioned by decade, and a batch reads only the decades that it mentions.
@@ -43,8 +44,11 @@ def start_minutes_merge(files: DataFrame, store: Store, every: str | None = None
             .where("known_from IS NULL OR first_file_id < known_from")
             .drop("known_from")
         )
-        changed = upsert(store, MINUTES.name, news, _RECORD, decade)
-        return [changed, Append(QUARANTINE, bad_lines(records))]
+        refused = bad_lines(records)
+        if QUARANTINE in store:
+            earlier = narrow_to_keys(store.read(QUARANTINE), refused, count, _LINE)
+            refused = refused.join(earlier, _LINE, "left_anti")
+        return [upsert(store, MINUTES.name, news, _RECORD, decade), Append(QUARANTINE, refused)]
 
     store.declare(MINUTES)
     minutes = files.where(F.col("feed") == FEED).select("file_id", "content")

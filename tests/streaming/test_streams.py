@@ -186,13 +186,25 @@ def test_totals_follow_files_as_they_arrive(spark, tmp_path, output_dir, monkeyp
         assert rows_of(stream_order_totals(spark, data_dir, **folders)) == expected
 
 
+def test_a_few_late_lines_rewrite_a_small_share_of_the_totals(spark, tmp_path, output_dir):
+    ids, incoming = range(0, 2_000_000, 1000), tmp_path / "incoming"
+    data_dir = write_tables(tmp_path / "in", order_headers=list(zip(ids)), products=[(1, "", 2.0)])
+    folders, files = {"output_dir": output_dir, "incoming_dir": str(incoming)}, []
+    for lines in ([(n, n, 1, 1) for n in ids], [(1, 5000, 1, 1), (2, 900_000, 1, 1)]):
+        write_table(incoming / f"{len(lines)}.parquet", "line_items", lines)
+        totals = stream_order_totals(spark, data_dir, **folders)
+        files.append(set(totals.inputFiles()))
+    assert len(files[1]) == len(files[0]) > 30 and len(files[1] - files[0]) == 2
+    assert rows_of(totals.where("line_count > 1")) == [(5000, 2, 4.0), (900_000, 2, 4.0)]
+
+
 def test_a_late_file_with_a_smaller_id_becomes_the_first(spark, empty_dir, tmp_path, output_dir):
     # A made-up file with one good and one damaged line.
     content, incoming = 'Name,Date\nJo,"May 1, 2020"\nJo,"May', tmp_path / "incoming"
     folders = {"output_dir": output_dir, "incoming_dir": str(incoming)}
-    for file_id in (5, 2, 9):
+    for number, file_id in enumerate((5, 2, 9, 5)):
         file = (file_id, "minutes", "m.csv", None, content)
-        write_table(incoming / f"{file_id}.parquet", "inbound_files", [file])
+        write_table(incoming / f"{number}.parquet", "inbound_files", [file])
         merged = stream_minutes_merge(spark, empty_dir, **folders)
     assert rows_of(merged) == [("Jo", "May 1, 2020", date(2020, 5, 1), 2)]
     assert stored_rows(spark, output_dir, "rejected_minutes_lines", "file_id") == [(2,), (5,), (9,)]
