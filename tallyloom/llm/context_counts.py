@@ -1,35 +1,39 @@
 """How often each byte follows each context, in a table that grows with the corpus.
 
-A cell is a context's 56-bit hash followed by the next byte, so sorting brings a context's cells
-together. A cell's ``steps`` are the log-odds of its byte's eight bits, one signed byte each.
+A cell is a context's 55-bit hash, a clear bit and the next byte, so a context's cells sort side by
+side. Its value is its ``steps``: the log-odds of the byte's eight bits, one signed byte each.
+With ``WORD_BIT`` set, a cell is instead the hash of a whole word, and its value is its count.
 
-The counts stay distributed, in shards that each hold a range of contexts. Only the steps of the
-most frequent cells are broadcast; those of all others, seen or not, are fetched from their shards.
+The counts stay distributed, in shards that each hold a range of cells. Only the values of the most
+frequent cells are broadcast; those of all others, seen or not, are fetched from their shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint, shuffles_released
 from tallyloom.llm.batches import runs
 
-# Sorted cells of one shard, with their counts or steps, and the group of texts that wants them.
+# Sorted cells of one shard, with their counts or values, and the group of texts that wants them.
 PIECES = "shard int, group int, cells binary, values binary"
 STEPS_PER_LOGIT = 10
+WORD_BIT = 256
 
 _PIECE = pa.schema(
     {"shard": pa.int32(), "group": pa.int32(), "cells": pa.binary(), "values": pa.binary()}
 )
 _NOTHING = np.zeros(0, np.uint64)
 _PRIOR_COUNT = 0.2
+_LEVELS_PER_DOUBLING = 16
 _CELLS_AT_ONCE = 2**19
 _CELLS_PER_TALLY = 2**21
 _SLOT_MULTIPLIERS = np.uint64([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93])
@@ -41,6 +45,15 @@ class Counts:
     def __init__(self, cells: np.ndarray, counts: np.ndarray) -> None:
         self.cells, self.before = cells, np.append(0, counts.cumsum(dtype=np.int64))
 
+    def values(self, cells: np.ndarray) -> np.ndarray:
+        """The count of each of the flat ``cells`` that is a word, and the steps of the others."""
+        values, is_word = np.empty_like(cells), cells & WORD_BIT != 0
+        words = cells[is_word]
+        first, beyond = self.cells.searchsorted(words), self.cells.searchsorted(words, "right")
+        values[is_word] = self.before[beyond] - self.before[first]
+        values[~is_word] = self.steps(cells[~is_word])
+        return values
+
     def steps(self, cells: np.ndarray) -> np.ndarray:
         """The log-odds of each bit given the bits before it; even where those were never seen."""
         wanted, inverse = np.unique(cells, return_inverse=True)
@@ -57,35 +70,40 @@ class Counts:
         return steps.view(np.uint64).ravel()[inverse].reshape(cells.shape)
 
 
+@dataclass(frozen=True)
 class Head:
-    """A hash table of steps for cells given by falling frequency. No two cells share a slot."""
+    """A hash table whose ``entries`` are cells with their values. No two cells share a slot."""
 
-    def __init__(self, cells: np.ndarray, steps: np.ndarray) -> None:
-        self.slot_bits = max(len(cells) - 1, 1).bit_length() + 1
-        self.entries = np.zeros((1 << self.slot_bits, 2), np.uint64)
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, entries: np.ndarray) -> Head:
+        """Place entries that are given by falling frequency. A few late ones find no room."""
+        head = cls(np.zeros((2 << max(len(entries) - 1, 1).bit_length(), 2), np.uint64))
         # A free slot names a cell that is never looked for there; zero belongs in the first.
-        self.entries[0, 0] = 1
-        taken = np.zeros(len(self.entries), bool)
-        for waiting in np.array_split(np.stack([cells, steps], axis=1), 64):
+        head.entries[0, 0] = 1
+        taken = np.zeros(len(head.entries), bool)
+        for waiting in np.array_split(entries, 64):
             for multiplier in _SLOT_MULTIPLIERS:
-                slots, first = np.unique(self._slots(waiting[:, 0], multiplier), return_index=True)
+                slots, first = np.unique(head._slots(waiting[:, 0], multiplier), return_index=True)
                 slots, first = slots[~taken[slots]], first[~taken[slots]]
-                self.entries[slots], taken[slots] = waiting[first], True
+                head.entries[slots], taken[slots] = waiting[first], True
                 waiting = np.delete(waiting, first, axis=0)
+        return head
 
     def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The steps of flat ``cells``, and the places of those that must be fetched instead."""
+        """The values of flat ``cells``, and the places of those that must be fetched instead."""
         entries = self.entries.take(self._slots(cells, _SLOT_MULTIPLIERS[0]), axis=0)
-        steps, missing = entries[:, 1].copy(), np.flatnonzero(entries[:, 0] != cells)
+        values, missing = entries[:, 1].copy(), np.flatnonzero(entries[:, 0] != cells)
         for multiplier in _SLOT_MULTIPLIERS[1:]:
             wanted = cells[missing]
             entries = self.entries.take(self._slots(wanted, multiplier), axis=0)
-            steps[missing] = entries[:, 1]
+            values[missing] = entries[:, 1]
             missing = missing[entries[:, 0] != wanted]
-        return steps, missing
+        return values, missing
 
     def _slots(self, cells: np.ndarray, multiplier: np.uint64) -> np.ndarray:
-        return (cells * multiplier >> 64 - self.slot_bits).view(np.int64)
+        return (cells * multiplier >> 65 - len(self.entries).bit_length()).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -99,10 +117,12 @@ class _Piece:
         return len(self.cells)
 
 
-def tally(cells: Iterable[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Count a task's cells as rows of ``PIECES``, which leave whenever enough have gathered."""
+def tally(
+    counted: Iterable[tuple[np.ndarray, np.ndarray]], shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up a task's cells and counts as rows of ``PIECES``, which leave once they are many."""
     total = _NOTHING, _NOTHING
-    parts = (_Piece(0, None, *np.unique(part, return_counts=True)) for part in cells)
+    parts = (_Piece(0, None, *_summed([_Piece(0, None, *part)], "quicksort")) for part in counted)
     for run in runs(parts, _CELLS_AT_ONCE):
         total = _added(*total, run)
         if len(total[0]) >= _CELLS_PER_TALLY:
@@ -124,20 +144,37 @@ def sum_tallies(tallies: DataFrame) -> DataFrame:
         return checkpoint(_per_shard(tallies, add))
 
 
-def frequent_head(counts: DataFrame, cells_per_shard: int) -> Head:
-    """Collect the steps of each shard's most frequent cells."""
+def census(counts: DataFrame) -> list[Row]:
+    """By falling ``level`` of count: the ``cells``, the ``words`` among them, and ``tokens``."""
+
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches):
+            levels, is_word = _levels(piece.values), piece.cells & WORD_BIT != 0
+            sums = [np.bincount(levels, each) for each in (None, is_word, is_word * piece.values)]
+            columns = np.int64([np.arange(len(sums[0])), *sums])[:, sums[0] > 0]
+            yield pa.record_batch(list(columns), names)
+
+    level, *amounts = names = ["level", "cells", "words", "tokens"]
+    rows = counts.mapInArrow(histogram, ", ".join(f"{name} bigint" for name in names))
+    totals = rows.groupBy(level).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sorted(totals.collect(), reverse=True)
+
+
+def frequent_head(counts: DataFrame, levels: list[Row], max_cells: int) -> Head:
+    """Collect the values of as many of the highest ``levels`` of the ``census`` as fit."""
+    so_far = accumulate(row.cells for row in levels)
+    too_rare = next((row.level for row, cells in zip(levels, so_far) if cells > max_cells), -1)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches):
-            best = np.sort(np.argsort(piece.values)[::-1][:cells_per_shard])
-            steps = Counts(piece.cells, piece.values).steps(piece.cells[best])
-            entries = np.stack([piece.cells[best], steps, piece.values[best]], axis=1)
-            yield pa.record_batch({"entries": [entries.tobytes()]})
+            if (best := _levels(piece.values) > too_rare).any():
+                values = Counts(piece.cells, piece.values).values(piece.cells[best])
+                entries = np.stack([piece.cells[best], values, piece.values[best]], axis=1)
+                yield pa.record_batch({"entries": [entries.tobytes()]})
 
-    picked = counts.mapInArrow(pick, "entries binary").toArrow()
-    cells, steps, seen = _numbers(picked["entries"]).reshape(-1, 3).T
-    order = np.argsort(seen)[::-1]
-    return Head(cells[order], steps[order])
+    picked = _numbers(counts.mapInArrow(pick, "entries binary").toArrow()["entries"]).reshape(-1, 3)
+    picked = picked[np.argsort(picked[:, 2])[::-1], :2]
+    return Head.of(picked)
 
 
 def request(head: Head, cells: Iterable[np.ndarray], shards: int, group: int) -> pa.RecordBatch:
@@ -146,8 +183,8 @@ def request(head: Head, cells: Iterable[np.ndarray], shards: int, group: int) ->
     return _sharded(_distinct(missing), _NOTHING, shards, group)
 
 
-def fetch_steps(counts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give all rows from ``request`` their cells' steps as ``values``."""
+def fetch_values(counts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give all rows from ``request`` their cells' ``values``."""
 
     def answer(shard: int, pieces: Iterator[_Piece]) -> Iterator[pa.RecordBatch]:
         first = next(pieces)
@@ -156,8 +193,8 @@ def fetch_steps(counts: DataFrame, requests: DataFrame) -> DataFrame:
         else:
             table, pieces = Counts(_NOTHING, _NOTHING), chain([first], pieces)
         for run in runs(pieces, _CELLS_AT_ONCE):
-            steps = table.steps(np.concatenate([piece.cells for piece in run]))
-            parts = zip(run, np.split(steps, np.cumsum([len(piece) for piece in run])))
+            values = table.values(np.concatenate([piece.cells for piece in run]))
+            parts = zip(run, np.split(values, np.cumsum([len(piece) for piece in run])))
             yield _to_batch([_Piece(shard, piece.group, piece.cells, own) for piece, own in parts])
 
     return _per_shard(counts.union(requests), answer)
@@ -169,6 +206,16 @@ def gathered(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _numbers(ordered["cells"]), _numbers(ordered["values"])
 
 
+def merge_equal(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of some sorted cells once, with the sum of its counts."""
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    return cells[starts], np.add.reduceat(counts, starts)
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return (_LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.int64)
+
+
 def _per_shard(
     rows: DataFrame, work: Callable[[int, Iterator[_Piece]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
@@ -185,7 +232,8 @@ def _added(
     cells: np.ndarray, counts: np.ndarray, more: list[_Piece]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge pieces into a large total, which is copied once and never sorted."""
-    new, times = _summed(more)
+    # The pieces are sorted already, so a stable sort only merges them.
+    new, times = _summed(more, "stable")
     places = cells.searchsorted(new)
     absent = places == len(cells)
     absent[~absent] = cells[places[~absent]] != new[~absent]
@@ -194,14 +242,11 @@ def _added(
     return np.insert(cells, places[absent], new[absent]), counts
 
 
-def _summed(pieces: list[_Piece]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(pieces: list[_Piece], sorting: str) -> tuple[np.ndarray, np.ndarray]:
     cells = np.concatenate([piece.cells for piece in pieces])
     counts = np.concatenate([piece.values.view(np.uint64) for piece in pieces])
-    # The pieces are sorted already, so a stable sort only merges them.
-    order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-    return cells[starts], np.add.reduceat(counts[order], starts)
+    order = np.argsort(cells, kind=sorting)
+    return merge_equal(cells[order], counts[order])
 
 
 def _distinct(cells: np.ndarray) -> np.ndarray:

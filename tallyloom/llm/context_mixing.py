@@ -13,6 +13,7 @@ depend on the texts beside it. Blocks start short, to adapt quickly, and then gr
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -22,10 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm import context_counts
 from tallyloom.llm.batches import for_python, limit_batches, runs
-from tallyloom.llm.context_counts import PIECES, STEPS_PER_LOGIT
+from tallyloom.llm.context_counts import (
+    PIECES,
+    STEPS_PER_LOGIT,
+    WORD_BIT,
+    Head,
+    census,
+    fetch_values,
+    frequent_head,
+    gathered,
+    merge_equal,
+    request,
+    sum_tallies,
+    tally,
+)
 from tallyloom.llm.documents import keyed_rows, row_key, text_bytes
+from tallyloom.llm.unigrams import Unigrams, word_cells
 from tallyloom.operators.lookups import lookup
 
 # The contexts are this many preceding bytes, and the current word so far.
@@ -34,6 +48,7 @@ END = b"\n"
 BROADCAST_CELLS = 2**21
 BYTES_PER_SHARD = 2**23
 
+_MEASURES = "n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
 _HISTORY = 8
 _GATES = _HISTORY + 1
 _FIRST_WEIGHTS = (0.1, 0.3, 0.25, 0.45)
@@ -45,21 +60,25 @@ _MAP_LOGITS = np.linspace(-12, 12, 49, dtype=np.float32)
 _MAP_PRIOR_BITS = 200
 
 _BYTES_AT_ONCE = 2**18
+_BYTES_PER_SORT = 2**21
+_BYTES_PER_VOCABULARY = 2**23
 _GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The ``counts`` of all contexts in so many ``shards``, and a ``head`` of frequent cells."""
+    """The ``counts`` of all contexts and words in ``shards``, and a ``head`` of frequent ones."""
 
     counts: DataFrame
     shards: int
-    head: context_counts.Head
+    head: Head
+    unigrams: Unigrams
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, each whole text's log10 probability ``score`` and ``bits_per_byte``.
 
         Both are of the ``normalised`` text. A null or wordless text is only its end mark.
+        Repeated rows each get their score, and an empty table stays empty.
         """
         scored = lookup(keyed_rows(documents, "text"), self.scores_by_key(documents), ["key"])
         row = F.col("row")
@@ -68,64 +87,70 @@ class ContextModel:
         return scored.select(row.alias("row")).select("row.*")
 
     def scores_by_key(self, documents: DataFrame) -> DataFrame:
-        """The ``score`` and ``bits_per_byte`` of each distinct ``row_key("text")``, as ``key``.
+        """One row for each distinct ``row_key("text")``, with its ``doc_id`` and ``copies``.
 
-        The texts are dealt into groups of a few megabytes. Each group asks the shards once for
-        every cell that the head lacks, so no score depends on what the head holds.
+        Beside ``score`` and ``bits_per_byte`` it has the columns of ``Unigrams.measure``. The
+        texts are dealt into groups of a few megabytes. Each group asks the shards once for every
+        cell that the head lacks, so no score depends on what the head holds.
         """
-        spark, shards = documents.sparkSession, self.shards
-        head = spark.sparkContext.broadcast(self.head)
+        spark, shards, unigrams = documents.sparkSession, self.shards, self.unigrams
+        entries = spark.sparkContext.broadcast(self.head.entries)
 
         def ask(texts: pa.Table) -> pa.Table:
-            cells, group = _cells(texts["text"].to_pylist()), texts["group"][0].as_py()
-            return pa.table(context_counts.request(head.value, cells, shards, group))
+            cells = (cells for cells, _ in _counted(texts["text"].to_pylist()))
+            return pa.table(request(Head(entries.value), cells, shards, texts["group"][0].as_py()))
 
         def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            rare, rare_steps = context_counts.gathered(answers)
+            head, (rare, rare_values) = Head(entries.value), gathered(answers)
 
-            def steps_of(cells: np.ndarray) -> np.ndarray:
-                steps, missing = head.value.find(cells)
-                steps[missing] = rare_steps[rare.searchsorted(cells[missing])]
-                return steps
+            def values_of(cells: np.ndarray) -> np.ndarray:
+                values, missing = head.find(cells)
+                values[missing] = rare_values[rare.searchsorted(cells[missing])]
+                return values
 
-            plain = list(map(normalised, texts["text"].to_pylist()))
-            bits = np.hstack([code_lengths(run, steps_of) for run in runs(plain, _BYTES_AT_ONCE)])
-            columns = [texts["key"], -bits * math.log10(2), bits / list(map(len, plain))]
-            return pa.table(columns, ["key", "score", "bits_per_byte"])
+            def measured(plain: list[bytes]) -> pa.Table:
+                bits, sizes = code_lengths(plain, values_of), list(map(len, plain))
+                scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
+                return pa.table(unigrams.measure(plain, values_of) | scores)
+
+            plain = map(normalised, texts["text"].to_pylist())
+            scores = pa.concat_tables(map(measured, runs(plain, _BYTES_AT_ONCE)))
+            return pa.table([*texts.select(carried), *scores], [*carried, *scores.column_names])
 
         limit_batches(spark)
+        carried = ["key", "doc_id", "copies"]
         # Several groups for each task even out what the tasks get.
         group = F.pmod(F.xxhash64("key"), F.lit(4 * _shares(documents))).cast("int")
-        groups = (
-            documents.select(row_key("text").alias("key"), text_bytes().alias("text"))
+        distinct = (
+            documents.select(row_key("text").alias("key"), "doc_id", text_bytes().alias("text"))
             .withColumn("group", group)
             .repartition("group")
-            .dropDuplicates(["group", "key"])
-            .groupBy("group")
+            .groupBy("group", "key", "doc_id")
+            .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
         )
-        answers = context_counts.fetch_steps(self.counts, groups.applyInArrow(ask, PIECES))
-        key = documents.select(row_key("text").alias("key")).schema.toDDL()
-        columns = f"{key}, score double, bits_per_byte double"
+        groups = distinct.groupBy("group")
+        answers = fetch_values(self.counts, groups.applyInArrow(ask, PIECES))
+        columns = f"{distinct.select(carried).schema.toDDL()}, {_MEASURES}"
         return groups.cogroup(answers.groupBy("group")).applyInArrow(measure, columns)
 
 
 def fit_context_model(documents: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> ContextModel:
-    """Count what follows each context in every ``text``. Each context keeps counts of its own.
+    """Count the words, and what follows each context, in one pass over every whole ``text``.
 
-    At most ``broadcast_cells`` of the most frequent pairs of context and byte are looked up in
-    place, which changes speed only. Repeated rows count each time. Without rows, every bit is as
-    likely as not.
+    At most ``broadcast_cells`` of the most frequent are looked up in place, which changes speed
+    only. Repeated rows count each time. Without rows, every bit is as likely as not.
     """
     shards = _shares(documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text for batch in batches for text in batch["text"].to_pylist())
-        return context_counts.tally(_cells(texts), shards)
+        return tally(_counted(texts), shards)
 
     tallies = for_python(documents.select(text_bytes().alias("text"))).mapInArrow(count, PIECES)
-    counts = context_counts.sum_tallies(tallies)
-    head = context_counts.frequent_head(counts, broadcast_cells // shards)
-    return ContextModel(counts, shards, head)
+    counts = sum_tallies(tallies)
+    levels = census(counts)
+    unigrams = Unigrams(sum(row.tokens for row in levels), sum(row.words for row in levels))
+    return ContextModel(counts, shards, frequent_head(counts, levels, broadcast_cells), unigrams)
 
 
 def normalised(text: bytes) -> bytes:
@@ -157,11 +182,56 @@ def _shares(documents: DataFrame) -> int:
     return max(cores, math.ceil(size / BYTES_PER_SHARD))
 
 
-def _cells(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """The cells of all bytes of the ``normalised`` texts, a bounded number at a time."""
-    for stream in map(_Stream, runs(map(normalised, texts), _BYTES_AT_ONCE)):
-        for _, places in stream.blocks(repeat(_BYTES_AT_ONCE)):
-            yield stream.cells(places)
+def _counted(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of all words and bytes of the ``normalised`` texts with their counts, in parts."""
+    for run in runs((text + END for text in texts), _BYTES_PER_VOCABULARY):
+        words, last_words, plain = Counter(), Counter(), []
+        for own in (text.lower().split() for text in run):
+            words.update(own)
+            last_words.update(own[-1:] or [b""])
+            plain.append(b" ".join(own) + END)
+        for some in runs(plain, _BYTES_PER_SORT):
+            yield from _counted_orders(some)
+        yield from _counted_spellings(words - last_words, b" ")
+        yield from _counted_spellings(last_words, END)
+        words[b""] = len(run)
+        yield word_cells(words), np.fromiter(words.values(), np.int64)
+
+
+def _counted_orders(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of the ``ORDERS``. Only the longest are sorted; the others follow from them."""
+    joined = (END * _HISTORY).join([b"", *texts])
+    # Each number holds a byte on top of those before it, so sorting orders every shorter context.
+    windows = np.ndarray(len(joined) - _HISTORY, "<u8", joined, offset=1, strides=(1,))
+    spans = np.array([(len(text), _HISTORY) for text in texts]).ravel()[:-1]
+    in_text = np.resize([True, False], len(spans)).repeat(spans)
+    for start in range(0, len(windows), 2 * _BYTES_PER_SORT):
+        part = slice(start, start + 2 * _BYTES_PER_SORT)
+        grams = windows[part][in_text[part]]
+        grams >>= 8 * (7 - max(ORDERS))
+        grams, counts = np.unique(grams, return_counts=True)
+        for number, order in enumerate(ORDERS):
+            own, times = merge_equal(grams >> 8 * (max(ORDERS) - order), counts)
+            yield _cells(number, own & 256**order - 1, own >> 8 * order), times
+
+
+def _counted_spellings(
+    words: Counter[bytes], ending: bytes
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of the word context, for which each distinct word is spelled out only once."""
+    times = iter(words.values())
+    for run in runs((word + ending for word in words), _BYTES_AT_ONCE):
+        stream, counts = _Stream(run), np.fromiter(times, np.int64, len(run))
+        for owners, places in stream.blocks(repeat(_BYTES_AT_ONCE)):
+            yield stream.cells(places, orders=()), counts[owners]
+
+
+def _cells(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    cells = contexts ^ predictor + 1 << 48
+    cells *= _GOLDEN_MULTIPLIER
+    cells &= ~np.uint64(WORD_BIT | 255)
+    cells |= following
+    return cells
 
 
 class _Stream:
@@ -188,16 +258,12 @@ class _Stream:
             yield np.repeat(np.arange(len(taken)), taken), shifts + np.arange(len(shifts))
             done += size
 
-    def cells(self, places: np.ndarray) -> np.ndarray:
-        """The cells of these bytes, for one predictor after the other."""
-        history, word_bits = self.histories[places], 8 * self.depths[places].astype(np.uint64)
-        cells = np.empty((len(ORDERS) + 1, len(places)), np.uint64)
-        for number, known_bits in enumerate([*(8 * order for order in ORDERS), word_bits]):
-            np.bitwise_xor(history >> (64 - known_bits), number + 1 << 48, out=cells[number])
-        cells *= _GOLDEN_MULTIPLIER
-        cells &= ~np.uint64(255)
-        cells |= self.bytes[places].astype(np.uint64)
-        return cells.ravel()
+    def cells(self, places: np.ndarray, orders: Sequence[int] = ORDERS) -> np.ndarray:
+        """The cells of these bytes under each of the ``orders`` in turn, and then in their word."""
+        history, following = self.histories[places], self.bytes[places].astype(np.uint64)
+        contexts = {number: history >> 64 - 8 * order for number, order in enumerate(orders)}
+        contexts[len(ORDERS)] = history >> 64 - 8 * self.depths[places].astype(np.uint64)
+        return np.concatenate([_cells(*context, following) for context in contexts.items()])
 
 
 class _Mixer:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import bpe
 from tallyloom.llm.context_mixing import fit_context_model
-from tallyloom.llm.documents import row_key, text_or_empty
+from tallyloom.llm.documents import text_or_empty
 from tallyloom.llm.embedding_dedup import embedding_clusters
 from tallyloom.llm.lexical_search import search
 from tallyloom.llm.line_dedup import drop_repeated_lines
@@ -28,9 +28,7 @@ from tallyloom.llm.quality_classifier import fit_quality
 from tallyloom.llm.quality_rules import judge
 from tallyloom.llm.simhash import simhash_clusters
 from tallyloom.llm.toxicity import fit_toxicity
-from tallyloom.llm.unigrams import unigram_scores
 from tallyloom.llm.warc import read_archives, resolve_revisits, write_archives
-from tallyloom.operators.lookups import lookup
 from tallyloom.session import scratch_folder
 
 FOLDS = 5
@@ -77,13 +75,12 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, both learned outside fold 1."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    training = documents.where(~_in_fold(1))
-    keys = documents.select("doc_id", row_key("text").alias("key"))
-    scored = lookup(keys, fit_context_model(training).scores_by_key(documents), ["key"])
-    return lookup(scored, unigram_scores(documents, training), ["key"]).select(
-        "doc_id",
-        _in_fold(1).alias("held_out"),
-        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"),
+    model = fit_context_model(documents.where(~_in_fold(1)))
+    scores = model.scores_by_key(documents).selectExpr("*", "explode(sequence(1, copies))")
+    return scores.select(
+        *("doc_id", _in_fold(1).alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.unigrams.tokens).cast("bigint").alias("train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
     )
 
 
@@ -167,7 +164,7 @@ def packed_pieces(
     end_id: int = 2,
     sequence_dir: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into training sequences in a new folder, and list where each piece lies."""
+    """Pack all documents into training sequences in a new folder, and list their pieces."""
     tokenizer = Tokenizer.from_file(tokenizer_path or str(_tokenizer_file(PACKING_TOKENIZER_FILE)))
     encoder = Encoder(tokenizer, end_id, drops_white_space=tokenizer_path is None)
     documents = corpus_table(spark, data_dir, "documents")

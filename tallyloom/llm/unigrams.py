@@ -1,115 +1,48 @@
-"""A smoothed word-frequency model, as the baseline beside which other scores are read."""
+"""A smoothed word-frequency model, as the baseline beside which other scores are read.
+
+Tokens are the words of a text and then an end mark, which is the empty word. Each is known by a
+hash, and is counted and looked up in the same table and the same passes as the contexts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_narrow
-from tallyloom.llm.batches import for_python
-from tallyloom.llm.documents import row_key, text_bytes
-from tallyloom.operators.lookups import lookup
+from tallyloom.llm.context_counts import WORD_BIT
 
 SMOOTHING = 0.5
-BROADCAST_WORDS = 2**18
-
-
-def unigram_scores(
-    documents: DataFrame, training: DataFrame, broadcast_words: int = BROADCAST_WORDS
-) -> DataFrame:
-    """Score each distinct ``row_key("text")`` of ``documents`` by word counts of ``training``.
-
-    Tokens are the words in ASCII lower case, known by a 64-bit hash, and then an end mark; a null
-    text has only that. The columns are ``key``, ``n_tokens``, ``n_known``, ``train_tokens`` and
-    ``base_score``, the log10 probability under add-half smoothing with one unknown word.
-
-    The vocabulary stays distributed. At most ``broadcast_words`` of the most frequent words, which
-    would be the hot keys, are looked up in place; all others go through a shuffled join.
-    """
-    vocabulary = checkpoint_narrow(_word_counts(training))
-    level = F.floor(4 * F.log2("seen"))
-    histogram = sorted(vocabulary.groupBy(level).agg(F.count("*"), F.sum("seen")).collect())
-    total = distinct = 0
-    frequent = F.lit(False)
-    for lowest, word_count, token_count in reversed(histogram):
-        total, distinct = total + token_count, distinct + word_count
-        frequent = level >= lowest if distinct <= broadcast_words else frequent
-    parts = _parts(documents, vocabulary.where(frequent).toArrow().sort_by("word"))
-
-    # Each document's first part sums up its frequent words, and has no word to join on.
-    seen = F.coalesce("seen", F.lit(0))
-    rare_logarithm = F.col("times") * F.log10(seen + SMOOTHING)
-    sums = (
-        lookup(parts, vocabulary, ["word"])
-        .groupBy("key")
-        .agg(
-            F.count("logarithm").alias("copies"),
-            F.sum("times").alias("tokens"),
-            F.expr("sum(IF(word IS NULL OR seen > 0, times, 0)) AS known"),
-            F.sum(F.coalesce("logarithm", rare_logarithm)).alias("logarithm"),
-        )
-    )
-    mass = total + SMOOTHING * (distinct + 1)
-    return sums.selectExpr(
-        "key",
-        "tokens DIV copies AS n_tokens",
-        "known DIV copies AS n_known",
-        f"{total}L AS train_tokens",
-        f"(logarithm - tokens * log10({mass}D)) / copies AS base_score",
-    )
-
-
-def _word_counts(documents: DataFrame) -> DataFrame:
-    """How often each ``word`` is ``seen``. Every batch is tallied before it leaves Python."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = np.concatenate(list(map(_tokens, batch["text"].to_pylist())))
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["word", "times"])
-
-    texts = for_python(documents.select(text_bytes().alias("text")))
-    tallies = texts.mapInArrow(tally, "word bigint, times bigint")
-    return tallies.groupBy("word").agg(F.sum("times").alias("seen"))
 
 
-def _parts(documents: DataFrame, frequent: pa.Table) -> DataFrame:
-    """Per ``key``, one row for all ``frequent`` words together, and one for each other ``word``."""
-    head = documents.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
+def word_cells(words: Iterable[bytes]) -> np.ndarray:
+    """The cell under which each word is counted."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) | WORD_BIT
 
-    def split(text: bytes) -> tuple[np.ndarray, ...]:
-        known, seen = head.value
-        words, times = np.unique(_tokens(text), return_counts=True)
-        places = known.searchsorted(words)
-        found = places < len(known)
-        found[found] = known[places[found]] == words[found]
-        logarithms = np.full(1 + np.count_nonzero(~found), np.nan)
-        logarithms[0] = times[found] @ np.log10(seen[places[found]] + SMOOTHING)
-        return np.append(0, words[~found]), np.append(times[found].sum(), times[~found]), logarithms
 
-    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            per_text = list(map(split, batch["text"].to_pylist()))
-            words, times, logarithms = map(np.concatenate, zip(*per_text))
-            first = ~np.isnan(logarithms)
-            columns = {
-                "key": batch["key"].take(first.cumsum() - 1),
-                "word": pa.array(words, mask=first),
-                "times": times,
-                "logarithm": pa.array(logarithms, mask=~first),
-            }
-            yield pa.record_batch(columns)
+@dataclass(frozen=True)
+class Unigrams:
+    """How many ``tokens`` the training texts have, and how many ``distinct`` ones."""
 
-    texts = for_python(documents.select(row_key("text").alias("key"), text_bytes().alias("text")))
-    columns = f"{texts.select('key').schema.toDDL()}, word bigint, times bigint, logarithm double"
-    return texts.mapInArrow(split_all, columns)
+    tokens: int
+    distinct: int
 
+    def measure(
+        self, texts: Sequence[bytes], counts_of: Callable[[np.ndarray], np.ndarray]
+    ) -> dict[str, np.ndarray]:
+        """Each text's ``n_tokens``, the ``n_known`` among them, and its log10 ``base_score``.
 
-def _tokens(text: bytes) -> np.ndarray:
-    """No word is empty, so the hash of nothing stands for the end of the text."""
-    tokens = [*text.lower().split(), b""]
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, tokens)), np.int64)
+        Every token gets ``SMOOTHING`` on top of its count, and so does one unknown word.
+        """
+        tokens = [[*text.split(), b""] for text in texts]
+        sizes = np.array(list(map(len, tokens)))
+        seen, starts = counts_of(word_cells(chain(*tokens))), sizes.cumsum() - sizes
+        mass = self.tokens + SMOOTHING * (self.distinct + 1)
+        return {
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10((seen + SMOOTHING) / mass), starts),
+        }

@@ -1,15 +1,17 @@
 import math
 import random
+import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyloom.llm import context_mixing
 from tallyloom.llm.context_counts import Counts, Head, gathered, sum_tallies, tally
 from tallyloom.llm.context_mixing import code_lengths, fit_context_model, normalised
-from tallyloom.llm.documents import row_key
-from tallyloom.llm.unigrams import unigram_scores
+from tallyloom.llm.queries import language_model_scores
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, WORDS, lowered, prose, split, table
 
@@ -31,6 +33,71 @@ def bits_per_byte(model, text):
     return code_lengths([plain], all_steps(model))[0] / len(plain)
 
 
+def bits_in_context(text):
+    """For one predictor after the other, each bit's context and its byte up to that bit."""
+    padded = b"\n" * 8 + " ".join(split(lowered(text))).encode() + b"\n"
+    for order in (1, 3, 5, "word"):
+        for place in range(8, len(padded)):
+            word = re.search(rb"[^\0- ]*\Z", padded[place - 8 : place])[0]
+            context = word if order == "word" else padded[place - order : place]
+            for shift in range(7, -1, -1):
+                yield (order, context, shift), padded[place] >> shift
+
+
+def mixed_bit_by_bit(text, seen):
+    """The log10 probability of a text by plain loops, given the counts of ``bits_in_context``."""
+
+    def squash(logit):
+        return 1 / (1 + math.exp(-logit))
+
+    events = list(bits_in_context(text))
+    size = len(events) // 4
+    odds = [(seen[key, bits] + 0.2) / (seen[key, bits ^ 1] + 0.2) for key, bits in events]
+    inputs = np.round(10 * np.log(odds)).reshape(4, size).T / 10
+    gates = [len(word) for (_, word, _), _ in events[-size:]]
+    weights, experience = np.tile([0.1, 0.3, 0.25, 0.45], (9, 1)), np.full(9, 40.0)
+    hits = Counter({level: 200 * squash(level / 2) for level in range(-24, 25)})
+    total, start = 0, 0
+    while start < size:
+        stop = min(size, start + min(max(start, 8 * 16), 8 * 1024))
+        slopes, levels = np.zeros((9, 4)), []
+        for own, gate in zip(inputs[start:stop], gates[start:stop]):
+            logit = min(max(own @ weights[gate], -12), 12)
+            levels.append(level := round(2 * logit))
+            total += math.log10((squash(logit) + hits[level] / (hits[level] + hits[-level])) / 2)
+            slopes[gate] += own * (1 - squash(logit))
+            experience[gate] += 1 / 8
+        weights += 0.3 * slopes / experience[:, None]
+        hits.update(levels)
+        start = stop
+    return total
+
+
+def test_the_query_equals_plain_loops_that_learn_outside_one_fold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_SORT", 300)
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_VOCABULARY", 1000)
+    rows = [(n, prose(random.Random(n), 5 + n * n, KNOWN)) for n in range(20)]
+    rows += [row for row in ODD_ROWS if row[0] != 9004]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = {row[0] for row in rows if row[0] is not None and crc32(b"%d" % row[0]) % 5 == 1}
+    seen = Counter(bit for row in rows if row[0] not in held_out for bit in bits_in_context(row[1]))
+
+    scores = language_model_scores(spark, str(tmp_path))
+    found = scores.select("doc_id", "held_out", "score").collect()
+    assert held_out and len(found) == len(rows)
+    for doc_id, text, *_ in rows:
+        score = pytest.approx(mixed_bit_by_bit(text, seen), 5e-3)
+        assert (doc_id, doc_id in held_out, score) in found
+
+
+def test_with_more_shards_than_head_cells_the_commonest_are_still_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "BYTES_PER_SHARD", 200)
+    fitted = fit_context_model(table(spark, TRAINING), broadcast_cells=40)
+    cells, counts = gathered(fitted.counts.toArrow())
+    assert fitted.shards > 400 and np.count_nonzero(fitted.head.entries[:, 1]) <= 40
+    assert len(fitted.head.find(cells[np.argsort(counts)[-15:]])[1]) == 0
+
+
 def test_unseen_text_of_the_language_comes_near_its_entropy(model):
     rng = random.Random(-1)
     text = prose(rng, 400, KNOWN)
@@ -81,15 +148,6 @@ def test_many_unrelated_contexts_leave_a_score_alone(spark):
 
 
 def test_each_predictor_gives_the_odds_of_plain_counting(model):
-    def bits_in_context(text):
-        padded = b"\n" * 8 + normalised((text or "").encode())
-        for order in (1, 3, 5, "word"):
-            for place in range(8, len(padded)):
-                word = padded[place - 8 : place].replace(b"\n", b" ").split(b" ")[-1]
-                context = word if order == "word" else padded[place - order : place]
-                for shift in range(7, -1, -1):
-                    yield (order, context, shift), padded[place] >> shift
-
     def steps_of(cells):
         found.append(all_steps(model)(cells))
         return found[-1]
@@ -119,7 +177,8 @@ def test_scores_are_the_same_whether_broadcast_or_fetched(spark, learned, broadc
 
 def test_a_tally_that_leaves_in_parts_loses_no_count(spark):
     cells = np.arange(2_200_000, dtype=np.uint64) << 42
-    tallies = list(tally([cells, cells[::2], cells[::2]], shards=5))
+    parts = [(part, np.ones_like(part)) for part in (cells, cells[::2], cells[::2])]
+    tallies = list(tally(parts, shards=5))
     assert len(tallies) > 1
     summed = sum_tallies(spark.createDataFrame(pa.Table.from_batches(tallies)))
     found, counts = gathered(summed.toArrow())
@@ -127,8 +186,7 @@ def test_a_tally_that_leaves_in_parts_loses_no_count(spark):
 
 
 def test_free_slots_of_the_head_match_no_cell():
-    nothing = np.zeros(0, np.uint64)
-    assert len(Head(nothing, nothing).find(np.arange(9, dtype=np.uint64))[1]) == 9
+    assert len(Head.of(np.zeros((0, 2), np.uint64)).find(np.arange(9, dtype=np.uint64))[1]) == 9
 
 
 def test_word_counts_are_exact_whether_broadcast_or_joined(spark):
@@ -141,7 +199,10 @@ def test_word_counts_are_exact_whether_broadcast_or_joined(spark):
         score = math.fsum(math.log10((count + 0.5) / mass) for count in seen)
         return doc_id, len(seen), sum(map(bool, seen)), counts.total(), score
 
-    documents = table(spark, rows)
-    scores = unigram_scores(documents, table(spark, learned), broadcast_words=50)
-    keys = documents.select("doc_id", row_key("text").alias("key"))
-    assert_same_rows(keys.join(scores, "key").drop("key"), [expected(*row) for row in rows])
+    fitted = fit_context_model(table(spark, learned), broadcast_cells=5000)
+    found = (
+        fitted.scores_by_key(table(spark, rows))
+        .selectExpr("*", "explode(sequence(1, copies))")
+        .selectExpr("doc_id", "n_tokens", "n_known", f"{fitted.unigrams.tokens}", "base_score")
+    )
+    assert_same_rows(found, [expected(*row) for row in rows])
