@@ -24,7 +24,9 @@ MAX_KEYS = 100_000_000
 _WORDS = 8
 
 
-def thinned(table: DataFrame, wanted: DataFrame, wanted_count: int, key: Sequence[str]) -> DataFrame:
+def thinned(
+    table: DataFrame, wanted: DataFrame, wanted_count: int, key: Sequence[str]
+) -> DataFrame:
     """The rows of ``table`` whose ``key`` is among the counted ``wanted`` rows, and a few others.
 
     The key columns must have the same types on both sides. ``table`` is not shuffled.

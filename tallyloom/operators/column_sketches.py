@@ -53,13 +53,14 @@ def statistics_of(summaries: DataFrame) -> DataFrame:
 
     def line(name: str) -> Column:
         own = F.col("columns")[name]
+        distinct = F.least(F.hll_sketch_estimate(own["sketch"]), own["non_null"])
         return F.struct(
             F.lit(name).alias("column_name"),
             "row_count",
             own["non_null"].alias("non_null"),
             own["lowest"].cast("string").alias("min_value"),
             own["highest"].cast("string").alias("max_value"),
-            F.least(F.hll_sketch_estimate(own["sketch"]), own["non_null"]).alias("distinct_estimate"),
+            distinct.alias("distinct_estimate"),
         )
 
     others = summaries.drop("row_count", "columns").columns

@@ -70,7 +70,8 @@ def tiles(baskets: DataFrame) -> DataFrame:
     later = baskets.where("part > 0").selectExpr(
         "basket", "explode(sequence(0, part - 1)) AS low", "part AS high", "items AS others"
     )
-    return earlier.repartition(tasks, *tile).join(later.repartition(tasks, *tile).hint("merge"), tile)
+    earlier, later = (side.repartition(tasks, *tile) for side in (earlier, later))
+    return earlier.join(later.hint("merge"), tile)
 
 
 def top_companions(baskets: DataFrame, count: int) -> DataFrame:

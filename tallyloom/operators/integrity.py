@@ -52,12 +52,13 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def flag_repeats(rows: DataFrame, key: Sequence[str], order: str, name: str) -> DataFrame:
-    """All rows. One that repeats an earlier row's ``key`` has the first one's ``order`` in ``name``.
+    """All rows. One that repeats an earlier ``key`` has that key's first ``order`` in ``name``.
 
     A key with a null repeats nothing. Only the keys that do repeat are joined back to the rows.
     """
     whole = " AND ".join(f"`{column}` IS NOT NULL" for column in key)
-    firsts = rows.where(whole).groupBy(*key).agg(F.min(order).alias(name), F.count("*").alias("_rows"))
+    keys = rows.where(whole).groupBy(*key)
+    firsts = keys.agg(F.min(order).alias(name), F.count("*").alias("_rows"))
     flagged = lookup(rows, firsts.where("_rows > 1").drop("_rows"), key)
     return flagged.select(*rows.columns, F.nullif(name, order).alias(name))
 

@@ -33,7 +33,8 @@ def catalog_key_repair(
     ).withColumns(
         {"former_id": F.col("subscriber_id"), "subscriber_id": F.coalesce("heir", "subscriber_id")}
     )
-    subscriptions = _with_kept_id(pointed.select(*SUBSCRIPTIONS.columns, "former_id"), SUBSCRIPTIONS)
+    pointed = pointed.select(*SUBSCRIPTIONS.columns, "former_id")
+    subscriptions = _with_kept_id(pointed, SUBSCRIPTIONS)
     kept, removed = (subscriptions.where(f"kept_id IS {null}") for null in ("NULL", "NOT NULL"))
     moved = kept.where("subscriber_id != former_id").drop("kept_id")
     as_they_were = removed.withColumn("subscriber_id", F.col("former_id")).drop("former_id")

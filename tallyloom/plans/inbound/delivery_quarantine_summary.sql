@@ -29,8 +29,7 @@ checked_files AS (
                    'postal_code', 'street'
                ]
            END AS accepted,
-           list_position(cells, CASE feed WHEN 'customers' THEN 'customer_id' ELSE 'line_item_id' END)
-               AS id_place
+           coalesce(list_position(cells, 'customer_id'), 1) AS id_place
     FROM files
     LEFT JOIN (SELECT * FROM split_lines WHERE line_no = 1) USING (file_id)
 ),

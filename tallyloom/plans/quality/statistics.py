@@ -56,7 +56,8 @@ def append_with_statistics(
     """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
     number = F.lit(delivery)
-    append_deliveries(store, {name: source.read(name).withColumn("delivery", number) for name in tables})
+    delivered = {name: source.read(name).withColumn("delivery", number) for name in tables}
+    append_deliveries(store, delivered)
     return statistics_history(store, tables).where(F.col("delivery") == number)
 
 

@@ -35,7 +35,7 @@ class Warehouse:
 
     @classmethod
     def declare(cls, store: Store) -> Warehouse:
-        """Declare what ``refresh`` has written, in this or any later session, as often as needed."""
+        """Declare what ``refresh`` has written, in any session and as often as needed."""
         if _NOTE not in store.notes:
             raise FileNotFoundError(f"{store.folder.path} holds no bucketed sales")
         orders, lines = (declare_bucketed(store, each) for each in store.notes[_NOTE]["layouts"])

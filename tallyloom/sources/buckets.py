@@ -1,8 +1,8 @@
 """Tables in the session's catalogue whose files are bucketed by a key.
 
-Spark joins and groups such tables by that key without a shuffle, but only a catalogue entry can tell
-it so, and the built-in catalogue forgets its entries with the session. The layout is therefore noted
-in a store, from which any session can declare the tables again. No metastore is needed.
+Spark joins and groups such tables by that key without a shuffle, but only a catalogue entry can
+tell it so, and the built-in catalogue forgets its entries with the session. The layout is therefore
+noted in a store, from which any session can declare the tables again. No metastore is needed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tallyloom.sources.store import Store
 
 
 class Bucketing(TypedDict):
-    """All that declaring a bucketed table takes. It is plain JSON, to be kept in a store's notes."""
+    """All that declaring a bucketed table takes, as plain JSON for a store's notes."""
 
     name: str
     columns: dict[str, str]

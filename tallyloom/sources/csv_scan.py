@@ -50,8 +50,8 @@ class Layout(NamedTuple):
 class CsvScan:
     """The ``layouts`` of some files, and their ``records`` after the headers.
 
-    A record has its ``file``, the key of its ``layout``, its written ``cells``, and a ``place`` that
-    rises through the files in path order. Reading one that does not fit its header fails.
+    A record has its ``file``, the key of its ``layout``, its written ``cells``, and a ``place``
+    that rises through the files in path order. Reading one that does not fit its header fails.
     """
 
     layouts: Sequence[Layout]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 
 class SequentialTable:
@@ -68,17 +68,18 @@ def edit_distance(a: str, b: str) -> int:
     return costs[-1]
 
 
-def minimal_dependencies(names: Sequence[str], rows: Iterable[tuple], percent: int) -> Iterator[tuple]:
+def minimal_dependencies(names: Sequence[str], rows: Iterable[tuple], percent: int) -> Iterator:
     """The dependencies that hold for no proper subset, by trying every set of columns."""
     distinct = [dict(zip(names, row), **{"*": row}) for row in {tuple(map(repr, r)) for r in rows}]
     for dependent in [*names, "*"]:
         others, holding = [name for name in names if name != dependent], []
-        for chosen in (each for size in range(len(others) + 1) for each in combinations(others, size)):
+        for chosen in chain(*(combinations(others, size) for size in range(len(others) + 1))):
             groups = defaultdict(Counter)
             for row in distinct:
                 groups[tuple(row[name] for name in chosen)][row[dependent]] += 1
             violating = len(distinct) - sum(max(group.values()) for group in groups.values())
-            if 100 * violating <= percent * len(distinct) and not any(map(set(chosen).issuperset, holding)):
+            is_minimal = not any(map(set(chosen).issuperset, holding))
+            if is_minimal and 100 * violating <= percent * len(distinct):
                 holding.append(chosen)
                 yield percent, ",".join(chosen), dependent, violating, len(distinct)
 

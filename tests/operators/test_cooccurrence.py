@@ -27,7 +27,8 @@ def test_companions_are_those_of_counting_all_pairs_however_baskets_are_cut(spar
     rng = random.Random(1)
     sizes = [1, 2, 3, 4, 5, 9] * 20 + [40, 300]
     rows = [(n, f"item {rng.randrange(60)}") for n, size in enumerate(sizes) for _ in range(size)]
-    rows += [(0, "item 1")] * 500 + [(None, "item 2"), (None, "item 3"), (900, None), (901, "alone")]
+    rows += [(0, "item 1")] * 500
+    rows += [(None, "item 2"), (None, "item 3"), (900, None), (901, "alone")]
     baskets = gather_baskets(from_rows(spark, rows, "item int, basket string"), "item", "basket", 4)
     assert_same_rows(top_companions(baskets, 3), list(by_all_pairs(rows, 3)))
 
@@ -35,7 +36,8 @@ def test_companions_are_those_of_counting_all_pairs_however_baskets_are_cut(spar
 def test_a_basket_of_thousands_counts_in_full_and_reaches_all_tasks(spark):
     rows = spark.range(2000).selectExpr("7 AS order_id", "id")
     baskets = gather_baskets(rows, "order_id", "id")
-    work = tiles(baskets).groupBy(F.spark_partition_id()).agg(F.expr("sum(size(items) * size(others))"))
+    tasks = tiles(baskets).groupBy(F.spark_partition_id())
+    work = tasks.agg(F.expr("sum(size(items) * size(others))"))
     shares = [pairs for _, pairs in work.collect()]
     assert len(shares) >= 6 and max(shares) < 0.35 * sum(shares)
     totals = pair_counts(baskets).selectExpr("count(*)", "max(shared)").first()

@@ -1,5 +1,6 @@
 import random
 from itertools import groupby
+from unittest import mock
 
 import pytest
 
@@ -19,18 +20,21 @@ def by_plain_loop(rows):
 
 @pytest.mark.parametrize("stretch_rows", [1, 16])
 def test_runs_are_stitched_across_stretches_of_a_hot_key(spark, monkeypatch, stretch_rows):
-    windows, within = [], versions._runs_within_stretches
-    monkeypatch.setattr(versions, "_runs_within_stretches", lambda rows: windows.append(rows) or within(rows))
+    within = mock.Mock(wraps=versions._runs_within_stretches)
+    monkeypatch.setattr(versions, "_runs_within_stretches", within)
     rng = random.Random(stretch_rows)
     values = [("a", None), ("a", ""), (None, None), ("b", "x")]
-    keyed = [(7, value) for value in rng.choices(values, k=80) for _ in range(rng.choice([1, 2, 50]))]
+    runs = [[value] * rng.choice([1, 2, 50]) for value in rng.choices(values, k=80)]
+    keyed = [(7, value) for run in runs for value in run]
     keyed += [(rng.choice([None, *range(40)]), rng.choice(values[:2])) for _ in range(400)]
     rows = [(key, place, *value) for place, (key, value) in enumerate(keyed)]
     rng.shuffle(rows)
 
     records = from_rows(spark, rows, "key int, place int, value string, run string")
     with settings(spark, AS_IF_LARGE):
-        history = versions.version_history(records, ["key"], ["value", "run"], ["place"], stretch_rows)
-        found = history.selectExpr("* EXCEPT (valid_from, valid_to)", "valid_from.*", "valid_to.place")
+        found = versions.version_history(
+            records, ["key"], ["value", "run"], ["place"], stretch_rows
+        ).selectExpr("* EXCEPT (valid_from, valid_to)", "valid_from.place", "valid_to.place")
         assert_same_rows(found, list(by_plain_loop(rows)))
-    assert windows[0].groupBy("key", "stretch").count().where(f"count > {stretch_rows}").isEmpty()
+    (windowed,) = within.call_args.args
+    assert windowed.groupBy("key", "stretch").count().where(f"count > {stretch_rows}").isEmpty()

@@ -20,11 +20,13 @@ from tests.helpers import Stopped, rows_of, stop_at_commit, stored_rows, write_t
 def orders(seed, count):
     rng = random.Random(seed)
     dates = ["", "2024-01-05", "\N{FULLWIDTH TILDE}", "😀", None][: seed + 1]
-    return [(rng.randrange(-(10**5), 10**5), rng.choice(dates), 9 + seed, None) for _ in range(count)]
+    ids = rng.choices(range(-(10**5), 10**5), k=count)
+    return [(order_id, rng.choice(dates), 9 + seed, None) for order_id in ids]
 
 
-def test_each_delivery_gets_the_statistics_of_all_rows_so_far_without_reading_them(spark, output_dir):
-    store, deliveries = Store(spark, output_dir), [orders(0, 1), orders(1, 0), *map(orders, (2, 3, 4), [20_000] * 3)]
+def test_statistics_cover_all_rows_so_far_without_reading_them(spark, output_dir):
+    store = Store(spark, output_dir)
+    deliveries = [orders(*each) for each in enumerate([1, 0, 20_000, 20_000, 20_000])]
 
     def delivered(*numbers):
         rows = [(*row, number) for number in numbers for row in deliveries[number]]
@@ -47,10 +49,10 @@ def test_each_delivery_gets_the_statistics_of_all_rows_so_far_without_reading_th
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_stopped_append_is_made_once_and_counts_rows_from_before(spark, tmp_path, after_publishing):
+def test_a_stopped_append_is_made_once_and_counts_older_rows(spark, tmp_path, after_publishing):
     stored, arriving = orders(3, 50), orders(4, 70) * 2
     shop = write_tables(tmp_path / "shop", order_headers=stored)
-    delivery = write_tables(tmp_path / "delivery", order_headers=arriving, line_items=[(1, 2, 3, 4)])
+    delivery = write_tables(tmp_path / "new", order_headers=arriving, line_items=[(1, 2, 3, 4)])
     with stop_at_commit(1, after_publishing), pytest.raises(Stopped):
         append_with_statistics(spark, delivery, shop, 2024)
 

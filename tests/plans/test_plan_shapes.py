@@ -47,22 +47,22 @@ def test_the_first_and_last_rows_need_no_sort_of_the_table(spark, small_dir):
         assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize(("unsold", "limits"), [(0, ["9"]), (8, ["9", "49"]), (47, ["9", "49", None])])
-def test_first_totals_read_a_range_of_lines_that_widens(spark, tmp_path, monkeypatch, unsold, limits):
+@pytest.mark.parametrize(("unsold", "limits"), [(0, [9]), (8, [9, 49]), (47, [9, 49, None])])
+def test_first_totals_read_a_widening_range_of_lines(spark, tmp_path, monkeypatch, unsold, limits):
     scanned, totals_where = [], reports._totals_where
 
     def explained(*arguments):
         with settings(spark, WHOLE_PLANS):
             plan = totals_where(*arguments)._jdf.queryExecution().toString()
         pushed = re.search(r"line_items.parquet.*LessThanOrEqual\(order_id,(\d+)", plan)
-        scanned.append(pushed and pushed[1])
+        scanned.append(pushed and int(pushed[1]))
         return totals_where(*arguments)
 
     monkeypatch.setattr(reports, "ORDERS_TRIED", (10, 50))
     monkeypatch.setattr(reports, "_totals_where", explained)
     orders, lines = [(n,) for n in range(90)], [(n, n, 1, n) for n in range(unsold, 90)]
-    data_dir = write_tables(tmp_path, order_headers=orders, line_items=lines, products=[(1, "", 1.0)])
-    assert rows_of(first_order_totals(spark, data_dir)) == [(n, n) for n in range(unsold, unsold + 5)]
+    shop = write_tables(tmp_path, order_headers=orders, line_items=lines, products=[(1, "", 1.0)])
+    assert rows_of(first_order_totals(spark, shop)) == [(n, n) for n in range(unsold, unsold + 5)]
     assert scanned == limits
 
 

@@ -38,4 +38,5 @@ def test_the_buckets_are_written_again_only_when_the_sales_change(spark, tmp_pat
         return totals.groupBy().sum("line_count").first()[0], len(editions)
 
     shop = shop_with(tmp_path / "shop", 30)
-    assert [run(shop), run(shop), run(shop_with(tmp_path / "shop", 60))] == [(20, 2), (20, 2), (40, 4)]
+    assert run(shop) == run(shop) == (20, 2)
+    assert run(shop_with(tmp_path / "shop", 60)) == (40, 4)

@@ -29,7 +29,8 @@ def hostile_file(rng, records):
 
     ends = ["\n", "\r\n", "\r", "\n\n", "\r\r\n"]
     body = "".join(f"{cell()},{cell()},{cell()}{rng.choice(ends)}" for _ in range(records))
-    return '\r\n\nx,"two\r\nlines, ""quoted""",z\n' + body + "plain,and,long\r\n" * 200 + "no,line,end"
+    header = '\r\n\nx,"two\r\nlines, ""quoted""",z\n'
+    return header + body + "plain,and,long\r\n" * 200 + "no,line,end"
 
 
 def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_as_python_reads_it(spark, tmp_path):
