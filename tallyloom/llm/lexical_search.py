@@ -37,7 +37,7 @@ RANKING = "item_id bigint, rank int, doc_id bigint, score bigint"
 
 # What a query or a document costs besides its bytes or its postings.
 _OVERHEAD = 32
-_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+_TERM_BYTES = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
 _NUMBERS = pa.list_(pa.int32())
 _VECTOR = pa.schema(
     {"doc_id": pa.int64(), "length": pa.int64(), "terms": _NUMBERS, "counts": _NUMBERS}

@@ -90,7 +90,10 @@ class Manifest:
             .where("height > 0 OR base = 0")
             .selectExpr("* EXCEPT (digests)", "posexplode(digests) AS (slot, digest)")
             .selectExpr(
-                "tree", "base + height AS level", f"block * {per_block} + slot AS position", "digest"
+                "tree",
+                "base + height AS level",
+                f"block * {per_block} + slot AS position",
+                "digest",
             )
         )
 
@@ -218,13 +221,14 @@ def _tiers(nodes: DataFrame, shape: Shape) -> list[DataFrame]:
         return F.when(F.col("width") > covered, F.array_append(levels, level)).otherwise(levels)
 
     leaves_per_node = F.lit([fanout**level for level in range(shape.block_levels)])
+    levels = F.aggregate(leaves_per_node, F.array("members.digest"), add_level)
     while True:
         member = F.struct("slot", *nodes.drop("tree", "width", "position").columns)
         blocks = (
             _with_block(nodes, shape)
             .groupBy("tree", "block", "width")
             .agg(F.sort_array(F.collect_list(member)).alias("members"))
-            .withColumn("levels", F.aggregate(leaves_per_node, F.array("members.digest"), add_level))
+            .withColumn("levels", levels)
             .withColumn("top", F.element_at("levels", -1)[0])
             .withColumn("base", F.lit(len(tiers) * shape.block_levels))
         )

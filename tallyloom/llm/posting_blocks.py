@@ -96,7 +96,7 @@ class Shard:
         return cells.reshape(-1, min(rank + 1, self.width))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, leaders: Leaders) -> None:
-        """Offer the ``leaders`` every document of each block whose bound reaches their threshold."""
+        """Offer the ``leaders`` the documents of each block whose bound reaches their threshold."""
         ranks = self._rank_of_term.take(terms, mode="clip")
         ranks, weights = ranks[ranks >= 0], weights[ranks >= 0]
         weight_of_rank = np.zeros(len(self.terms), np.int64)
@@ -111,7 +111,8 @@ class Shard:
             unread[rank % self.width] -= weight_of_rank[rank] * _STEP
             (blocks,) = (bounds >= leaders.threshold).nonzero()
             if len(blocks):
-                members = self.postings[_spans(self.block_starts, self.list_starts[rank] + blocks)[0]]
+                places, _ = _spans(self.block_starts, self.list_starts[rank] + blocks)
+                members = self.postings[places]
                 if len(members := members[unscored[members]]):
                     unscored[members] = False
                     leaders.offer(self._scores(members, weight_of_rank), self.doc_ids[members])
@@ -135,7 +136,7 @@ class Shard:
 def build_shard(
     doc_ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray
 ) -> Shard:
-    """Index sparse vectors that lie end to end, none of them empty, with impacts to ``MAX_IMPACT``."""
+    """Index sparse vectors that lie end to end, none empty, with impacts up to ``MAX_IMPACT``."""
     holders = np.bincount(terms)
     by_rank = np.argsort(-holders, kind="stable")
     ranks = np.argsort(by_rank)[terms]
@@ -183,7 +184,7 @@ def _clustered(members: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _block_maxima(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The maximum of each run of rows, which is many times faster run by run than by ``reduceat``."""
+    """The coordinatewise maximum of each run of rows."""
     maxima, start = np.empty((len(sizes), rows.shape[1]), rows.dtype), 0
     for block, size in zip(maxima, sizes.tolist()):
         np.maximum.reduce(rows[start : start + size], out=block)

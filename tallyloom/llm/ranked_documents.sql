@@ -15,7 +15,8 @@ counts AS (
 corpus AS (SELECT count(DISTINCT doc_id) AS size, sum(tf) AS total_length FROM counts),
 postings AS (
     SELECT doc_id, term, tf,
-        floor(1000 * ln((2 * size + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        count(*) OVER (PARTITION BY term) AS df,
+        floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT AS weight,
         75 + (25 * sum(tf) OVER (PARTITION BY doc_id) * size) // total_length AS relative_length
     FROM counts, corpus
 ),

@@ -49,6 +49,7 @@ def write_archives(
     Among equal payloads of at least ``min_bytes``, the page with the largest id is the response
     and all others revisit it, repeated rows too. A null id is the smallest, null HTML is empty,
     and a null URL becomes ``NO_URL``. Every record gets a fresh id, date, length and digests.
+    A page of any length is one record, and an empty table gives an archive without records.
 
     Each part file is a standard ``.warc.gz`` archive under the name that Spark gives it. Spark's
     own writer commits them, so a retried task leaves nothing twice.

@@ -28,11 +28,12 @@ def exhaustive(documents, items, top):
     counts = [(doc_id, Counter(terms(text))) for doc_id, text, *_ in documents if terms(text)]
     holders = Counter(term for _, own in counts for term in own)
     size, total = len(counts), sum(own.total() for _, own in counts)
-    weights = {t: math.floor(1000 * math.log((2 * size + 2) / (2 * n + 1))) for t, n in holders.items()}
+    weights = {t: int(1000 * math.log((2 * size + 2) / (2 * n + 1))) for t, n in holders.items()}
 
     def score(own, asked):
         m = 75 + 25 * own.total() * size // total
-        return sum(asked[t] * weights[t] * (10**9 * n // (1000 * n + 12 * m)) for t, n in own.items())
+        impacts = {term: 10**9 * n // (1000 * n + 12 * m) for term, n in own.items()}
+        return sum(asked[term] * weights[term] * impact for term, impact in impacts.items())
 
     for item_id, text in items:
         asked = Counter(terms(text))
@@ -91,7 +92,8 @@ def test_odd_rows_and_ties_rank_as_in_an_exhaustive_search(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "SHARD_POSTINGS", 1000)
     monkeypatch.setattr(lexical_search, "QUERY_BLOCK_BYTES", 250_000)
     rng = random.Random(3)
-    documents = [(n, prose(rng, rng.randint(1, 80), WORDS[: rng.choice([9, 400])])) for n in range(300)]
+    texts = [prose(rng, rng.randint(1, 80), WORDS[: rng.choice([9, 400])]) for _ in range(300)]
+    documents = list(enumerate(texts))
     documents += [(n, "Tied, tied_COPY!") for n in rng.sample(range(300, 999), 150)] + ODD_ROWS
     items = [(n, prose(rng, 6, WORDS[:400])) for n in range(20)]
     items += [(20, "copy TIED copy"), (20, "copy TIED copy"), (21, "unheard"), (22, "?!")]
@@ -105,7 +107,8 @@ def test_the_sample_ranking_is_what_its_sql_states(spark, medium_dir):
 
 
 def test_an_index_answers_further_queries_but_only_within_its_vocabulary(spark):
-    index = build_index(table(spark, [(1, "red fox"), (2, "red hen"), (3, "owl")]), [b"red", b"hen"])
+    documents = table(spark, [(1, "red fox"), (2, "red hen"), (3, "owl")])
+    index = build_index(documents, [b"red", b"hen"])
     assert [row.doc_id for row in index.search([Query(0, b"Hen, red")]).collect()] == [2, 1]
     with pytest.raises(ValueError, match="fox"):
         index.search([Query(0, b"red fox")])

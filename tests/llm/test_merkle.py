@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.merkle import TOP_TREE, Shape, build_manifest, fold, leaf_digest
 from tallyloom.llm.queries import manifest_audit
 from tallyloom.sources.literals import from_rows
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import DOCUMENT, ODD_ROWS, table
 
 SIZED_DOCUMENT = DOCUMENT.append(pa.field("n_chars", pa.int64()))
@@ -60,8 +60,8 @@ def with_leaf(groups, tree, position, node):
 
 def test_the_audit_equals_rebuilding_the_tree_for_every_altered_row(spark, tmp_path):
     rows = [(number, f"text {number}", "en", "web", number) for number in range(513)]
-    rows += [(number, "x", lang, "web", None) for number, lang in enumerate(["", "é", "Z", "😀"] * 3)]
-    rows += [(*row, 2**63 - 1) for row in ODD_ROWS] + [(1, "alone", "￿", None, -1)]
+    rows += [(n, "x", lang, "web", None) for n, lang in enumerate(["", "é", "Z", "😀"] * 3)]
+    rows += [(*row, 2**63 - 1) for row in ODD_ROWS] + [(1, "alone", "\uffff", None, -1)]
     table(spark, rows, SIZED_DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
 
     def leaf_of(row, added=0):
@@ -83,7 +83,7 @@ def test_the_audit_equals_rebuilding_the_tree_for_every_altered_row(spark, tmp_p
             expected.append(
                 (row[0], leaf_of(row), trees[tree][-1][0], root, proof, folded, folded == root)
             )
-    assert sorted(rows_of(manifest_audit(spark, str(tmp_path))), key=str) == sorted(expected, key=str)
+    assert_same_rows(manifest_audit(spark, str(tmp_path)), expected)
     assert 40 < sum(not verified for *_, verified in expected) < 110
 
 
