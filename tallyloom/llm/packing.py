@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import math
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, count, filterfalse
+from itertools import accumulate, batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -23,13 +22,12 @@ from tokenizers import Tokenizer
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.bin_slack import ID_BYTES, Piece, fill_windows
 from tallyloom.llm.documents import text_bytes
+from tallyloom.llm.word_memory import WordMemory, ids_of_each, word_ends
 from tallyloom.operators.unions import union_by_name
 from tallyloom.session import scratch_folder
 
-REMEMBERED_WORDS = 2**20
 LEFTOVERS_PER_TASK = 1024
 
-_LONGEST_REMEMBERED = 64
 _TOKENS_PER_BATCH = 2**19
 _SPAN = pa.struct(dict.fromkeys(("doc_id", "doc_tokens", "start", "length", "offset"), pa.int64()))
 _SEQUENCE = pa.schema({"n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_SPAN)})
@@ -39,13 +37,12 @@ _SEQUENCE = pa.schema({"n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.
 class Encoder:
     """A tokenizer, and the id that ends every document.
 
-    ``drops_white_space`` promises that ASCII white space only separates and leaves no token. Each
-    word is then tokenised once and remembered, which is several times faster.
+    ``by_words`` promises that the tokenizer is of the kind that ``word_memory`` describes.
     """
 
     tokenizer: Tokenizer
     end_id: int
-    drops_white_space: bool = False
+    by_words: bool = False
 
 
 def pack_documents(
@@ -69,16 +66,16 @@ def pack_documents(
     if capacity < 1 or max_slack < 0:
         raise ValueError("the capacity must be positive, and the slack not negative")
     spark = documents.sparkSession
+    end, by_words = encoder.end_id.to_bytes(ID_BYTES, "little"), encoder.by_words
+    ends = word_ends(encoder.tokenizer) if by_words else frozenset()
     # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-    shared = spark.sparkContext.broadcast((encoder.tokenizer, {}))
-    end, by_words = encoder.end_id.to_bytes(ID_BYTES, "little"), encoder.drops_white_space
+    shared = spark.sparkContext.broadcast((encoder.tokenizer, ends, {}))
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = shared.value
+        memory = WordMemory(*shared.value)
         for doc_id, text in _rows(batches):
-            parts = _word_ids(tokenizer, known, text) if by_words else _ids(tokenizer, [text])
-            ids = b"".join(parts) + end
+            ids = (memory.ids(text) if by_words else ids_of_each(memory.tokenizer, [text])[0]) + end
             yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +90,8 @@ def pack_documents(
     is_open = F.col("n_tokens") < capacity - max_slack
     for number in count():
         seen = Observation()
-        packed = packed.select((F.monotonically_increasing_id() + next_id).alias("sequence_id"), "*")
+        sequence_id = F.monotonically_increasing_id() + next_id
+        packed = packed.select(sequence_id.alias("sequence_id"), "*")
         totals = F.count_if(is_open).alias("open"), F.max("sequence_id").alias("last_id")
         packed.observe(seen, *totals).write.parquet(f"{folder}/pass-{number}")
         written = spark.read.schema(packed.schema).parquet(f"{folder}/pass-{number}")
@@ -124,26 +122,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*batch.to_pydict().values())
 
 
-def _ids(tokenizer: Tokenizer, texts: Iterable[bytes]) -> list[bytes]:
-    readable = [text.decode(errors="replace") for text in texts]
-    encodings = tokenizer.encode_batch_fast(readable, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _word_ids(tokenizer: Tokenizer, known: dict[bytes, bytes], text: bytes) -> list[bytes]:
-    """The ids of each word. Frequent words are met early, so the latest are forgotten first."""
-    words = text.split()
-    new = set(filterfalse(known.__contains__, words))
-    known.update(zip(new, _ids(tokenizer, new)))
-    ids = list(map(known.__getitem__, words))
-    for word in new:
-        if len(word) > _LONGEST_REMEMBERED:
-            del known[word]
-    while len(known) > REMEMBERED_WORDS:
-        known.popitem()
-    return ids
-
-
 def _sequences(pieces: Iterable[Piece], capacity: int, max_slack: int) -> Iterator[pa.RecordBatch]:
     def as_row(window: list[Piece]) -> dict:
         *offsets, total = accumulate((piece.length for piece in window), initial=0)

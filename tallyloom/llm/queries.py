@@ -166,7 +166,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences in a new folder, and list their pieces."""
     tokenizer = Tokenizer.from_file(tokenizer_path or str(_tokenizer_file(PACKING_TOKENIZER_FILE)))
-    encoder = Encoder(tokenizer, end_id, drops_white_space=tokenizer_path is None)
+    encoder = Encoder(tokenizer, end_id, by_words=tokenizer_path is None)
     documents = corpus_table(spark, data_dir, "documents")
     sequences = pack_documents(documents, encoder, capacity, folder=sequence_dir)
     return pieces_of(sequences).select(

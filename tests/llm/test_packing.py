@@ -8,10 +8,9 @@ from itertools import product
 from pathlib import Path
 from zlib import crc32
 
-import pytest
 from tokenizers import Tokenizer
 
-from tallyloom.llm import packing, queries
+from tallyloom.llm import packing, queries, word_memory
 from tallyloom.llm.bin_slack import Piece, closest_fill, fill_windows
 from tallyloom.llm.packing import Encoder, pack_documents, padded, pieces_of
 from tallyloom.sources.literals import from_rows
@@ -33,7 +32,8 @@ def whole(lengths):
 def test_the_fill_is_as_close_as_any_choice():
     rng = random.Random(1)
     for _ in range(500):
-        stock = {length: rng.randint(1, 6) for length in rng.sample(range(1, 60), rng.randint(0, 4))}
+        lengths = rng.sample(range(1, 60), rng.randint(0, 4))
+        stock = {length: rng.randint(1, 6) for length in lengths}
         room = rng.randint(0, 150)
         choices = product(*(range(count + 1) for count in stock.values()))
         sums = (sum(length * n for length, n in zip(stock, choice)) for choice in choices)
@@ -44,7 +44,8 @@ def test_the_fill_is_as_close_as_any_choice():
 
 def test_a_perfect_packing_is_found_where_taking_the_longest_that_fits_fails():
     windows = list(fill_windows(whole([5, 4, 4, 3, 2, 2]), capacity=10, max_slack=0))
-    assert [sorted(piece.length for piece in window) for window in windows] == [[2, 3, 5], [2, 4, 4]]
+    lengths = [sorted(piece.length for piece in window) for window in windows]
+    assert lengths == [[2, 3, 5], [2, 4, 4]]
 
 
 def test_documents_of_mixed_lengths_are_hardly_ever_cut():
@@ -62,14 +63,15 @@ def test_lengths_that_fit_badly_are_cut_rather_than_padded():
 
 
 def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(word_memory, "REMEMBERED_WORDS", 50)
     rng, model, known = random.Random(3), tokenizer(), {}
+    memory = word_memory.WordMemory(model, word_memory.word_ends(model), known)
     # Made-up scraps around which normalising and splitting could go wrong.
-    scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 aAsΣİ́̌'.7😀\x00", "'re", "<|endoftext|>"]
-    for _ in range(1000):
+    scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 aAsΣİ́̌'.,7😀\x00", "'re", "<|endoftext|>"]
+    for _ in range(3000):
         text = "".join(rng.choices([*scraps, "x" * 70], k=rng.randint(0, 30)))
         expected = packed(model.encode(text, add_special_tokens=False).ids)
-        assert b"".join(packing._word_ids(model, known, text.encode())) == expected
+        assert memory.ids(text.encode()) == expected
         assert len(known) <= 50 and all(len(word) < 70 for word in known)
 
 
