@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.lookups import lookup
 from tallyloom.operators.skew import counted_join
+from tallyloom.operators.unions import union_by_name
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -16,10 +17,33 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return children.where(F.isnotnull(key)).join(parents.select(key), key, "left_anti")
 
 
-def distinct_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The ``orphans``, each once. The missing keys are found first, so only orphans are merged."""
-    missing = orphans(children.select(key).distinct(), parents, key)
-    return counted_join(children, missing, [key], children.columns, "left_semi").distinct()
+def broken_references(
+    children: DataFrame, id_column: str, parents: Mapping[str, DataFrame], repeats_rows: bool
+) -> DataFrame:
+    """Each ``child_id`` whose key in a ``child_column`` is a ``missing_id`` among its ``parents``.
+
+    Where the table ``repeats_rows``, one scan first finds the missing ids of all keys, so that only
+    orphans have their copies merged and no other copy is shuffled.
+    """
+    if not repeats_rows:
+        return union_by_name(
+            orphans(children, parent, key).selectExpr(
+                f"'{key}' AS child_column", f"{id_column} AS child_id", f"{key} AS missing_id"
+            )
+            for key, parent in parents.items()
+        )
+    reference = ["place", "missing_id"]
+    references = children.select(
+        F.col(id_column).alias("child_id"), F.posexplode(F.array(*parents)).alias(*reference)
+    ).where("missing_id IS NOT NULL")
+    known = union_by_name(
+        parent.select(F.lit(place), key).toDF(*reference)
+        for place, (key, parent) in enumerate(parents.items())
+    )
+    missing = references.select(reference).distinct().join(known, reference, "left_anti")
+    broken = counted_join(references, missing, reference, ["child_id"], "left_semi").distinct()
+    column = F.lit(list(parents))[F.col("place")].alias("child_column")
+    return broken.select(column, "child_id", "missing_id")
 
 
 def flag_orphans(children: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip
 from tallyloom.operators.integrity import (
+    broken_references,
     childless,
-    distinct_orphans,
     flag_orphans,
     key_repeats,
     missing_values,
-    orphans,
 )
 from tallyloom.operators.profile import column_profile
 from tallyloom.operators.sketches import frequent_values
@@ -38,20 +37,13 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and foreign key that points to no parent, with the id that is missing."""
     store = Store(spark, data_dir)
 
-    def broken(table: TableSpec, key: str, parent: str) -> DataFrame:
-        find = distinct_orphans if table.repeats_rows else orphans
-        return find(store.read(table.name).select(table.id_column, key), store.read(parent), key)
+    def broken(table: TableSpec) -> DataFrame:
+        parents = {key: store.read(parent) for key, parent in table.foreign_keys.items()}
+        children = store.read(table.name)
+        found = broken_references(children, table.id_column, parents, table.repeats_rows)
+        return found.select(F.lit(table.name).alias("child_table"), "*")
 
-    return union_by_name(
-        broken(table, key, parent).selectExpr(
-            f"'{table.name}' AS child_table",
-            f"'{key}' AS child_column",
-            f"{table.id_column} AS child_id",
-            f"{key} AS missing_id",
-        )
-        for table in AUDITED_TABLES
-        for key, parent in table.foreign_keys.items()
-    )
+    return union_by_name(broken(table) for table in AUDITED_TABLES if table.foreign_keys)
 
 
 def unreferenced_parents(spark: SparkSession, data_dir: str) -> DataFrame:

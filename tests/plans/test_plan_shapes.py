@@ -79,7 +79,8 @@ def test_lines_are_shuffled_once_for_their_order_totals(spark, small_dir):
 
 def test_only_orphan_lines_are_shuffled(spark, small_dir):
     plan = plan_of(spark, foreign_key_orphans, small_dir)
-    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 2
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == 1
+    assert plan.count("line_items.parquet") == 1
 
 
 def test_a_delivery_is_not_parsed_again_after_its_quarantine_is_written(spark, small_dir):

@@ -211,7 +211,7 @@ def test_numeric_columns_convert_by_name_up_to_the_limits_of_64_bits(spark, tmp_
 
 
 def test_the_mean_of_huge_numbers_is_finite(spark, tmp_path):
-    huge = {"salary": "1e308", "scores": ["1e308"] * 2}
+    huge = {"salary": "1e308", "scores": ["1e308"] * 2, "department": "IT"}
     data_dir = write_tables(tmp_path, staff_records=[{"record_id": n, **huge} for n in (1, 2)])
     assert 1e308 == rows_of(staff_mean_and_median(spark, data_dir))[1][-2]
     assert rows_of(letter_grades(spark, data_dir).select("mean_score")) == [(1e308,)] * 2
