@@ -3,8 +3,8 @@
 Each text is reduced to three fields, which are tried as month-day-year, day-month-year and
 year-month-day. A month name or a four-digit year usually leaves one reading. Where several are
 real dates, as in ``03/04/19``, the other rows decide: among all texts of the same *shape* (the
-same separator, and the same places for a month name and a long year), the field order that reads
-the most rows wins.
+same separator, the same places for a month name and a long year, and a one-digit field or none),
+the field order that reads the most rows wins.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def infer_dates(rows: DataFrame, text: str, earliest_year: int = EARLIEST_YEAR)
         F.sum(F.when(F.isnotnull(f"_{order}"), F.col("count"))).alias(f"_votes_{order}")
         for order in FIELD_ORDERS
     ]
-    # Four separators and three kinds for each of three fields allow only about a hundred shapes.
+    # Four separators and three kinds for each of three fields allow only some two hundred shapes.
     votes = F.broadcast(texts.groupBy("_shape").agg(*support))
 
     readings = [f"_{order}" for order in FIELD_ORDERS]
@@ -73,7 +73,8 @@ def _with_readings(rows: DataFrame, text: str, earliest_year: int) -> DataFrame:
     extracted = F.array(*(F.regexp_extract("_cleaned", _THREE_FIELDS, n) for n in (1, 2, 3)))
     fields = [F.col("_fields")[place] for place in range(3)]
 
-    shape = F.concat(F.regexp_extract("_cleaned", "[-/.]", 0), *map(_kind, fields))
+    unpadded = F.when(F.least(*map(F.length, fields)) == 1, "u").otherwise("")
+    shape = F.concat(F.regexp_extract("_cleaned", "[-/.]", 0), *map(_kind, fields), unpadded)
     readings = []
     for order in FIELD_ORDERS:
         year, month, day = (fields[order.index(part)] for part in "ymd")

@@ -146,6 +146,9 @@ STAFF_RECORDS = TableSpec(
         "scores": "array<string>",
     },
 )
+BRANCH_HIRES = TableSpec(
+    "branch_hires", {"record_id": "bigint", "name": "string", "hire_date": "string"}
+)
 INBOUND_FILES = TableSpec(
     "inbound_files",
     {
@@ -161,7 +164,7 @@ DOCUMENTS = TableSpec("documents", {"doc_id": "bigint", "text": "string"})
 # Parents come before the tables that point to them.
 SALES_TABLES = (CUSTOMERS, EMPLOYEES, PRODUCTS, ORDER_HEADERS, LINE_ITEMS)
 CATALOG_TABLES = (PUBLISHERS, MAGAZINES, SUBSCRIBERS, SUBSCRIPTIONS)
-INCOMING_TABLES = (INTAKE_REQUESTS, STAFF_RECORDS, INBOUND_FILES, DOCUMENTS)
+INCOMING_TABLES = (INTAKE_REQUESTS, STAFF_RECORDS, BRANCH_HIRES, INBOUND_FILES, DOCUMENTS)
 TABLES = {table.name: table for table in SALES_TABLES + CATALOG_TABLES + INCOMING_TABLES}
 
 # The sales tables cut down to what the order reports and order intake need.
