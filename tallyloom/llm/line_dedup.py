@@ -20,9 +20,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_sum, checkpoint_narrow, shuffles_released
+from tallyloom.execution import (
+    checkpoint,
+    checkpoint_and_sum,
+    checkpoint_narrow,
+    computed_once,
+    shuffles_released,
+)
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
-from tallyloom.llm.word_rarity import short_key, with_rarest_first
+from tallyloom.llm.word_rarity import Rarity, word_rarity
 from tallyloom.operators.skew import counted_join, salted_join
 
 MAX_BROADCAST_BYTES = 2**25
@@ -44,17 +50,23 @@ def drop_repeated_lines(
 
     Every row stays with all its columns. With ``counts``, ``n_lines`` (those with a word) and
     ``n_removed_lines`` are added or replaced. Wordless lines and null texts stay as they are.
-    Rows with the same id and text are one document, and get the same result.
+    Rows with the same id and text are one document, and get the same result. Texts and lines of
+    any length are compared whole, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    texts = documents.select("doc_id", "text")
     with shuffles_released(documents.sparkSession):
-        lines = checkpoint_narrow(_distinct_lines(texts, jaccard, frequent_from))
+        staying = _staying_lines(documents.select("doc_id", "text"), jaccard, frequent_from)
+        return _keep_lines(documents, staying, counts)
 
+
+def _staying_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> DataFrame:
+    """The ``_distinct_lines`` that are similar to no earlier one."""
+    rarity = word_rarity(texts)
+    lines = checkpoint_narrow(_distinct_lines(texts, rarity, jaccard))
     entries = _prefix_entries(lines)
-    frequent = entries.where("token >= 0")
+    frequent = entries.where(F.col("token") >= rarity.first_frequent_token(frequent_from))
     crowds = checkpoint_narrow(_crowds(frequent))
     with_first = _pairs(counted_join(frequent, crowds, ["token"], ["line"], "inner"), jaccard)
     settled = checkpoint_narrow(_later_matches(with_first, lines, texts, jaccard))
@@ -63,7 +75,7 @@ def drop_repeated_lines(
     direct = _direct_pairs(entries.where("crowded IS NULL").drop("crowded"), jaccard)
     candidates = direct.union(_open_pairs(entries.where("crowded"), settled, jaccard))
     matched = settled.union(_later_matches(candidates, lines, texts, jaccard))
-    return _keep_lines(documents, lines.join(matched, "line", "left_anti"), counts)
+    return lines.join(matched, "line", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -82,6 +94,10 @@ class _Jaccard:
         needed = self.top * both_sizes.cast("bigint")
         return (self.top + self.bottom) * shared.cast("bigint") >= needed
 
+    def is_early(self) -> Column:
+        """Whether a prefix entry can be the first shared token of a match's shorter line."""
+        return self.is_enough(F.col("remaining"), 2 * F.col("size"))
+
     def may_match(self) -> Column:
         """The filters for a prefix entry and an ``other_`` entry of the same token."""
         size, other_size = F.col("size"), F.col("other_size")
@@ -96,29 +112,29 @@ def _split_lines(text: str = "text") -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def _distinct_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> DataFrame:
-    """A numbered ``line`` for each set of words: its first ``place``, size, prefix and bitmap."""
+def _distinct_lines(texts: DataFrame, rarity: Rarity, jaccard: _Jaccard) -> DataFrame:
+    """A numbered ``line`` for each set of words: its first ``place``, size, prefix and bitmap.
 
-    def bitmap(half: int) -> Column:
-        def toggle(bits: Column, token: Column) -> Column:
-            in_half = F.shiftright(token, 6).bitwiseAND(1).bitwiseXOR(half)
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
+    Each of the rarer words toggles a bit of ``low``, and each of the others one of ``high``.
+    """
 
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), toggle)
+    def bitmap(tokens: str) -> Column:
+        return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
 
     keyed = texts.select(row_key("text").alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_split_lines()).alias("number", "text"))
-    prefix = F.slice("tokens", 1, jaccard.prefix_length("size(tokens)"))
+    middle = F.lit(rarity.middle_token)
+    with_middle = F.sort_array(F.concat("tokens", F.array(middle)))
     return (
-        with_rarest_first(lines, texts)
+        rarity.with_rarest_first(lines)
+        .withColumn("cut", F.array_position(with_middle, middle))
         .select(
             F.struct("key", "number").alias("place"),
             F.xxhash64("tokens").alias("identity"),
             F.size("tokens").alias("size"),
-            bitmap(0).alias("low"),
-            bitmap(1).alias("high"),
-            F.transform(prefix, lambda token: short_key(token, frequent_from)).alias("prefix"),
+            bitmap("slice(tokens, 1, cut - 1)").alias("low"),
+            bitmap("slice(tokens, cut, size(tokens))").alias("high"),
+            F.slice("tokens", 1, jaccard.prefix_length("size(tokens)")).alias("prefix"),
         )
         .groupBy("identity", "size", "low", "high")
         .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
@@ -145,11 +161,13 @@ def _pairs(joined: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 def _direct_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Candidates under tokens that have at most ``MAX_DIRECT_LINES`` lines."""
-    # Renaming only after the join keeps its two sides equal, so that they share one shuffle.
-    entries = entries.drop("id")
+    # Picking the early entries only after the shuffle lets both sides of the join share it.
+    entries = entries.drop("id").repartition("token")
+    early = entries.withColumn("early", computed_once(jaccard.is_early())).where("early")
     others = _as_other(entries.drop("token")).columns
-    joined = entries.join(entries, "token").toDF(*entries.columns, *others)
-    return _pairs(joined.where("line < other_line"), jaccard)
+    joined = entries.join(early.drop("early"), "token").toDF(*entries.columns, *others)
+    shorter = "other_size < size OR other_size = size AND other_line < line"
+    return _pairs(joined.where(shorter), jaccard)
 
 
 def _crowds(entries: DataFrame) -> DataFrame:
@@ -175,7 +193,7 @@ def _open_pairs(entries: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     are both late never meet. That keeps apart lines that have only a template in common.
     """
     entries = checkpoint_narrow(entries.drop("crowded"))
-    early = jaccard.is_enough(F.col("remaining"), 2 * F.col("size"))
+    early = jaccard.is_early()
     partners = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
     seeking = entries.join(settled, "line", "left_anti").withColumn("early", F.explode(partners))
     offered = _as_other(entries.withColumn("early", early), "token", "early")

@@ -1,19 +1,25 @@
 """Ordering words by how often the corpus uses them, inside an array expression.
 
-Joining every word to its count and gathering each line again would shuffle the corpus twice. The
-counts go into a hashed table of fixed size instead, one byte per cell, that every task can index.
+Joining every word to its count and gathering each line again would shuffle the corpus twice. All
+words are counted, but only a bounded head of the most frequent goes into a hashed table, one byte
+per cell, that every task can index. The head leaves most cells empty however large the corpus is,
+and a word whose cell is empty is among the rarest.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.documents import text_or_empty, words
 
 CELLS = 2**22
+CELLS_PER_WORD = 8
 
 _HASH_BITS = 56
 _PAGE_CELLS = 2**11
@@ -21,58 +27,81 @@ _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
 
-def with_rarest_first(rows: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Replace each row's ``text`` by ``tokens``: its distinct words, rarest in ``corpus`` first.
+@dataclass(frozen=True)
+class Rarity:
+    """The ``head``: each ``word`` with the ``level``, or logarithm, of its count.
 
-    A token is a word's hash with the level of its count in the top byte.
+    It holds the words from ``lowest_level`` on. Those below ``middle_level`` make up about a third
+    of the text.
     """
 
-    def token(hashed: Column) -> Column:
-        level = F.get("levels", _cell(hashed)).cast("bigint")
-        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), hashed)
-
-    hashes = F.array_distinct(F.transform(words(text_or_empty()), _word_hash))
-    tokens = F.sort_array(F.transform(hashes, token)).alias("tokens")
-    # A lambda may not hold a subquery. As a column that the very next projection reads once, the
-    # table is inlined there by the optimiser, instead of being copied into every row.
-    others = rows.drop("text").columns
-    return rows.withColumn("levels", _level_table(corpus)).select(*others, tokens)
-
-
-def short_key(token: Column, frequent_from: int) -> Column:
-    """A token as a 32-bit join key, which is negative only if its word is rare.
-
-    All words of such a key together occur fewer than ``frequent_from`` times in the corpus.
-    """
-    is_rare = token < math.floor(_LEVELS_PER_DOUBLING * math.log2(frequent_from)) << _HASH_BITS
-    key = token.bitwiseAND(2**31 - 1).cast("int")
-    return F.when(is_rare, F.bitwise_not(key)).otherwise(key)
-
-
-def _level_table(documents: DataFrame) -> Column:
-    """A scalar subquery for at most ``CELLS`` bytes: the logarithm of each cell's count of words.
-
-    Words that share a cell add up, so none seems rarer than it is.
-    """
-    counts = (
+    head: DataFrame
+    lowest_level: int
+    middle_level: int
+
+    def with_rarest_first(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``text`` by ``tokens``: its distinct words, the rarest first.
+
+        A token is a word's hash with its level in the top byte.
+        """
+
+        def token(word: Column) -> Column:
+            # The table ends with its last filled cell.
+            level = F.coalesce(F.get("levels", _cell(F.hash(word))), F.expr("0Y")).cast("bigint")
+            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed)
+
+        tokens = F.sort_array(F.array_distinct(F.transform(words(text_or_empty()), token)))
+        # A lambda may not hold a subquery. As a column that the very next projection reads once,
+        # the table is inlined there by the optimiser, instead of being copied into every row.
+        others = rows.drop("text").columns
+        return rows.withColumn("levels", self._table()).select(*others, tokens.alias("tokens"))
+
+    def first_frequent_token(self, frequent_from: int) -> int:
+        """The word of every smaller token occurs fewer than ``frequent_from`` times."""
+        level = math.floor(_LEVELS_PER_DOUBLING * math.log2(frequent_from))
+        return level << _HASH_BITS if level >= self.lowest_level else 0
+
+    @property
+    def middle_token(self) -> int:
+        """A token that parts those of a usual line into halves."""
+        return self.middle_level << _HASH_BITS
+
+    def _table(self) -> Column:
+        """A scalar subquery for at most ``CELLS`` bytes: the highest level in each cell."""
+        cell = _cell(F.col("word")).alias("cell")
+        levels = self.head.groupBy(cell).agg(F.max("level").alias("top"))
+        place = F.col("cell") % _PAGE_CELLS
+        pages = levels.groupBy((F.col("cell") - place).alias("start")).agg(
+            _gathered(place, F.array("top"))
+        )
+        return pages.agg(_gathered(F.col("start"), _laid_out())).select(_laid_out()).scalar()
+
+
+def word_rarity(documents: DataFrame) -> Rarity:
+    """Count the words of every ``text``. Any that share a hash add up, so none seems too rare."""
+    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
+    repeated = checkpoint_narrow(
         documents.select(F.explode(words(text_or_empty())).alias("word"))
-        .groupBy(_cell(_word_hash(F.col("word"))).alias("cell"))
+        .groupBy(F.hash("word").alias("word"))
         .count()
+        .where("count > 1")
+        .withColumn("level", level.cast("tinyint"))
     )
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    place = F.col("cell") % _PAGE_CELLS
-    pages = counts.groupBy((F.col("cell") - place).alias("start")).agg(
-        _gathered(place, F.array(level.cast("tinyint")))
-    )
-    return pages.agg(_gathered(F.col("start"), _laid_out())).select(_laid_out()).scalar()
+    histogram = repeated.groupBy("level").agg(F.count("*"), F.sum("count")).collect()
+    levels, sizes, uses = zip((_TOP_LEVEL + 1, 0, 0), *sorted(histogram, reverse=True))
 
+    def lowest_within(amounts: tuple[int, ...], limit: float) -> int:
+        return min(level for level, total in zip(levels, accumulate(amounts)) if total <= limit)
 
-def _cell(hashed: Column) -> Column:
-    return hashed.bitwiseAND(CELLS - 1).cast("int")
+    lowest = lowest_within(sizes, CELLS // CELLS_PER_WORD)
+    middle = min(max(lowest, lowest_within(uses, 2 * sum(uses) / 3)), _TOP_LEVEL)
+    left_out = max((level for level in levels if level < lowest), default=0)
+    return Rarity(repeated.where(F.col("level") >= lowest), left_out + 1, middle)
 
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+def _cell(hashed: Column) -> Column:
+    return hashed.bitwiseAND(CELLS - 1)
 
 
 def _gathered(place: Column, cells: Column) -> Column:

@@ -3,8 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import line_dedup
-from tallyloom.llm.word_rarity import short_key, with_rarest_first
+from tallyloom.llm import line_dedup, word_rarity
 from tests.helpers import AS_IF_LARGE, Stopped, assert_same_rows, final_plan, rows_of, settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, WORDS, prose, split, table
 
@@ -80,12 +79,39 @@ def test_the_direct_join_shuffles_its_entries_once(spark, monkeypatch):
 
 def test_rare_words_come_first_and_the_table_is_not_copied_into_rows(spark):
     corpus = spark.range(100).selectExpr("IF(id = 0, 'common rare', 'common') AS text")
-    tokens = with_rarest_first(corpus.where("text != 'common'"), corpus)
-    rare = tokens.select(F.transform("tokens", lambda token: short_key(token, 100) < 0))
+    rarity = word_rarity.word_rarity(corpus)
+    tokens = rarity.with_rarest_first(corpus.where("text != 'common'"))
+    frequent = rarity.first_frequent_token(100)
+    rare = tokens.select(F.transform("tokens", lambda token: token < frequent))
     assert "AS levels" not in final_plan(rare)
     assert rows_of(rare) == [([True, False],)]
 
 
+def test_far_more_words_than_cells_stay_rare_and_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(word_rarity, "CELLS", 64)
+    rows = [(n + 1, f"the of a{n // 2} b{n // 2} c{n // 2}{' d' * (n % 3)}") for n in range(600)]
+    documents = table(spark, rows)
+    rarity = word_rarity.word_rarity(documents)
+    tokens = rarity.with_rarest_first(documents.select("text"))
+    assert tokens.where("shiftright(tokens[0], 56) = 0").count() > 0.95 * len(rows)
+    assert rarity.first_frequent_token(2) == 0 < rarity.first_frequent_token(3)
+    cleaned = line_dedup.drop_repeated_lines(documents, frequent_from=2)
+    result = cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+    assert_same_rows(result, by_all_pairs(rows, 80))
+
+
+def test_of_similar_lines_in_different_texts_of_one_id_the_same_one_stays(spark):
+    rows = [(1, "a b c d e\nfirst"), (1, "second\na b c d")]
+    winner = min(rows, key=lambda row: _text_hash(spark, row[1]))
+    loser = "second" if winner == rows[0] else "first"
+    cleaned = line_dedup.drop_repeated_lines(table(spark, rows))
+    assert {row.text for row in cleaned.collect()} == {winner[1], loser}
+
+
+def _text_hash(spark, text):
+    return spark.range(1).select(F.xxhash64(F.lit(text), F.lit(False))).first()[0]
+
+
 def test_the_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError, match="threshold"):
         line_dedup.drop_repeated_lines(table(spark, []), 0)
