@@ -2,8 +2,13 @@
 
 Each of several tables hashes a vector to the sides of some random hyperplanes on which it lies.
 Vectors that share a bucket are compared by their exact cosine, and connected components join the
-links into clusters. Identical vectors are merged first. A crowded bucket is cut into tiles of
-bounded size, and a tile hands on only counts and a spanning forest, never its pairs.
+links into clusters. Identical vectors are merged first.
+
+Close vectors share a bucket in many tables, but are compared about once. Small buckets yield pairs
+of ids, which are made distinct before their vectors are fetched. A member of large buckets joins
+the crowd of the first vector that it meets in any of them. Each crowd is compared within itself,
+and a large bucket then adds only its pairs across crowds. Both are cut into tiles of bounded size,
+and a tile hands on only counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +27,10 @@ from tallyloom.llm.clusters import smallest_reachable, with_first_of_cluster
 from tallyloom.llm.documents import id_nulls_last, id_or_null
 from tallyloom.operators.skew import counted_join
 
+SMALL_BUCKET = 8
+
 _SPARE_BITS = 4
+_FOUND = "node bigint, neighbour bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -72,6 +80,7 @@ def embedding_clusters(
 
     Nothing links to a null label, or to a vector that is null, empty, zero, of another length, or
     holds a null or non-finite number. Repeated rows link to each other. A null id sorts last.
+    Vectors may have any length, and an empty table stays empty.
     """
     sound = (
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -92,12 +101,7 @@ def embedding_clusters(
         .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("embedding", "signs")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _tiles(vectors, tile_side)
-    found = checkpoint_narrow(
-        tiles.groupBy("bucket", "low", "high").applyInArrow(
-            lambda tile: _link_tile(tile, threshold), "node bigint, neighbour bigint, links bigint"
-        )
-    )
+    found = checkpoint_narrow(_find_links(vectors, threshold, tile_side))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = vectors.join(totals, "node", "left").selectExpr(
         "digest", "node", "copies - 1 + coalesce(links, 0) AS n_links"
@@ -114,20 +118,81 @@ def embedding_clusters(
     )
 
 
-def _tiles(vectors: DataFrame, tile_side: int) -> DataFrame:
-    """Vectors by shared ``bucket``, each of whose parts meets every part in a tile (low, high)."""
+def _find_links(vectors: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """Rows of ``_FOUND``: a ``node``, a ``neighbour`` that it reaches, and some of its ``links``.
+
+    A pair counts in its crowd if it has one in common, and else in the first table where it meets.
+    """
     entries = vectors.selectExpr("*", "posexplode(signs) AS (table, sign)").selectExpr(
         "node", "table", "xxhash64(label, size(embedding), table, sign) AS bucket"
     )
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("node").alias("first")
+    )
+    entries = checkpoint_narrow(
+        counted_join(entries, buckets.where("size > 1"), ["bucket"], ["node"], "inner")
+    )
+    large = entries.where(F.col("size") > SMALL_BUCKET)
+    crowds = checkpoint_narrow(large.groupBy("node").agg(F.min("first").alias("crowd")))
+    vectors = vectors.select("node", "copies", "embedding", "signs").join(crowds, "node", "left")
+
+    tiles = _tiles(large, crowds, vectors, tile_side).groupBy("bucket", "table", "low", "high")
+    in_tiles = tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), _FOUND)
+    small = entries.where(F.col("size") <= SMALL_BUCKET)
+    return in_tiles.union(_link_pairs(small, vectors, threshold))
+
+
+def _link_pairs(entries: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links in small buckets, of which no node has more than a few for each table."""
+
+    @F.arrow_udf("boolean")
+    def is_close(ones: pa.Array, others: pa.Array) -> pa.Array:
+        lengths, close = ones.value_lengths().to_numpy(), np.empty(len(ones), bool)
+        for alike in (lengths == length for length in np.unique(lengths)):
+            left, right = _matrix(ones.filter(alike)), _matrix(others.filter(alike))
+            norms = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+            close[alike] = np.vecdot(left, right) / norms >= threshold
+        return pa.array(close)
+
+    met_earlier = "array_position(zip_with(signs, other_signs, (a, b) -> a = b), true) <= table"
     return (
-        counted_join(entries, shared, ["bucket"], ["node"], "inner")
+        entries.join(entries.selectExpr("bucket", "node AS other_node"), "bucket")
+        .where("node < other_node")
+        .groupBy("node", "other_node")
+        .agg(F.min("table").alias("table"))
         .join(vectors, "node")
-        .selectExpr("*", f"ceil(count / {tile_side}) AS parts")
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+        .join(vectors.toDF(*(f"other_{name}" for name in vectors.columns)), "other_node")
+        .where(f"(crowd = other_crowd OR {met_earlier}) IS NOT TRUE")
+        .where(is_close("embedding", "other_embedding"))
+        .selectExpr("stack(2, node, other_node, other_copies, other_node, other_node, copies)")
+    )
+
+
+def _tiles(large: DataFrame, crowds: DataFrame, vectors: DataFrame, tile_side: int) -> DataFrame:
+    """The members of crowds and ``large`` buckets by ``part``, in tiles (low, high) of two parts.
+
+    The members of a bucket's main crowd are settled among themselves, and meet only its strays. A
+    crowd is itself a bucket before the first table, all of whose members are strays.
+    """
+    own = crowds.selectExpr("node", "crowd AS bucket", "-1 AS table", "crowd")
+    members = own.union(large.join(crowds, "node").select(*own.columns))
+    shares = members.groupBy("bucket", "table", "crowd").count()
+    mixed = shares.groupBy("bucket", "table").agg(
+        F.expr("IF(table < 0, NULL, max_by(crowd, count)) AS main"),
+        F.expr(f"ceil((sum(count) - IF(table < 0, 0, max(count))) / {tile_side}) AS strays"),
+        F.expr(f"IF(table < 0, 0, ceil(max(count) / {tile_side})) AS settled"),
+    )
+    hashed = "xxhash64(node)"
+    part = f"IF(crowd <=> main, strays + pmod({hashed}, settled), pmod({hashed}, strays))"
+    last_partner = "strays - 1 + IF(part < strays, settled, 0)"
+    return (
+        counted_join(members, mixed.where("strays > 0"), ["bucket", "table"], ["node"], "inner")
+        .join(vectors.drop("crowd"), "node")
+        .selectExpr("*", f"{part} AS part")
+        .selectExpr("*", f"explode(sequence(0, {last_partner})) AS other")
         .selectExpr(
-            *("bucket", "table", "node", "copies", "embedding", "signs", "part"),
+            *("bucket", "table", "node", "crowd", "copies", "embedding", "part"),
+            "slice(signs, 1, greatest(table, 0)) AS earlier_signs",
             "least(part, other) AS low",
             "greatest(part, other) AS high",
         )
@@ -145,9 +210,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     in_left, in_right = np.nonzero(np.triu(close, 1) if low == high else close)
     left, right = left[in_left], right[in_right]
 
-    # A pair counts only in the first table in which it shares a bucket.
-    signs = tile["signs"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    for earlier in signs.T[:table]:
+    signs = tile["earlier_signs"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    for earlier in [tile["crowd"].to_numpy(), *signs.T] if table >= 0 else []:
         if not len(left):
             break
         apart = earlier[left] != earlier[right]

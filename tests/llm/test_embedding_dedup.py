@@ -1,11 +1,13 @@
 import math
 from collections import Counter
 from itertools import chain, combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyloom.llm import embedding_dedup
 from tallyloom.llm.embedding_dedup import Hashing, embedding_clusters
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import first_reachable, table
@@ -50,6 +52,19 @@ def test_links_and_clusters_are_those_of_comparing_all_pairs(spark):
     assert_same_rows(embedding_clusters(table(spark, rows, EMBEDDING), tile_side=24), expected)
 
 
+def test_a_crowd_is_compared_once_and_a_dense_ring_of_crowds_loses_no_link(spark, monkeypatch):
+    tiles = mock.Mock(wraps=embedding_dedup._tiles)
+    monkeypatch.setattr(embedding_dedup, "_tiles", tiles)
+    rng = np.random.default_rng(2)
+    rows = [(n, list(1 + rng.normal(0, 0.03, 32)), 0) for n in range(200)]
+    rows += [(n, [math.cos(n), math.sin(n)], 1) for n in range(200, 500)]
+    found = embedding_clusters(table(spark, rows, EMBEDDING), tile_side=100)
+    assert_same_rows(found, by_all_pairs(rows))
+    members = tiles(*tiles.call_args.args)
+    assert members.where("size(embedding) = 32").count() == 2 * 200
+    assert members.where("size(embedding) = 2 AND table >= 0").count() > 0
+
+
 @pytest.mark.parametrize("count", [0, 10**3, 10**10])
 def test_the_chance_of_a_miss_is_the_same_at_any_size(count):
     hashing = Hashing.plan(count, 0.98, 1e-5)
