@@ -11,6 +11,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched, count
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.bin_slack import ID_BYTES, Piece, fill_windows
 from tallyloom.llm.documents import text_bytes
-from tallyloom.llm.word_memory import WordMemory, ids_of_each, word_ends
+from tallyloom.llm.word_memory import WordMemory, byte_ranks, text_ids
 from tallyloom.operators.unions import union_by_name
 from tallyloom.session import scratch_folder
 
@@ -66,16 +67,19 @@ def pack_documents(
     if capacity < 1 or max_slack < 0:
         raise ValueError("the capacity must be positive, and the slack not negative")
     spark = documents.sparkSession
-    end, by_words = encoder.end_id.to_bytes(ID_BYTES, "little"), encoder.by_words
-    ends = word_ends(encoder.tokenizer) if by_words else frozenset()
-    # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-    shared = spark.sparkContext.broadcast((encoder.tokenizer, ends, {}))
+    end = encoder.end_id.to_bytes(ID_BYTES, "little")
+    ranks = byte_ranks(encoder.tokenizer) if encoder.by_words else None
+    # A worker keeps a broadcast value between tasks, and in its last part the words it has met.
+    shared = spark.sparkContext.broadcast((encoder.tokenizer, ranks, []))
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        memory = WordMemory(*shared.value)
+        tokenizer, ranks, memories = shared.value
+        if ranks and not memories:
+            memories.append(WordMemory(tokenizer, ranks))
+        ids_of = memories[0].text_ids if ranks else partial(text_ids, tokenizer)
         for doc_id, text in _rows(batches):
-            ids = (memory.ids(text) if by_words else ids_of_each(memory.tokenizer, [text])[0]) + end
+            ids = ids_of(text) + end
             yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

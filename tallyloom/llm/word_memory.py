@@ -1,72 +1,65 @@
 """Tokenising texts word by word, so that no word has to be tokenised twice.
 
-That suits a tokenizer which drops white space, parts a letter from a following full stop or comma,
-and marks the last token of every word with a suffix. It is then several times faster.
+That suits a word-level BPE: one that lower-cases, drops white space, parts letters from
+punctuation, marks the last token of each word with a suffix, and numbers its tokens in the order in
+which they were learned. A word of Latin letters needs none of its normalising and splitting, and is
+merged under the same vocabulary by tiktoken, which is several times faster.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
-from collections.abc import Iterable, Sequence
-from itertools import compress, count, filterfalse, pairwise
 
+import tiktoken
 from tokenizers import Tokenizer
 
-from tallyloom.llm.bin_slack import ID_BYTES
-
 REMEMBERED_WORDS = 2**20
 
 _LONGEST_REMEMBERED = 64
-_MARKS = (b".", b",")
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A byte-level vocabulary writes the bytes that are not printable as the characters from U+0100 on.
+_BYTE_OF = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
 
 
-def ids_of_each(tokenizer: Tokenizer, texts: Iterable[bytes]) -> list[bytes]:
-    """The packed ids of whole texts. Bytes that are not UTF-8 count as replacement characters."""
-    readable = [text.decode(errors="replace") for text in texts]
-    encodings = tokenizer.encode_batch_fast(readable, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+def text_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    """The packed ids of a whole text. Bytes that are not UTF-8 count as replacement characters."""
+    readable = text.decode(errors="replace")
+    (encoding,) = tokenizer.encode_batch_fast([readable], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
 
 
-def word_ends(tokenizer: Tokenizer) -> frozenset[int]:
-    """The ids of the tokens that end a word."""
+def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The id of each token's bytes, in which a space stands for the end of a word."""
     if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
         raise ValueError("the tokenizer does not mark the ends of words")
-    return frozenset(id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix))
-
-
-class WordMemory:
-    """A tokenizer with its ``word_ends``, and the ids of a bounded number of ``known`` words."""
-
-    def __init__(
-        self, tokenizer: Tokenizer, ends: frozenset[int], known: dict[bytes, bytes]
-    ) -> None:
-        self.tokenizer, self.ends, self.known = tokenizer, ends, known
-
-    def ids(self, text: bytes) -> bytes:
-        """The packed ids of a text. Frequent words are met early, so the latest are forgotten."""
-        known, words = self.known, text.split()
-        new = set(filterfalse(known.__contains__, words))
-        marked = {word for word in new if word.endswith(_MARKS) and word[-2:-1].isalpha()}
-        bare = (new - marked).union([word[:-1] for word in marked], _MARKS).difference(known)
-        self._learn_together([word for word in bare if word.decode(errors="replace").isalpha()])
-        others = bare.difference(known)
-        known.update(zip(others, ids_of_each(self.tokenizer, others)))
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1:]]
-
-        ids = b"".join(map(known.__getitem__, words))
-        for word in marked | bare:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
+    return {
+        token.replace(suffix, " ").translate(_BYTE_OF).encode("latin-1"): rank
+        for token, rank in tokenizer.get_vocab(with_added_tokens=False).items()
+    }
+
+
+class WordMemory(dict[bytes, bytes]):
+    """The packed ids of any word. It remembers those met first, which include all frequent ones."""
+
+    def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int]) -> None:
+        self._tokenizer = tokenizer
+        self._merge = tiktoken.Encoding(
+            "words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+
+    def __missing__(self, word: bytes) -> bytes:
+        latin = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not latin or len(word) > _LONGEST_REMEMBERED:
+            ids = text_ids(self._tokenizer, word)
+        elif marks := len(latin[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            ids = array("I", self._merge(latin[1].lower() + " ")).tobytes()
+        if len(self) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
-    def _learn_together(self, words: Sequence[bytes]) -> None:
-        """Tokenise words of letters as one text. If any has more than one end, learn nothing."""
-        (ids,) = ids_of_each(self.tokenizer, [b" ".join(words)])
-        is_end = map(self.ends.__contains__, array("I", ids))
-        stops = list(compress(count(ID_BYTES, ID_BYTES), is_end))
-        if len(stops) == len(words):
-            parts = [ids[start:stop] for start, stop in pairwise([0, *stops])]
-            self.known.update(zip(words, parts))
+    def text_ids(self, text: bytes) -> bytes:
+        """The packed ids of a whole text."""
+        return b"".join(map(self.__getitem__, text.split()))

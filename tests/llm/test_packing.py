@@ -1,10 +1,13 @@
 """Packing against an exhaustive search, and back to the tokenizer's own ids."""
 
+import json
 import os
 import random
+import re
+import string
 import struct
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from zlib import crc32
 
@@ -64,15 +67,28 @@ def test_lengths_that_fit_badly_are_cut_rather_than_padded():
 
 def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(word_memory, "REMEMBERED_WORDS", 50)
-    rng, model, known = random.Random(3), tokenizer(), {}
-    memory = word_memory.WordMemory(model, word_memory.word_ends(model), known)
+    rng, model = random.Random(3), tokenizer()
+    memory = word_memory.WordMemory(model, word_memory.byte_ranks(model))
     # Made-up scraps around which normalising and splitting could go wrong.
-    scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 aAsΣİ́̌'.,7😀\x00", "'re", "<|endoftext|>"]
-    for _ in range(3000):
-        text = "".join(rng.choices([*scraps, "x" * 70], k=rng.randint(0, 30)))
+    scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003aAsΣİ\u0301\u030c'.,7😀\x00"]
+    scraps += ["'re", "<|endoftext|>", "x" * 70]
+    letters = [*map(chr, range(0xA0, 0x100)), *string.ascii_letters * 3, *".,;:!?" + " " * 30]
+    for pool in [scraps, letters] * 3000:
+        text = "".join(rng.choices(pool, k=rng.randint(0, 30)))
         expected = packed(model.encode(text, add_special_tokens=False).ids)
-        assert memory.ids(text.encode()) == expected
-        assert len(known) <= 50 and all(len(word) < 70 for word in known)
+        assert memory.text_ids(text.encode()) == expected
+    assert len(memory) == 50 and all(len(word) < 70 for word in memory)
+
+
+def test_merging_by_ids_is_merging_by_the_list_because_every_token_merges_into_itself():
+    model = json.loads(tokenizer().to_str())["model"]
+    order = {tuple(pair): place for place, pair in enumerate(model["merges"])}
+    for pair, place in order.items():
+        assert model["vocab"]["".join(pair)] == 512 + place
+        parts = re.findall(".(?:</w>$)?", "".join(pair))
+        while len(parts) > 1:
+            _, at = min((order[two], at) for at, two in enumerate(pairwise(parts)) if two in order)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
 def test_every_id_lies_in_one_piece_of_gapless_sequences(spark, tmp_path):
