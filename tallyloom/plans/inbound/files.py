@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.csv_files import read_csv_inferred, read_csv_table
 from tallyloom.sources.literals import from_rows
+from tallyloom.sources.store import Store
 
 
-def csv_as_text(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The rows of CSV files with every cell as it was written; an empty one is empty text."""
-    return read_csv_table(spark, csv_path).rows
+def csv_as_text(spark: SparkSession, csv_path: str, *, output_dir: str | None = None) -> DataFrame:
+    """The rows of CSV files with every cell as it was written; an empty one is empty text.
+
+    A record with the wrong number of fields fails the read, unless there is an ``output_dir`` to
+    take it in ``rejected_csv_records``.
+    """
+    return read_csv_table(spark, csv_path, _quarantine(spark, output_dir)).rows
 
 
 def csv_fields(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -19,6 +24,15 @@ def csv_fields(spark: SparkSession, csv_path: str) -> DataFrame:
     return from_rows(spark, list(enumerate(fields)), "column_index int, field string")
 
 
-def csv_with_inferred_types(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The rows of CSV files under guessed types, by which a code like 04586 loses its zero."""
-    return read_csv_inferred(spark, csv_path)
+def csv_with_inferred_types(
+    spark: SparkSession, csv_path: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of CSV files under guessed types, by which a code like 04586 loses its zero.
+
+    A record with the wrong number of fields is treated as by ``csv_as_text``.
+    """
+    return read_csv_inferred(spark, csv_path, _quarantine(spark, output_dir))
+
+
+def _quarantine(spark: SparkSession, output_dir: str | None) -> Store | None:
+    return Store(spark, output_dir) if output_dir else None

@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.cell_types import CELL_TYPES, cell_as, type_needed
 from tallyloom.operators.ordering import with_row_index
 from tallyloom.sources.csv_scan import CsvScan, scan_csv
+from tallyloom.sources.delivered_csv import WRONG_FIELD_COUNT
 from tallyloom.sources.exports import publish_export
+from tallyloom.sources.store import Replace, Store
+
+REJECTED_RECORDS = "rejected_csv_records"
 
 # Most readers give one task to a file whose cells may span lines, so exports are cut up.
 ROWS_PER_FILE = 1_000_000
@@ -74,13 +78,20 @@ def read_csv(
     return scan.records.withColumns(cells).select(*values, *added)
 
 
-def read_csv_table(spark: SparkSession, paths: str | list[str]) -> TextTable:
+def read_csv_table(
+    spark: SparkSession, paths: str | list[str], quarantine: Store | None = None
+) -> TextTable:
     """Read files with every cell exactly as written. No value is null.
 
     Files are matched by field name, and a field that one of them lacks is empty there. A field
-    without a name, or whose name repeats, gets a column with its place in the name.
+    without a name, or whose name repeats, gets a column with its place in the name. A record with
+    the wrong number of fields goes to ``REJECTED_RECORDS`` in ``quarantine``, or fails the read.
     """
     scan = scan_csv(spark, paths)
+    if quarantine is not None:
+        scan, misfits = scan.apart()
+        reason = F.lit(WRONG_FIELD_COUNT)
+        quarantine.commit(Replace(REJECTED_RECORDS, misfits.withColumn("reason", reason)))
     fields = _fields(scan, paths)
     texts = (F.coalesce(cell, F.lit("")).alias(name) for name, (_, cell) in fields.items())
     return TextTable([heading for heading, _ in fields.values()], scan.records.select(*texts))
@@ -109,12 +120,14 @@ def read_csv_text(
     return with_row_index(rows, [index], index) if index else rows
 
 
-def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, paths: str | list[str], quarantine: Store | None = None
+) -> DataFrame:
     """Read files with each column under the narrowest of ``CELL_TYPES`` that holds all its cells.
 
     That takes an extra pass. Empty cells are null, and codes like ``04586`` lose their zeros.
     """
-    rows = read_csv_table(spark, paths).rows
+    rows = read_csv_table(spark, paths, quarantine).rows
     cells = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
     needed = cells.select(*(F.max(type_needed(F.col(cell))) for cell in cells.columns)).first()
     types = ("string" if place is None else CELL_TYPES[place] for place in needed)

@@ -48,14 +48,25 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The ``layouts`` of some files, and their ``records`` after the headers.
-
-    A record has its ``file``, the key of its ``layout``, its written ``cells``, and a ``place``
-    that rises through the files in path order. Reading one that does not fit its header fails.
-    """
+    """The ``layouts`` of some files, and all that was ``parsed`` after their headers."""
 
     layouts: Sequence[Layout]
-    records: DataFrame
+    parsed: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """Each record's ``file``, the key of its ``layout``, its written ``cells`` and a ``place``
+        that rises through the files in path order. Reading one that does not fit its header fails.
+        """
+        misfit = F.format_string("a record of %s does not fit its header: %.200s", "file", "text")
+        cells = F.when(self._fits(), F.col("cells")).otherwise(F.raise_error(misfit))
+        return self.parsed.select("file", "place", "layout", cells.alias("cells"))
+
+    def apart(self) -> tuple[CsvScan, DataFrame]:
+        """The records that fit their headers, and the ``file`` and ``text`` of all others."""
+        fits = self._fits()
+        misfits = self.parsed.where(~fits).select("file", _without_end("text").alias("text"))
+        return CsvScan(self.layouts, self.parsed.where(fits)), misfits
 
     def cell(self, places: Sequence[int | None]) -> Column:
         """The text of the cell that has one of these ``places`` under each layout, or null."""
@@ -64,6 +75,10 @@ class CsvScan:
         unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(written.startswith('"'), unquoted).otherwise(written)
 
+    def _fits(self) -> Column:
+        widths = [len(layout.header) for layout in self.layouts]
+        return F.size("cells") == _by_layout(self.layouts, widths)
+
 
 def scan_csv(spark: SparkSession, paths: str | list[str]) -> CsvScan:
     """Survey UTF-8 files, compressed or not. One that ends inside quotes raises ``ValueError``."""
@@ -95,14 +110,9 @@ def scan_csv(spark: SparkSession, paths: str | list[str]) -> CsvScan:
         headers = records_under(splits).where("place = header_place")
         headers = headers.selectExpr("header_place", "text AS header")
         splits = checkpoint(splits.drop("header").join(headers, "header_place"))
-    layouts = _layouts(splits)
     records = records_under(splits).where("place > header_place").where(_without_end("text") != "")
     cells = _written_cells(_without_end("text"))
-    fits = F.size("cells") == _by_layout(layouts, [len(layout.header) for layout in layouts])
-    misfit = F.format_string("a record of %s does not fit its header: %.200s", "file", "text")
-    checked = F.when(fits, F.col("cells")).otherwise(F.raise_error(misfit)).alias("cells")
-    records = records.withColumn("cells", computed_once(cells))
-    return CsvScan(layouts, records.select("file", "place", "layout", checked))
+    return CsvScan(_layouts(splits), records.withColumn("cells", computed_once(cells)))
 
 
 def _physical_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

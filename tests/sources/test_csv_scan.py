@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tallyloom.plans.inbound.files import csv_as_text, csv_fields, csv_with_inferred_types
 from tallyloom.sources.csv_files import read_csv, read_csv_table, read_csv_text
-from tests.helpers import final_plan, rows_of, settings
+from tests.helpers import final_plan, rows_of, settings, stored_rows
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1k"}
 
@@ -98,6 +98,14 @@ def test_damage_fails_the_read_and_is_named(spark, tmp_path, records, failure, m
         read_csv(spark, str(tmp_path), {"id": "bigint"}).collect()
 
 
+def test_with_a_quarantine_misfits_are_set_aside_and_sway_no_type(spark, tmp_path, output_dir):
+    (tmp_path / "t.csv").write_text('id,note\n1,a\ncut\nx,"b\nc",d\n')
+    rows = csv_with_inferred_types(spark, str(tmp_path / "t.csv"), output_dir=output_dir)
+    assert rows_of(rows) == [(1, "a")]
+    rejected = stored_rows(spark, output_dir, "rejected_csv_records", "text")
+    assert rejected == [("cut",), ('x,"b\nc",d',)]
+
+
 def test_without_any_header_only_declared_columns_are_known(spark, tmp_path):
     (tmp_path / "t.csv").write_text("")
     assert read_csv(spark, str(tmp_path), {"id": "bigint"}).collect() == []
