@@ -7,7 +7,7 @@ from tests.helpers import query_tables, rows_of, stored_rows, write_tables
 LAYOUTS = [
     *("%d.%m.%Y", "%d. %m. %Y", "%d.%m.%Y %H:%M", "%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%d.%m.%y"),
     *("%d/%m/%y", "%Y-%m-%d", "%Y.%m.%d", "%Y%m%d", "%Y-%m-%dT%H:%M:%S", "%d-%b-%y", "%d %B %Y"),
-    *("%B %d, %Y", "%b. %d, %Y", "%m/%d/%y"),
+    *("%B %d, %Y", "%b. %d, %Y", "%m/%d/%y", "%m-%d-%Y"),
 ]
 
 
