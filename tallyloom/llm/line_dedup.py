@@ -25,10 +25,11 @@ from tallyloom.execution import (
     checkpoint_and_sum,
     checkpoint_narrow,
     computed_once,
+    saved_as_table,
     shuffles_released,
 )
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
-from tallyloom.llm.word_rarity import Rarity, word_rarity
+from tallyloom.llm.word_rarity import Rarity, spaced_lines, word_rarity
 from tallyloom.operators.skew import counted_join, salted_join
 
 MAX_BROADCAST_BYTES = 2**25
@@ -36,10 +37,15 @@ MAX_DIRECT_LINES = 1024
 
 _CROWD = 64
 _DOCUMENT_BYTES = 80
+_NUMBER_BYTES = 64
 
 
 def drop_repeated_lines(
-    documents: DataFrame, threshold: float = 0.8, counts: bool = True, frequent_from: int = 256
+    documents: DataFrame,
+    threshold: float = 0.8,
+    counts: bool = True,
+    frequent_from: int = 256,
+    min_words: int = 0,
 ) -> DataFrame:
     """Take from each ``text`` the lines that are similar to any earlier line of the corpus.
 
@@ -48,23 +54,24 @@ def drop_repeated_lines(
     where ids repeat, then higher up. It does not matter whether that line stays itself.
     ``frequent_from`` is the count from which a word is checked for crowds, and changes no result.
 
-    Every row stays with all its columns. With ``counts``, ``n_lines`` (those with a word) and
-    ``n_removed_lines`` are added or replaced. Wordless lines and null texts stay as they are.
-    Rows with the same id and text are one document, and get the same result. Texts and lines of
-    any length are compared whole, and an empty table stays empty.
+    Every row stays with all its columns. A text that is cut to under ``min_words`` is emptied.
+    With ``counts``, ``n_lines`` (those with a word) and ``n_removed_lines`` are added or replaced.
+    Wordless lines and null texts stay as they are. Rows with the same id and text are one
+    document, and get the same result. Texts and lines of any length are compared whole, and an
+    empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     with shuffles_released(documents.sparkSession):
         staying = _staying_lines(documents.select("doc_id", "text"), jaccard, frequent_from)
-        return _keep_lines(documents, staying, counts)
+        return _keep_lines(documents, staying, counts, min_words)
 
 
 def _staying_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> DataFrame:
-    """The ``_distinct_lines`` that are similar to no earlier one."""
+    """The ``_distinct_lines`` that have a word and are similar to no earlier one."""
     rarity = word_rarity(texts)
-    lines = checkpoint_narrow(_distinct_lines(texts, rarity, jaccard))
+    lines = saved_as_table(_distinct_lines(texts, rarity, jaccard))
     entries = _prefix_entries(lines)
     frequent = entries.where(F.col("token") >= rarity.first_frequent_token(frequent_from))
     crowds = checkpoint_narrow(_crowds(frequent))
@@ -75,7 +82,7 @@ def _staying_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> D
     direct = _direct_pairs(entries.where("crowded IS NULL").drop("crowded"), jaccard)
     candidates = direct.union(_open_pairs(entries.where("crowded"), settled, jaccard))
     matched = settled.union(_later_matches(candidates, lines, texts, jaccard))
-    return lines.join(matched, "line", "left_anti")
+    return _among(lines.where("size > 0"), matched, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -122,18 +129,20 @@ def _distinct_lines(texts: DataFrame, rarity: Rarity, jaccard: _Jaccard) -> Data
         return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
 
     keyed = texts.select(row_key("text").alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(_split_lines()).alias("number", "text"))
+    lines = keyed.select("key", F.posexplode(spaced_lines()).alias("number", "text"))
     middle = F.lit(rarity.middle_token)
     with_middle = F.sort_array(F.concat("tokens", F.array(middle)))
     return (
         rarity.with_rarest_first(lines)
         .withColumn("cut", F.array_position(with_middle, middle))
+        .withColumn("rarer", F.expr("slice(tokens, 1, cut - 1)"))
+        .withColumn("others", F.expr("slice(tokens, cut, size(tokens))"))
         .select(
             F.struct("key", "number").alias("place"),
             F.xxhash64("tokens").alias("identity"),
-            F.size("tokens").alias("size"),
-            bitmap("slice(tokens, 1, cut - 1)").alias("low"),
-            bitmap("slice(tokens, cut, size(tokens))").alias("high"),
+            (F.size("rarer") + F.size("others")).alias("size"),
+            bitmap("rarer").alias("low"),
+            bitmap("others").alias("high"),
             F.slice("tokens", 1, jaccard.prefix_length("size(tokens)")).alias("prefix"),
         )
         .groupBy("identity", "size", "low", "high")
@@ -180,7 +189,7 @@ def _crowds(entries: DataFrame) -> DataFrame:
 
 def _crowded_tokens(lines: DataFrame, crowds: DataFrame, settled: DataFrame) -> DataFrame:
     """The tokens of ``settled`` lines, and those with too many lines to compare directly."""
-    of_settled = _prefix_entries(counted_join(lines, settled, ["line"], ["line"], "left_semi"))
+    of_settled = _prefix_entries(_among(lines, settled, "left_semi"))
     too_many = crowds.where(F.col("members") > MAX_DIRECT_LINES)
     tokens = of_settled.select("token").union(too_many.select("token"))
     return tokens.distinct().withColumn("crowded", F.lit(True))
@@ -207,7 +216,7 @@ def _later_matches(
     """The later ``line`` of each pair whose words, fetched again from the texts, are similar."""
     pairs = checkpoint_narrow(pairs.distinct())
     ends = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
-    wanted = counted_join(lines, ends, ["line"], ["line"], "inner")
+    wanted = _among(lines, ends, "left_semi")
     wanted = _by_document(wanted, F.struct("place.number", "line", "size"), 40)
     fetched = checkpoint(
         texts.select(row_key("text").alias("key"), "text")
@@ -230,6 +239,12 @@ def _later_matches(
     return both.where(similar).select(later).distinct()
 
 
+def _among(lines: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join lines to some ``line`` numbers, which are broadcast if they are few enough bytes."""
+    numbers, size = checkpoint_and_sum(numbers, F.lit(_NUMBER_BYTES))
+    return lines.join(F.broadcast(numbers) if size <= MAX_BROADCAST_BYTES else numbers, "line", how)
+
+
 def _by_document(lines: DataFrame, value: Column, value_bytes: int) -> DataFrame:
     """The ``value`` of each document's ``chosen`` lines, broadcast if that is few enough bytes."""
     lists = lines.groupBy("place.key").agg(F.collect_list(value).alias("chosen"))
@@ -238,21 +253,28 @@ def _by_document(lines: DataFrame, value: Column, value_bytes: int) -> DataFrame
     return F.broadcast(lists) if total <= MAX_BROADCAST_BYTES else lists
 
 
-def _keep_lines(documents: DataFrame, staying: DataFrame, counts: bool) -> DataFrame:
-    """Rebuild each text from its ``staying`` lines and its wordless ones."""
-    wordless = F.transform("texts", lambda text, number: F.when(~text.rlike(WORD), number))
-    kept = F.sort_array(F.array_union(F.coalesce("chosen", F.array()), "wordless"))
-    rebuilt = F.array_join(F.transform("kept", lambda number: F.get("texts", number)), "\n")
-    row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), rebuilt))
+def _keep_lines(
+    documents: DataFrame, staying: DataFrame, counts: bool, min_words: int
+) -> DataFrame:
+    """Rebuild each text that loses a line from its ``staying`` lines and its wordless ones."""
+    chosen = F.coalesce("chosen", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.size("texts") - 1), chosen)
+    wordless = F.filter(others, lambda number: ~F.get("texts", number).rlike(WORD))
+    kept = F.sort_array(F.concat(chosen, "wordless"))
+    rebuilt = F.array_join(F.transform(kept, lambda number: F.get("texts", number)), "\n")
+    if min_words:
+        rebuilt = F.regexp_replace(rebuilt, rf"\A\s*+(?:\S++\s*+){{0,{min_words - 1}}}+\z", "")
+    with_word = (F.size("texts") - F.size("wordless")).cast("bigint")
+    removed = with_word - F.size(chosen)
+
+    row = F.col("row").withField("text", F.when(removed > 0, rebuilt).otherwise(F.col("row.text")))
     if counts:
-        for name, others in (("n_lines", "wordless"), ("n_removed_lines", "kept")):
-            row = row.withField(name, (F.size("texts") - F.size(others)).cast("bigint"))
+        row = row.withField("n_lines", with_word).withField("n_removed_lines", removed)
     return (
         keyed_rows(documents, "text")
         .join(_by_document(staying, F.col("place.number"), 4), "key", "left")
         .withColumn("texts", _split_lines("row.text"))
-        .withColumn("wordless", F.array_compact(wordless))
-        .withColumn("kept", kept)
+        .withColumn("wordless", wordless)
         .select(row.alias("row"))
         .select("row.*")
     )

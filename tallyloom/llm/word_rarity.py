@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import checkpoint_narrow
-from tallyloom.llm.documents import text_or_empty, words
+from tallyloom.llm.documents import text_or_empty
 
-CELLS = 2**22
-CELLS_PER_WORD = 8
+MAX_HEAD_WORDS = 2**20
+# A word that occurs fewer times than this has too few lines to make many candidates.
+MIN_HEAD_COUNT = 64
 
+_CELLS_PER_WORD = 6
 _HASH_BITS = 56
 _PAGE_CELLS = 2**11
 _LEVELS_PER_DOUBLING = 3
@@ -31,27 +33,28 @@ _TOP_LEVEL = 127
 class Rarity:
     """The ``head``: each ``word`` with the ``level``, or logarithm, of its count.
 
-    It holds the words from ``lowest_level`` on. Those below ``middle_level`` make up about a third
-    of the text.
+    It holds the words from ``lowest_level`` on, for a table of so many ``cells``. Those below
+    ``middle_level`` make up a good third of the text.
     """
 
     head: DataFrame
+    cells: int
     lowest_level: int
     middle_level: int
 
     def with_rarest_first(self, rows: DataFrame) -> DataFrame:
-        """Replace each row's ``text`` by ``tokens``: its distinct words, the rarest first.
+        """Replace ``text``, one of the ``spaced_lines``, by ``tokens`` for its distinct words.
 
-        A token is a word's hash with its level in the top byte.
+        A token is a word's hash with its level in the top byte, and the rarest come first.
         """
 
-        def token(word: Column) -> Column:
+        def looked_up(word: Column) -> Column:
             # The table ends with its last filled cell.
-            level = F.coalesce(F.get("levels", _cell(F.hash(word))), F.expr("0Y")).cast("bigint")
-            hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed)
+            return _token(word, F.coalesce(F.get("levels", self._cell(F.hash(word))), F.expr("0Y")))
 
-        tokens = F.sort_array(F.array_distinct(F.transform(words(text_or_empty()), token)))
+        tokens = F.array_distinct(F.transform(F.split("text", " "), looked_up))
+        # Compiled code removes the empty word as a number, where a lambda would do so as text.
+        tokens = F.sort_array(F.array_remove(tokens, _token(F.lit(""), F.lit(_TOP_LEVEL))))
         # A lambda may not hold a subquery. As a column that the very next projection reads once,
         # the table is inlined there by the optimiser, instead of being copied into every row.
         others = rows.drop("text").columns
@@ -59,7 +62,7 @@ class Rarity:
 
     def first_frequent_token(self, frequent_from: int) -> int:
         """The word of every smaller token occurs fewer than ``frequent_from`` times."""
-        level = math.floor(_LEVELS_PER_DOUBLING * math.log2(frequent_from))
+        level = _level(frequent_from)
         return level << _HASH_BITS if level >= self.lowest_level else 0
 
     @property
@@ -68,40 +71,60 @@ class Rarity:
         return self.middle_level << _HASH_BITS
 
     def _table(self) -> Column:
-        """A scalar subquery for at most ``CELLS`` bytes: the highest level in each cell."""
-        cell = _cell(F.col("word")).alias("cell")
-        levels = self.head.groupBy(cell).agg(F.max("level").alias("top"))
+        """A scalar subquery for the highest level in each cell. The empty word's is the top."""
+        empty = self.head.sparkSession.sql(f"SELECT hash('') AS word, {_TOP_LEVEL}Y AS level")
+        placed = self.head.select("word", "level").union(empty)
+        cell = self._cell(F.col("word")).alias("cell")
+        levels = placed.groupBy(cell).agg(F.max("level").alias("top"))
         place = F.col("cell") % _PAGE_CELLS
         pages = levels.groupBy((F.col("cell") - place).alias("start")).agg(
             _gathered(place, F.array("top"))
         )
         return pages.agg(_gathered(F.col("start"), _laid_out())).select(_laid_out()).scalar()
 
+    def _cell(self, hashed: Column) -> Column:
+        return hashed.bitwiseAND(self.cells - 1)
+
+
+def spaced_lines() -> Column:
+    """The lines of ``text``, with all white space as plain spaces, at which splitting is fast."""
+    text, other_space = text_or_empty(), r"[\t\x0B\f\r]"
+    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " "))
+    return F.split(spaced.otherwise(text), "\n")
+
 
 def word_rarity(documents: DataFrame) -> Rarity:
     """Count the words of every ``text``. Any that share a hash add up, so none seems too rare."""
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    repeated = checkpoint_narrow(
-        documents.select(F.explode(words(text_or_empty())).alias("word"))
+    frequent = checkpoint_narrow(
+        documents.select(F.explode(spaced_lines()).alias("line"))
+        .select(F.explode(F.split("line", " ")).alias("word"))
+        .where("word != ''")
         .groupBy(F.hash("word").alias("word"))
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= MIN_HEAD_COUNT)
         .withColumn("level", level.cast("tinyint"))
     )
-    histogram = repeated.groupBy("level").agg(F.count("*"), F.sum("count")).collect()
+    histogram = frequent.groupBy("level").agg(F.count("*"), F.sum("count")).collect()
     levels, sizes, uses = zip((_TOP_LEVEL + 1, 0, 0), *sorted(histogram, reverse=True))
 
     def lowest_within(amounts: tuple[int, ...], limit: float) -> int:
         return min(level for level, total in zip(levels, accumulate(amounts)) if total <= limit)
 
-    lowest = lowest_within(sizes, CELLS // CELLS_PER_WORD)
+    lowest = lowest_within(sizes, MAX_HEAD_WORDS)
     middle = min(max(lowest, lowest_within(uses, 2 * sum(uses) / 3)), _TOP_LEVEL)
-    left_out = max((level for level in levels if level < lowest), default=0)
-    return Rarity(repeated.where(F.col("level") >= lowest), left_out + 1, middle)
+    left_out = max((level for level in levels if level < lowest), default=_level(MIN_HEAD_COUNT))
+    cells = 1 << (_CELLS_PER_WORD * min(sum(sizes), MAX_HEAD_WORDS) + _PAGE_CELLS).bit_length()
+    return Rarity(frequent.where(F.col("level") >= lowest), cells, left_out + 1, middle)
+
+
+def _level(count: int) -> int:
+    return math.floor(_LEVELS_PER_DOUBLING * math.log2(count))
 
 
-def _cell(hashed: Column) -> Column:
-    return hashed.bitwiseAND(CELLS - 1)
+def _token(word: Column, level: Column) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+    return F.shiftleft(level.cast("bigint"), _HASH_BITS).bitwiseOR(hashed)
 
 
 def _gathered(place: Column, cells: Column) -> Column:

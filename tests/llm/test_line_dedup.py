@@ -88,7 +88,8 @@ def test_rare_words_come_first_and_the_table_is_not_copied_into_rows(spark):
 
 
 def test_far_more_words_than_cells_stay_rare_and_change_no_result(spark, monkeypatch):
-    monkeypatch.setattr(word_rarity, "CELLS", 64)
+    monkeypatch.setattr(word_rarity, "MAX_HEAD_WORDS", 8)
+    monkeypatch.setattr(word_rarity, "MIN_HEAD_COUNT", 1)
     rows = [(n + 1, f"the of a{n // 2} b{n // 2} c{n // 2}{' d' * (n % 3)}") for n in range(600)]
     documents = table(spark, rows)
     rarity = word_rarity.word_rarity(documents)
