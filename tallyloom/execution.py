@@ -27,10 +27,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved_as_table(rows: DataFrame) -> DataFrame:
+def saved_as_table(rows: DataFrame, mostly_hashes: bool = False) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, and later scans read only their columns."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
+    writer = rows.write.option("parquet.enable.dictionary", not mostly_hashes)
+    writer.parquet(folder, compression="snappy" if mostly_hashes else "zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
