@@ -28,7 +28,7 @@ from tallyloom.execution import (
     saved_as_table,
     shuffles_released,
 )
-from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
+from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty
 from tallyloom.llm.word_rarity import Rarity, spaced_lines, word_rarity
 from tallyloom.operators.skew import counted_join, salted_join
 
@@ -36,6 +36,7 @@ MAX_BROADCAST_BYTES = 2**25
 MAX_DIRECT_LINES = 1024
 
 _CROWD = 64
+_KEY_BITS = 40
 _DOCUMENT_BYTES = 80
 _NUMBER_BYTES = 64
 
@@ -71,7 +72,7 @@ def drop_repeated_lines(
 def _staying_lines(texts: DataFrame, jaccard: _Jaccard, frequent_from: int) -> DataFrame:
     """The ``_distinct_lines`` that have a word and are similar to no earlier one."""
     rarity = word_rarity(texts)
-    lines = saved_as_table(_distinct_lines(texts, rarity, jaccard))
+    lines = saved_as_table(_distinct_lines(texts, rarity, jaccard), mostly_hashes=True)
     entries = _prefix_entries(lines)
     frequent = entries.where(F.col("token") >= rarity.first_frequent_token(frequent_from))
     crowds = checkpoint_narrow(_crowds(frequent))
@@ -115,10 +116,6 @@ class _Jaccard:
         return by_length & by_position & self.is_enough(F.shiftright(both - differing, 1), both)
 
 
-def _split_lines(text: str = "text") -> Column:
-    return F.split(text_or_empty(text), "\n")
-
-
 def _distinct_lines(texts: DataFrame, rarity: Rarity, jaccard: _Jaccard) -> DataFrame:
     """A numbered ``line`` for each set of words: its first ``place``, size, prefix and bitmap.
 
@@ -170,8 +167,9 @@ def _pairs(joined: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 def _direct_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Candidates under tokens that have at most ``MAX_DIRECT_LINES`` lines."""
+    key = F.col("token").bitwiseAND(2**_KEY_BITS - 1)
+    entries = entries.drop("id").withColumn("token", key).repartition("token")
     # Picking the early entries only after the shuffle lets both sides of the join share it.
-    entries = entries.drop("id").repartition("token")
     early = entries.withColumn("early", computed_once(jaccard.is_early())).where("early")
     others = _as_other(entries.drop("token")).columns
     joined = entries.join(early.drop("early"), "token").toDF(*entries.columns, *others)
@@ -182,9 +180,9 @@ def _direct_pairs(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
 def _crowds(entries: DataFrame) -> DataFrame:
     """Each ``token`` with many ``members``, and the earliest of them as an ``other_`` entry."""
     others = _as_other(entries, "token")
-    first = F.min(F.struct(*others.drop("token").columns)).alias("first")
-    counted = others.groupBy("token").agg(first, F.count("*").alias("members"))
-    return counted.where(F.col("members") >= _CROWD).select("token", "members", "first.*")
+    first = (F.min_by(name, "other_id").alias(name) for name in others.drop("token").columns)
+    counted = others.groupBy("token").agg(F.count("*").alias("members"), *first)
+    return counted.where(F.col("members") >= _CROWD)
 
 
 def _crowded_tokens(lines: DataFrame, crowds: DataFrame, settled: DataFrame) -> DataFrame:
@@ -221,7 +219,7 @@ def _later_matches(
     fetched = checkpoint(
         texts.select(row_key("text").alias("key"), "text")
         .join(wanted, "key")
-        .select("key", "chosen", _split_lines().alias("texts"))
+        .select("key", "chosen", spaced_lines().alias("texts"))
         .select("key", "texts", F.inline("chosen"))
         .select(
             "line",
@@ -233,7 +231,8 @@ def _later_matches(
     )
     both = salted_join(pairs, _as_other(fetched), ["other_line"], ["line"]).join(fetched, "line")
     sizes = F.col("size") + F.col("other_size")
-    in_either = F.size(F.array_distinct(words(F.concat_ws(" ", "text", "other_text"))))
+    # Two spaces make sure that the empty word, which does not count, is there.
+    in_either = F.size(F.array_distinct(F.split(F.concat_ws("  ", "text", "other_text"), " "))) - 1
     similar = jaccard.is_enough(sizes - in_either, sizes)
     later = F.expr("IF(place > other_place, line, other_line) AS line")
     return both.where(similar).select(later).distinct()
@@ -247,7 +246,9 @@ def _among(lines: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
 
 def _by_document(lines: DataFrame, value: Column, value_bytes: int) -> DataFrame:
     """The ``value`` of each document's ``chosen`` lines, broadcast if that is few enough bytes."""
-    lists = lines.groupBy("place.key").agg(F.collect_list(value).alias("chosen"))
+    # A document's lines are scattered, so there is nothing to gather before the shuffle.
+    values = lines.select("place.key", value.alias("value")).repartition("key")
+    lists = values.groupBy("key").agg(F.collect_list("value").alias("chosen"))
     size = _DOCUMENT_BYTES + value_bytes * F.size("chosen").cast("bigint")
     lists, total = checkpoint_and_sum(lists, size)
     return F.broadcast(lists) if total <= MAX_BROADCAST_BYTES else lists
@@ -273,7 +274,7 @@ def _keep_lines(
     return (
         keyed_rows(documents, "text")
         .join(_by_document(staying, F.col("place.number"), 4), "key", "left")
-        .withColumn("texts", _split_lines("row.text"))
+        .withColumn("texts", F.split(text_or_empty("row.text"), "\n"))
         .withColumn("wordless", wordless)
         .select(row.alias("row"))
         .select("row.*")
