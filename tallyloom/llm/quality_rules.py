@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_narrow
+from tallyloom.execution import broadcast_if_small, checkpoint_and_count, checkpoint_narrow
 from tallyloom.llm.documents import WORD, keyed_rows, row_key, text_or_empty, words
 from tallyloom.operators.skew import counted_join
 
@@ -24,58 +24,56 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 _SKETCH_ACCURACY = 2_000
-# A text of this many words is taken to vary as much by chance as texts differ from each other.
-_NOISY_WORDS = 40
+# The distance between the quartiles of n texts can be off by this share of itself over sqrt(n).
+_SAMPLING_ERROR = 2
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signal, as SQL over the measurements, that must not be far above what is usual.
+    """A rate, ``count`` per ``size`` as SQL over the measurements, that must not be unusually high.
 
-    ``least_spread`` stands in for the distance between the quartiles where that is smaller, as it
-    is for a signal that is mostly zero. With ``two_sided``, low values fail as well.
+    What is counted comes at least a ``burst`` at a time. With ``two_sided``, low rates fail too.
     """
 
     name: str
-    signal: str
-    least_spread: float
+    count: str
+    size: str
+    burst: int = 1
     two_sided: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.4, two_sided=True),
-    Rule("symbols", "n_symbols / n_words", 0.03),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.15),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.06),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", burst=2 * WINDOW_WORDS),
 )
 
 
-def judge(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 50
-) -> DataFrame:
+def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0) -> DataFrame:
     """One row per document with its measurements, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A text fails outright if it is shorter than ``MIN_WORDS`` (as null and empty ones are) or more
-    than ``MAX_REPEAT_PERCENT`` repetition. The others set the quartiles of their ``lang`` and
-    ``source``, and fail a rule beyond ``reach`` times the spread outside them; a value on the
-    limit passes, and short texts get more room. A source with fewer than ``min_group`` such texts
-    uses its whole language's quartiles. Null is a language or source like any other, and repeated
-    rows count and are judged each.
+    than ``MAX_REPEAT_PERCENT`` repetition. The others set the quartiles of their own ``lang`` and
+    ``source``, however few they are, and fail a rule beyond ``reach`` spreads outside them. A rate
+    on the limit passes. Null is a language or source like any other, and repeated rows count and
+    are judged each. Texts of any length are measured whole, and an empty table stays empty.
     """
     measured = checkpoint_narrow(measure(documents))
     failures = (F.when(_is_outlying(rule, reach), rule.name) for rule in rules)
     failed = F.when(~F.col("base_failed"), F.array_compact(F.array(*failures)))
     return (
-        counted_join(measured, _quartiles(measured, rules, min_group), ["group"], ["key"])
-        .select(*measured.drop("language", "group").columns, failed.alias("failed_rules"))
+        counted_join(measured, _usual(measured, rules), ["group"], ["key"])
+        .select(*measured.drop("group").columns, failed.alias("failed_rules"))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
     )
 
 
 def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, that ``judge`` has kept."""
+    rejected = checkpoint_and_count(verdicts.where("NOT kept").select("key").distinct())
     rows = keyed_rows(documents, "text", "lang", "source")
-    return rows.join(verdicts.where("NOT kept"), "key", "left_anti").select("row.*")
+    return rows.join(broadcast_if_small(*rejected), "key", "left_anti").select("row.*")
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -90,7 +88,6 @@ def measure(documents: DataFrame) -> DataFrame:
     split = documents.select(
         "doc_id",
         row_key("text", "lang", "source").alias("key"),
-        F.xxhash64("lang").alias("language"),
         F.xxhash64("lang", F.isnull("lang"), "source").alias("group"),
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOL, ""))).alias("marks"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
@@ -108,7 +105,7 @@ def measure(documents: DataFrame) -> DataFrame:
     named = (count.cast("bigint").alias(name) for name, count in counts.items())
     return (
         _with_repeated_starts(split)
-        .select("doc_id", "key", "language", "group", *named)
+        .select("doc_id", "key", "group", *named)
         .withColumn("base_failed", F.expr(too_poor))
     )
 
@@ -149,24 +146,33 @@ def _words_covered(starts: Column) -> Column:
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
 
-def _quartiles(measured: DataFrame, rules: Sequence[Rule], min_group: int) -> DataFrame:
-    """For each ``group``, a struct ``usual`` with every rule's lower and upper quartile."""
-    sketches = (
-        F.percentile_approx(F.expr(rule.signal), [0.25, 0.75], _SKETCH_ACCURACY).alias(rule.name)
-        for rule in rules
-    )
-    usual, sound = F.struct(*sketches), measured.where("NOT base_failed")
-    groups = sound.groupBy("language", "group").agg(
-        F.when(F.count("*") >= min_group, usual).alias("own")
-    )
-    languages = sound.groupBy("language").agg(usual.alias("inherited"))
-    both = counted_join(groups, languages, ["language"], ["group"])
-    return both.select("group", F.coalesce("own", "inherited").alias("usual"))
+def _usual(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each ``group``, its number of ``texts`` and, per rule, the quartiles of rate and size."""
+
+    def sketched(rule: Rule) -> Column:
+        rates = F.percentile_approx(_rate(rule), [0.25, 0.75], _SKETCH_ACCURACY)
+        size = F.percentile_approx(F.expr(rule.size), 0.25, _SKETCH_ACCURACY)
+        return F.struct(rates.alias("rates"), size.alias("size")).alias(rule.name)
+
+    groups = measured.where("NOT base_failed").groupBy("group")
+    return groups.agg(F.count("*").alias("texts"), F.struct(*map(sketched, rules)).alias("usual"))
+
+
+def _rate(rule: Rule) -> Column:
+    return F.try_divide(F.expr(rule.count), F.expr(rule.size))
 
 
 def _is_outlying(rule: Rule, reach: float) -> Column:
-    lower, upper = (F.col("usual")[rule.name][place] for place in (0, 1))
-    noise = F.sqrt(1 + _NOISY_WORDS / F.col("n_words"))
-    room = reach * noise * F.greatest(upper - lower, F.lit(rule.least_spread))
-    signal = F.expr(rule.signal)
-    return (signal > upper + room) | ((signal < lower - room) & rule.two_sided)
+    """Whether a rate lies beyond its group's fences, all of whose parts come from the sketches.
+
+    The spread is the distance between the quartiles, but no less than the counting noise of a
+    shortish text of the group at the upper quartile. For a rate that is mostly zero, that is one
+    burst. A shorter text and a smaller group are less certain, and both widen it gradually.
+    """
+    usual = F.col("usual")[rule.name]
+    lower, upper, size = usual["rates"][0], usual["rates"][1], F.greatest(usual["size"], F.lit(1))
+    noise = F.sqrt(rule.burst * (upper * size + rule.burst)) / size
+    for_text = F.sqrt(1 + F.try_divide(size, F.expr(rule.size)))
+    for_group = 1 + _SAMPLING_ERROR / F.sqrt("texts")
+    room = reach * F.greatest(upper - lower, noise) * for_text * for_group
+    return (_rate(rule) > upper + room) | ((_rate(rule) < lower - room) & rule.two_sided)

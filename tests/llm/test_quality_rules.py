@@ -1,5 +1,6 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -34,7 +35,7 @@ def test_measurements_are_those_of_plain_counting(spark):
     on_the_limit = f"a b c d e {prose(rng, 40)} a b c d e"
     texts += ["a " * 5, "a " * 6, on_the_limit, f"{LONG_TEXT} {LONG_TEXT[:900]}"]
     rows = [*enumerate(texts), *ODD_ROWS]
-    measured = measure(table(spark, rows)).drop("key", "language", "group")
+    measured = measure(table(spark, rows)).drop("key", "group")
     assert_same_rows(measured, [plain_measures(*row) for row in rows])
     assert "Python" not in final_plan(measured)
 
@@ -68,7 +69,6 @@ def test_limits_follow_the_language_and_source(judged):
         (1000, ["word_length"]),
         (1001, ["word_length"]),
         (1002, ["symbols"]),
-        (1003, ["word_length"]),
         *((doc_id, None) for doc_id in (1004, 9001, 9002, 9003, 9006)),
     ]
 
@@ -78,3 +78,58 @@ def test_filtering_keeps_exactly_the_kept_rows_whole(judged):
     kept = drop_rejected(documents, verdicts)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept.select("doc_id")) == rows_of(verdicts.where("kept").select("doc_id"))
+
+
+def plain_verdicts(rows):
+    """Each sound text's failed rules, from the exact quartiles of its language and source."""
+    groups = defaultdict(list)
+    for row in rows:
+        doc_id, words, letters, symbols, copies, repeats, lines, unsound = plain_measures(*row)
+        sizes, bursts = [words, words, lines, words], [1, 1, 1, 10]
+        counts = list(zip([letters, symbols, copies, repeats], sizes, bursts))
+        groups[row[2:]] += [] if unsound else [(doc_id, counts)]
+
+    def quantile(values, share):
+        return sorted(values)[math.ceil(share * len(values)) - 1]
+
+    failed = {doc_id: [] for members in groups.values() for doc_id, _ in members}
+    for members in filter(None, groups.values()):
+        for place, name in enumerate("word_length symbols repeated_lines repeated_words".split()):
+            counts, sizes, (burst, *_) = zip(*(own[place] for _, own in members))
+            rates = [count / size for count, size in zip(counts, sizes)]
+            low, high, short = quantile(rates, 0.25), quantile(rates, 0.75), quantile(sizes, 0.25)
+            spread = max(high - low, math.sqrt(burst * (high * short + burst)) / short)
+            for (doc_id, _), rate, size in zip(members, rates, sizes):
+                room = 3 * spread * math.sqrt(1 + short / size) * (1 + 2 / math.sqrt(len(members)))
+                if rate > high + room or (place == 0 and rate < low - room):
+                    failed[doc_id].append(name)
+    return failed
+
+
+def test_every_rule_fires_as_exact_quantiles_say_and_small_sources_keep_their_own_limits(spark):
+    rng = random.Random(3)
+
+    def text(symbols=0, copies=0, repeats=0):
+        words = prose(rng, rng.randint(600, 900)).split()
+        lines = [" ".join(words[start::30]) for start in range(30)]
+        echoes = [f"{line} again" for line in lines[:repeats]]
+        return "\n".join([*lines, "# " * symbols, *["menu"] * copies, *echoes])
+
+    texts = [text() for _ in range(150)] + [text(symbols=n) for n in range(12)]
+    texts += [text(copies=n) for n in range(12)] + [text(repeats=n) for n in range(4)]
+    texts += [prose(rng, 700, vocabulary(3000, syllables=n)) for n in (2, 4)]
+    rows = [(n, each, "en", "web") for n, each in enumerate(texts)]
+    for size in (1, 49, 50):
+        ids = range(1000 * size, 1001 * size)
+        rows += [(n, text().replace("a", "*"), "en", f"code {size}") for n in ids]
+
+    expected = plain_verdicts(rows)
+    assert dict(judge(table(spark, rows)).select("doc_id", "failed_rules").collect()) == expected
+    assert len({name for names in expected.values() for name in names}) == 4
+    assert not any(names for doc_id, names in expected.items() if not 150 <= doc_id < 1000)
+
+
+def test_a_rate_on_the_fence_passes(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 20)) for n in range(9)] + [(9, f"{prose(rng, 20)}s")]
+    assert rows_of(judge(table(spark, rows), reach=0).where("NOT kept").select("doc_id")) == [(9,)]
