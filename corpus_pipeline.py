@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.bpe import encode_with_digests
 from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.mixing import cyclic_weights, plan_mix
-from tallyloom.llm.quality_rules import drop_rejected, judge
+from tallyloom.llm.quality_rules import MIN_WORDS, drop_rejected, judge
 from tallyloom.llm.queries import SOURCE_WEIGHTS, corpus_table, vocabulary
 from tallyloom.llm.simhash import drop_near_duplicates
 from tallyloom.session import scratch_folder
@@ -27,9 +27,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and bring ``n_chars`` up to date.
 
-    Every row stays, even if no line of it does.
+    Every row stays. One that this cuts shorter than the quality rules allow is left without text,
+    so that the mix does not take it.
     """
-    cleaned = drop_repeated_lines(docs, counts=False)
+    cleaned = drop_repeated_lines(docs, counts=False, min_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import for_python
@@ -71,9 +71,13 @@ def decode(
 
     The result is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
+    return encoded.withColumn(name, _decoded(encoded.sparkSession, ranks, ids))
+
+
+def _decoded(spark: SparkSession, ranks: Ranks, ids: str) -> Column:
     token_of = {rank: token for token, rank in ranks.items()}
     listed = [token_of.get(rank) for rank in range(max(token_of) + 1)]
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.array([*listed, None], pa.binary()))
+    tokens = spark.sparkContext.broadcast(pa.array([*listed, None], pa.binary()))
     unknown = len(listed)
 
     @F.arrow_udf("binary")
@@ -83,7 +87,7 @@ def decode(
         offsets = _offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
-    return encoded.withColumn(name, decoded(ids))
+    return decoded(ids)
 
 
 def encode_with_digests(documents: DataFrame, ranks: Ranks) -> DataFrame:
@@ -91,9 +95,9 @@ def encode_with_digests(documents: DataFrame, ranks: Ranks) -> DataFrame:
     digests = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
+        "decoded_sha256": F.sha2(_decoded(documents.sparkSession, ranks, "token_ids"), 256),
     }
-    return decode(encode(documents, ranks), ranks).withColumns(digests).drop("decoded")
+    return encode(documents, ranks).withColumns(digests)
 
 
 def packed_ids(ids: Column | str) -> Column:

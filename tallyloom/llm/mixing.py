@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import checkpoint_narrow
 from tallyloom.llm.documents import keyed_rows, row_key, text_or_empty, words
 from tallyloom.operators.ordering import with_row_index
-from tallyloom.operators.skew import counted_join, salted_join
+from tallyloom.operators.skew import counted_join, hot_keys, salted_join
 
 # The golden ratio's fraction, as a decimal so that its multiples stay exact for any slot.
 GOLDEN_FRACTION = "0.6180339887498948482045BD"
@@ -56,7 +56,11 @@ class Mix:
         )
         rows = keyed_rows(documents, "text", "source").dropDuplicates(["key"])
         starts = checkpoint_narrow(copies.select("key", "start"))
-        return salted_join(starts, rows, ["key"], ["start"]).orderBy("start").select("row.*")
+        # A plain join finds the texts where merging their copies has put them.
+        placed = starts.join(rows, "key")
+        if hot := hot_keys(starts, ["key"]):
+            placed = salted_join(starts, rows, ["key"], ["start"], "inner", hot)
+        return placed.orderBy("start").select("row.*")
 
 
 def plan_mix(
@@ -72,7 +76,8 @@ def plan_mix(
     No source is read more than ``max_epochs`` times; what it cannot supply goes to the others by
     weight. Each source gives its target to the nearest word, and reruns agree. Null is a source
     like any other, and one without a positive weight gives nothing. Null and wordless texts have
-    size 0 and are never taken. Repeated rows are separate documents.
+    size 0 and are never taken. Repeated rows are separate documents. A long text spans as many
+    blocks as it needs, and an empty table gives an empty plan.
     """
     sized = checkpoint_narrow(
         documents.select(

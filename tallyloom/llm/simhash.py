@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_narrow
+from tallyloom.execution import broadcast_if_small, checkpoint_and_observe, checkpoint_narrow
 from tallyloom.llm.batches import for_python
 from tallyloom.llm.clusters import with_first_of_cluster
 from tallyloom.llm.documents import id_or_null, keyed_rows, row_key, text_bytes
@@ -45,7 +45,8 @@ def simhash_clusters(
     Fingerprints link if they differ in at most ``max_distance`` bits, and the component is the
     smallest id that links reach. Null and wordless texts have fingerprint zero and link like any
     other. Repeated rows each get their result. A null id sorts last, so it names a component
-    only if no member has an id.
+    only if no member has an id. Texts of any length are hashed whole, and an empty table stays
+    empty.
     """
     return _clustered(documents, shingle_words, max_distance).select(
         "doc_id",
@@ -63,9 +64,16 @@ def drop_near_duplicates(
     of rows with the same id and text any one stays.
     """
     clustered = _clustered(documents, shingle_words, max_distance)
-    staying = checkpoint_narrow(clustered.where("key = first").select("key"))
-    rows = keyed_rows(documents, "text").dropDuplicates(["key"])
-    return rows.join(staying.distinct(), "key").select("row.*")
+    keys = clustered.groupBy("key", F.expr("key = first AS stays")).count()
+    doubtful, (count, any_repeated) = checkpoint_and_observe(
+        keys.where("count > 1 OR NOT stays"), F.count(F.lit(1)), F.bool_or("stays")
+    )
+    rows = keyed_rows(documents, "text")
+    staying = rows.join(broadcast_if_small(doubtful, count), "key", "left_anti")
+    if any_repeated:
+        repeated = rows.join(broadcast_if_small(doubtful.where("stays"), count), "key", "left_semi")
+        staying = staying.union(repeated.dropDuplicates(["key"]))
+    return staying.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

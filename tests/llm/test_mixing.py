@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.mixing import cyclic_weights, plan_mix
 from tallyloom.sources.literals import from_rows
-from tests.helpers import rows_of, settings
+from tests.helpers import AS_IF_LARGE, final_plan, rows_of, settings
 from tests.llm.corpus import ODD_ROWS, prose, split, table
 
 # Sources of 100, 8,000, 3,000 and 4,900 words, in documents of 20.
@@ -50,6 +51,20 @@ def test_every_start_of_the_schedule_holds_the_sources_in_proportion(pieces):
             assert abs(so_far[each] - so_far.total() * target / 16_000) < 4
 
 
+def test_the_slots_are_those_of_walking_the_golden_ratio_points(mix):
+    origins = mix.members.selectExpr("xxhash64(origin) AS origin", "quota").distinct().collect()
+    owners = [origin for origin, quota in sorted(origins) for _ in range(math.ceil(quota / 32))]
+    left, expected = Counter(owners), []
+    for slot in range(2 * len(owners)):
+        origin = owners[int(slot * (math.sqrt(5) - 1) / 2 % 1 * len(owners))]
+        if left[origin]:
+            expected.append((slot, origin, owners.count(origin) - left[origin]))
+            left[origin] -= 1
+    assert left.total() == 0
+    slots = mix.pieces.selectExpr("slot", "xxhash64(origin)", "block").distinct()
+    assert rows_of(slots) == expected
+
+
 def test_blocks_are_full_and_no_word_is_taken_twice_in_an_epoch(pieces):
     filled, words = Counter(), Counter()
     for slot, place, doc_id, epoch, first_word, count in pieces:
@@ -68,6 +83,13 @@ def test_documents_come_whole_and_in_the_order_of_the_schedule(spark, mix, piece
     assert [row[:4] for row in mix.arrange(table(spark, ROWS)).collect()] == expected
 
 
+def test_texts_are_shuffled_once_to_be_placed_and_once_to_be_sorted(spark, mix):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(mix.arrange(table(spark, ROWS)))
+    # The third exchange is that of the places.
+    assert plan.count("- Exchange") == 3
+
+
 def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, mix):
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = rows_of(planned(table(spark, ROWS[::-1])).taken())

@@ -1,8 +1,12 @@
 """The whole-table queries and the pipeline, on empty, sample and odd tables."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -10,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from tallyloom.llm import queries
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, table
+from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, prose, table
 
 COLUMNS = {
     queries.toxicity_scores: "doc_id held_out score predicted",
@@ -23,6 +27,9 @@ COLUMNS = {
     queries.archived_pages: "page_id payload_bytes payload_digest record_type refers_to",
     queries.near_duplicate_vectors: "vec_id n_links component_id kept",
     queries.texts_without_repeated_lines: "doc_id text n_lines n_removed_lines",
+    queries.manifest_audit: "doc_id leaf subroot root proof_sha256 folded_root verified",
+    queries.packed_pieces: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
+    queries.ranked_documents: "item_id rank doc_id score",
     corpus_pipeline.run: "doc_id lang source n_chars token_ids n_tokens",
 }
 
@@ -31,7 +38,7 @@ COLUMNS = {
 def on_empty_tables(spark, small_dir, tmp_path_factory):
     """Each query's columns and rows. They run side by side, as one leaves most cores idle."""
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in ("documents", "labels", "pages", "embeddings", "benchmark"):
         schema = pq.read_schema(f"{small_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
 
@@ -68,11 +75,47 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     table(spark, rows + ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
 
     token_of = {rank: token for token, rank in queries.vocabulary().items()}
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(
         (row.doc_id, b"".join(map(token_of.get, row.token_ids)).decode())
-        for row in corpus_pipeline.run(spark, str(tmp_path)).collect()
+        for row in result
     )
+    assert all(row[name] == name for row in result for name in CLASHING)
     books = {(0, rows[0][1]): 3, **dict.fromkeys(enumerate(texts[1:], 1), 3)}
     assert {copy: count for copy, count in copies.items() if copy[0] in range(200)} == books
     assert copies[9004, LONG_TEXT] == 1
     assert not {9001, 9002, 9003} & {doc_id for doc_id, _ in copies}
+
+
+def test_the_line_stage_counts_the_characters_that_are_left_and_empties_stubs(spark):
+    rows = [(1, "a b\né"), (2, "😀 " * 10 + "\nb a"), (3, None), (4, "nine " * 9 + "\na b")]
+    cleaned = corpus_pipeline.line_dedup(spark, table(spark, rows).selectExpr("*", "0 n_chars"), "")
+    assert dict(cleaned.select("doc_id", "n_chars").collect()) == {1: 5, 2: 20, 3: None, 4: 0}
+
+
+ELSEWHERE = """
+import sys
+from concurrent.futures import ThreadPoolExecutor
+
+sys.path.insert(0, sys.argv[1])
+from tallyloom.llm import queries
+from tallyloom.session import build_session
+
+spark = build_session("local[4]", {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
+with ThreadPoolExecutor(3) as pool:
+    assert all(pool.map(lambda job: vars(queries)[job](spark, sys.argv[2]).collect(), sys.argv[3:]))
+"""
+
+
+def test_the_queries_with_python_tasks_run_where_workers_lack_the_package(small_dir, tmp_path):
+    jobs = ["toxicity_scores", "quality_scores", "near_duplicate_texts", "language_model_scores"]
+    jobs += ["token_digests", "archived_pages", "near_duplicate_vectors"]
+    jobs += ["packed_pieces", "ranked_documents"]
+    library = str(Path(corpus_pipeline.__file__).parent)
+    subprocess.run(
+        [sys.executable, "-c", ELSEWHERE, library, small_dir, *jobs],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": ""},
+        timeout=600,
+        check=True,
+    )
