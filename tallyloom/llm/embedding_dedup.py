@@ -133,7 +133,7 @@ def _find_links(vectors: DataFrame, threshold: float, tile_side: int) -> DataFra
         counted_join(entries, buckets.where("size > 1"), ["bucket"], ["node"], "inner")
     )
     large = entries.where(F.col("size") > SMALL_BUCKET)
-    crowds = checkpoint_narrow(large.groupBy("node").agg(F.min("first").alias("crowd")))
+    crowds = checkpoint(large.groupBy("node").agg(F.min("first").alias("crowd")))
     vectors = vectors.select("node", "copies", "embedding", "signs").join(crowds, "node", "left")
 
     tiles = _tiles(large, crowds, vectors, tile_side).groupBy("bucket", "table", "low", "high")
