@@ -9,8 +9,10 @@ word of a batch is split and resolved once, and Arrow copies its ids to wherever
 from __future__ import annotations
 
 import base64
+import sys
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 Ranks = Mapping[bytes, int]
 
 _REMEMBERED_BYTES = 10 * 2**20
+_NEVER_ASSIGNED = "\uffff"
 # The bytes in which a white space character can end. The last such character is U+3000.
 _MAY_END_SPACE = np.isin(
     range(256), [space.encode()[-1] for space in filter(str.isspace, map(chr, range(0x3001)))]
@@ -50,15 +54,17 @@ def encode(
     """Add, or replace, the token ids of each row's whole ``text``. No token is special.
 
     Every row is encoded by itself; a null or empty text has no tokens. Bytes that are not valid
-    UTF-8 count as symbols, and decode to themselves.
+    UTF-8 count as symbols, and decode to themselves. So do characters that are newer than the
+    installed tiktoken's version of Unicode, which keeps the ids equal to its own.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     vocabulary = documents.sparkSession.sparkContext.broadcast((ranks, build_seeds(list(ranks))))
+    too_new = _unknown_to_tiktoken()
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*vocabulary.value, pattern)
+        encoder = _Encoder(*vocabulary.value, pattern, too_new)
         return (encoder.encode(texts.to_pylist()) for texts in batches)
 
     return for_python(documents).withColumn(name, token_ids(text_bytes()))
@@ -142,15 +148,28 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
     return ids
 
 
+@cache
+def _unknown_to_tiktoken() -> str:
+    """The characters that ``regex`` knows, and that tiktoken takes for unassigned.
+
+    An encoding skips whatever its pattern does not match, so a round trip picks them out.
+    """
+    points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", points)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return probe.decode(probe.encode_ordinary(assigned))
+
+
 class _Encoder:
     """One task's two-tier lookup, with a bounded memory of the words and pre-tokens it has met.
 
     They can share it because a pre-token of ``SPLIT_PATTERN``, met as a word, stays in one piece.
     """
 
-    def __init__(self, ranks: Ranks, seeds: np.ndarray, pattern: str) -> None:
+    def __init__(self, ranks: Ranks, seeds: np.ndarray, pattern: str, too_new: str) -> None:
         self._ranks, self._seeds = ranks, seeds
-        self._split = regex.compile(pattern).findall
+        self._pattern, self._too_new = regex.compile(pattern), frozenset(too_new)
         self._splits_word_by_word = pattern == SPLIT_PATTERN
         tokens = list(ranks)
         self._token_at = [tokens[place] for place in np.argsort(find_slots(tokens, seeds))]
@@ -183,6 +202,12 @@ class _Encoder:
         ids = self._resolve([piece.encode("utf-8", "surrogateescape") for piece in pieces])
         return [b"".join(ids[start:end]) for start, end in pairwise(ends)]
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if sign in self._too_new else sign for sign in text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _resolve(self, pieces: Sequence[bytes]) -> list[bytes]:
         token_at, id_at, remembered = self._token_at, self._id_at, self._memory.get
         return [

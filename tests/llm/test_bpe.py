@@ -5,6 +5,7 @@ import sys
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from tallyloom.llm import bpe
@@ -52,6 +53,18 @@ def test_white_space_of_every_kind_splits_as_in_the_whole_text(spark, ranks, pat
     assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
 
 
+def test_every_assigned_character_splits_as_in_tiktoken(spark, ranks):
+    # A contraction stays whole after a letter or digit, and loses its apostrophe to a symbol.
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    texts = [" ".join(f"{sign}'re" for sign in assigned[n::64]) for n in range(64)]
+    known = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    encoded = bpe.encode(table(spark, list(enumerate(texts))), ranks).orderBy("doc_id")
+    ids = [row.token_ids for row in encoded.select("token_ids").collect()]
+    assert [n for n, text in enumerate(texts) if ids[n] != known.encode_ordinary(text)] == []
+
+
 def test_bytes_that_are_not_text_survive_the_round_trip(spark, ranks):
     # Deliberately broken UTF-8.
     broken = spark.range(1).selectExpr("CAST(X'61FF20C328' AS string) AS text")
