@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ _HASH_BITS = 56
 _PAGE_CELLS = 2**11
 _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
+_OTHER_SPACES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,15 @@ class Rarity:
         A token is a word's hash with its level in the top byte, and the rarest come first.
         """
 
-        def looked_up(word: Column) -> Column:
+        def token(hashed: Column) -> Column:
             # The table ends with its last filled cell.
-            return _token(word, F.coalesce(F.get("levels", self._cell(F.hash(word))), F.expr("0Y")))
+            level = F.coalesce(F.get("levels", self._cell(hashed)), F.expr("0Y")).cast("bigint")
+            rest = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(rest)
 
-        tokens = F.array_distinct(F.transform(F.split("text", " "), looked_up))
-        # Compiled code removes the empty word as a number, where a lambda would do so as text.
-        tokens = F.sort_array(F.array_remove(tokens, _token(F.lit(""), F.lit(_TOP_LEVEL))))
+        # Lambdas are interpreted, so compiled code drops repeats and the empty word between them.
+        hashes = F.array_distinct(F.transform(F.split("text", " "), _hashed))
+        tokens = F.sort_array(F.transform(F.array_remove(hashes, _hashed(F.lit(""))), token))
         # A lambda may not hold a subquery. As a column that the very next projection reads once,
         # the table is inlined there by the optimiser, instead of being copied into every row.
         others = rows.drop("text").columns
@@ -71,11 +76,9 @@ class Rarity:
         return self.middle_level << _HASH_BITS
 
     def _table(self) -> Column:
-        """A scalar subquery for the highest level in each cell. The empty word's is the top."""
-        empty = self.head.sparkSession.sql(f"SELECT hash('') AS word, {_TOP_LEVEL}Y AS level")
-        placed = self.head.select("word", "level").union(empty)
+        """A scalar subquery for the highest level in each cell."""
         cell = self._cell(F.col("word")).alias("cell")
-        levels = placed.groupBy(cell).agg(F.max("level").alias("top"))
+        levels = self.head.groupBy(cell).agg(F.max("level").alias("top"))
         place = F.col("cell") % _PAGE_CELLS
         pages = levels.groupBy((F.col("cell") - place).alias("start")).agg(
             _gathered(place, F.array("top"))
@@ -83,13 +86,15 @@ class Rarity:
         return pages.agg(_gathered(F.col("start"), _laid_out())).select(_laid_out()).scalar()
 
     def _cell(self, hashed: Column) -> Column:
-        return hashed.bitwiseAND(self.cells - 1)
+        return hashed.bitwiseAND(self.cells - 1).cast("int")
 
 
 def spaced_lines() -> Column:
     """The lines of ``text``, with all white space as plain spaces, at which splitting is fast."""
-    text, other_space = text_or_empty(), r"[\t\x0B\f\r]"
-    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " "))
+    text = text_or_empty()
+    # Unlike a pattern, a plain search works on the bytes and need not decode the text.
+    has_others = reduce(or_, map(text.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " "))
     return F.split(spaced.otherwise(text), "\n")
 
 
@@ -100,7 +105,7 @@ def word_rarity(documents: DataFrame) -> Rarity:
         documents.select(F.explode(spaced_lines()).alias("line"))
         .select(F.explode(F.split("line", " ")).alias("word"))
         .where("word != ''")
-        .groupBy(F.hash("word").alias("word"))
+        .groupBy(_hashed(F.col("word")).bitwiseAND(2**31 - 1).cast("int").alias("word"))
         .count()
         .where(F.col("count") >= MIN_HEAD_COUNT)
         .withColumn("level", level.cast("tinyint"))
@@ -122,9 +127,8 @@ def _level(count: int) -> int:
     return math.floor(_LEVELS_PER_DOUBLING * math.log2(count))
 
 
-def _token(word: Column, level: Column) -> Column:
-    hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-    return F.shiftleft(level.cast("bigint"), _HASH_BITS).bitwiseOR(hashed)
+def _hashed(word: Column) -> Column:
+    return F.xxhash64(word)
 
 
 def _gathered(place: Column, cells: Column) -> Column:

@@ -87,6 +87,13 @@ def test_rare_words_come_first_and_the_table_is_not_copied_into_rows(spark):
     assert rows_of(rare) == [([True, False],)]
 
 
+def test_every_ascii_white_space_and_no_other_parts_words(spark):
+    rows = list(enumerate(f"a{space}b\nc" for space in " \t\v\f\r\x1c\x85\xa0"))
+    spaced = table(spark, rows).select("doc_id", word_rarity.spaced_lines())
+    expected = [(n, [" ".join(split(line)) for line in text.split("\n")]) for n, text in rows]
+    assert_same_rows(spaced, expected)
+
+
 def test_far_more_words_than_cells_stay_rare_and_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(word_rarity, "MAX_HEAD_WORDS", 8)
     monkeypatch.setattr(word_rarity, "MIN_HEAD_COUNT", 1)
