@@ -1,7 +1,8 @@
 """Deduplicated web archives: one response per payload, and a revisit record for each repeat.
 
-Only headers are shuffled to find the repeats. The payloads go straight from the scan into the
-archives wherever the list of repeated digests is small enough to broadcast.
+Only headers are shuffled to find the repeats. The payloads go straight from one scan into the
+archives wherever the list of repeated digests is small enough to broadcast. Only a response whose
+own row is repeated takes another scan, which keeps one of its copies.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_count
+from tallyloom.execution import broadcast_if_small, checkpoint, checkpoint_and_observe
 from tallyloom.llm import warc_format
 from tallyloom.llm.batches import limit_batches
 from tallyloom.llm.documents import text_bytes
@@ -117,26 +118,42 @@ def _assign_roles(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
     headers = captures.drop("payload").where(F.col("payload_bytes") >= min_bytes)
     headers = checkpoint(headers.withColumn("serial", F.monotonically_increasing_id()))
-    repeated, repeated_count = checkpoint_and_count(
-        headers.groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "serial")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    repeated, (repeated_count, tied_count) = checkpoint_and_observe(
+        _repeated_digests(headers), F.count("*"), F.count_if("tied")
     )
     hot = hot_keys(headers, ["digest"])
-    revisits = salted_join(headers, repeated, ["digest"], ["serial"], "inner", hot)
+    revisits = salted_join(headers, repeated.drop("tied"), ["digest"], ["serial"], "inner", hot)
     revisits = revisits.where("serial != original.serial").drop("serial")
 
     # Fixed-width rows that tell, by a hash of its header, which capture is each digest's response.
-    chosen = repeated.select("digest", F.xxhash64("original.page_id", "original.url").alias("by"))
-    chosen = broadcast_if_small(chosen, repeated_count)
-    marked = salted_join(captures, chosen, ["digest"], ["page_id", "url"], hot=hot)
-    single = marked.where(F.isnull("by"))
-    revisited = marked.where(F.col("by") == F.xxhash64("page_id", "url")).dropDuplicates(["digest"])
-    responses = single.unionByName(revisited).withColumn("revisited", F.isnotnull("by")).drop("by")
+    chosen = repeated.selectExpr("digest", "tied", "xxhash64(original.page_id, original.url) AS by")
+    is_response = F.isnull("by") | (F.col("by") == F.xxhash64("page_id", "url"))
+
+    def responses_by(choices: DataFrame, count: int, how: str) -> DataFrame:
+        choices = broadcast_if_small(choices, count)
+        marked = salted_join(captures, choices, ["digest"], ["page_id", "url"], how, hot)
+        return marked.where(is_response)
+
+    responses = responses_by(chosen, repeated_count, "left").where("tied IS NOT TRUE")
+    if tied_count:
+        copies = responses_by(chosen.where("tied"), tied_count, "inner")
+        responses = responses.unionByName(copies.dropDuplicates(["digest"]))
+    responses = responses.withColumn("revisited", F.isnotnull("by")).drop("by", "tied")
     return union_by_name([responses, revisits])
 
 
+def _repeated_digests(headers: DataFrame) -> DataFrame:
+    """Each ``digest`` of several headers, its ``original``, and whether a copy has ``tied`` it."""
+    last = F.max(F.struct("page_id", "url", "serial"))
+    first = F.max(F.struct("page_id", "url", (-F.col("serial")).alias("negated")))
+    return (
+        headers.groupBy("digest")
+        .agg(last.alias("original"), first.alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .selectExpr("digest", "original", "original.serial != -first.negated AS tied")
+    )
+
+
 def _record(page: dict, run: uuid.UUID, date: str) -> bytes:
     """A revisited response's id follows from its digest, so its revisits can name it."""
     shared_id = f"<{uuid.uuid5(run, page['digest']).urn}>"

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from tallyloom import execution
 from tallyloom.llm import warc, warc_format
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import AS_IF_LARGE, assert_same_rows, final_plan, rows_of, settings
 from tests.llm.corpus import table
 
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -85,6 +86,24 @@ def test_payloads_below_the_minimum_are_all_responses(spark, output_dir):
     assert rows_of(records) == [(1, 2), (2, None), (3, None), (4, None)]
 
 
+def test_without_repeated_rows_the_payloads_come_from_one_scan(spark, output_dir):
+    rows = [(n, f"http://a.example/{n}", f"page {min(n, 5)}") for n in range(20)]
+    table(spark, rows, PAGE).write.parquet(output_dir)
+    roles = warc._assign_roles(spark.read.parquet(output_dir), 0)
+    assert final_plan(roles).count("FileScan parquet") == 1
+    responses = roles.where("payload IS NOT NULL").select("page_id")
+    assert_same_rows(responses, [(n,) for n in (0, 1, 2, 3, 4, 19)])
+
+
+def test_too_many_repeated_digests_to_broadcast_give_the_same_roles(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
+    pages = [(page, to) for page, to in PAGES if page[2] != HUGE]
+    with settings(spark, AS_IF_LARGE):
+        warc.write_archives(table(spark, [page for page, _ in pages], PAGE), output_dir)
+    records = read(spark, output_dir, payloads=False).select("page_id", "refers_to")
+    assert_same_rows(records, [(page[0], to) for page, to in pages])
+
+
 FOREIGN = (
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     b"WARC/1.0\r\nwarc-type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
