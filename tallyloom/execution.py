@@ -17,8 +17,9 @@ from tallyloom.session import changed_settings, scratch_folder, shared_folder
 MAX_BROADCAST_ROWS = 100_000
 NARROW_ROWS_PER_TASK = 500_000
 
+_SHUFFLED_ROW_BYTES = 16
 # Two threads that changed one setting at the same time could leave it changed.
-_RELEASING = threading.RLock()
+_CHANGING = threading.RLock()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -73,10 +74,33 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     That suits a checkpoint, after which they would only take up disk until a garbage collection.
     """
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with _RELEASING, changed_settings(spark, {cleanup: "true"}):
+    with _CHANGING, changed_settings(spark, {cleanup: "true"}):
         yield
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within this block scans and shuffles have enough tasks for so many narrow rows.
+
+    Spark sizes tasks by compressed bytes, and never makes more than a set number after a shuffle.
+    Rows of ids take ten to twenty times those bytes in a hash table, so tasks would grow with the
+    table until they spill. Nothing changes while one task for each core is enough.
+    """
+    tasks, wanted = row_count // NARROW_ROWS_PER_TASK, {}
+    with _CHANGING:
+        if tasks > spark.sparkContext.defaultParallelism:
+            counts = (
+                "spark.sql.files.minPartitionNum",
+                "spark.sql.shuffle.partitions",
+                "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+            )
+            wanted = {key: str(max(tasks, int(spark.conf.get(key, None) or 0))) for key in counts}
+            task_bytes = NARROW_ROWS_PER_TASK * _SHUFFLED_ROW_BYTES
+            wanted["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(task_bytes)
+        with changed_settings(spark, wanted):
+            yield
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few. More are left to a shuffled join."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

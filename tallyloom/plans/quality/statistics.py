@@ -8,7 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint_and_observe, concurrently, shuffles_released
+from tallyloom.execution import (
+    checkpoint_and_observe,
+    concurrently,
+    shuffles_released,
+    tasks_sized_for,
+)
 from tallyloom.operators.column_sketches import accumulate, statistics_of, summarise_columns
 from tallyloom.operators.dependencies import discover_dependencies
 from tallyloom.operators.unions import union_by_name
@@ -38,7 +43,8 @@ def column_dependency_discovery(
         findings = discover_dependencies(store.read(name), allowed_percents)
         return findings.select(F.lit(name).alias("table_name"), "*")
 
-    with shuffles_released(spark):
+    sizes = concurrently(spark, *(store.read(name).count for name in tables))
+    with shuffles_released(spark), tasks_sized_for(spark, max(sizes, default=0)):
         return union_by_name(concurrently(spark, *(partial(examine, name) for name in tables)))
 
 
