@@ -20,6 +20,8 @@ BITS_PER_KEY = 16
 # 64 MB of bits. With MAX_KEYS in them, a sixth of all other keys pass.
 MAX_BLOCKS = 2**20
 MAX_KEYS = 100_000_000
+# Each task that reads keys shuffles nearly a whole filter, so their number must not grow as well.
+MAX_BUILDING_TASKS = 8
 
 _WORDS = 8
 
@@ -37,6 +39,7 @@ def thinned(
     masks = {f"_word_{word}": _bit(hashed, word) for word in range(_WORDS)}
     bits = (
         wanted.select(F.xxhash64(*key).alias("_hashed"))
+        .coalesce(MAX_BUILDING_TASKS)
         .groupBy(block.alias("_block"))
         .agg(*(F.bit_or(mask).alias(name) for name, mask in masks.items()))
     )

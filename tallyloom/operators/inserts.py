@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, checkpoint_and_count
-from tallyloom.operators.lookups import lookup, narrow_to_keys
+from tallyloom.execution import NARROW_ROWS_PER_TASK, checkpoint, checkpoint_and_count
+from tallyloom.operators.lookups import narrow_to_keys
 from tallyloom.operators.ordering import with_row_index
+from tallyloom.operators.skew import hot_keys
 from tallyloom.operators.unions import union_by_name
 
 INSERTED, EXISTS, REJECTED = "inserted", "exists", "rejected"
@@ -91,27 +92,35 @@ def insert_if_absent(
 def refuse_taken_ids(rows: DataFrame, stored: DataFrame, id_column: str, order: str) -> DataFrame:
     """Add the ``reason`` why each row that brings its own id cannot join ``stored``, or null.
 
-    Of the rows with one new id, the first by the unique ``order`` is taken. Only the ids that are
-    claimed more than once are joined back to the rows.
+    Of the rows with one new id, the first by the unique ``order`` is taken. The rows meet the
+    stored ids in one shuffle. Those of an id that would overfill a task stay where they are, and
+    are told its first claim by broadcast.
     """
     rows, count = checkpoint_and_count(rows)
-    holders = narrow_to_keys(stored, rows, count, [id_column]).select(id_column)
-    contested = (
-        union_by_name([rows.select(id_column, order), holders])
-        .groupBy(id_column)
-        .agg(
-            F.min(order).alias("_first"),
-            F.bool_or(F.isnull(order)).alias("_stored"),
-            F.count("*").alias("_claims"),
-        )
-        .where("_claims > 1 AND _first IS NOT NULL")
-    )
+    holders = stored.select(id_column).dropna()
+    # Thinning out the stored ids costs more than it saves unless they outnumber the new rows.
+    if stored.count() > count:
+        holders = narrow_to_keys(holders, rows, count, [id_column])
+    claims = union_by_name([rows, holders])
+    outcome = {"_first": F.min(order), "_stored": F.bool_or(F.isnull(order))}
+
+    hot = list(hot_keys(rows, [id_column]))
+    is_hot = F.hash(id_column).isin(hot)
+    usual, tasks = claims.where(~is_hot), count // NARROW_ROWS_PER_TASK
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        usual = usual.repartition(tasks, id_column)
+    of_id = Window.partitionBy(id_column)
+    judged = usual.withColumns({name: value.over(of_id) for name, value in outcome.items()})
+    if hot:
+        named = (value.alias(name) for name, value in outcome.items())
+        firsts = F.broadcast(claims.where(is_hot).groupBy(id_column).agg(*named))
+        judged = judged.unionByName(rows.where(is_hot).join(firsts, id_column, "left"))
     reason = (
         F.when(F.isnull(id_column), f"{id_column} is missing")
         .when(F.col("_stored"), f"{id_column} is already stored")
         .when(F.col(order) > F.col("_first"), f"{id_column} repeats an earlier row")
     )
-    return lookup(rows, contested, [id_column]).select(*rows.columns, reason.alias("reason"))
+    return judged.where(F.isnotnull(order)).select(*rows.columns, reason.alias("reason"))
 
 
 def _with_new_ids(groups: DataFrame, at_most: int, first_id: int) -> DataFrame:

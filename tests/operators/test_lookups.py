@@ -80,3 +80,10 @@ def test_a_null_foreign_key_is_no_orphan_and_hides_no_parent(spark, people):
     flagged = flag_orphans(children, people, "id", "orphan")
     assert rows_of(flagged) == [(None, False), (2, False), (2, False), (9, True)]
     assert rows_of(childless(people, children, "id").select("id")) == [(1,), (3,), (4,)]
+
+
+def test_the_tasks_that_build_a_bloom_filter_do_not_grow_with_its_input(spark):
+    wanted = spark.range(0, 1000, 2, numPartitions=64)
+    thinned = bloom.thinned(spark.range(1000), wanted, 500, ["id"])
+    assert f"Coalesce {bloom.MAX_BUILDING_TASKS}" in final_plan(thinned)
+    assert set(rows_of(wanted)) <= set(rows_of(thinned))
