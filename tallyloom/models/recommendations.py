@@ -8,12 +8,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import checkpoint, computed_once
+from tallyloom.execution import checkpoint, computed_once, tasks_sized_for
 from tallyloom.functions.dates import iso_date
-from tallyloom.operators.ordering import number_rows, top_per_group
+from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.skew import counted_join
 from tallyloom.plans.sales.tables import Sales
 from tallyloom.sources.literals import no_rows
@@ -46,14 +46,16 @@ def product_recommendations(
     The table ``recommendation_hits`` counts the offers that were bought later, for the model and
     for offering the best sellers.
     """
-    bought = checkpoint(purchases(Sales.open(spark, data_dir), learn_before))
-    offers = checkpoint(_offers(bought.where("earlier"), count, taste_groups))
-    hits = (
-        offers.join(bought.where("later"), ["customer_id", "product_id"], "left")
-        .groupBy("method")
-        .agg(F.count("*").alias("offers"), F.count("later").alias("hits"))
-    )
-    Store(spark, output_dir).commit(Replace("recommendation_hits", hits))
+    sales = Sales.open(spark, data_dir)
+    with tasks_sized_for(spark, sales.exported_lines.count()):
+        bought = checkpoint(purchases(sales, learn_before))
+        offers = checkpoint(_offers(bought.where("earlier"), count, taste_groups))
+        hits = (
+            offers.join(bought.where("later"), ["customer_id", "product_id"], "left")
+            .groupBy("method")
+            .agg(F.count("*").alias("offers"), F.count("later").alias("hits"))
+        )
+        Store(spark, output_dir).commit(Replace("recommendation_hits", hits))
     return offers.where("method = 'model'").drop("method")
 
 
@@ -128,13 +130,18 @@ def _rank_within_groups(
 def _first_free_ranks(owned: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """The first ``count`` ranks that each member lacks. Some may lie past the last product.
 
-    They are among the first basket size + ``count``, and follow the start or an owned rank closely.
+    They are among the first basket size + ``count``, in the gaps between the owned ranks. A free
+    rank's place among the offers follows from how many are owned before it, so no others are made.
     """
     key = ["person", "taste"]
     owned = owned.where(F.col("rank") < F.col("basket_size") + count).select(*key, "rank")
-    free = (
+    in_order = Window.partitionBy(*key).orderBy("rank")
+    passed = F.row_number().over(in_order) - 1
+    gap_end = F.least(F.lead("rank").over(in_order), passed + count)
+    return (
         owned.union(members.select(*key, F.lit(-1)))
-        .selectExpr(*key, f"explode(sequence(rank + 1, rank + {count:d})) AS rank")
-        .subtract(owned)
+        .withColumns({"passed": passed, "last": gap_end - 1})
+        .where("rank < last")
+        .selectExpr(*key, "passed", "explode(sequence(rank + 1, last)) AS rank")
+        .selectExpr(*key, "rank", "int(rank - passed + 1) AS offer_rank")
     )
-    return top_per_group(free, key, ["rank"], count, "offer_rank")

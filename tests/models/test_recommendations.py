@@ -1,7 +1,21 @@
 from collections import Counter, defaultdict
 
+import pytest
+
+from tallyloom import execution
+from tallyloom.models import recommendations
 from tallyloom.models.recommendations import product_recommendations
-from tests.helpers import query_tables, rows_of, stored_rows, write_tables
+from tallyloom.sources.literals import from_rows
+from tests.helpers import (
+    AS_IF_LARGE,
+    Stopped,
+    final_plan,
+    query_tables,
+    rows_of,
+    settings,
+    stored_rows,
+    write_tables,
+)
 
 PURCHASES = """
     SELECT DISTINCT customer_id, product_id, order_date < '2024-07-01'
@@ -80,5 +94,36 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, tmp_pat
     assert checked_offers(result, baskets(data_dir)[0])[2] == [3]
 
 
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    tasks, seen = 4 * spark.sparkContext.defaultParallelism, []
+
+    def counting(bought, *others):
+        seen.append(bought.rdd.getNumPartitions())
+        raise Stopped
+
+    monkeypatch.setattr(execution, "NARROW_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(recommendations, "_offers", counting)
+    data_dir = shop_of(tmp_path, dict.fromkeys(range(tasks), range(10)))
+    with settings(spark, AS_IF_LARGE), pytest.raises(Stopped):
+        product_recommendations(spark, data_dir)
+    assert seen[0] >= tasks
+
+
+def test_the_first_free_ranks_of_every_basket_take_one_shuffle(spark):
+    owned = {person: [rank for rank in range(8) if person >> rank & 1] for person in range(256)}
+    rows = [(person, 0, rank, len(ranks)) for person, ranks in owned.items() for rank in ranks]
+    free = recommendations._first_free_ranks(
+        from_rows(spark, rows, "person bigint, taste int, rank bigint, basket_size bigint"),
+        from_rows(spark, [(person, 0) for person in owned], "person bigint, taste int"),
+        3,
+    )
+    assert final_plan(free).count("Exchange hashpartitioning") == 1
+    assert rows_of(free.select("person", "offer_rank", "rank")) == [
+        (person, *offer)
+        for person, ranks in owned.items()
+        for offer in enumerate(sorted(set(range(11)).difference(ranks))[:3], 1)
+    ]
+
+
 def test_no_purchases_give_no_offers(spark, empty_dir):
     assert product_recommendations(spark, empty_dir).isEmpty()
