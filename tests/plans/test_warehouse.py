@@ -1,3 +1,5 @@
+import pytest
+
 from tallyloom.plans.sales.warehouse import Warehouse, bucketed_order_totals
 from tallyloom.sources.store import Store
 from tallyloom.sql_specs import sql_spec
@@ -11,6 +13,15 @@ def shop_with(folder, line_count):
     return write_tables(folder, products=[(1, "", 0.5)], order_headers=orders, line_items=lines * 2)
 
 
+@pytest.fixture(autouse=True)
+def catalogue_as_before(spark):
+    """Bucketed tables stay declared for the length of a session, which all tests share."""
+    before = {table.name for table in spark.catalog.listTables()}
+    yield
+    for name in {table.name for table in spark.catalog.listTables()} - before:
+        spark.sql(f"DROP TABLE `{name}`")
+
+
 def test_a_later_session_joins_orders_to_lines_without_an_exchange(spark, tmp_path):
     shop, output_dir = shop_with(tmp_path / "shop", 3000), str(tmp_path / "Ida's buckets")
     totals = bucketed_order_totals(spark, shop, output_dir=output_dir, buckets=5)
