@@ -35,6 +35,7 @@ _NOTHING = np.zeros(0, np.uint64)
 _PRIOR_COUNT = 0.2
 _LEVELS_PER_DOUBLING = 16
 _CELLS_AT_ONCE = 2**19
+_CELLS_PER_PROBE = 2**15
 _CELLS_PER_TALLY = 2**21
 _SLOT_MULTIPLIERS = np.uint64([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93])
 
@@ -93,8 +94,12 @@ class Head:
 
     def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of flat ``cells``, and the places of those that must be fetched instead."""
-        entries = self.entries.take(self._slots(cells, _SLOT_MULTIPLIERS[0]), axis=0)
-        values, missing = entries[:, 1].copy(), np.flatnonzero(entries[:, 0] != cells)
+        values, elsewhere = np.empty_like(cells), np.empty(len(cells), bool)
+        for start in range(0, len(cells), _CELLS_PER_PROBE):
+            part = slice(start, start + _CELLS_PER_PROBE)
+            entries = self.entries.take(self._slots(cells[part], _SLOT_MULTIPLIERS[0]), axis=0)
+            values[part], elsewhere[part] = entries[:, 1], entries[:, 0] != cells[part]
+        missing = np.flatnonzero(elsewhere)
         for multiplier in _SLOT_MULTIPLIERS[1:]:
             wanted = cells[missing]
             entries = self.entries.take(self._slots(wanted, multiplier), axis=0)
@@ -122,7 +127,7 @@ def tally(
 ) -> Iterator[pa.RecordBatch]:
     """Add up a task's cells and counts as rows of ``PIECES``, which leave once they are many."""
     total = _NOTHING, _NOTHING
-    parts = (_Piece(0, None, *_summed([_Piece(0, None, *part)], "quicksort")) for part in counted)
+    parts = (_roughly_summed(*part) for part in counted)
     for run in runs(parts, _CELLS_AT_ONCE):
         total = _added(*total, run)
         if len(total[0]) >= _CELLS_PER_TALLY:
@@ -212,6 +217,20 @@ def merge_equal(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return cells[starts], np.add.reduceat(counts, starts)
 
 
+def rough_order(cells: np.ndarray) -> np.ndarray:
+    """Like ``argsort`` but faster, as each cell gives up its middle bits to carry its place.
+
+    The rare cells that agree in all their higher bits may thus come out of order, or interleaved.
+    """
+    bits, low = len(cells).bit_length(), WORD_BIT | 255
+    keys = cells & ~np.uint64((low + 1 << bits) - 1)
+    keys |= (cells & low) << bits
+    keys |= np.arange(len(cells), dtype=np.uint64)
+    keys.sort()
+    keys &= 2**bits - 1
+    return keys.view(np.int64)
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
     return (_LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.int64)
 
@@ -228,12 +247,16 @@ def _per_shard(
     return rows.repartition("shard").sortWithinPartitions("shard", "group").mapInArrow(each, PIECES)
 
 
+def _roughly_summed(cells: np.ndarray, counts: np.ndarray) -> _Piece:
+    order = rough_order(cells)
+    return _Piece(0, None, *merge_equal(cells.take(order), counts.take(order)))
+
+
 def _added(
     cells: np.ndarray, counts: np.ndarray, more: list[_Piece]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge pieces into a large total, which is copied once and never sorted."""
-    # The pieces are sorted already, so a stable sort only merges them.
-    new, times = _summed(more, "stable")
+    new, times = _summed(more)
     places = cells.searchsorted(new)
     absent = places == len(cells)
     absent[~absent] = cells[places[~absent]] != new[~absent]
@@ -242,11 +265,12 @@ def _added(
     return np.insert(cells, places[absent], new[absent]), counts
 
 
-def _summed(pieces: list[_Piece], sorting: str) -> tuple[np.ndarray, np.ndarray]:
+def _summed(pieces: list[_Piece]) -> tuple[np.ndarray, np.ndarray]:
     cells = np.concatenate([piece.cells for piece in pieces])
     counts = np.concatenate([piece.values.view(np.uint64) for piece in pieces])
-    order = np.argsort(cells, kind=sorting)
-    return merge_equal(cells[order], counts[order])
+    # The pieces are sorted already, or nearly, so a stable sort does little but merge them.
+    order = np.argsort(cells, kind="stable")
+    return merge_equal(cells.take(order), counts.take(order))
 
 
 def _distinct(cells: np.ndarray) -> np.ndarray:

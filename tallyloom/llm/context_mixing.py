@@ -13,7 +13,6 @@ depend on the texts beside it. Blocks start short, to adapt quickly, and then gr
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -39,7 +38,7 @@ from tallyloom.llm.context_counts import (
     tally,
 )
 from tallyloom.llm.documents import keyed_rows, row_key, text_bytes
-from tallyloom.llm.unigrams import Unigrams, word_cells
+from tallyloom.llm.unigrams import Unigrams, Words
 from tallyloom.operators.lookups import lookup
 
 # The contexts are this many preceding bytes, and the current word so far.
@@ -59,10 +58,14 @@ _BLOCK_BYTES = (16, 16, 32, 64, 128, 256, 512, 1024)
 _MAP_LOGITS = np.linspace(-12, 12, 49, dtype=np.float32)
 _MAP_PRIOR_BITS = 200
 
-_BYTES_AT_ONCE = 2**18
+_BYTES_AT_ONCE = 2**21
+_BYTES_PER_LOOKUP = 2**18
+_BYTES_PER_MIX = 2**15
+_BYTES_PER_SPELLING = 2**19
 _BYTES_PER_SORT = 2**21
 _BYTES_PER_VOCABULARY = 2**23
 _GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOWER_WITH_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
 
 @dataclass(frozen=True)
@@ -155,26 +158,45 @@ def fit_context_model(documents: DataFrame, broadcast_cells: int = BROADCAST_CEL
 
 def normalised(text: bytes) -> bytes:
     """The words in ASCII lower case with one space between them, and then the end mark."""
-    return b" ".join(text.lower().split()) + END
+    stretches = text.translate(_LOWER_WITH_SPACES).split(b"  ")
+    return b" ".join(filter(None, map(bytes.strip, stretches))) + END
 
 
 def code_lengths(
     texts: Sequence[bytes], steps_of: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """The bits that each text needs, given the steps of cells. The texts advance side by side."""
-    stream = _Stream(texts)
+    longest_first = np.argsort([-len(text) for text in texts])
+    stream = _Stream([texts[number] for number in longest_first])
     mixer, refiner = _Mixer(len(texts)), _ProbabilityMap(len(texts))
     bits = np.zeros(len(texts))
-    for owners, places in stream.blocks(chain(_BLOCK_BYTES, repeat(_BLOCK_BYTES[-1]))):
-        # From here on the axes are predictor, bit and byte, and odds are those of the actual bit.
-        packed = steps_of(stream.cells(places)).view(np.int8).reshape(-1, len(places), 8)
-        steps = packed.transpose(0, 2, 1).astype(np.float32, order="C")
-        logits, mixed = mixer.predict_and_learn(steps, owners * _GATES + stream.depths[places])
-        chances = (mixed + refiner.predict_and_learn(logits, owners)) / 2
-        bits -= np.bincount(owners, np.log2(chances).sum(axis=0), len(texts))
+    blocks = stream.blocks(chain(_BLOCK_BYTES, repeat(_BLOCK_BYTES[-1])))
+    for block, steps in _with_steps(stream, blocks, steps_of):
+        logits, chances = mixer.predict_and_learn(block, steps, stream.depths.take(block.places))
+        chances += refiner.predict_and_learn(block, logits)
+        chances *= 0.5
+        bits[longest_first[block.texts]] -= block.sums(np.log2(chances, out=chances).sum(axis=0))
     return bits
 
 
+def _with_steps(
+    stream: _Stream, blocks: Iterable[_Block], steps_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[_Block, np.ndarray]]:
+    """Each block with its steps by predictor, bit and byte. Odds are those of the actual bit."""
+    # Looking up many blocks in one go keeps the frequent cells in the processor's cache.
+    for run in runs(blocks, _BYTES_PER_LOOKUP):
+        ends = np.cumsum([len(block) for block in run])
+        cells = np.empty((len(_FIRST_WEIGHTS), ends[-1]), np.uint64)
+        for block, own in zip(run, np.hsplit(cells, ends)):
+            stream.fill_cells(block.places, own)
+        found = steps_of(cells.ravel()).reshape(cells.shape)
+        for block, packed in zip(run, np.hsplit(found, ends)):
+            steps = np.empty((len(packed), 8, len(block)), np.float32)
+            for own, row in zip(steps, packed):
+                own[:] = row.view(np.int8).reshape(-1, 8).T.copy()
+            yield block, steps
+
+
 def _shares(documents: DataFrame) -> int:
     """One for every ``BYTES_PER_SHARD`` of text, and at least one for each core."""
     size = documents.select(F.sum(F.octet_length(text_bytes()) + _HISTORY)).first()[0] or 0
@@ -184,18 +206,15 @@ def _shares(documents: DataFrame) -> int:
 
 def _counted(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The cells of all words and bytes of the ``normalised`` texts with their counts, in parts."""
-    for run in runs((text + END for text in texts), _BYTES_PER_VOCABULARY):
-        words, last_words, plain = Counter(), Counter(), []
-        for own in (text.lower().split() for text in run):
-            words.update(own)
-            last_words.update(own[-1:] or [b""])
-            plain.append(b" ".join(own) + END)
-        for some in runs(plain, _BYTES_PER_SORT):
+    for run in runs(map(normalised, texts), _BYTES_PER_VOCABULARY):
+        for some in runs(run, _BYTES_PER_SORT):
             yield from _counted_orders(some)
-        yield from _counted_spellings(words - last_words, b" ")
-        yield from _counted_spellings(last_words, END)
-        words[b""] = len(run)
-        yield word_cells(words), np.fromiter(words.values(), np.int64)
+        words = Words(b"".join(run))
+        numbers, counts = words.vocabulary()
+        lengths = words.lengths[numbers]
+        yield from _counted_spellings(words.spelled(numbers), (lengths + 1).cumsum(), counts)
+        cells = np.append(words.cells[numbers[lengths > 0]], Words(END).cells)
+        yield cells, np.append(counts[lengths > 0], len(run))
 
 
 def _counted_orders(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -216,26 +235,49 @@ def _counted_orders(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _counted_spellings(
-    words: Counter[bytes], ending: bytes
+    spelled: bytes, ends: np.ndarray, counts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The cells of the word context, for which each distinct word is spelled out only once."""
-    times = iter(words.values())
-    for run in runs((word + ending for word in words), _BYTES_AT_ONCE):
-        stream, counts = _Stream(run), np.fromiter(times, np.int64, len(run))
-        for owners, places in stream.blocks(repeat(_BYTES_AT_ONCE)):
-            yield stream.cells(places, orders=()), counts[owners]
+    for start in range(0, len(spelled), _BYTES_PER_SPELLING):
+        stop, before = start + _BYTES_PER_SPELLING, min(start, _HISTORY)
+        stream = _Stream([spelled[start - before : stop]])
+        own = slice(ends.searchsorted(start), ends.searchsorted(stop) + 1)
+        lengths = np.diff(np.minimum(ends[own], stop), prepend=start)
+        contexts = _word_so_far(stream.histories[before:], stream.depths[before:])
+        yield _cells(len(ORDERS), contexts, stream.bytes[before:]), counts[own].repeat(lengths)
+
 
+def _word_so_far(histories: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    return histories >> 64 - 8 * depths
 
-def _cells(predictor: int, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    cells = contexts ^ predictor + 1 << 48
+
+def _cells(
+    predictor: int, contexts: np.ndarray, following: np.ndarray, out: np.ndarray | None = None
+) -> np.ndarray:
+    cells = np.bitwise_xor(contexts, predictor + 1 << 48, out=out)
     cells *= _GOLDEN_MULTIPLIER
     cells &= ~np.uint64(WORD_BIT | 255)
     cells |= following
     return cells
 
 
+@dataclass(frozen=True)
+class _Block:
+    """The next ``sizes`` bytes of a range of ``texts``, at these ``places`` of their stream."""
+
+    texts: slice
+    sizes: np.ndarray
+    places: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def sums(self, per_byte: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_byte, self.sizes.cumsum() - self.sizes, dtype=np.float64)
+
+
 class _Stream:
-    """Texts laid end to end, each after a blank history."""
+    """Texts, given by falling length, laid end to end, each after a blank history."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         joined = (END * _HISTORY).join([b"", *texts])
@@ -248,22 +290,25 @@ class _Stream:
         for oldest in range(_HISTORY):
             self.depths = (self.depths + 1) * in_word[oldest:][: len(self.bytes)]
 
-    def blocks(self, sizes: Iterator[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The next block of every unfinished text, as each byte's text and place in the stream."""
+    def blocks(self, sizes: Iterator[int]) -> Iterator[_Block]:
+        """The next block of every unfinished text, about ``_BYTES_PER_MIX`` at a time."""
         done = 0
-        while done < self.lengths.max():
+        while unfinished := np.count_nonzero(self.lengths > done):
             size = next(sizes)
-            taken = np.clip(self.lengths - done, 0, size)
-            shifts = np.repeat(self.starts + done - (taken.cumsum() - taken), taken)
-            yield np.repeat(np.arange(len(taken)), taken), shifts + np.arange(len(shifts))
+            at_once = math.ceil(_BYTES_PER_MIX / size)
+            for first in range(0, unfinished, at_once):
+                some = slice(first, min(first + at_once, unfinished))
+                taken = np.minimum(self.lengths[some] - done, size)
+                shifts = (self.starts[some] + done - (taken.cumsum() - taken)).repeat(taken)
+                yield _Block(some, taken, shifts + np.arange(len(shifts)))
             done += size
 
-    def cells(self, places: np.ndarray, orders: Sequence[int] = ORDERS) -> np.ndarray:
-        """The cells of these bytes under each of the ``orders`` in turn, and then in their word."""
-        history, following = self.histories[places], self.bytes[places].astype(np.uint64)
-        contexts = {number: history >> 64 - 8 * order for number, order in enumerate(orders)}
-        contexts[len(ORDERS)] = history >> 64 - 8 * self.depths[places].astype(np.uint64)
-        return np.concatenate([_cells(*context, following) for context in contexts.items()])
+    def fill_cells(self, places: np.ndarray, rows: np.ndarray) -> None:
+        """Write the cells of these bytes under each of the ``ORDERS``, and then in their word."""
+        history, following = self.histories.take(places), self.bytes.take(places).astype(np.uint64)
+        for number, order in enumerate(ORDERS):
+            _cells(number, history >> 64 - 8 * order, following, rows[number])
+        _cells(len(ORDERS), _word_so_far(history, self.depths.take(places)), following, rows[-1])
 
 
 class _Mixer:
@@ -274,16 +319,18 @@ class _Mixer:
         self.seen = np.full(text_count * _GATES, _PRIOR_BYTES)
 
     def predict_and_learn(
-        self, steps: np.ndarray, gates: np.ndarray
+        self, block: _Block, steps: np.ndarray, depths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        gated = (self.weights / STEPS_PER_LOGIT).take(gates, axis=1)
-        logits = np.einsum("pbn,pn->bn", steps, gated)
-        logits = logits.clip(_MAP_LOGITS[0], _MAP_LOGITS[-1])
+        own = slice(block.texts.start * _GATES, block.texts.stop * _GATES)
+        weights, seen = self.weights[:, own], self.seen[own]
+        gates = np.arange(0, len(seen), _GATES).repeat(block.sizes) + depths
+        logits = np.einsum("pbn,pn->bn", steps, (weights / STEPS_PER_LOGIT).take(gates, axis=1))
+        logits.clip(_MAP_LOGITS[0], _MAP_LOGITS[-1], out=logits)
         chances = _squash(logits)
-        self.seen += np.bincount(gates, minlength=len(self.seen))
-        rates = _LEARNING_RATE / STEPS_PER_LOGIT / self.seen
-        for weights, slopes in zip(self.weights, np.einsum("pbn,bn->pn", steps, 1 - chances)):
-            weights += rates * np.bincount(gates, slopes, len(weights))
+        seen += np.bincount(gates, minlength=len(seen))
+        rates = _LEARNING_RATE / STEPS_PER_LOGIT / seen
+        for row, slopes in zip(weights, np.einsum("pbn,bn->pn", steps, 1 - chances)):
+            row += rates * np.bincount(gates, slopes, len(row))
         return logits, chances
 
 
@@ -293,14 +340,22 @@ class _ProbabilityMap:
     def __init__(self, text_count: int) -> None:
         self.hits = np.tile(_MAP_PRIOR_BITS * _squash(np.float64(_MAP_LOGITS)), (text_count, 1))
 
-    def predict_and_learn(self, logits: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        levels = np.rint(logits / (_MAP_LOGITS[1] - _MAP_LOGITS[0])).astype(np.int64)
-        levels += owners * len(_MAP_LOGITS) + len(_MAP_LOGITS) // 2
+    def predict_and_learn(self, block: _Block, logits: np.ndarray) -> np.ndarray:
+        hits = self.hits[block.texts]
+        middles = np.arange(len(_MAP_LOGITS) // 2, hits.size, len(_MAP_LOGITS), np.float32)
+        levels = logits * (1 / (_MAP_LOGITS[1] - _MAP_LOGITS[0]))
+        np.rint(levels, out=levels)
+        levels += middles.repeat(block.sizes)
+        levels = levels.astype(np.int64)
         # A bit that came true against some odds is a miss for the opposite odds.
-        rates = np.float32(self.hits / (self.hits + self.hits[:, ::-1]))
-        self.hits += np.bincount(levels.ravel(), minlength=rates.size).reshape(rates.shape)
-        return rates.take(levels)
+        rates = np.float32(hits / (hits + hits[:, ::-1]))
+        hits += np.bincount(levels.ravel(), minlength=rates.size).reshape(rates.shape)
+        # Every level is in range, and this mode checks that fastest.
+        return rates.take(levels, mode="wrap")
 
 
 def _squash(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))
+    odds = np.negative(logits)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)

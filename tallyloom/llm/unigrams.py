@@ -6,21 +6,48 @@ hash, and is counted and looked up in the same table and the same passes as the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
-import xxhash
+import pyarrow as pa
 
-from tallyloom.llm.context_counts import WORD_BIT
+from tallyloom.llm.context_counts import WORD_BIT, rough_order
 
 SMOOTHING = 0.5
 
+_FIRST_BYTES = np.uint64([256**size - 1 for size in range(9)])
 
-def word_cells(words: Iterable[bytes]) -> np.ndarray:
-    """The cell under which each word is counted."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) | WORD_BIT
+
+class Words:
+    """The words of a text: one, which may be empty, before each byte of ASCII white space.
+
+    Their ``lengths`` leave that ending out. No word becomes a Python object.
+    """
+
+    def __init__(self, text: bytes) -> None:
+        self.bytes = np.frombuffer(text + bytes(8), np.uint8)
+        self.ends = np.flatnonzero((self.bytes == ord(" ")) | (self.bytes - ord("\t") < 5))
+        self.bounds = np.append(0, self.ends + 1)
+        self.lengths = self.ends - self.bounds[:-1]
+        self.cells = _hashes(self.bytes, self.bounds[:-1], self.lengths) | WORD_BIT
+
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of words that stand for others with the same cell and ending, and for how many.
+
+        Each word is counted once, though in rare cases equal words have several to stand for them.
+        """
+        keys = self.cells ^ self.bytes.take(self.ends)
+        order = rough_order(keys)
+        keys = keys.take(order)
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return order[firsts], np.diff(firsts, append=len(keys))
+
+    def spelled(self, numbers: np.ndarray) -> bytes:
+        """Some of the words end to end, each with the byte that follows it."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.bytes)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.ends), buffers).take(numbers)
+        return words.buffers()[2][: words.total_values_length].to_pybytes()
 
 
 @dataclass(frozen=True)
@@ -37,12 +64,40 @@ class Unigrams:
 
         Every token gets ``SMOOTHING`` on top of its count, and so does one unknown word.
         """
-        tokens = [[*text.split(), b""] for text in texts]
-        sizes = np.array(list(map(len, tokens)))
-        seen, starts = counts_of(word_cells(chain(*tokens))), sizes.cumsum() - sizes
+        # Two spaces close a text's last word and add its end mark, the only empty word that counts.
+        words = Words(b"  ".join([*texts, b""]))
+        marks = words.bounds.searchsorted(np.cumsum([len(text) + 2 for text in texts])) - 1
+        is_token = words.lengths > 0
+        is_token[marks] = True
+        sizes = np.diff(is_token.cumsum()[marks], prepend=0)
+        seen, starts = counts_of(words.cells[is_token]), sizes.cumsum() - sizes
         mass = self.tokens + SMOOTHING * (self.distinct + 1)
         return {
             "n_tokens": sizes,
             "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((seen + SMOOTHING) / mass), starts),
         }
+
+
+def _hashes(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's length and of all its bytes, taken eight at a time."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = _scrambled(eights[starts] & _FIRST_BYTES.take(np.minimum(lengths, 8)))
+    long = np.flatnonzero(lengths > 8)
+    further = lengths[long] - 1 >> 3
+    owners, firsts = long.repeat(further), further.cumsum() - further
+    offsets = 8 * (np.arange(1, len(owners) + 1) - firsts.repeat(further))
+    tails = eights[starts[owners] + offsets]
+    tails &= _FIRST_BYTES.take(np.minimum(lengths[owners] - offsets, 8))
+    hashes[long] += np.add.reduceat(_scrambled(_scrambled(tails) + offsets.view(np.uint64)), firsts)
+    return _scrambled(hashes + lengths.view(np.uint64))
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, applied in place: one to one, and every bit moves all others."""
+    numbers ^= numbers >> 30
+    numbers *= np.uint64(0xBF58476D1CE4E5B9)
+    numbers ^= numbers >> 27
+    numbers *= np.uint64(0x94D049BB133111EB)
+    numbers ^= numbers >> 31
+    return numbers

@@ -1,7 +1,9 @@
+import cProfile
 import math
 import random
 import re
 from collections import Counter
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -12,6 +14,7 @@ from tallyloom.llm import context_mixing
 from tallyloom.llm.context_counts import Counts, Head, gathered, sum_tallies, tally
 from tallyloom.llm.context_mixing import code_lengths, fit_context_model, normalised
 from tallyloom.llm.queries import language_model_scores
+from tallyloom.llm.unigrams import Unigrams, Words
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, WORDS, lowered, prose, split, table
 
@@ -28,6 +31,10 @@ def all_steps(model):
     return Counts(*gathered(model.counts.toArrow())).steps
 
 
+def counted(texts):
+    return gathered(pa.Table.from_batches(tally(context_mixing._counted(texts), shards=3)))
+
+
 def bits_per_byte(model, text):
     plain = normalised(text.encode())
     return code_lengths([plain], all_steps(model))[0] / len(plain)
@@ -206,3 +213,58 @@ def test_word_counts_are_exact_whether_broadcast_or_joined(spark):
         .selectExpr("doc_id", "n_tokens", "n_known", f"{fitted.unigrams.tokens}", "base_score")
     )
     assert_same_rows(found, [expected(*row) for row in rows])
+
+
+def test_counting_runs_no_python_code_for_each_word():
+    texts = [b" ".join(b"w%d" % n for n in range(start, 50_000, 10)) for start in range(10)]
+    counted(texts[:1])
+    with cProfile.Profile() as profile:
+        _, counts = counted(texts)
+    assert counts.sum() == 4 * sum(len(text) + 1 for text in texts) + 50_000 + len(texts)
+    assert sum(entry.callcount for entry in profile.getstats()) < 5_000
+
+
+def test_words_share_a_cell_only_if_all_their_bytes_agree():
+    words = [bytes(size) for size in range(40)]
+    words += [bytes(place) + b"a" + bytes(after) for place in range(30) for after in range(30)]
+    words += map(b"".join, permutations([b"a" * 8, b"b" * 8, b"c" * 8, b"d" * 8]))
+    cells = Words(b" ".join(words) + b" ").cells
+    assert len(set(cells)) == len(words)
+    assert np.array_equal(Words(b"\n".join(words[::-1]) + b"\n").cells, cells[::-1])
+
+
+def test_a_tally_adds_up_cells_that_differ_only_in_their_middle_bits():
+    cells = np.tile(np.arange(50, dtype=np.uint64)[::-1] << 9, 3)
+    found, counts = gathered(pa.Table.from_batches(tally([(cells, np.ones_like(cells))], 1)))
+    assert np.array_equal(found, np.unique(cells)) and (counts == 3).all()
+
+
+def test_many_texts_share_few_bounded_lookups_and_keep_their_own_scores():
+    def steps_of(cells):
+        sizes.append(len(cells) // 4)
+        return steps(cells)
+
+    lengths = [n * 37 % 500 for n in range(300)]
+    texts = [normalised(prose(random.Random(n), n, KNOWN).encode()) for n in lengths]
+    steps, sizes = Counts(*counted(texts[:50])).steps, []
+    together = code_lengths(texts, steps_of)
+    assert together == pytest.approx([code_lengths([text], steps)[0] for text in texts], 1e-6)
+    assert sum(sizes) == sum(map(len, texts))
+    assert len(sizes) <= 3 and max(sizes) < 2**18 + 2**15
+
+
+@pytest.mark.parametrize("size", [1, 7, 64])
+def test_words_cut_between_parts_keep_their_counts(monkeypatch, size):
+    texts = [TRAINING[0][1].encode(), b"", b"a " + b"xyz" * 70 + b" a\0b a", b"a"]
+    whole = counted(texts)
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_SPELLING", size)
+    assert np.array_equal(counted(texts), whole)
+
+
+def test_only_ascii_white_space_parts_words_and_only_ascii_capitals_are_lowered():
+    # Made up for the test: random bytes, many of them white space, that need not be UTF-8.
+    rng, codes = random.Random(0), bytes(range(256)) + b"   \t\n\v\f\r" * 40
+    for text in (bytes(rng.choices(codes, k=n % 30)) for n in range(3000)):
+        words = re.findall(rb"[^\x20\x09-\x0D]+", text.lower())
+        assert normalised(text) == b" ".join(words) + b"\n"
+        assert Unigrams(1, 1).measure([text], np.ones_like)["n_tokens"] == [len(words) + 1]
